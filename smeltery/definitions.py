@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return.
 
 Where SQL can say it, the ``sql`` folder beside a query's module holds ``<function name>.sql``, in
-DuckDB's dialect over the input tables. It is written for clarity rather than scale, and the tests
-hold the query to it.
+DuckDB's dialect over the input tables and the terms in ``terms.sql``. It is written for clarity
+rather than scale, and the tests hold the query to it.
 """
 
 from collections.abc import Callable
@@ -13,4 +13,7 @@ def sql_definition(query: Callable) -> str | None:
     """The SQL for a query function, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    if not statement.is_file():
+        return None
+    terms = files(__package__) / "terms.sql"
+    return f"{terms.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
