@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present, version_key
 from smeltery.operators.joins import lookup
+from smeltery.operators.merge import upsert_rows
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.operators.timeline import Timeline, lowest
 
@@ -30,7 +30,7 @@ class Type2:
     """The columns of a dimension and the operations that maintain it.
 
     Incoming rows have the dimension's columns except for the surrogate key, ``is_current``,
-    ``valid_from`` and ``valid_to``. A change set has all of them plus ``change_type``.
+    ``valid_from`` and ``valid_to``.
 
     Attributes:
         natural_key: names the entity.
@@ -60,76 +60,65 @@ class Type2:
         return incoming.where(all_present([self.natural_key, self.updated]))
 
     def changes(
-        self,
-        stored: DataFrame,
-        incoming: DataFrame,
-        stale: StalePolicy = StalePolicy.DROP,
-        equal_times_by: Sequence[str] = (),
+        self, stored: DataFrame, incoming: DataFrame, stale: StalePolicy = StalePolicy.DROP
     ) -> DataFrame:
-        """The change set for one batch, of which only each entity's newest row counts.
+        """The rows that one batch changes, with their ``change_type``.
 
-        That row is ``new`` if the entity has no current version, and otherwise ``newer``, ``same``
-        or ``stale`` compared with the latest one. The current versions it supersedes are
-        ``closed``. A stale row that is kept becomes a further current version.
-
-        Args:
-            equal_times_by: columns that decide between an incoming and a current row of the same
-                time. Without any, the incoming row wins.
+        Only each entity's newest row counts. It is ``new`` if the entity has no current version,
+        and otherwise ``newer``, ``same`` or ``stale`` compared with the latest one. The current
+        versions that it supersedes are ``closed``.
         """
-        updated = F.col(self.updated)
-        standing = F.struct(self.updated, *equal_times_by)
-        current = stored.where("is_current")
-        newest = greatest_per_key(self.usable(incoming), [self.natural_key], self.ranking)
-        arrivals = self._open(self._with_bar(newest, current, standing)).withColumn(
-            "change_type",
-            F.when(F.col("_bar").isNull(), "new")
-            .when(standing < F.col("_bar"), "stale")
-            .when(updated == F.col("_bar")[self.updated], "same")
-            .otherwise("newer"),
+        arrivals = self._arrivals(stored, incoming, stale)
+        key = [self.natural_key]
+        paired = lookup(stored.where("is_current"), self._successors(arrivals), key, "inner")
+        closed = self._close(paired.where(self._is_superseded(stale)), stale)
+        return arrivals.select("change_type", *stored.columns).union(
+            closed.select(F.lit("closed"), *stored.columns)
         )
-        if StalePolicy(stale) is StalePolicy.DROP:
-            arrivals = arrivals.where(F.col("change_type") != "stale")
-            superseded = self._superseded(current, arrivals)
-        else:
-            superseded = self._superseded(current, arrivals).where(updated < F.col("_next.time"))
-        return self._change_set(stored, arrivals, self._close(superseded))
+
+    def merge(
+        self, stored: DataFrame, incoming: DataFrame, stale: StalePolicy = StalePolicy.DROP
+    ) -> DataFrame:
+        """The whole dimension after one batch's :meth:`changes`.
+
+        Arrivals are upserted on the surrogate key, and then the versions they supersede are closed.
+        A stale row that is kept becomes a further current version, or reopens its closed one.
+        """
+        arrivals = self._arrivals(stored, incoming, stale)
+        upserted = upsert_rows(stored, arrivals, [self.surrogate_key])
+        successors = self._successors(arrivals)
+        paired = lookup(upserted, successors, [self.natural_key], skewed_like=stored)
+        return self._close(paired, stale).select(*stored.columns)
 
     def backlog_changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The net change set of any number of batches taken in order, dropping stale rows.
+        """The rows to upsert for any number of batches taken in order, with stale rows dropped.
 
-        It equals applying :meth:`changes` batch by batch, but the dimension is read and rewritten
-        once. Each entity is first reduced to one row per batch, which bounds its window.
+        Upserting them equals a :meth:`merge` of each batch, but the dimension is read and rewritten
+        only once. Each entity is first reduced to one row per batch, which bounds its window.
         """
-        updated = F.col(self.updated)
-        in_order = Window.partitionBy(self.natural_key).orderBy(self.batch)
+        key, updated = [self.natural_key], F.col(self.updated)
+        in_order = Window.partitionBy(*key).orderBy(self.batch)
         current = stored.where("is_current")
-        newest = greatest_per_key(
-            self.usable(incoming), [self.natural_key, self.batch], self.ranking
-        )
+        bars = current.groupBy(*key).agg(F.max(updated).alias("_bar"))
+        newest = greatest_per_key(self.usable(incoming), [*key, self.batch], self.ranking)
         accepted = (
-            self._open(self._with_bar(newest, current, updated))
+            self._open(newest.join(bars, key, "left"))
             .withColumn("_bar", F.greatest("_bar", F.max(updated).over(in_order)))
             .where(updated == F.col("_bar"))
             .withColumns(
                 {
-                    "change_type": F.lit("upserted"),
                     "_is_first": F.row_number().over(in_order) == 1,
                     "_next": F.lead(self._as_successor()).over(in_order),
                 }
             )
         )
-        return self._change_set(
-            stored,
-            accepted.where(F.col("_next").isNull()),
-            self._close(accepted.where(F.col("_next.key") != F.col(self.surrogate_key))),
-            self._close(self._superseded(current, accepted.where("_is_first"))),
-        )
-
-    def to_upsert(self, changes: DataFrame) -> DataFrame:
-        """The rows to store for a change set: per surrogate key, its last change."""
-        return greatest_per_key(
-            changes.drop("change_type"), [self.surrogate_key], [self.batch, "is_current"]
+        superseded = lookup(current, self._successors(accepted.where("_is_first")), key, "inner")
+        changed = accepted.select(*superseded.columns).union(
+            superseded.where(self._is_superseded(StalePolicy.DROP))
         )
+        closed = self._close(changed, StalePolicy.DROP).select(*stored.columns)
+        # A version that several batches report ends up as the last of them leaves it.
+        return greatest_per_key(closed, [self.surrogate_key], [self.batch, "is_current"])
 
     def versions(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """Stored and incoming versions in one frame, each starting at ``valid_from``."""
@@ -170,10 +159,20 @@ class Type2:
         rebuilt = self.history(self.versions(lookup(stored, named, key, "left_semi"), incoming))
         return lookup(stored, named, key, "left_anti").unionByName(rebuilt.select(*stored.columns))
 
-    def _with_bar(self, newest: DataFrame, current: DataFrame, standing: Column) -> DataFrame:
-        """Add ``_bar``, the greatest ``standing`` among the entity's current versions."""
-        bars = current.groupBy(self.natural_key).agg(F.max(standing).alias("_bar"))
-        return newest.join(bars, self.natural_key, "left")
+    def _arrivals(self, stored: DataFrame, incoming: DataFrame, stale: StalePolicy) -> DataFrame:
+        """Each entity's newest incoming row as an open version, found and compared in one shuffle."""
+        updated, bar = F.col(self.updated), F.col("_bar")
+        current = stored.where("is_current").select(self.natural_key, updated.alias("_stored"))
+        pooled = self.usable(incoming).unionByName(current, allowMissingColumns=True)
+        newest = greatest_per_key(pooled, [self.natural_key], self.ranking, _bar=F.max("_stored"))
+        change_type = (
+            F.when(bar.isNull(), "new")
+            .when(updated > bar, "newer")
+            .when(updated == bar, "same")
+            .when(updated < bar, "stale" if StalePolicy(stale) is StalePolicy.KEEP else None)
+        )
+        typed = newest.withColumn("change_type", change_type)
+        return self._open(typed.where("change_type IS NOT NULL"))
 
     def _open(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
@@ -186,33 +185,28 @@ class Type2:
         )
 
     def _as_successor(self) -> Column:
-        return F.struct(
-            F.col(self.surrogate_key).alias("key"),
-            F.col(self.updated).alias("time"),
-            F.col(self.batch).alias("batch"),
-        )
-
-    def _superseded(self, current: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The current versions whose entity has an arrival under another key, as ``_next``."""
-        successors = arrivals.select(self.natural_key, self._as_successor().alias("_next"))
-        return lookup(current, successors, [self.natural_key], "inner").where(
-            F.col("_next.key") != F.col(self.surrogate_key)
-        )
-
-    def _close(self, superseded: DataFrame) -> DataFrame:
-        return superseded.withColumns(
-            {
-                "change_type": F.lit("closed"),
-                "is_current": F.lit(False),
-                "valid_to": F.col("_next.time"),
-                self.updated: F.col("_next.time"),
-                self.batch: F.col("_next.batch"),
-            }
+        return F.struct(self.surrogate_key, self.updated, self.batch)
+
+    def _successors(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(self.natural_key, self._as_successor().alias("_next"))
+
+    def _is_superseded(self, stale: StalePolicy) -> Column:
+        """Whether a row is a current version that the version in its column ``_next`` ends."""
+        successor = F.col("_next")
+        ends = F.col("is_current") & (successor[self.surrogate_key] != F.col(self.surrogate_key))
+        if StalePolicy(stale) is StalePolicy.KEEP:
+            return ends & (F.col(self.updated) < successor[self.updated])
+        return ends
+
+    def _close(self, rows: DataFrame, stale: StalePolicy) -> DataFrame:
+        """Close the superseded rows and leave the others as they are."""
+        ends, successor = self._is_superseded(stale), F.col("_next")
+        closed = {
+            "is_current": F.lit(False),
+            "valid_to": successor[self.updated],
+            self.updated: successor[self.updated],
+            self.batch: successor[self.batch],
+        }
+        return rows.withColumns(
+            {name: F.when(ends, value).otherwise(F.col(name)) for name, value in closed.items()}
         )
-
-    @staticmethod
-    def _change_set(stored: DataFrame, first: DataFrame, *others: DataFrame) -> DataFrame:
-        changes = first.select("change_type", *stored.columns)
-        for rows in others:
-            changes = changes.union(rows.select(*changes.columns))
-        return changes

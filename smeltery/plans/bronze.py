@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.ranking import flag_greatest
 from smeltery.plans.entities import CUSTOMERS, ORDER_RANKING
-from smeltery.plans.layered import Step
+from smeltery.plans.layered import Layer, Step
 from smeltery.plans.publishing import Dataset, Release, publish, stamp
 from smeltery.plans.quarantine import screened
 from smeltery.quality.gate import Gate, GateError
@@ -50,19 +50,19 @@ def screen_order_backlog(feed: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("_stays")
 
 
-FEEDS_AS_THEY_COME = (
+FEEDS_AS_THEY_COME = Layer(
     Step(BRONZE_CUSTOMER, lambda feed: feed, ["customer_feed"]),
     Step(BRONZE_ORDERS, lambda feed: feed, ["order_feed"]),
 )
-SCREENED_FEEDS = (
+SCREENED_FEEDS = Layer(
     *screened(BRONZE_CUSTOMER, screen_customers, ["customer_feed"]),
     *screened(BRONZE_ORDERS, screen_orders, ["order_feed"]),
 )
-SCREENED_BACKLOG = (
+SCREENED_BACKLOG = Layer(
     *screened(BRONZE_CUSTOMER, screen_customer_backlog, ["customer_feed"]),
     *screened(BRONZE_ORDERS, screen_order_backlog, ["order_feed"]),
 )
-WHOLESALE_TABLES = (
+WHOLESALE_TABLES = Layer(
     Step(BRONZE_CUSTOMER, wholesale.as_customers, ["wholesale_customer", "wholesale_nation"]),
     Step(BRONZE_ORDERS, wholesale.as_orders, ["wholesale_orders"]),
 )
@@ -82,9 +82,9 @@ def land_order_files(warehouse: Warehouse, lines: DataFrame) -> None:
     that run's quarantine.
     """
     with materialized(warehouse.spark, parse_order_lines(lines)) as parsed:
-        with Release(warehouse) as release:
-            release.add(Dataset(BAD_LINES, parsed.where("verdict = 'bad'")))
-            release.add(Dataset(TILL_ORDERS, parsed.where("verdict = 'good'")))
+        with Release(warehouse, [BAD_LINES, TILL_ORDERS]) as release:
+            release.write(BAD_LINES, parsed.where("verdict = 'bad'"))
+            release.write(TILL_ORDERS, parsed.where("verdict = 'good'"))
             release.publish(release.run_tags)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import as_of, lookup
 from smeltery.operators.ranking import greatest_per_key
-from smeltery.plans.entities import CUSTOMERS, LAST_REPORTED, ORDER_RANKING, one_per_customer
+from smeltery.plans.entities import CUSTOMERS, ORDER_RANKING, one_per_customer
 from smeltery.plans.publishing import new_run_tag, tagged
 from smeltery.quality.gate import Gate
 from smeltery.quality.rules import Rule
@@ -32,18 +32,6 @@ def key_orders(orders: DataFrame, dimension: DataFrame) -> DataFrame:
     return lookup(orders.select(*ORDER_FEED), keys, ["customer_id"]).select(*FACT_COLUMNS)
 
 
-def screen_facts(orders: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Exactly one fact per order row, with a ``reason`` if the mart would have no state for it."""
-    customers = one_per_customer(
-        dimension.where("is_current"), LAST_REPORTED, "customer_surrogate_id", "state_id"
-    )
-    reason = F.when(F.col("customer_surrogate_id").isNull(), "unknown_customer").when(
-        F.col("state_id").isNull(), "no_state"
-    )
-    facts = lookup(orders.select(*ORDER_FEED), customers, ["customer_id"])
-    return facts.select(*FACT_COLUMNS, reason.alias("reason"))
-
-
 def rekey(facts: DataFrame, dimension: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """Give facts whose key is null or dangling their customer's newest key, if there is one.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import day_of
 from smeltery.operators.joins import lookup
 from smeltery.plans.entities import stored_states
-from smeltery.plans.layered import Step, run_layer
+from smeltery.plans.layered import Layer, Step
 from smeltery.plans.publishing import Dataset, publish
 from smeltery.quality.gate import Gate
 from smeltery.sources.extract import Extract
@@ -17,19 +17,29 @@ from smeltery.storage.warehouse import SALES_MART, Warehouse
 def count_sales(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Facts per run, delivery date and state. Only a version that is still current has a state."""
     states = dimension.where("is_current").select("customer_surrogate_id", "state_id")
-    return _count_by_state(facts, states, "customer_surrogate_id")
+    return _count_by_state(facts, states)
 
 
-def _count_by_state(orders: DataFrame, states: DataFrame, key: str) -> DataFrame:
-    deliveries = orders.select(key, "run_tag", day_of("delivered_on").alias("deliver_date"))
+def count_sales_as_of_run(facts: DataFrame, run_buyers: DataFrame) -> DataFrame:
+    """Facts per run, delivery date and the state that their customer had in that run."""
+    return _count_by_state(facts, run_buyers.select("run_tag", "customer_id", "state_id"))
+
+
+def _count_by_state(orders: DataFrame, states: DataFrame) -> DataFrame:
+    """``states`` has ``state_id`` and the columns by which an order finds it."""
+    keys = [name for name in states.columns if name != "state_id"]
+    deliveries = orders.select(
+        *dict.fromkeys(["run_tag", *keys]), day_of("delivered_on").alias("deliver_date")
+    )
     return (
-        lookup(deliveries, states, [key])
+        lookup(deliveries, states, keys)
         .groupBy("run_tag", "deliver_date", "state_id")
         .agg(F.count("*").alias("num_orders"))
     )
 
 
-SALES_PER_RUN = (Step(SALES_MART, count_sales, ["fct_orders", "dim_customer"]),)
+SALES_BY_CURRENT_STATE = Layer(Step(SALES_MART, count_sales, ["fct_orders", "dim_customer"]))
+SALES_AS_OF_RUN = Layer(Step(SALES_MART, count_sales_as_of_run, ["fct_orders", "run_buyers"]))
 
 
 def read_mart(warehouse: Warehouse) -> DataFrame:
@@ -42,7 +52,7 @@ def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     silver = {"fct_orders": extract.facts, "dim_customer": extract.dimension}
-    run_layer(Gate(warehouse, enforce=False), SALES_PER_RUN, silver)
+    SALES_BY_CURRENT_STATE.load(Gate(warehouse, enforce=False), silver)
     return read_mart(warehouse)
 
 
@@ -51,6 +61,6 @@ def sales_mart_view(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     warehouse.create_view()
-    sales = _count_by_state(extract.order_feed, stored_states(extract.dimension), "customer_id")
+    sales = _count_by_state(extract.order_feed, stored_states(extract.dimension))
     publish(warehouse, Dataset(SALES_MART, sales))
     return warehouse.read_view()

@@ -1,7 +1,7 @@
 """The order of a load: build, validate and publish bronze, then silver, then gold.
 
-What each layer holds is given as :class:`Step` values, so any layer can be swapped without
-touching this order.
+What each layer holds is given as a :class:`Layer`, so any of them can be swapped without touching
+this order.
 """
 
 from __future__ import annotations
@@ -9,13 +9,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.plans.publishing import Dataset, Release, new_run_tag, tagged
+from smeltery.operators.sets import union_all
+from smeltery.plans.publishing import Release, new_run_tag, tagged
 from smeltery.quality.gate import Gate, GateError
 from smeltery.quality.rules import STANDARD_SUITES, Suites
+from smeltery.session import concurrently
 from smeltery.storage.scratch import materialized
 from smeltery.storage.tables import TableSpec, retry_on_conflict
 from smeltery.storage.warehouse import Warehouse
@@ -36,80 +39,123 @@ class Step:
     Attributes:
         output: the table it is published to. A plain name makes it a working set, which is
             computed once for the layer's later steps and not published.
-        build: takes the frames named in ``needs``, in that order.
-        needs: sources, or datasets of earlier steps. A step that names its own table gets the
-            rows stored there.
+        build: takes the frames named in ``needs``, in that order. It returns the new rows of the
+            run's partition, or all rows of an unpartitioned table.
+        needs: names of the layer's inputs or of its other steps' datasets. One of the layer's
+            tables, given as such, stands for the rows stored there before this load.
     """
 
     output: TableSpec | str
     build: Callable[..., DataFrame]
-    needs: Sequence[str]
+    needs: Sequence[str | TableSpec]
 
     @property
     def name(self) -> str:
         return self.output if isinstance(self.output, str) else self.output.name
 
-
-Layer = Sequence[Step]
+    def lacks(self, available: set[str]) -> list[str]:
+        """The datasets that the step needs beyond those ``available``."""
+        return [need for need in self.needs if isinstance(need, str) and need not in available]
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a layer published, for which runs, and the errors of the runs its gate refused."""
+    """What a layer published, for which runs, and the errors of the runs that its gate refused."""
 
     datasets: Frames
     run_tags: Sequence[str]
     refusals: Mapping[str, GateError]
 
 
-def run_layer(gate: Gate, layer: Layer, inputs: Frames, run_tag: str | None = None) -> Outcome:
-    """Write a layer's datasets aside, judge exactly what was written, and publish what passes.
+class Layer:
+    """Datasets that are judged together and published only if all of them pass."""
 
-    Args:
-        run_tag: the run that all rows belong to. With None they carry their own tags, and all
-            runs are written in one pass and judged separately.
-    """
-    _require_inputs(layer, inputs)
-
-    def attempt() -> Outcome:
-        with Release(gate.warehouse) as release:
-            frames, written = dict(inputs), {}
-            for step in layer:
-                if step.name in step.needs:
-                    frames[step.name] = release.stored(step.output)
-                rows = step.build(*(frames[name] for name in step.needs))
-                if isinstance(step.output, str):
-                    rows = release.enter_context(materialized(gate.warehouse.spark, rows))
-                else:
-                    rows = release.add(Dataset(step.output, rows, run_tag))
-                    written[step.name] = tagged(rows, run_tag)
-                frames[step.name] = rows
-            refusals = gate.check(written)
-            offered = release.run_tags if run_tag is None else [run_tag]
-            passed = [tag for tag in offered if tag not in refusals]
-            return Outcome(release.publish(passed) if passed else {}, passed, refusals)
-
-    outcome = retry_on_conflict(attempt)
-    log.info("published %s for %s", list(outcome.datasets), outcome.run_tags)
-    return outcome
-
-
-def _require_inputs(layer: Layer, inputs: Frames) -> None:
-    available = set(inputs)
-    for step in layer:
-        available.add(step.name)
-        if missing := [name for name in step.needs if name not in available]:
-            raise MissingInputError(f"{step.name} needs the missing datasets {missing}")
+    def __init__(self, *steps: Step):
+        self.steps = steps
+        self.tables = [step.output for step in steps if isinstance(step.output, TableSpec)]
+
+    def load(self, gate: Gate, inputs: Frames, run_tags: Sequence[str] | None = None) -> Outcome:
+        """Write the datasets aside, judge exactly what was written, and publish what passes.
+
+        Args:
+            run_tags: a single tag is given to all rows. Otherwise rows carry their own, and the
+                runs, by default all that occur, are written in one pass and judged separately.
+                Runs that share an unpartitioned table are published all or none.
+
+        Raises:
+            MissingInputError: before any work is done.
+        """
+        waves = self._waves(inputs)
+        outcome = retry_on_conflict(partial(self._attempt, gate, waves, inputs, run_tags))
+        log.info("published %s for %s", list(outcome.datasets), outcome.run_tags)
+        return outcome
+
+    def runs(self, warehouse: Warehouse) -> set[str]:
+        """The runs that all of the layer's partitioned tables have published."""
+        held = [set(warehouse.table(t).versions()) for t in self.tables if t.partition_by]
+        return set.intersection(*held) if held else set()
+
+    def published(self, warehouse: Warehouse, run_tags: Sequence[str]) -> Frames:
+        """The stored rows of these runs, for each of the layer's tables that has them."""
+        datasets = {}
+        for table in map(warehouse.table, self.tables):
+            versions = table.versions(run_tags)
+            if all(versions.values()):
+                datasets[table.spec.name] = table.read_versions(versions)
+        return datasets
+
+    def _attempt(
+        self, gate: Gate, waves: list[list[Step]], inputs: Frames, run_tags: Sequence[str] | None
+    ) -> Outcome:
+        spark, frames = gate.warehouse.spark, dict(inputs)
+        only_run = run_tags[0] if run_tags and len(run_tags) == 1 else None
+
+        def write(step: Step) -> DataFrame:
+            given = (frames[n] if isinstance(n, str) else release.stored(n) for n in step.needs)
+            rows = step.build(*given)
+            if isinstance(step.output, TableSpec):
+                return release.write(step.output, rows, only_run)
+            return release.enter_context(materialized(spark, rows))
+
+        with Release(gate.warehouse, self.tables) as release:
+            for steps in waves:
+                written = concurrently(spark, *(partial(write, step) for step in steps))
+                frames.update(zip((step.name for step in steps), written))
+            refusals = gate.check({t.name: tagged(frames[t.name], only_run) for t in self.tables})
+            passed = [tag for tag in run_tags or release.run_tags if tag not in refusals]
+            if not passed or (refusals and not all(table.partition_by for table in self.tables)):
+                return Outcome({}, [], refusals)
+            return Outcome(release.publish(passed), passed, refusals)
+
+    def _waves(self, inputs: Frames) -> list[list[Step]]:
+        """The steps in groups that need only what comes before, and so can run side by side."""
+        waves, pending, made = [], list(self.steps), set(inputs)
+        while pending:
+            ready = [step for step in pending if not step.lacks(made)]
+            if not ready:
+                missing = pending[0].lacks(made)
+                raise MissingInputError(f"{pending[0].name} needs the missing datasets {missing}")
+            waves.append(ready)
+            made.update(step.name for step in ready)
+            pending = [step for step in pending if step not in ready]
+        return waves
 
 
 @dataclass(frozen=True)
 class LayeredLoad:
-    """Three layers and the gate policy under which they are loaded into a warehouse."""
+    """Three layers and the policy under which they are loaded into a warehouse.
+
+    Attributes:
+        enforce_gates: whether a failed gate ends its run or is only recorded.
+        runs_together: silver and gold can build many runs in one pass. Only for layers that are
+            made to pass their gates, because one refusal in silver then stops all those runs.
+    """
 
     bronze: Layer
     silver: Layer
     gold: Layer
     enforce_gates: bool = True
+    runs_together: bool = False
     suites: Suites = field(default_factory=lambda: STANDARD_SUITES)
 
     def run(self, warehouse: Warehouse, sources: Frames, run_tag: str | None = None) -> str:
@@ -119,60 +165,75 @@ class LayeredLoad:
             GateError: at the first layer that fails. The layers before it stay published.
         """
         run_tag = run_tag or new_run_tag()
-        self._advance(warehouse, [self.bronze, self.silver, self.gold], sources, run_tag)
+        self._advance(warehouse, [self.bronze, self.silver, self.gold], sources, [run_tag])
         return run_tag
 
     def resume(self, warehouse: Warehouse, run_tag: str) -> None:
         """Finish a run that stopped anywhere after landing bronze, from the stored tables alone.
 
-        Upserts and partition replacements can be repeated, so it does not matter how far it got.
+        Merges and partition replacements can be repeated, so it does not matter how far it got.
         """
-        landed = {
-            step.name: table.read_versions(table.versions([run_tag]))
-            for step in self.bronze
-            if isinstance(step.output, TableSpec)
-            and (table := warehouse.table(step.output)).versions([run_tag])[run_tag]
-        }
-        self._advance(warehouse, [self.silver, self.gold], landed, run_tag)
+        landed = self.bronze.published(warehouse, [run_tag])
+        self._advance(warehouse, [self.silver, self.gold], landed, [run_tag])
 
     def catch_up(self, warehouse: Warehouse, sources: Frames) -> dict[str, GateError]:
-        """Load every run tagged in ``sources``, oldest first; a failed gate ends only its run.
+        """Load the runs tagged in ``sources``, oldest first. A failed gate ends only its own run.
 
-        Bronze is landed for all runs in one pass over the sources. Each run then reads only its
-        own partitions.
+        Bronze is landed in one pass over the sources, and each run then reads only its own
+        partitions. A catch-up that was stopped can simply be started again.
 
         Returns:
             The errors of the failed runs, by run tag.
         """
-        landed = run_layer(self._gate(warehouse), self.bronze, sources)
+        is_due = F.col("run_tag") >= self._newest_merged_run(warehouse)
+        due = {name: rows.where(is_due) for name, rows in sources.items()}
+        landed = self.bronze.load(self._gate(warehouse), due)
         failures = dict(landed.refusals)
+        if self.runs_together:
+            self._refine_together(warehouse, landed)
+            return failures
         for run_tag in landed.run_tags:
-            of_run = F.col("run_tag") == run_tag
-            batches = {name: rows.where(of_run) for name, rows in landed.datasets.items()}
             try:
-                self._advance(warehouse, [self.silver, self.gold], batches, run_tag)
+                self.resume(warehouse, run_tag)
             except GateError as failure:
                 failures[run_tag] = failure
         return dict(sorted(failures.items()))
 
     def up_to(self, dataset: str) -> LayeredLoad:
         """The same load, stopping once ``dataset`` is published."""
-        names = [step.name for step in (*self.bronze, *self.silver, *self.gold)]
+        layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+        names = [step.name for layer in layers.values() for step in layer.steps]
         wanted = names[: names.index(dataset) + 1]
-        bronze, silver, gold = (
-            [step for step in layer if step.name in wanted]
-            for layer in (self.bronze, self.silver, self.gold)
-        )
-        return replace(self, bronze=bronze, silver=silver, gold=gold)
+        shortened = {
+            name: Layer(*(step for step in layer.steps if step.name in wanted))
+            for name, layer in layers.items()
+        }
+        return replace(self, **shortened)
 
     def _gate(self, warehouse: Warehouse) -> Gate:
         return Gate(warehouse, self.enforce_gates, self.suites)
 
+    def _newest_merged_run(self, warehouse: Warehouse) -> str:
+        """Loading a run before this one again would key its facts to versions from its future."""
+        landed = sorted(self.bronze.runs(warehouse))
+        merged = [warehouse.table(t).read() for t in self.silver.tables if not t.partition_by]
+        if not (landed and merged):
+            return ""
+        run_tags = union_all(rows.select("run_tag") for rows in merged)
+        return run_tags.where(run_tags.run_tag.isin(landed)).agg(F.max("run_tag")).first()[0] or ""
+
+    def _refine_together(self, warehouse: Warehouse, landed: Outcome) -> None:
+        if landed.run_tags:
+            self._advance(warehouse, [self.silver], landed.datasets, landed.run_tags)
+        unfinished = self.silver.runs(warehouse) - self.gold.runs(warehouse)
+        if due := sorted(unfinished.union(landed.run_tags)):
+            self._advance(warehouse, [self.gold], self.silver.published(warehouse, due), due)
+
     def _advance(
-        self, warehouse: Warehouse, layers: Sequence[Layer], inputs: Frames, run_tag: str
+        self, warehouse: Warehouse, layers: Sequence[Layer], inputs: Frames, run_tags: Sequence[str]
     ) -> None:
         for layer in layers:
-            outcome = run_layer(self._gate(warehouse), layer, inputs, run_tag)
-            if outcome.refusals:
-                raise outcome.refusals[run_tag]
+            outcome = layer.load(self._gate(warehouse), inputs, run_tags)
+            for refusal in outcome.refusals.values():
+                raise refusal
             inputs = outcome.datasets

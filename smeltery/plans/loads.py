@@ -14,11 +14,13 @@ from smeltery.sources.wholesale import read_wholesale
 from smeltery.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, Warehouse
 
 # Publishes a run only as far as it passes the gates.
-STRICT = LayeredLoad(bronze.FEEDS_AS_THEY_COME, silver.ALL_FACTS, gold.SALES_PER_RUN)
+STRICT = LayeredLoad(bronze.FEEDS_AS_THEY_COME, silver.ALL_FACTS, gold.SALES_BY_CURRENT_STATE)
 # Publishes everything and records what the gates found.
 REPORTING = replace(STRICT, enforce_gates=False)
 # Sets aside the rows that would fail a gate, so that every run publishes.
-QUARANTINING = LayeredLoad(bronze.SCREENED_FEEDS, silver.SCREENED_FACTS, gold.SALES_PER_RUN)
+QUARANTINING = LayeredLoad(
+    bronze.SCREENED_FEEDS, silver.SCREENED_FACTS, gold.SALES_AS_OF_RUN, runs_together=True
+)
 # Takes the rows of many runs as one, keeping the latest state of each order.
 CONSOLIDATING = replace(QUARANTINING, bronze=bronze.SCREENED_BACKLOG)
 # Reads another shop's tables.

@@ -1,4 +1,4 @@
-"""Datasets, their audit columns, and publishing several of them together."""
+"""Audit columns, and publishing datasets singly or together."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.merge import upsert_rows
-from smeltery.storage.tables import Draft, TableSpec, retry_on_conflict
+from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import Warehouse
 
 # A run is named by its start, so that tags sort by time.
@@ -37,9 +36,6 @@ def stamp(rows: DataFrame, run_tag: str | None = None) -> DataFrame:
 class Dataset:
     """Rows bound for a table.
 
-    If the table has keys the rows are upserted on them, and must hold each key once. Otherwise
-    they replace their runs' partitions.
-
     Attributes:
         run_tag: the one run that all rows belong to; its partition is replaced even by no rows.
             None if the rows carry their own tags.
@@ -52,13 +48,30 @@ class Dataset:
     published: bool = False
 
 
+def publish(warehouse: Warehouse, dataset: Dataset) -> Dataset:
+    """Stamp a dataset and merge it if its table has keys, or else replace its runs' partitions.
+
+    Returns:
+        The dataset marked as published, with the rows as they are now stored.
+    """
+    if dataset.published:
+        return dataset
+    table, rows = warehouse.table(dataset.table), stamp(dataset.rows, dataset.run_tag)
+    if dataset.table.keys:
+        stored = table.merge(rows)
+    else:
+        stored = table.replace(rows, None if dataset.run_tag is None else [dataset.run_tag])
+    return replace(dataset, rows=stored, published=True)
+
+
 class Release(ExitStack):
-    """Datasets that are all written before any is published. Unpublished ones are discarded."""
+    """New rows for several tables, all written before any is published, and discarded if not."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, tables: Sequence[TableSpec]):
         super().__init__()
-        self._warehouse = warehouse
-        self._drafts: dict[str, Draft] = {}
+        self._drafts = {
+            table.name: self.enter_context(warehouse.table(table).draft()) for table in tables
+        }
 
     @property
     def run_tags(self) -> list[str]:
@@ -67,35 +80,12 @@ class Release(ExitStack):
 
     def stored(self, table: TableSpec) -> DataFrame:
         """The rows of a table that this release is about to change."""
-        return self._draft(table).stored()
+        return self._drafts[table.name].stored()
 
-    def add(self, dataset: Dataset) -> DataFrame:
-        """Write a dataset aside, and return the rows that its table or partitions will hold."""
-        if dataset.published:
-            return dataset.rows
-        rows = stamp(dataset.rows, dataset.run_tag)
-        if dataset.table.keys:
-            rows = upsert_rows(self.stored(dataset.table), rows, dataset.table.keys)
-        return self._draft(dataset.table).write(rows)
+    def write(self, table: TableSpec, rows: DataFrame, run_tag: str | None = None) -> DataFrame:
+        """Stamp rows, write them aside and read them back."""
+        return self._drafts[table.name].write(stamp(rows, run_tag))
 
     def publish(self, run_tags: Sequence[str]) -> dict[str, DataFrame]:
-        """Publish these runs in the order the tables were added; return the rows by table name."""
+        """Publish these runs table by table, in the given order; return the rows by table name."""
         return {name: draft.publish(run_tags) for name, draft in self._drafts.items()}
-
-    def _draft(self, table: TableSpec) -> Draft:
-        if table.name not in self._drafts:
-            self._drafts[table.name] = self.enter_context(self._warehouse.table(table).draft())
-        return self._drafts[table.name]
-
-
-def publish(warehouse: Warehouse, dataset: Dataset) -> Dataset:
-    """Publish one dataset, and return it marked as published with its rows as stored."""
-
-    def attempt() -> Dataset:
-        with Release(warehouse) as release:
-            rows = release.add(dataset)
-            run_tags = release.run_tags if dataset.run_tag is None else [dataset.run_tag]
-            rows = release.publish(run_tags).get(dataset.table.name, rows)
-        return replace(dataset, rows=rows, published=True)
-
-    return retry_on_conflict(attempt)

@@ -1,34 +1,77 @@
 """The silver layer: a run's customers merged into the dimension, and its orders keyed to it.
 
-Facts are keyed against the very files that become the published dimension. Both are judged before
-either is published, so a run that fails here leaves the dimension as it was.
+Dimension and facts are both judged before either is published, so a run that fails here leaves
+the dimension as it was.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from smeltery.plans.entities import CUSTOMERS
-from smeltery.plans.facts import key_orders, screen_facts
-from smeltery.plans.layered import Step
+from smeltery.operators.joins import lookup
+from smeltery.operators.merge import upsert_rows
+from smeltery.plans.entities import CUSTOMERS, LAST_REPORTED
+from smeltery.plans.facts import FACT_COLUMNS, key_orders
+from smeltery.plans.layered import Layer, Step
 from smeltery.plans.quarantine import screened
+from smeltery.sources.schemas import ORDER_FEED, RUN, SURROGATE
+from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS
 
+RUN_BUYERS = TableSpec(
+    "run_buyers", {"customer_id": "bigint", "state_id": "string"} | SURROGATE | RUN, "run_tag"
+)
+
+
+def merge_runs(customers: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The dimension after all runs in ``customers``."""
+    changes = CUSTOMERS.backlog_changes(dimension, customers)
+    return upsert_rows(dimension, changes, DIM_CUSTOMER.keys)
+
+
+def buyers_as_of_run(customers: DataFrame, orders: DataFrame, dimension: DataFrame) -> DataFrame:
+    """For each run and buyer, the key and state of the newest version known by that run.
 
-def dimension_changes(customers: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The rows to upsert for a run. A row of the current version's time overwrites it."""
-    return CUSTOMERS.to_upsert(CUSTOMERS.changes(dimension, customers))
+    The dimension cannot tell this afterwards, because later runs may correct a version in place.
+    """
+    version = F.struct(*LAST_REPORTED, *SURROGATE).alias("version")
+    # The empty tag sorts before every run.
+    stored = dimension.where("is_current").select("id", F.lit("").alias("run_tag"), version)
+    keyed = CUSTOMERS.usable(customers).select("*", CUSTOMERS.key_of_incoming())
+    purchases = orders.selectExpr("customer_id AS id", "run_tag", "true AS buys")
+    per_run = (
+        stored.union(keyed.select("id", "run_tag", version))
+        .unionByName(purchases, allowMissingColumns=True)
+        .groupBy("id", "run_tag")
+        .agg(F.max("version").alias("version"), F.bool_or("buys").alias("buys"))
+    )
+    newest = F.max("version").over(Window.partitionBy("id").orderBy("run_tag"))
+    return (
+        per_run.withColumn("version", newest)
+        .where("buys AND version IS NOT NULL")
+        .selectExpr(
+            "id AS customer_id", "version.state_id", "version.customer_surrogate_id", "run_tag"
+        )
+    )
 
 
-def guarded_dimension_changes(customers: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Like :func:`dimension_changes`, but an old run never undoes a later run's correction."""
-    changes = CUSTOMERS.changes(dimension, customers, equal_times_by=["run_tag", "state_id"])
-    return CUSTOMERS.to_upsert(changes)
+def screen_facts(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Exactly one fact per order row, with a ``reason`` if the mart would have no state for it."""
+    reason = F.when(F.col("customer_surrogate_id").isNull(), "unknown_customer").when(
+        F.col("state_id").isNull(), "no_state"
+    )
+    facts = lookup(orders.select(*ORDER_FEED), buyers, ["run_tag", "customer_id"])
+    return facts.select(*FACT_COLUMNS, reason.alias("reason"))
 
 
-ALL_FACTS = (
-    Step(DIM_CUSTOMER, dimension_changes, ["customer", "dim_customer"]),
+# One run at a time. Facts are keyed against the very files that become the published dimension.
+ALL_FACTS = Layer(
+    Step(DIM_CUSTOMER, CUSTOMERS.merge, [DIM_CUSTOMER, "customer"]),
     Step(FCT_ORDERS, key_orders, ["orders", "dim_customer"]),
 )
-SCREENED_FACTS = (
-    Step(DIM_CUSTOMER, guarded_dimension_changes, ["customer", "dim_customer"]),
-    *screened(FCT_ORDERS, screen_facts, ["orders", "dim_customer"]),
+# Any number of runs at once, with the dimension rewritten a single time. It is published last, so
+# that a load which stops before that can be repeated from the same dimension.
+SCREENED_FACTS = Layer(
+    Step(RUN_BUYERS, buyers_as_of_run, ["customer", "orders", DIM_CUSTOMER]),
+    *screened(FCT_ORDERS, screen_facts, ["orders", "run_buyers"]),
+    Step(DIM_CUSTOMER, merge_runs, ["customer", DIM_CUSTOMER]),
 )

@@ -135,11 +135,11 @@ def publish_replace_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     table = warehouse.table(BRONZE_ORDERS)
-    table.replace(extract.facts)
+    target = publish(warehouse, Dataset(BRONZE_ORDERS, extract.facts))
     feed = extract.order_feed
     no_rows = feed.where(F.lit(False))
     withdrawn = [Dataset(BRONZE_ORDERS, no_rows, oldest) for oldest in table.partitions()[:1]]
-    for dataset in [Dataset(BRONZE_ORDERS, feed), *withdrawn]:
+    for dataset in [target, Dataset(BRONZE_ORDERS, feed), *withdrawn]:
         publish(warehouse, dataset)
     return table.read().select(*ORDER_FEED)
 
@@ -147,10 +147,10 @@ def publish_replace_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the latest feed row of each order is merged in by order id."""
     extract = Extract(spark, data_dir)
-    table = Warehouse.temporary(spark).table(ORDERS_BY_ID)
-    table.replace(extract.facts)
-    table.merge(mergeable(extract.order_feed, ORDERS_BY_ID.keys, ORDER_RANKING))
-    return table.read()
+    warehouse = Warehouse.temporary(spark)
+    warehouse.table(ORDERS_BY_ID).replace(extract.facts)
+    source = mergeable(extract.order_feed, ORDERS_BY_ID.keys, ORDER_RANKING)
+    return publish(warehouse, Dataset(ORDERS_BY_ID, source)).rows
 
 
 def publish_merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

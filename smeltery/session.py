@@ -21,6 +21,8 @@ def build_session(app_name: str = "smeltery") -> SparkSession:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run ``jobs`` side by side in the caller's job group. All end before a failure is raised."""
-    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -17,6 +17,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from threading import Lock
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -281,6 +282,7 @@ class Draft:
         self._table = table
         self._files = files
         self._based_on: Versions | None = None
+        self._pinning = Lock()
         self._written: dict[str | None, Folder] = {}
 
     @property
@@ -290,8 +292,9 @@ class Draft:
 
     def stored(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows that the draft builds on. Publishing fails if they are replaced meanwhile."""
-        if self._based_on is None:
-            self._based_on = self._table.versions(partitions)
+        with self._pinning:
+            if self._based_on is None:
+                self._based_on = self._table.versions(partitions)
         return self._table.read_versions(self._based_on)
 
     def write(self, rows: DataFrame) -> DataFrame:
