@@ -66,39 +66,39 @@ class Type2:
 
         Only each entity's newest row counts. It is ``new`` if the entity has no current version,
         and otherwise ``newer``, ``same`` or ``stale`` compared with the latest one. The current
-        versions that it supersedes are ``closed``.
+        versions that it supersedes are ``closed``. A stale row that is kept becomes a further
+        current version, or reopens its closed one.
         """
         arrivals = self._arrivals(stored, incoming, stale)
         key = [self.natural_key]
-        paired = lookup(stored.where("is_current"), self._successors(arrivals), key, "inner")
-        closed = self._close(paired.where(self._is_superseded(stale)), stale)
+        paired = lookup(self._current(stored), self._successors(arrivals), key, "inner")
+        closed = paired.where(self._is_superseded(stale)).withColumns(self._closing_values())
         return arrivals.select("change_type", *stored.columns).union(
             closed.select(F.lit("closed"), *stored.columns)
         )
 
-    def merge(
-        self, stored: DataFrame, incoming: DataFrame, stale: StalePolicy = StalePolicy.DROP
-    ) -> DataFrame:
-        """The whole dimension after one batch's :meth:`changes`.
+    def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The whole dimension after a change set is upserted on the surrogate key.
 
-        Arrivals are upserted on the surrogate key, and then the versions they supersede are closed.
-        A stale row that is kept becomes a further current version, or reopens its closed one.
+        Give it changes that are already written out. Their size is then known, and while their
+        keys fit a broadcast the dimension is copied without a shuffle.
         """
-        arrivals = self._arrivals(stored, incoming, stale)
-        upserted = upsert_rows(stored, arrivals, [self.surrogate_key])
-        successors = self._successors(arrivals)
-        paired = lookup(upserted, successors, [self.natural_key], skewed_like=stored)
-        return self._close(paired, stale).select(*stored.columns)
+        key = [self.surrogate_key]
+        # Should an arrival carry the key of a row that is being closed, the arrival wins.
+        changed = upsert_rows(changes.where("NOT is_current"), changes.where("is_current"), key)
+        untouched = lookup(stored, changes.select(*key), key, "left_anti")
+        return changed.select(*stored.columns).unionByName(untouched)
 
     def backlog_changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The rows to upsert for any number of batches taken in order, with stale rows dropped.
 
-        Upserting them equals a :meth:`merge` of each batch, but the dimension is read and rewritten
-        only once. Each entity is first reduced to one row per batch, which bounds its window.
+        Applying them equals applying the :meth:`changes` of each batch in turn, but the dimension
+        is rewritten only once. Each entity is first reduced to one row per batch, which bounds its
+        window.
         """
         key, updated = [self.natural_key], F.col(self.updated)
         in_order = Window.partitionBy(*key).orderBy(self.batch)
-        current = stored.where("is_current")
+        current = self._current(stored)
         bars = current.groupBy(*key).agg(F.max(updated).alias("_bar"))
         newest = greatest_per_key(self.usable(incoming), [*key, self.batch], self.ranking)
         accepted = (
@@ -113,10 +113,14 @@ class Type2:
             )
         )
         superseded = lookup(current, self._successors(accepted.where("_is_first")), key, "inner")
-        changed = accepted.select(*superseded.columns).union(
-            superseded.where(self._is_superseded(StalePolicy.DROP))
-        )
-        closed = self._close(changed, StalePolicy.DROP).select(*stored.columns)
+        ends = self._is_superseded(StalePolicy.DROP)
+        changed = accepted.select(*superseded.columns).union(superseded.where(ends))
+        closed = changed.withColumns(
+            {
+                name: F.when(ends, value).otherwise(F.col(name))
+                for name, value in self._closing_values().items()
+            }
+        ).select(*stored.columns)
         # A version that several batches report ends up as the last of them leaves it.
         return greatest_per_key(closed, [self.surrogate_key], [self.batch, "is_current"])
 
@@ -160,9 +164,9 @@ class Type2:
         return lookup(stored, named, key, "left_anti").unionByName(rebuilt.select(*stored.columns))
 
     def _arrivals(self, stored: DataFrame, incoming: DataFrame, stale: StalePolicy) -> DataFrame:
-        """Each entity's newest incoming row as an open version, found and compared in one shuffle."""
+        """Each entity's newest incoming row as an open version, found in one shuffle."""
         updated, bar = F.col(self.updated), F.col("_bar")
-        current = stored.where("is_current").select(self.natural_key, updated.alias("_stored"))
+        current = self._current(stored).select(self.natural_key, updated.alias("_stored"))
         pooled = self.usable(incoming).unionByName(current, allowMissingColumns=True)
         newest = greatest_per_key(pooled, [self.natural_key], self.ranking, _bar=F.max("_stored"))
         change_type = (
@@ -174,6 +178,10 @@ class Type2:
         typed = newest.withColumn("change_type", change_type)
         return self._open(typed.where("change_type IS NOT NULL"))
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """Joins add the null check anyway. Stating it makes all uses alike, to share a shuffle."""
+        return stored.where(F.col("is_current") & F.col(self.natural_key).isNotNull())
+
     def _open(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {
@@ -198,15 +206,12 @@ class Type2:
             return ends & (F.col(self.updated) < successor[self.updated])
         return ends
 
-    def _close(self, rows: DataFrame, stale: StalePolicy) -> DataFrame:
-        """Close the superseded rows and leave the others as they are."""
-        ends, successor = self._is_superseded(stale), F.col("_next")
-        closed = {
+    def _closing_values(self) -> dict[str, Column]:
+        """What a row's columns become when the version in its column ``_next`` ends it."""
+        successor = F.col("_next")
+        return {
             "is_current": F.lit(False),
             "valid_to": successor[self.updated],
             self.updated: successor[self.updated],
             self.batch: successor[self.batch],
         }
-        return rows.withColumns(
-            {name: F.when(ends, value).otherwise(F.col(name)) for name, value in closed.items()}
-        )

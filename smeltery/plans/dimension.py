@@ -1,5 +1,6 @@
 """Maintaining the type 2 customer dimension."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.keys import version_key
 from smeltery.functions.times import wall_clock
-from smeltery.operators.merge import upsert_rows
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.operators.type2 import OPEN_END, StalePolicy
 from smeltery.plans.entities import CUSTOMERS
@@ -31,23 +31,27 @@ def warehouse_with_dimension(extract: Extract) -> Warehouse:
 
 
 def merge_customer_runs(gate: Gate, feed: DataFrame) -> None:
-    """Apply one run of the feed, or a backlog of runs in order, once the changes pass the gate."""
+    """Apply one run of the feed, or a backlog of runs in order, ignoring stale rows."""
+    _apply_changes(gate, lambda stored: CUSTOMERS.backlog_changes(stored, feed))
+
+
+def merge_customer_batch(gate: Gate, batch: DataFrame, stale: StalePolicy) -> None:
+    """Apply the newest row of each customer in ``batch``, whichever run it came in."""
+    _apply_changes(gate, lambda stored: CUSTOMERS.changes(stored, batch, stale))
+
+
+def _apply_changes(gate: Gate, changes_to: Callable[[DataFrame], DataFrame]) -> None:
+    """Work out a change set once, and upsert it into the stored dimension if it passes the gate."""
     with ExitStack() as scratch:
 
         def merged(stored: DataFrame) -> DataFrame:
-            rows = CUSTOMERS.backlog_changes(stored, feed)
-            changes = scratch.enter_context(materialized(gate.warehouse.spark, rows))
+            changes = scratch.enter_context(materialized(gate.warehouse.spark, changes_to(stored)))
             gate.require({DIM_CUSTOMER.name: changes})
-            return upsert_rows(stored, changes, DIM_CUSTOMER.keys)
+            return CUSTOMERS.apply(stored, changes)
 
         gate.warehouse.table(DIM_CUSTOMER).update(merged)
 
 
-def merge_customer_batch(warehouse: Warehouse, batch: DataFrame, stale: StalePolicy) -> None:
-    """Apply the newest row of each customer in ``batch``, whichever run it came in."""
-    warehouse.table(DIM_CUSTOMER).update(lambda stored: CUSTOMERS.merge(stored, batch, stale))
-
-
 def rebuild_history(warehouse: Warehouse, feed: DataFrame) -> None:
     """Replace the dimension by the sound history of all stored and incoming versions."""
     warehouse.table(DIM_CUSTOMER).update(
@@ -130,7 +134,7 @@ def scd2_merge_keep_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension after the feed as one batch, with even stale rows made current."""
     extract = Extract(spark, data_dir)
     warehouse = warehouse_with_dimension(extract)
-    merge_customer_batch(warehouse, extract.customer_feed, StalePolicy.KEEP)
+    merge_customer_batch(Gate(warehouse), extract.customer_feed, StalePolicy.KEEP)
     return warehouse.table(DIM_CUSTOMER).read()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.merge import upsert_rows
 from smeltery.plans.entities import CUSTOMERS, LAST_REPORTED
 from smeltery.plans.facts import FACT_COLUMNS, key_orders
 from smeltery.plans.layered import Layer, Step
@@ -22,12 +21,6 @@ RUN_BUYERS = TableSpec(
 )
 
 
-def merge_runs(customers: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The dimension after all runs in ``customers``."""
-    changes = CUSTOMERS.backlog_changes(dimension, customers)
-    return upsert_rows(dimension, changes, DIM_CUSTOMER.keys)
-
-
 def buyers_as_of_run(customers: DataFrame, orders: DataFrame, dimension: DataFrame) -> DataFrame:
     """For each run and buyer, the key and state of the newest version known by that run.
 
@@ -65,7 +58,8 @@ def screen_facts(orders: DataFrame, buyers: DataFrame) -> DataFrame:
 
 # One run at a time. Facts are keyed against the very files that become the published dimension.
 ALL_FACTS = Layer(
-    Step(DIM_CUSTOMER, CUSTOMERS.merge, [DIM_CUSTOMER, "customer"]),
+    Step("customer_changes", CUSTOMERS.changes, [DIM_CUSTOMER, "customer"]),
+    Step(DIM_CUSTOMER, CUSTOMERS.apply, [DIM_CUSTOMER, "customer_changes"]),
     Step(FCT_ORDERS, key_orders, ["orders", "dim_customer"]),
 )
 # Any number of runs at once, with the dimension rewritten a single time. It is published last, so
@@ -73,5 +67,6 @@ ALL_FACTS = Layer(
 SCREENED_FACTS = Layer(
     Step(RUN_BUYERS, buyers_as_of_run, ["customer", "orders", DIM_CUSTOMER]),
     *screened(FCT_ORDERS, screen_facts, ["orders", "run_buyers"]),
-    Step(DIM_CUSTOMER, merge_runs, ["customer", DIM_CUSTOMER]),
+    Step("customer_changes", CUSTOMERS.backlog_changes, [DIM_CUSTOMER, "customer"]),
+    Step(DIM_CUSTOMER, CUSTOMERS.apply, [DIM_CUSTOMER, "customer_changes"]),
 )

@@ -12,6 +12,7 @@ from smeltery.operators.sets import union_all
 from smeltery.plans.dimension import warehouse_with_dimension
 from smeltery.plans.entities import CUSTOMERS, ORDER_RANKING
 from smeltery.plans.publishing import Dataset, publish
+from smeltery.quality.gate import QUALITY_RESULTS
 from smeltery.session import concurrently
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import CUSTOMER_FEED, ORDER_FEED
@@ -50,6 +51,24 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def run_status(warehouse: Warehouse) -> DataFrame:
+    """Per validated run, the last layer that it published and the datasets that last failed.
+
+    Only the quality results and the tables' partition lists are read, however large the tables.
+    """
+    rule = ["run_tag", "dataset", "rule_type", "column_name"]
+    verdicts = greatest_per_key(warehouse.table(QUALITY_RESULTS).read(), rule, ["validated_at"])
+    reached = F.lit(None).cast("string")
+    for layer, specs in LAYERS.items():
+        held = [warehouse.table(spec).versions() for spec in specs if spec.partition_by]
+        reached = F.when(F.col("run_tag").isin(*set().union(*held)), layer).otherwise(reached)
+    failed = F.sort_array(F.collect_set(F.when(~F.col("success"), F.col("dataset"))))
+    return verdicts.groupBy("run_tag", reached.alias("published_layer")).agg(
+        F.array_join(failed, ",").alias("failed_datasets"),
+        F.max("validated_at").alias("validated_at"),
+    )
+
+
 def rows_per_customer(warehouse: Warehouse) -> DataFrame:
     """For every customer id, null included, its published rows in each bronze and silver table."""
     dimension = warehouse.table(DIM_CUSTOMER).read()

@@ -9,14 +9,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these. A catch-up builds the same plans for every run, so it pays to keep
+# their generated code and not to record the Python call site of each column expression.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "smeltery") -> SparkSession:
-    """A session in UTC. Master, sizing, catalog and checkpoint folder come from the deployment."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    """A tuned session. Master, sizing, catalog and checkpoint folder come from the deployment."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -71,6 +71,10 @@ class Warehouse:
                 self._defined[spec.name] = table
             return self._defined[spec.name]
 
+    def layer_tables(self) -> list[Table]:
+        """The five tables, from bronze to gold."""
+        return [self.table(spec) for specs in LAYERS.values() for spec in specs]
+
     def create(self) -> Warehouse:
         """Define the five tables anew, keeping any stored data, and then the view."""
         for specs in LAYERS.values():

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from smeltery.definitions import sql_definition
+from smeltery.queries import sql_definition
 from smeltery.sources.extract import TABLES
 
 OPEN_END = datetime(2099, 1, 1, 12)

@@ -1,31 +1,15 @@
 """Every query that has a SQL definition returns what DuckDB makes of it."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import smeltery
-from smeltery.definitions import sql_definition
+from smeltery.queries import all_queries, sql_definition
 from tests.support import assert_matches_definition
 
-
-def library_queries() -> list:
-    modules = pkgutil.walk_packages(smeltery.__path__, "smeltery.")
-    return [
-        function
-        for module in modules
-        for function in vars(importlib.import_module(module.name)).values()
-        if inspect.isfunction(function)
-        and function.__module__ == module.name
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    ]
-
-
-DEFINED = [query for query in library_queries() if sql_definition(query)]
-UNDEFINED = [query for query in library_queries() if query not in DEFINED]
+DEFINED = [query for query in all_queries().values() if sql_definition(query)]
+UNDEFINED = [query for query in all_queries().values() if query not in DEFINED]
 
 
 def test_every_sql_file_belongs_to_a_query():
