@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.json_objects import field_types
+from smeltery.functions.json_objects import field_types, last_of_each_name
 from smeltery.functions.keys import all_present
 from smeltery.functions.times import day_of
+from smeltery.operators.joins import lookup, narrowed
+from smeltery.operators.skew import spread
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import ORDER
+from smeltery.storage.scratch import materialize
 
 # A null in any of these fails a gate or leaves a version without a key.
 REQUIRED_OF_CUSTOMERS = ("id", "state_id", "datetime_updated")
@@ -23,13 +26,18 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids repeated within a run. One variant means plain repeats, more a conflict."""
-    feed = Extract(spark, data_dir).order_feed
+    """The order ids repeated within a run. One variant means plain repeats, more a conflict.
+
+    The ids are counted on their own first. While few are repeated, only their rows are compared.
+    """
+    feed = Extract(spark, data_dir).order_feed.where("order_id IS NOT NULL")
+    key = ["run_tag", "order_id"]
+    repeated = materialize(feed.groupBy(*key).count().where("count > 1"))
     return (
-        feed.where("order_id IS NOT NULL")
+        narrowed(feed, repeated, key)
         .groupBy(*feed.columns)
         .count()
-        .groupBy("run_tag", "order_id")
+        .groupBy(*key)
         .agg(F.sum("count").alias("num_rows"), F.count("*").alias("num_variants"))
         .where("num_rows > 1")
     )
@@ -65,7 +73,7 @@ def dq_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``item_distance`` is the total variation distance between the two runs' product names.
     """
-    items = (
+    items = materialize(
         Extract(spark, data_dir)
         .order_feed.groupBy("run_tag", "item_name")
         .agg(F.count("*").alias("rows"), F.count("delivered_on").alias("delivered"))
@@ -74,7 +82,7 @@ def dq_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     by_run = Window.orderBy("run_tag")
     runs = (
         items.groupBy("run_tag")
-        .agg(F.sum("rows").alias("num_rows"), F.sum("delivered").alias("num_delivered"))
+        .agg(F.sum("rows").alias("num_rows"))
         .withColumn("previous", F.lag(F.struct("run_tag", "num_rows")).over(by_run))
     )
     last_seen = F.lag(F.struct("run_tag", "rows")).over(by_run.partitionBy("item_name"))
@@ -86,8 +94,7 @@ def dq_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     shift = F.sum(F.abs(F.col("rows") / total - rows_before / total_before))
     vanished = (total_before - F.sum(rows_before)) / total_before
     return (
-        items.withColumn("last_seen", last_seen)
-        .join(F.broadcast(runs), "run_tag")
+        lookup(items.withColumn("last_seen", last_seen), runs, ["run_tag"], skewed_like=items)
         .groupBy("run_tag", "num_rows", "previous")
         .agg(
             ((total - F.sum("delivered")) / total).alias("undelivered_share"),
@@ -106,11 +113,13 @@ def dq_bucket_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, data_type in ORDER.items():
         json_type = "number" if data_type == "bigint" else "string"
         expected |= (F.col("field_name") == name) & F.col("json_type").isin(json_type, "null")
-    lines = Extract(spark, data_dir).order_lines
+    lines = spread(Extract(spark, data_dir).order_lines.select("run_tag", "line_text"))
+    # Nearly all lines share a few shapes, so these are counted before they are taken apart.
+    shapes = lines.groupBy("run_tag", field_types(lines.line_text).alias("fields")).count()
     return (
-        lines.select("run_tag", F.inline(field_types(lines.line_text)))
+        shapes.select("run_tag", "count", F.inline(last_of_each_name(shapes.fields)))
         .groupBy("run_tag", "field_name", "json_type")
-        .agg(F.count("*").alias("num_lines"))
+        .agg(F.sum("count").alias("num_lines"))
         .withColumn("is_expected", expected)
     )
 

@@ -11,14 +11,14 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
-def _parse_whole(text: Column, object_type: str) -> Column:
+def _parse_whole(text: Column, object_type: str, sealed_by: Column) -> Column:
     """Parse ``text`` as one object; null for anything else.
 
     ``from_json`` stops after the first value and overlooks whatever follows it. The text is
-    therefore parsed inside an array whose second element carries the text's own hash. That
-    element is found in second place only if the text was one complete value.
+    therefore parsed inside an array whose second element carries the hash of ``sealed_by``, the
+    raw line. That element is found in second place only if the text was one complete value.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = F.xxhash64(sealed_by).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<{object_type}>", _STANDARD_JSON)
     intact = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_SEAL] == seal)
@@ -32,26 +32,18 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
     case-sensitive, and of a repeated name the last counts.
     """
     fields = "".join(f"`{name}`: variant, " for name in names)
-    return _parse_whole(text, f"struct<{fields}{_SEAL}: string>")
+    return _parse_whole(text, f"struct<{fields}{_SEAL}: string>", sealed_by=text)
 
 
 def field_types(text: Column) -> Column:
     """An array of ``(field_name, json_type)`` for the top level; null unless ``text`` is an object.
 
     Values are read as raw text, whose first character gives their type once every string has been
-    given a leading mark. Of a repeated name the last counts.
+    given a leading mark. A repeated name is listed each time.
     """
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    entries = F.map_entries(_parse_whole(marked, "map<string, string>"))
-    last_of_each = F.aggregate(
-        entries,
-        F.array().cast("array<struct<key: string, value: string>>"),
-        lambda kept, entry: F.array_append(
-            F.filter(kept, lambda earlier: earlier["key"] != entry["key"]), entry
-        ),
-    )
     return F.transform(
-        last_of_each,
+        F.map_entries(_parse_whole(marked, "map<string, string>", sealed_by=text)),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
             _type_of(entry["value"]).alias("json_type"),
@@ -59,6 +51,13 @@ def field_types(text: Column) -> Column:
     )
 
 
+def last_of_each_name(fields: Column) -> Column:
+    """The :func:`field_types` that count: of a repeated name, the last."""
+    backwards = F.reverse(fields)
+    names = backwards["field_name"]
+    return F.filter(backwards, lambda field, at: F.array_position(names, field["field_name"]) > at)
+
+
 def _type_of(marked_value: Column) -> Column:
     first = F.substring(marked_value, 1, 1)
     return (

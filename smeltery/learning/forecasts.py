@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import clean_lower, clean_upper
 from smeltery.functions.times import day_of, elapsed_seconds
-from smeltery.plans.entities import orders_in_states, stored_states
+from smeltery.operators.joins import lookup
+from smeltery.plans.entities import latest_orders, stored_states
 from smeltery.reports.sales import daily_deliveries
 from smeltery.sources.extract import Extract
 from smeltery.storage.scratch import materialize
@@ -106,8 +107,9 @@ def forecast_deliveries(daily: DataFrame, first_day: date, days: int) -> DataFra
 def delivery_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual hours to delivery for the orders placed since 1 May 2024."""
     extract = Extract(spark, data_dir)
-    details = ("order_id", "item_id", "item_name", "datetime_order_placed", "delivered_on")
-    orders = orders_in_states(extract.order_feed, stored_states(extract.dimension), *details)
+    feed, states = extract.order_feed, stored_states(extract.dimension)
+    details = ("customer_id", "item_id", "item_name", "datetime_order_placed", "delivered_on")
+    orders = lookup(latest_orders(feed, *details), states, ["customer_id"], skewed_like=feed)
     return estimate_delivery_hours(orders, ESTIMATES_FROM)
 
 

@@ -39,6 +39,18 @@ def lookup(
     )
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Ahead of a shuffle, leave out the ``rows`` whose key is not ``wanted``, if that is cheap.
+
+    It is cheap while the wanted keys fit a broadcast. Otherwise all rows are returned, so the
+    caller's result must not depend on the unwanted ones being gone.
+    """
+    keys = wanted.select(*on)
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), list(on), "left_semi").select(*rows.columns)
+
+
 def as_of(events: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """Add to each event the struct ``version``: its key's last version to start at or before it.
 
@@ -63,8 +75,9 @@ def _sweep(events: DataFrame, versions: DataFrame, key: str, at: str, since: str
     both = events.unionByName(starts, allowMissingColumns=True).withColumn(
         "_is_event", F.col("_starting").isNull()
     )
+    moments = events.select(key, at).union(versions.select(key, since))
     return (
-        Timeline(both, [key], [at, "_is_event"])
+        Timeline(moments.withColumn("_is_event", F.lit(False)), [key], [at, "_is_event"])
         .before(both, version=highest("_starting"))
         .where("_is_event")
         .select(*events.columns, "version")

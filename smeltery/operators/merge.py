@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, narrowed
+from smeltery.operators.ranking import flag_greatest
+from smeltery.operators.sets import union_all
+from smeltery.storage.scratch import materialize
 
 
 class AmbiguousMergeError(ValueError):
@@ -20,19 +23,20 @@ class AmbiguousMergeError(ValueError):
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge with no assumption about either side: target rows that share a key all stay.
 
+    Every source row ends up in the result, inserted or in place of a target row. The source is
+    therefore copied as it is, and joined only for the further target rows of a repeated key.
+
     Raises:
         AmbiguousMergeError: if two source rows match the same target row.
     """
-    _refuse_ambiguous(target, source, keys)
-    source = source.select(*target.columns)
-    replacements = source.select(*keys, F.struct(*target.columns).alias("_replacement"))
-    updated = (
-        lookup(target, replacements, keys)
-        .select(F.coalesce("_replacement", F.struct(*target.columns)).alias("_row"))
-        .select("_row.*")
-    )
-    inserted = lookup(source, target.select(*keys).distinct(), keys, "left_anti")
-    return updated.unionByName(inserted)
+    has_key = all_present(keys)
+    offered = source.where(has_key).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    stored = narrowed(target.where(has_key).select(*keys), source, keys)
+    _refuse_ambiguous(stored, offered, keys)
+    further = materialize(flag_greatest(stored, keys, keys, "_first").where("NOT _first"))
+    copies = lookup(further, source, keys, "inner")
+    untouched = lookup(target, offered, keys, "left_anti")
+    return union_all(rows.select(*target.columns) for rows in (source, copies, untouched))
 
 
 def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,14 +48,8 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return source.select(*target.columns).unionByName(untouched)
 
 
-def _refuse_ambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    repeated = (
-        source.where(all_present(keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-    )
-    clash = repeated.join(target.select(*keys).distinct(), list(keys), "left_semi").first()
+def _refuse_ambiguous(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> None:
+    clash = offered.where("_rows > 1").join(stored.distinct(), list(keys), "left_semi").first()
     if clash is not None:
         key = {name: clash[name] for name in keys}
         raise AmbiguousMergeError(f"{clash['_rows']} source rows match the target row with {key}")

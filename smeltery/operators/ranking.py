@@ -39,7 +39,7 @@ def flag_greatest(
 
     A hot key is decided in heats. Only the winner of each heat moves on to the key's final.
     """
-    order = [F.desc(name) for name in _total_order(rows, keys, ranking)]
+    order = [F.desc(name) for name in _total_order(rows, keys, ranking) or keys]
 
     def wins(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1

@@ -23,9 +23,19 @@ _PIECES_PER_FAIR_SHARE = 4
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within its broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out an input that a single task might read, ahead of costly work on each row."""
+    spark = rows.sparkSession
+    if _estimated_bytes(rows) > spark._jconf.filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 @dataclass(frozen=True, eq=False)

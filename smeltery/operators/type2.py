@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present, version_key
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, narrowed
 from smeltery.operators.merge import upsert_rows
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.operators.timeline import Timeline, lowest
@@ -69,9 +69,9 @@ class Type2:
         versions that it supersedes are ``closed``. A stale row that is kept becomes a further
         current version, or reopens its closed one.
         """
-        arrivals = self._arrivals(stored, incoming, stale)
-        key = [self.natural_key]
-        paired = lookup(self._current(stored), self._successors(arrivals), key, "inner")
+        current = self._current(stored, incoming)
+        arrivals = self._arrivals(current, incoming, stale)
+        paired = lookup(current, self._successors(arrivals), [self.natural_key], "inner")
         closed = paired.where(self._is_superseded(stale)).withColumns(self._closing_values())
         return arrivals.select("change_type", *stored.columns).union(
             closed.select(F.lit("closed"), *stored.columns)
@@ -98,7 +98,7 @@ class Type2:
         """
         key, updated = [self.natural_key], F.col(self.updated)
         in_order = Window.partitionBy(*key).orderBy(self.batch)
-        current = self._current(stored)
+        current = self._current(stored, incoming)
         bars = current.groupBy(*key).agg(F.max(updated).alias("_bar"))
         newest = greatest_per_key(self.usable(incoming), [*key, self.batch], self.ranking)
         accepted = (
@@ -163,11 +163,11 @@ class Type2:
         rebuilt = self.history(self.versions(lookup(stored, named, key, "left_semi"), incoming))
         return lookup(stored, named, key, "left_anti").unionByName(rebuilt.select(*stored.columns))
 
-    def _arrivals(self, stored: DataFrame, incoming: DataFrame, stale: StalePolicy) -> DataFrame:
+    def _arrivals(self, current: DataFrame, incoming: DataFrame, stale: StalePolicy) -> DataFrame:
         """Each entity's newest incoming row as an open version, found in one shuffle."""
         updated, bar = F.col(self.updated), F.col("_bar")
-        current = self._current(stored).select(self.natural_key, updated.alias("_stored"))
-        pooled = self.usable(incoming).unionByName(current, allowMissingColumns=True)
+        stored_times = current.select(self.natural_key, updated.alias("_stored"))
+        pooled = self.usable(incoming).unionByName(stored_times, allowMissingColumns=True)
         newest = greatest_per_key(pooled, [self.natural_key], self.ranking, _bar=F.max("_stored"))
         change_type = (
             F.when(bar.isNull(), "new")
@@ -178,9 +178,11 @@ class Type2:
         typed = newest.withColumn("change_type", change_type)
         return self._open(typed.where("change_type IS NOT NULL"))
 
-    def _current(self, stored: DataFrame) -> DataFrame:
-        """Joins add the null check anyway. Stating it makes all uses alike, to share a shuffle."""
-        return stored.where(F.col("is_current") & F.col(self.natural_key).isNotNull())
+    def _current(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The current versions that a batch may touch. A small batch shuffles no others."""
+        # Joins add the null check anyway. Stating it makes all uses alike, to share a shuffle.
+        current = stored.where(F.col("is_current") & F.col(self.natural_key).isNotNull())
+        return narrowed(current, incoming, [self.natural_key])
 
     def _open(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(

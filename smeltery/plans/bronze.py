@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.ranking import flag_greatest
+from smeltery.operators.skew import spread
 from smeltery.plans.entities import CUSTOMERS, ORDER_RANKING
 from smeltery.plans.layered import Layer, Step
 from smeltery.plans.publishing import Dataset, Release, publish, stamp
-from smeltery.plans.quarantine import screened
 from smeltery.quality.gate import Gate, GateError
 from smeltery.sources import wholesale
 from smeltery.sources.extract import Extract
@@ -55,12 +55,12 @@ FEEDS_AS_THEY_COME = Layer(
     Step(BRONZE_ORDERS, lambda feed: feed, ["order_feed"]),
 )
 SCREENED_FEEDS = Layer(
-    *screened(BRONZE_CUSTOMER, screen_customers, ["customer_feed"]),
-    *screened(BRONZE_ORDERS, screen_orders, ["order_feed"]),
+    Step(BRONZE_CUSTOMER, screen_customers, ["customer_feed"], screened=True),
+    Step(BRONZE_ORDERS, screen_orders, ["order_feed"], screened=True),
 )
 SCREENED_BACKLOG = Layer(
-    *screened(BRONZE_CUSTOMER, screen_customer_backlog, ["customer_feed"]),
-    *screened(BRONZE_ORDERS, screen_order_backlog, ["order_feed"]),
+    Step(BRONZE_CUSTOMER, screen_customer_backlog, ["customer_feed"], screened=True),
+    Step(BRONZE_ORDERS, screen_order_backlog, ["order_feed"], screened=True),
 )
 WHOLESALE_TABLES = Layer(
     Step(BRONZE_CUSTOMER, wholesale.as_customers, ["wholesale_customer", "wholesale_nation"]),
@@ -81,7 +81,7 @@ def land_order_files(warehouse: Warehouse, lines: DataFrame) -> None:
     Both tables are replaced for every run in ``lines``, so landing corrected files also empties
     that run's quarantine.
     """
-    with materialized(warehouse.spark, parse_order_lines(lines)) as parsed:
+    with materialized(warehouse.spark, parse_order_lines(spread(lines))) as parsed:
         with Release(warehouse, [BAD_LINES, TILL_ORDERS]) as release:
             release.write(BAD_LINES, parsed.where("verdict = 'bad'"))
             release.write(TILL_ORDERS, parsed.where("verdict = 'good'"))

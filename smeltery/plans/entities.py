@@ -30,9 +30,20 @@ LAST_STARTED = ("valid_from", "customer_surrogate_id")
 LAST_REPORTED = ("datetime_updated", "run_tag", "state_id")
 
 
-def latest_orders(order_rows: DataFrame) -> DataFrame:
-    """One row per non-null ``order_id``, in its latest state."""
-    return greatest_per_key(order_rows.where("order_id IS NOT NULL"), ["order_id"], ORDER_RANKING)
+def order_ranking(*columns: str) -> tuple[str, ...]:
+    """As much of the ranking as it takes to find ``columns`` of an order's latest row.
+
+    The rest only breaks ties between rows that agree in them, so it need not be read or shuffled.
+    """
+    return ORDER_RANKING[: 1 + max(map(ORDER_RANKING.index, columns))]
+
+
+def latest_orders(order_rows: DataFrame, *columns: str, per_run: bool = False) -> DataFrame:
+    """Each non-null ``order_id`` with ``columns`` of its latest row, overall or in each run."""
+    keys = ["order_id", "run_tag"] if per_run else ["order_id"]
+    ranking = order_ranking(*columns)
+    rows = order_rows.where("order_id IS NOT NULL").select("order_id", *ranking)
+    return greatest_per_key(rows, keys, ranking).select(*keys, *columns)
 
 
 def one_per_customer(versions: DataFrame, ranking: tuple[str, ...], *columns: str) -> DataFrame:
@@ -53,13 +64,9 @@ def reported_states(dimension: DataFrame, customer_feed: DataFrame) -> DataFrame
     return one_per_customer(reports, LAST_REPORTED, "state_id")
 
 
-def orders_in_states(order_rows: DataFrame, states: DataFrame, *columns: str) -> DataFrame:
-    """``customer_id``, ``columns`` and ``state_id`` of each order in its latest state."""
-    orders = latest_orders(order_rows).select("customer_id", *columns)
-    return lookup(orders, states, ["customer_id"], skewed_like=order_rows)
-
-
 def reported_orders(extract: Extract, *columns: str) -> DataFrame:
-    """:func:`orders_in_states` for the whole order feed and the newest known states."""
+    """``customer_id`` and ``columns`` of each order in the feed, with the newest known state."""
+    feed = extract.order_feed
+    orders = latest_orders(feed, "customer_id", *columns).drop("order_id")
     states = reported_states(extract.dimension, extract.customer_feed)
-    return orders_in_states(extract.order_feed, states, *columns)
+    return lookup(orders, states, ["customer_id"], skewed_like=feed)

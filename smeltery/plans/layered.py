@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -18,7 +19,7 @@ from smeltery.operators.sets import union_all
 from smeltery.plans.publishing import Release, new_run_tag, tagged
 from smeltery.quality.gate import Gate, GateError
 from smeltery.quality.rules import STANDARD_SUITES, Suites
-from smeltery.session import concurrently
+from smeltery.session import Background, concurrently
 from smeltery.storage.scratch import materialized
 from smeltery.storage.tables import TableSpec, retry_on_conflict
 from smeltery.storage.warehouse import Warehouse
@@ -43,16 +44,26 @@ class Step:
             run's partition, or all rows of an unpartitioned table.
         needs: names of the layer's inputs or of its other steps' datasets. One of the layer's
             tables, given as such, stands for the rows stored there before this load.
+        screened: ``build`` adds the column ``reason``. Rows in which it is not null go to the
+            table's quarantine instead of failing the gate, so the two add up to what was built.
     """
 
     output: TableSpec | str
     build: Callable[..., DataFrame]
     needs: Sequence[str | TableSpec]
+    screened: bool = False
 
     @property
     def name(self) -> str:
         return self.output if isinstance(self.output, str) else self.output.name
 
+    @property
+    def tables(self) -> list[TableSpec]:
+        """The tables that the step writes, in the order in which they are published."""
+        if isinstance(self.output, str):
+            return []
+        return [self.output.quarantine, self.output] if self.screened else [self.output]
+
     def lacks(self, available: set[str]) -> list[str]:
         """The datasets that the step needs beyond those ``available``."""
         return [need for need in self.needs if isinstance(need, str) and need not in available]
@@ -72,21 +83,28 @@ class Layer:
 
     def __init__(self, *steps: Step):
         self.steps = steps
-        self.tables = [step.output for step in steps if isinstance(step.output, TableSpec)]
-
-    def load(self, gate: Gate, inputs: Frames, run_tags: Sequence[str] | None = None) -> Outcome:
+        self.tables = [table for step in steps for table in step.tables]
+
+    def load(
+        self,
+        gate: Gate,
+        inputs: Frames,
+        run_tags: Sequence[str] | None = None,
+        after: Sequence[Future] = (),
+    ) -> Outcome:
         """Write the datasets aside, judge exactly what was written, and publish what passes.
 
         Args:
             run_tags: a single tag is given to all rows. Otherwise rows carry their own, and the
                 runs, by default all that occur, are written in one pass and judged separately.
                 Runs that share an unpartitioned table are published all or none.
+            after: work under way elsewhere that has to succeed before anything is published.
 
         Raises:
             MissingInputError: before any work is done.
         """
         waves = self._waves(inputs)
-        outcome = retry_on_conflict(partial(self._attempt, gate, waves, inputs, run_tags))
+        outcome = retry_on_conflict(partial(self._attempt, gate, waves, inputs, run_tags, after))
         log.info("published %s for %s", list(outcome.datasets), outcome.run_tags)
         return outcome
 
@@ -105,7 +123,12 @@ class Layer:
         return datasets
 
     def _attempt(
-        self, gate: Gate, waves: list[list[Step]], inputs: Frames, run_tags: Sequence[str] | None
+        self,
+        gate: Gate,
+        waves: list[list[Step]],
+        inputs: Frames,
+        run_tags: Sequence[str] | None,
+        after: Sequence[Future],
     ) -> Outcome:
         spark, frames = gate.warehouse.spark, dict(inputs)
         only_run = run_tags[0] if run_tags and len(run_tags) == 1 else None
@@ -113,18 +136,22 @@ class Layer:
         def write(step: Step) -> DataFrame:
             given = (frames[n] if isinstance(n, str) else release.stored(n) for n in step.needs)
             rows = step.build(*given)
-            if isinstance(step.output, TableSpec):
-                return release.write(step.output, rows, only_run)
-            return release.enter_context(materialized(spark, rows))
+            if not step.tables:
+                return release.enter_context(materialized(spark, rows))
+            store = release.write_screened if step.screened else release.write
+            return store(step.output, rows, only_run)
 
         with Release(gate.warehouse, self.tables) as release:
             for steps in waves:
                 written = concurrently(spark, *(partial(write, step) for step in steps))
                 frames.update(zip((step.name for step in steps), written))
-            refusals = gate.check({t.name: tagged(frames[t.name], only_run) for t in self.tables})
+            datasets = [step.name for step in self.steps if step.tables]
+            refusals = gate.check({name: tagged(frames[name], only_run) for name in datasets})
             passed = [tag for tag in run_tags or release.run_tags if tag not in refusals]
             if not passed or (refusals and not all(table.partition_by for table in self.tables)):
                 return Outcome({}, [], refusals)
+            for work in after:
+                work.result()
             return Outcome(release.publish(passed), passed, refusals)
 
     def _waves(self, inputs: Frames) -> list[list[Step]]:
@@ -191,12 +218,8 @@ class LayeredLoad:
         failures = dict(landed.refusals)
         if self.runs_together:
             self._refine_together(warehouse, landed)
-            return failures
-        for run_tag in landed.run_tags:
-            try:
-                self.resume(warehouse, run_tag)
-            except GateError as failure:
-                failures[run_tag] = failure
+        else:
+            failures |= self._refine_in_turn(warehouse, landed.run_tags)
         return dict(sorted(failures.items()))
 
     def up_to(self, dataset: str) -> LayeredLoad:
@@ -222,6 +245,22 @@ class LayeredLoad:
         run_tags = union_all(rows.select("run_tag") for rows in merged)
         return run_tags.where(run_tags.run_tag.isin(landed)).agg(F.max("run_tag")).first()[0] or ""
 
+    def _refine_in_turn(
+        self, warehouse: Warehouse, run_tags: Sequence[str]
+    ) -> dict[str, GateError]:
+        """A run's gold is loaded while the next run's silver is prepared, but published first."""
+        gate, failures, marts = self._gate(warehouse), {}, []
+        with Background(warehouse.spark) as background:
+            for run_tag in run_tags:
+                landed = self.bronze.published(warehouse, [run_tag])
+                silver = self.silver.load(gate, landed, [run_tag], after=marts)
+                failures |= silver.refusals
+                if silver.run_tags:
+                    marts.append(background.start(self.gold.load, gate, silver.datasets, [run_tag]))
+        for mart in marts:
+            failures |= mart.result().refusals
+        return failures
+
     def _refine_together(self, warehouse: Warehouse, landed: Outcome) -> None:
         if landed.run_tags:
             self._advance(warehouse, [self.silver], landed.datasets, landed.run_tags)

@@ -86,6 +86,11 @@ class Release(ExitStack):
         """Stamp rows, write them aside and read them back."""
         return self._drafts[table.name].write(stamp(rows, run_tag))
 
+    def write_screened(self, table: TableSpec, rows: DataFrame, run_tag: str | None) -> DataFrame:
+        """Like :meth:`write`, but rows that have a ``reason`` go to the table's quarantine."""
+        quarantine = self._drafts[table.quarantine.name]
+        return self._drafts[table.name].write_screened(stamp(rows, run_tag), quarantine)
+
     def publish(self, run_tags: Sequence[str]) -> dict[str, DataFrame]:
         """Publish these runs table by table, in the given order; return the rows by table name."""
         return {name: draft.publish(run_tags) for name, draft in self._drafts.items()}

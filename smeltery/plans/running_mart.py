@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import day_of
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import greatest_per_key
-from smeltery.plans.entities import ORDER_RANKING, stored_states
+from smeltery.plans.entities import latest_orders, stored_states
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import RUN, SALES
 from smeltery.storage.tables import TableSpec
@@ -57,9 +57,9 @@ def apply_order_runs(warehouse: Warehouse, feed: DataFrame, states: DataFrame) -
 
 
 def _place_orders(feed: DataFrame, states: DataFrame) -> DataFrame:
-    orders = greatest_per_key(
-        feed.where("order_id IS NOT NULL"), ["order_id", "run_tag"], ORDER_RANKING
-    ).select("order_id", "run_tag", "customer_id", day_of("delivered_on").alias("deliver_date"))
+    orders = latest_orders(feed, "customer_id", "delivered_on", per_run=True).select(
+        "order_id", "run_tag", "customer_id", day_of("delivered_on").alias("deliver_date")
+    )
     return lookup(orders, states, ["customer_id"], skewed_like=feed)
 
 

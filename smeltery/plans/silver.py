@@ -11,7 +11,6 @@ from smeltery.operators.joins import lookup
 from smeltery.plans.entities import CUSTOMERS, LAST_REPORTED
 from smeltery.plans.facts import FACT_COLUMNS, key_orders
 from smeltery.plans.layered import Layer, Step
-from smeltery.plans.quarantine import screened
 from smeltery.sources.schemas import ORDER_FEED, RUN, SURROGATE
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS
@@ -66,7 +65,7 @@ ALL_FACTS = Layer(
 # that a load which stops before that can be repeated from the same dimension.
 SCREENED_FACTS = Layer(
     Step(RUN_BUYERS, buyers_as_of_run, ["customer", "orders", DIM_CUSTOMER]),
-    *screened(FCT_ORDERS, screen_facts, ["orders", "run_buyers"]),
+    Step(FCT_ORDERS, screen_facts, ["orders", "run_buyers"], screened=True),
     Step("customer_changes", CUSTOMERS.backlog_changes, [DIM_CUSTOMER, "customer"]),
     Step(DIM_CUSTOMER, CUSTOMERS.apply, [DIM_CUSTOMER, "customer_changes"]),
 )

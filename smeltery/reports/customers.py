@@ -22,7 +22,7 @@ SIGNATURE = ("first_name", "last_name", "state_id")
 def customer_recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on how recently and how often they order; ties score alike."""
     buyers = materialize(
-        latest_orders(Extract(spark, data_dir).order_feed)
+        latest_orders(Extract(spark, data_dir).order_feed, "customer_id", "datetime_order_placed")
         .where(all_present(["customer_id", "datetime_order_placed"]))
         .groupBy("customer_id")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of, whole_seconds
-from smeltery.operators.timeline import Timeline, total
+from smeltery.operators.timeline import Timeline, highest, total
 from smeltery.plans.entities import reported_orders
 from smeltery.sources.extract import Extract
 from smeltery.storage.scratch import materialize
@@ -26,12 +26,14 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("orders"))
         .where("seconds IS NOT NULL")
     )
-    by_lead_time = Timeline(histogram, ["state_id"], ["seconds"])
-    ranked = by_lead_time.after(
-        by_lead_time.through(histogram, within=total("orders")), slower=total("orders")
+    # A state's size has no lead time, so it sorts first and is carried along to the other rows.
+    sizes = histogram.groupBy("state_id").agg(F.sum("orders").alias("everyone"))
+    ranked = Timeline(histogram, ["state_id"], ["seconds"]).through(
+        histogram.unionByName(sizes, allowMissingColumns=True),
+        within=total("orders"),
+        everyone=highest("everyone"),
     )
-    seconds, within = F.col("seconds"), F.col("within")
-    everyone = within + F.zeroifnull("slower")
+    seconds, within, everyone = map(F.col, ["seconds", "within", "everyone"])
     all_seconds = F.sum(seconds.cast("decimal(18,0)") * F.col("orders")).cast("double")
     return ranked.groupBy("state_id").agg(
         F.sum("orders").alias("num_orders"),

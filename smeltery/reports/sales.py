@@ -43,7 +43,7 @@ def sales_mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     buyer_month = ["customer_id", "deliver_month"]
     per_buyer = (
-        latest_orders(extract.order_feed)
+        latest_orders(extract.order_feed, "customer_id", "delivered_on")
         .select("customer_id", month_of("delivered_on").alias("deliver_month"))
         .groupingSets([buyer_month, ["customer_id"]], *buyer_month)
         .agg((F.grouping("deliver_month") == 0).alias("by_month"), F.count("*").alias("orders"))

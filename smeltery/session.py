@@ -1,7 +1,7 @@
 """Starting a session, and running several Spark jobs in it at once."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,10 +23,21 @@ def build_session(app_name: str = "smeltery") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+class Background(ThreadPoolExecutor):
+    """Threads whose Spark jobs belong to the job group of whoever starts them."""
+
+    def __init__(self, spark: SparkSession, threads: int = 1):
+        super().__init__(max_workers=threads)
+        self._spark = spark
+
+    def start(self, job: Callable[..., T], *args) -> Future[T]:
+        return self.submit(inheritable_thread_target(self._spark)(job), *args)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
-    """Run ``jobs`` side by side in the caller's job group. All end before a failure is raised."""
+    """Run ``jobs`` side by side and return their results. All end before a failure is raised."""
     if len(jobs) < 2:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with Background(spark, len(jobs)) as background:
+        running = [background.start(job) for job in jobs]
     return [job.result() for job in running]

@@ -52,6 +52,12 @@ class TableSpec:
         """Another table of the same shape."""
         return replace(self, name=name)
 
+    @property
+    def quarantine(self) -> TableSpec:
+        """The table for the rows that are kept out of this one, with their ``reason``."""
+        columns = {"reason": "string"} | dict(self.columns)
+        return TableSpec(f"{self.name}_quarantine", columns, self.partition_by)
+
 
 def sql_name(*parts: str) -> str:
     """A quoted, dotted SQL identifier."""
@@ -301,8 +307,19 @@ class Draft:
         """Write the table's columns of ``rows``, in one job, and read them back."""
         spec = self._table.spec
         conform(rows, spec.columns).write.parquet(self._files.uri, partitionBy=spec.partition_by)
-        self._written = self._table._split(self._files)
-        return self._table._read_files([self._files], self._files)
+        return self._hold(self._files)
+
+    def write_screened(self, rows: DataFrame, quarantine: Draft) -> DataFrame:
+        """Like :meth:`write`, with the same job sending rows that have a ``reason`` elsewhere."""
+        spec = quarantine._table.spec
+        judged = conform(rows, spec.columns).selectExpr("*", "reason IS NULL AS passes")
+        judged.write.parquet(self._files.uri, partitionBy=["passes", spec.partition_by])
+        quarantine._hold((self._files / "passes=false").make())
+        return self._hold((self._files / "passes=true").make())
+
+    def _hold(self, files: Folder) -> DataFrame:
+        self._written = self._table._split(files)
+        return self._table._read_files([files], files)
 
     def publish(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Switch the table over and return the published rows.

@@ -6,36 +6,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present
-from smeltery.functions.times import day_of
+from smeltery.functions.times import day_of, wall_clock
+from smeltery.operators.joins import lookup
 from smeltery.plans.bronze import screen_customers
 from smeltery.plans.dimension import HISTORY_COLUMNS
 from smeltery.plans.entities import CUSTOMERS
 from smeltery.sources.extract import Extract
-from smeltery.sources.schemas import CUSTOMER_FEED
+from smeltery.sources.schemas import CUSTOMER_FEED, Columns
 from smeltery.storage.scratch import materialized
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import DIM_CUSTOMER, Warehouse
 from smeltery.streaming.jobs import (
     StreamJob,
     append_batch,
-    append_to,
     batch_table,
+    earlier_batches,
     for_each_batch,
-    read_appended,
 )
 
 FIRST_WEEK = timedelta(hours=168)
 
+_CREATED, _PLACED = "datetime_created", "datetime_order_placed"
+_SIGNUP = {"customer_id": "bigint", _CREATED: "timestamp_ntz"}
+_PLACING = {"customer_id": "bigint", "order_id": "string", _PLACED: "timestamp_ntz"}
+_MATCH = ["customer_id", "order_id", _CREATED, _PLACED]
+
 CUSTOMERS_WITHOUT_KEY = batch_table("dim_customer_quarantine", CUSTOMER_FEED | {"reason": "string"})
-FIRST_WEEK_ORDERS = TableSpec(
-    "first_week_orders",
-    {
-        "customer_id": "bigint",
-        "order_id": "string",
-        "datetime_created": "timestamp_ntz",
-        "datetime_order_placed": "timestamp_ntz",
-    },
-)
+SIGNUPS = batch_table("signups", _SIGNUP)
+PLACINGS = batch_table("order_placings", _PLACING)
+FIRST_WEEK_ORDERS = batch_table("first_week_orders", _SIGNUP | _PLACING)
 
 
 def keep_customer_history(warehouse: Warehouse, customers: DataFrame) -> StreamJob:
@@ -51,36 +50,56 @@ def keep_customer_history(warehouse: Warehouse, customers: DataFrame) -> StreamJ
 
 
 def match_first_week_orders(
-    warehouse: Warehouse, customers: DataFrame, orders: DataFrame, lanes: int = 4
+    warehouse: Warehouse, customers: DataFrame, orders: DataFrame
 ) -> StreamJob:
     """Append each order placed in its account's first week, whichever of the two arrives first.
 
-    Both streams are made distinct before they meet, so every match is emitted once. They join on
-    customer, calendar week and lane, which spreads a busy account's orders over many tasks.
-
-    Args:
-        lanes: into how many parts an account's orders of one week are split. Sign-ups are held
-            once per lane. It must stay the same for as long as the job's checkpoint is used.
+    Either side may come any time later, so a join of the two streams could never drop a row from
+    its state. Both sides are kept in tables instead. A micro-batch matches its own rows with the
+    stretch of time in those tables that they can reach, and busy accounts are split as they occur.
     """
-    signups = _distinct(customers.selectExpr("id AS customer_id", "datetime_created"))
-    created = signups.datetime_created
-    windows = signups.withColumn(
-        "week", F.explode(F.sequence(_week_of(created), _week_of(created + FIRST_WEEK)))
-    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-
-    placings = _distinct(orders.select("customer_id", "order_id", "datetime_order_placed"))
-    placed = placings.datetime_order_placed
-    located = placings.withColumns(
-        {"week": _week_of(placed), "lane": F.pmod(F.hash("order_id", placed), F.lit(lanes))}
-    )
-    matches = located.join(windows, ["customer_id", "week", "lane"]).where(
-        (created <= placed) & (placed < created + FIRST_WEEK)
+    signups = customers.selectExpr("id AS customer_id", "datetime_created").dropna()
+    events = signups.unionByName(orders.select(*_PLACING).dropna(), allowMissingColumns=True)
+
+    def store(batch: DataFrame, number: int) -> None:
+        def arrived(table: TableSpec, columns: Columns) -> DataFrame:
+            rows = batch.select(*columns).where(all_present(list(columns))).distinct()
+            return append_batch(warehouse, table, rows, number)
+
+        def earlier(table: TableSpec, time: str, near: DataFrame) -> DataFrame:
+            return _within_a_week(earlier_batches(warehouse, table, number), time, near)
+
+        new_signups, new_placings = arrived(SIGNUPS, _SIGNUP), arrived(PLACINGS, _PLACING)
+        old_signups = earlier(SIGNUPS, _CREATED, near=new_placings.select(_PLACED))
+        old_placings = earlier(PLACINGS, _PLACED, near=new_signups.select(_CREATED))
+        matches = _in_first_week(new_placings, new_signups.union(old_signups)).union(
+            _in_first_week(old_placings, new_signups)
+        )
+        reported = earlier_batches(warehouse, FIRST_WEEK_ORDERS, number).select(*matches.columns)
+        append_batch(warehouse, FIRST_WEEK_ORDERS, matches.distinct().subtract(reported), number)
+
+    return for_each_batch(warehouse, FIRST_WEEK_ORDERS.name, events, store)
+
+
+def _in_first_week(placings: DataFrame, signups: DataFrame) -> DataFrame:
+    """A first week touches two calendar weeks, so the range condition becomes part of the key."""
+    created, placed = F.col(_CREATED), F.col(_PLACED)
+    touched = F.explode(F.sequence(_week_of(created), _week_of(created + FIRST_WEEK)))
+    windows = signups.select(*_SIGNUP, touched.alias("week"))
+    located = placings.select(*_PLACING, _week_of(placed).alias("week"))
+    return (
+        lookup(located, windows, ["customer_id", "week"], "inner")
+        .where((created <= placed) & (placed < created + FIRST_WEEK))
+        .select(*_MATCH)
     )
-    return append_to(warehouse, FIRST_WEEK_ORDERS, matches)
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.where(all_present(rows.columns)).dropDuplicates()
+def _within_a_week(rows: DataFrame, time: str, times: DataFrame) -> DataFrame:
+    """The ``rows`` near the span of ``times``. Constant bounds let Parquet skip the others."""
+    (name,) = times.columns
+    span = [F.min(name) - FIRST_WEEK, F.max(name) + FIRST_WEEK]
+    bounds = times.agg(*(bound.cast("string") for bound in span)).first()
+    return rows.where(F.col(time).between(*map(wall_clock, bounds)))
 
 
 def _week_of(time: Column) -> Column:
@@ -100,4 +119,4 @@ def stream_signup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     streams = extract.stream("customer_feed"), extract.stream("order_feed")
     match_first_week_orders(warehouse, *streams).catch_up()
-    return read_appended(warehouse, FIRST_WEEK_ORDERS)
+    return warehouse.table(FIRST_WEEK_ORDERS).read().select(*_MATCH)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.skew import spread
 from smeltery.plans.publishing import stamp
 from smeltery.sources.extract import Extract
 from smeltery.sources.order_files import parse_order_lines
@@ -25,7 +26,7 @@ def ingest_order_files(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     """Parse a stream of lines once; land the good, quarantine the bad and count them all."""
 
     def store(batch: DataFrame, number: int) -> None:
-        with materialized(warehouse.spark, stamp(batch)) as parsed:
+        with materialized(warehouse.spark, stamp(parse_order_lines(spread(batch)))) as parsed:
             receipts = parsed.groupBy("file_path").agg(
                 *(F.count_if(parsed.verdict == v).alias(name) for name, v in _LINE_COUNTS.items()),
                 F.max("datetime_order_placed").alias("last_placed"),
@@ -34,7 +35,7 @@ def ingest_order_files(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
             append_batch(warehouse, REJECTED_LINES, parsed.where("verdict = 'bad'"), number)
             append_batch(warehouse, RECEIPTS, receipts, number)
 
-    return for_each_batch(warehouse, INGESTED_ORDERS.name, parse_order_lines(lines), store)
+    return for_each_batch(warehouse, INGESTED_ORDERS.name, lines, store)
 
 
 def file_receipts(warehouse: Warehouse) -> DataFrame:

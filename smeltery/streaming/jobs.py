@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a read before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -88,4 +90,15 @@ def batch_table(name: str, columns: Columns) -> TableSpec:
 
 def append_batch(warehouse: Warehouse, table: TableSpec, rows: DataFrame, number: int) -> DataFrame:
     """Store ``rows`` as a micro-batch's partition of a :func:`batch_table`, and read them back."""
-    return warehouse.table(table).replace(rows.withColumn("batch_id", F.lit(f"{number:012d}")))
+    return warehouse.table(table).replace(rows.withColumn("batch_id", F.lit(_batch_id(number))))
+
+
+def earlier_batches(warehouse: Warehouse, table: TableSpec, number: int) -> DataFrame:
+    """What the micro-batches before ``number`` stored, without any earlier attempt at that one."""
+    stored = warehouse.table(table)
+    earlier = {batch: n for batch, n in stored.versions().items() if batch < _batch_id(number)}
+    return stored.read_versions(earlier)
+
+
+def _batch_id(number: int) -> str:
+    return f"{number:012d}"

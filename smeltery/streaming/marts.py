@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of
 from smeltery.operators.joins import lookup
-from smeltery.plans.entities import stored_states
+from smeltery.plans.entities import order_ranking, stored_states
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import ORDER_FEED, RUN, SALES
 from smeltery.storage.scratch import materialized
@@ -41,7 +41,7 @@ def keep_sales_mart(warehouse: Warehouse, orders: DataFrame, states: DataFrame)
     A batch recounts only the partitions of orders that it changes, and the mart is the sum of the
     partitions' subtotals. An order that moves leaves its old group, and emptied groups vanish.
     """
-    updates = latest_order_updates(orders).select(
+    updates = latest_order_updates(orders, order_ranking("customer_id", "delivered_on")).select(
         "order_id", "customer_id", day_of("delivered_on").alias("deliver_date"), *FIRST_RUN
     )
 
@@ -80,7 +80,7 @@ def count_deliveries(
             .select("run_tag", (F.max("reached").over(earlier_runs) - allowance).alias("cutoff"))
         )
         with materialized(warehouse.spark, cutoffs) as per_run:
-            judged = batch.join(F.broadcast(per_run), "run_tag")
+            judged = lookup(batch, per_run, ["run_tag"])
             is_late = F.coalesce(judged.delivered_on < judged.cutoff, F.lit(False))
             counts = judged.groupBy("run_tag", day_of("delivered_on").alias("deliver_date")).agg(
                 F.max("delivered_on").alias("last_delivery"),

@@ -1,5 +1,7 @@
 """Tables of orders that follow the order stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +51,16 @@ def drop_resent_copies(warehouse: Warehouse, orders: DataFrame) -> StreamJob:
     return for_each_batch(warehouse, FIRST_COPIES.name, first_copies, store)
 
 
-def latest_order_updates(orders: DataFrame) -> DataFrame:
-    """Per micro-batch, the greatest row so far of every order that the batch mentions.
+def latest_order_updates(orders: DataFrame, ranking: Sequence[str] = ORDER_RANKING) -> DataFrame:
+    """Per micro-batch, the greatest ``ranking`` so far of every order that the batch mentions.
 
     ``first_run_tag`` is the run of the row that arrived first. It never changes, which makes it a
     place where the order can always be found again.
     """
-    keyed = orders.where("order_id IS NOT NULL").withColumn("seen", F.current_timestamp())
+    seen = F.current_timestamp().alias("seen")
+    keyed = orders.where("order_id IS NOT NULL").select("order_id", *ranking, seen)
     first_run = F.min(F.struct("seen", "run_tag"))["run_tag"]
-    return greatest_per_key(keyed, ["order_id"], ORDER_RANKING, first_run_tag=first_run).drop("seen")
+    return greatest_per_key(keyed, ["order_id"], ranking, first_run_tag=first_run).drop("seen")
 
 
 def upsert_by_first_run(table: Table, updates: DataFrame) -> DataFrame:
