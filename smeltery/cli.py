@@ -4,19 +4,31 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans import loads, upkeep
+from smeltery.plans import dimension, facts, loads, upkeep
+from smeltery.plans.layered import LayeredLoad
 from smeltery.quality.gate import GateError
+from smeltery.quality.suite_files import read_suites
 from smeltery.queries import all_queries
 from smeltery.session import build_session
 from smeltery.sources.extract import Extract
 from smeltery.sources.order_files import stream_text_lines
+from smeltery.sources.schemas import CUSTOMER_FEED
 from smeltery.sources.synthetic import generate_feeds
-from smeltery.storage.warehouse import FCT_ORDERS, Warehouse
+from smeltery.storage.warehouse import (
+    BRONZE_CUSTOMER,
+    BRONZE_ORDERS,
+    DIM_CUSTOMER,
+    FCT_ORDERS,
+    Warehouse,
+)
 from smeltery.streaming.ingest import ingest_order_files
+from smeltery.streaming.jobs import StreamJob
+from smeltery.streaming.named import STREAMS
 
 log = logging.getLogger(__name__)
 
@@ -58,20 +70,20 @@ def _teardown(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all rows of an extract's two feeds as one run, and print its tag."""
     feeds = Extract(spark, options.extract).feeds()
-    print(POLICIES[options.policy].run(_warehouse(spark, options), feeds, options.run_tag))
+    print(_policy(spark, options).run(_warehouse(spark, options), feeds, options.run_tag))
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each run that is tagged in an extract's feeds, oldest first."""
     feeds = Extract(spark, options.extract).feeds()
-    failures = POLICIES[options.policy].catch_up(_warehouse(spark, options), feeds)
+    failures = _policy(spark, options).catch_up(_warehouse(spark, options), feeds)
     if failures:
         raise failures[min(failures)]
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish a run that stopped after landing bronze."""
-    POLICIES[options.policy].resume(_warehouse(spark, options), options.run_tag)
+    _policy(spark, options).resume(_warehouse(spark, options), options.run_tag)
 
 
 def _demo(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +97,34 @@ def _demo(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest the order files under BUCKET/<run tag>/ that have not been seen before."""
     lines = stream_text_lines(spark, options.bucket)
-    ingest_order_files(_warehouse(spark, options), lines).catch_up()
+    _follow(ingest_order_files(_warehouse(spark, options), lines), options)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job on the files of an extract that it has not seen before."""
+    extract = Extract(spark, options.extract, options.batch_bytes)
+    _follow(STREAMS[options.name](_warehouse(spark, options), extract), options)
+
+
+def _rebuild_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit every customer row in bronze, however late it came, into the dimension's history."""
+    warehouse = _warehouse(spark, options)
+    dimension.rebuild_history(warehouse, _landed_customers(warehouse))
+
+
+def _infer_members(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a placeholder to the dimension for each unknown buyer, and print how many."""
+    warehouse = _warehouse(spark, options)
+    orders = warehouse.table(BRONZE_ORDERS).read()
+    print(dimension.infer_members(warehouse, orders, _landed_customers(warehouse)).count())
+
+
+def _repair_facts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give facts with a missing or dangling customer key a new one, and show the outcome."""
+    warehouse = _warehouse(spark, options)
+    versions, customers = warehouse.table(DIM_CUSTOMER).read(), _landed_customers(warehouse)
+    repaired = facts.repair_facts(warehouse.table(FCT_ORDERS), versions, customers)
+    repaired.groupBy("status").count().orderBy("status").show()
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +140,12 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     runs.orderBy(runs.run_tag.desc()).show(_ROWS_SHOWN, truncate=False)
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how many rows the newest runs set aside, and why."""
+    counts = upkeep.quarantined_rows(_warehouse(spark, options))
+    counts.orderBy(counts.run_tag.desc(), "table_name", "reason").show(_ROWS_SHOWN)
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders of replaced table versions, for a clean-up job to expire."""
     for table in _warehouse(spark, options).layer_tables():
@@ -127,6 +172,23 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.storage, options.database, options.bi_database)
 
 
+def _policy(spark: SparkSession, options: argparse.Namespace) -> LayeredLoad:
+    load = POLICIES[options.policy]
+    own_suites = read_suites(spark, options.suites) if options.suites else {}
+    return replace(load, suites={**load.suites, **own_suites})
+
+
+def _landed_customers(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(BRONZE_CUSTOMER).read().select(*CUSTOMER_FEED)
+
+
+def _follow(job: StreamJob, options: argparse.Namespace) -> None:
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
@@ -138,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--bi-database", default="bi", help="database of the view")
     policy = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     policy.add_argument("--policy", choices=POLICIES, default="strict", help="for rows that fail")
+    policy.add_argument("--suites", help="folder of suite files that replace the standard ones")
+    streaming = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    streaming.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -157,8 +222,16 @@ def _parser() -> argparse.ArgumentParser:
     demo = add("demo", _demo, warehouse)
     demo.add_argument("--customers", type=int, default=1_000)
     demo.add_argument("--orders", type=int, default=10_000)
-    add("ingest", _ingest, warehouse).add_argument("bucket")
+    add("ingest", _ingest, streaming).add_argument("bucket")
+    stream = add("stream", _stream, streaming)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("extract")
+    stream.add_argument("--batch-bytes", type=int, help="how much to read per micro-batch")
     add("status", _status, warehouse)
+    add("quarantine", _quarantine, warehouse)
+    add("rebuild-history", _rebuild_history, warehouse)
+    add("infer-members", _infer_members, warehouse)
+    add("repair-facts", _repair_facts, warehouse)
     add("archive", _archive, warehouse).add_argument("--keep", type=int, required=True)
     add("superseded", _superseded, warehouse)
     add("teardown", _teardown, warehouse)

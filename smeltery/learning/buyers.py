@@ -42,11 +42,11 @@ def segment_buyers(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     (newest_day,) = activity.agg(F.max("last_day")).first()
     recency = F.datediff(F.lit(newest_day), "last_day")
     buyers = activity.select("customer_id", "active_days", recency.alias("recency_days"))
-    if newest_day is None:
-        return buyers.withColumn("segment", F.lit(0))
-
     measures = [F.log1p("active_days"), F.log1p("recency_days")]
     spreads = buyers.agg(*map(F.stddev_pop, measures)).first()
+    if not any(spreads):
+        return buyers.withColumn("segment", F.lit(0))
+
     point = array_to_vector(
         F.array(*(value / by if by else F.lit(0.0) for value, by in zip(measures, spreads)))
     )

@@ -18,7 +18,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key at the threshold shows this often in the probe, which fixes its size to about 10%.
 _SIGHTINGS = 100
-_PIECES_PER_FAIR_SHARE = 4
+_PIECES_PER_FAIR_SHARE = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -11,16 +11,15 @@ from smeltery.plans.publishing import Dataset, Release, publish, stamp
 from smeltery.quality.gate import Gate, GateError
 from smeltery.sources import wholesale
 from smeltery.sources.extract import Extract
-from smeltery.sources.order_files import parse_order_lines
+from smeltery.sources.order_files import is_blank, parse_order_lines
 from smeltery.sources.schemas import AUDIT, LINE, ORDER, conform
-from smeltery.storage.scratch import materialized
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import BRONZE_CUSTOMER, BRONZE_ORDERS, Warehouse
 
 TILL_ORDERS = TableSpec(
     "till_orders", {"file_path": "string", "line_no": "bigint"} | ORDER | AUDIT, "run_tag"
 )
-BAD_LINES = TableSpec("till_orders_quarantine", LINE | AUDIT, "run_tag")
+BAD_LINES = TableSpec(TILL_ORDERS.quarantine.name, LINE | AUDIT, "run_tag")
 
 
 def screen_customers(feed: DataFrame) -> DataFrame:
@@ -81,11 +80,11 @@ def land_order_files(warehouse: Warehouse, lines: DataFrame) -> None:
     Both tables are replaced for every run in ``lines``, so landing corrected files also empties
     that run's quarantine.
     """
-    with materialized(warehouse.spark, parse_order_lines(spread(lines))) as parsed:
-        with Release(warehouse, [BAD_LINES, TILL_ORDERS]) as release:
-            release.write(BAD_LINES, parsed.where("verdict = 'bad'"))
-            release.write(TILL_ORDERS, parsed.where("verdict = 'good'"))
-            release.publish(release.run_tags)
+    parsed = parse_order_lines(spread(lines.where(~is_blank("line_text"))))
+    screened = parsed.withColumn("reason", F.when(parsed.verdict == "bad", "malformed"))
+    with Release(warehouse, [BAD_LINES, TILL_ORDERS]) as release:
+        release.write_screened(TILL_ORDERS, screened, run_tag=None)
+        release.publish(release.run_tags)
 
 
 def bronze_customer(spark: SparkSession, data_dir: str) -> DataFrame:

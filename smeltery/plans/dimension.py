@@ -83,6 +83,15 @@ def placeholders(orders: DataFrame, known_ids: DataFrame) -> DataFrame:
     )
 
 
+def infer_members(warehouse: Warehouse, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Store and return :func:`placeholders` for buyers in neither the dimension nor the feed."""
+    dimension = warehouse.table(DIM_CUSTOMER)
+    known_ids = dimension.read().select("id").union(customers.select("id"))
+    members = materialize(placeholders(orders, known_ids))
+    dimension.upsert(members)
+    return members
+
+
 def customer_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate key of every customer feed row; null where its id or time is."""
     feed = Extract(spark, data_dir).customer_feed
@@ -149,8 +158,6 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a placeholder for each buyer that no source has delivered, and list them."""
     extract = Extract(spark, data_dir)
-    dimension = warehouse_with_dimension(extract).table(DIM_CUSTOMER)
-    known_ids = dimension.read().select("id").union(extract.customer_feed.select("id"))
-    members = materialize(placeholders(extract.order_feed, known_ids))
-    dimension.upsert(members)
+    warehouse = warehouse_with_dimension(extract)
+    members = infer_members(warehouse, extract.order_feed, extract.customer_feed)
     return members.select("id", "customer_surrogate_id", *VALIDITY, "waiting_rows")

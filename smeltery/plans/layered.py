@@ -42,8 +42,8 @@ class Step:
             computed once for the layer's later steps and not published.
         build: takes the frames named in ``needs``, in that order. It returns the new rows of the
             run's partition, or all rows of an unpartitioned table.
-        needs: names of the layer's inputs or of its other steps' datasets. One of the layer's
-            tables, given as such, stands for the rows stored there before this load.
+        needs: names of the layer's inputs or of its other steps' datasets. A table, given as
+            such, stands for the rows stored there before this load.
         screened: ``build`` adds the column ``reason``. Rows in which it is not null go to the
             table's quarantine instead of failing the gate, so the two add up to what was built.
     """

@@ -8,7 +8,7 @@ from smeltery.plans import bronze, gold, silver
 from smeltery.plans.dimension import warehouse_with_dimension
 from smeltery.plans.facts import FACT_COLUMNS
 from smeltery.plans.layered import Frames, LayeredLoad
-from smeltery.plans.upkeep import rows_per_customer
+from smeltery.plans.upkeep import quarantined_rows, rows_per_customer
 from smeltery.sources.extract import Extract
 from smeltery.sources.wholesale import read_wholesale
 from smeltery.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, Warehouse
@@ -62,6 +62,14 @@ def etl_run_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_mart(warehouse)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a quarantining load keeps out of each table in each run, and why."""
+    extract = Extract(spark, data_dir)
+    warehouse = warehouse_with_dimension(extract)
+    QUARANTINING.up_to(FCT_ORDERS.name).catch_up(warehouse, extract.feeds())
+    return quarantined_rows(warehouse)
+
+
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of all runs, each keyed to the versions that were current when it was loaded."""
     extract = Extract(spark, data_dir)

@@ -69,6 +69,7 @@ class Release(ExitStack):
 
     def __init__(self, warehouse: Warehouse, tables: Sequence[TableSpec]):
         super().__init__()
+        self._warehouse = warehouse
         self._drafts = {
             table.name: self.enter_context(warehouse.table(table).draft()) for table in tables
         }
@@ -79,8 +80,9 @@ class Release(ExitStack):
         return sorted({tag for draft in self._drafts.values() for tag in draft.partitions})
 
     def stored(self, table: TableSpec) -> DataFrame:
-        """The rows of a table that this release is about to change."""
-        return self._drafts[table.name].stored()
+        """A table's rows. If the release changes it, publishing checks that they still stand."""
+        draft = self._drafts.get(table.name)
+        return draft.stored() if draft else self._warehouse.table(table).read()
 
     def write(self, table: TableSpec, rows: DataFrame, run_tag: str | None = None) -> DataFrame:
         """Stamp rows, write them aside and read them back."""
@@ -88,8 +90,8 @@ class Release(ExitStack):
 
     def write_screened(self, table: TableSpec, rows: DataFrame, run_tag: str | None) -> DataFrame:
         """Like :meth:`write`, but rows that have a ``reason`` go to the table's quarantine."""
-        quarantine = self._drafts[table.quarantine.name]
-        return self._drafts[table.name].write_screened(stamp(rows, run_tag), quarantine)
+        draft, quarantine = self._drafts[table.name], self._drafts[table.quarantine.name]
+        return draft.write_divided(stamp(rows, run_tag), F.col("reason").isNull(), quarantine)
 
     def publish(self, run_tags: Sequence[str]) -> dict[str, DataFrame]:
         """Publish these runs table by table, in the given order; return the rows by table name."""

@@ -35,7 +35,10 @@ def sql_definition(query: Query) -> str | None:
     """The SQL for a query, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    terms = files(smeltery) / "terms.sql"
-    return f"{terms.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_terms(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_terms(statement: str) -> str:
+    """A statement that uses the shared terms, made to stand on its own."""
+    terms = (files(smeltery) / "terms.sql").read_text("utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"

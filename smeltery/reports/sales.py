@@ -1,12 +1,17 @@
 """Views of the sales mart for dashboards: subtotals, trends and restatements."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of, month_of
 from smeltery.operators.joins import lookup
 from smeltery.plans.entities import latest_orders, reported_orders, reported_states, stored_states
 from smeltery.sources.extract import Extract
+from smeltery.storage.scratch import materialize
+
+BASELINE_WEEKS = 4
+# In standard deviations.
+USUAL_DEVIATION = 3
 
 
 def daily_deliveries(extract: Extract) -> DataFrame:
@@ -34,6 +39,38 @@ def sales_mart_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_mart_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a state's deliveries are far from those of its four weeks before.
+
+    The mean of the same weekday is expected. A lost or doubled export shows here although it passes
+    every gate. Days without any delivery count too, up to the last day on which there was one.
+    """
+    daily = materialize(daily_deliveries(Extract(spark, data_dir)))
+    weeks_on = F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))).alias("weeks_on")
+    is_baseline = F.col("weeks_on") > 0
+
+    def orders(counts: Column) -> Column:
+        return F.sum(F.when(counts, daily.num_orders).otherwise(0))
+
+    # Each day is also sent to the later days that it is a baseline for.
+    compared = (
+        daily.select("*", weeks_on)
+        .groupBy("state_id", F.date_add("deliver_date", 7 * F.col("weeks_on")).alias("deliver_date"))
+        .agg(
+            orders(~is_baseline).alias("num_orders"),
+            (orders(is_baseline) / BASELINE_WEEKS).alias("expected_orders"),
+        )
+    )
+    # Counts vary by about their square root. The 1 keeps quiet states from raising alarms.
+    deviation = (compared.num_orders - compared.expected_orders) / F.sqrt(
+        compared.expected_orders + 1
+    )
+    is_past = F.col("deliver_date") <= daily.agg(F.max("deliver_date")).scalar()
+    return compared.withColumn("deviation", deviation).where(
+        is_past & (F.abs("deviation") > USUAL_DEVIATION)
+    )
+
+
 def sales_mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and distinct buyers by delivery month and state, with every subtotal.
 

@@ -20,10 +20,15 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Extract:
-    """Reads the tables in ``folder`` with their declared schemas."""
+    """Reads the tables in ``folder`` with their declared schemas.
+
+    Attributes:
+        batch_bytes: how much a stream reads per micro-batch; by default all that has arrived.
+    """
 
     spark: SparkSession
     folder: str
+    batch_bytes: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -31,14 +36,12 @@ class Extract:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.path(name))
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """The table as a stream of its files, including those that appear later.
-
-        Args:
-            options: for Spark's file source, such as ``maxBytesPerTrigger``.
-        """
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of its files, including those that appear later."""
+        reader = self.spark.readStream.schema(schemas.ddl(TABLES[name]))
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         # Written as a pattern, the path may name a single file as well as a folder.
-        reader = self.spark.readStream.schema(schemas.ddl(TABLES[name])).options(**options)
         return reader.parquet(self.path(f"{{{name}}}"))
 
     def feeds(self) -> dict[str, DataFrame]:

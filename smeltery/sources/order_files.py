@@ -26,6 +26,11 @@ def stream_text_lines(spark: SparkSession, bucket: str) -> DataFrame:
     )
 
 
+def is_blank(line: str) -> Column:
+    """True for a line that is empty or only spaces."""
+    return F.trim(line) == ""
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Add the typed order fields of ``line_text`` and a ``verdict``: good, bad or blank.
 
@@ -38,7 +43,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     values = {name: _typed(F.col("_json")[name], data_type) for name, data_type in ORDER.items()}
     fields_fit = (_is_unset(F.col("_json")[name]) | F.col(name).isNotNull() for name in ORDER)
     verdict = (
-        F.when(F.trim("line_text") == "", "blank")
+        F.when(is_blank("line_text"), "blank")
         .when(reduce(and_, fields_fit, F.col("_json").isNotNull()), "good")
         .otherwise("bad")
     )

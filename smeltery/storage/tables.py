@@ -21,7 +21,7 @@ from threading import Lock
 from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from smeltery.operators.merge import merge_rows, upsert_rows
 from smeltery.sources.schemas import Columns, conform, ddl
@@ -309,13 +309,18 @@ class Draft:
         conform(rows, spec.columns).write.parquet(self._files.uri, partitionBy=spec.partition_by)
         return self._hold(self._files)
 
-    def write_screened(self, rows: DataFrame, quarantine: Draft) -> DataFrame:
-        """Like :meth:`write`, with the same job sending rows that have a ``reason`` elsewhere."""
-        spec = quarantine._table.spec
-        judged = conform(rows, spec.columns).selectExpr("*", "reason IS NULL AS passes")
-        judged.write.parquet(self._files.uri, partitionBy=["passes", spec.partition_by])
-        quarantine._hold((self._files / "passes=false").make())
-        return self._hold((self._files / "passes=true").make())
+    def write_divided(self, rows: DataFrame, stays: Column, rest: Draft) -> DataFrame:
+        """:meth:`write` the rows for which ``stays`` holds, and in the same job the ``rest``.
+
+        Both tables must be partitioned alike, and ``stays`` must not be null.
+        """
+        spec = self._table.spec
+        columns = {**spec.columns, **rest._table.spec.columns, "stays": "boolean"}
+        conform(rows.withColumn("stays", stays), columns).write.parquet(
+            self._files.uri, partitionBy=["stays", spec.partition_by]
+        )
+        rest._hold((self._files / "stays=false").make())
+        return self._hold((self._files / "stays=true").make())
 
     def _hold(self, files: Folder) -> DataFrame:
         self._written = self._table._split(files)

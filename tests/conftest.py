@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from smeltery.operators.skew import HOT_KEY_ROWS_SETTING
 from smeltery.storage.warehouse import Warehouse
 from tests.messy_shop import messy_tables
-from tests.support import settings, write_extract
+from tests.support import AT_SCALE, settings, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
@@ -45,6 +45,11 @@ def empty_extract(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["messy", "sf0.01", "sf0.1"])
+def any_extract(request, test_data, messy_extract) -> str:
+    return messy_extract if request.param == "messy" else str(test_data / request.param)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)
@@ -52,8 +57,7 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def at_scale(spark):
-    """Plan as for large tables: nothing is small enough to broadcast, and busy keys are split."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 5}):
+    with settings(spark, AT_SCALE):
         yield
 
 

@@ -1,19 +1,29 @@
 """Building small tables and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from hashlib import md5
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from smeltery.queries import sql_definition
+from smeltery.operators.skew import HOT_KEY_ROWS_SETTING
+from smeltery.queries import sql_definition, with_terms
 from smeltery.sources.extract import TABLES
+from smeltery.sources.schemas import ddl
+from smeltery.storage.tables import Draft
 
 OPEN_END = datetime(2099, 1, 1, 12)
+NOT_NULL = "expect_column_values_to_not_be_null"
+UNIQUE = "expect_column_values_to_be_unique"
+
+# Plans as for large tables: nothing is small enough to broadcast, and busy keys are split.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 5}
 
 ALL_TABLES = TABLES | {
     "customer": {"c_custkey": "bigint", "c_name": "string", "c_nationkey": "int"},
@@ -38,7 +48,7 @@ def arrow_table(columns, rows) -> pa.Table:
 
 
 def frame(spark, columns, rows):
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def write_extract(folder: Path, tables: dict, part: int = 0) -> str:
@@ -50,6 +60,15 @@ def write_extract(folder: Path, tables: dict, part: int = 0) -> str:
     return str(folder)
 
 
+def write_suite(folder: Path, name: str, *expectations: tuple[str, dict]) -> str:
+    """Add a suite file to a folder."""
+    listed = [{"expectation_type": kind, "kwargs": given} for kind, given in expectations]
+    suite = {"expectation_suite_name": name, "expectations": listed, "meta": {"owner": "sales"}}
+    folder.mkdir(exist_ok=True)
+    (folder / f"{name}.json").write_text(json.dumps(suite, indent=2))
+    return str(folder)
+
+
 def bag(rows, *columns) -> Counter:
     """Rows as a multiset, with fractions compared to nine digits."""
     if not isinstance(rows, list):
@@ -69,6 +88,11 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def exact(data_dir, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over an extract and the shared terms."""
+    return connect(data_dir).sql(with_terms(statement)).fetchall()
+
+
 def assert_matches_definition(result, query, data_dir) -> None:
     expected = connect(data_dir).sql(sql_definition(query))
     assert result.columns == expected.columns
@@ -76,6 +100,10 @@ def assert_matches_definition(result, query, data_dir) -> None:
     assert got == wanted, f"extra: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def key_of(customer_id: int, started: datetime) -> str:
     """A version's surrogate key, worked out without Spark."""
     fraction = f".{started.microsecond:06d}".rstrip("0").rstrip(".")
@@ -106,6 +134,23 @@ def order(order_id, customer_id, delivered=None, run_tag="r1", **details) -> dic
     return row | {"run_tag": run_tag} | details
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_after_publishing(table_name: str | None = None):
+    """Crash as soon as this table, or any table, has been published."""
+    publish = Draft.publish
+
+    def publish_and_stop(draft, *arguments):
+        rows = publish(draft, *arguments)
+        if table_name in (None, draft._table.spec.name):
+            raise Stopped
+        return rows
+
+    return patch.object(Draft, "publish", publish_and_stop)
+
+
 @contextmanager
 def settings(spark, values: dict):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -6,33 +6,50 @@ import pytest
 
 import smeltery
 from smeltery.queries import all_queries, sql_definition
-from tests.support import assert_matches_definition
+from smeltery.session import Background
+from tests.support import AT_SCALE, assert_matches_definition, plan_of
 
 DEFINED = [query for query in all_queries().values() if sql_definition(query)]
 UNDEFINED = [query for query in all_queries().values() if query not in DEFINED]
 
 
-def test_every_sql_file_belongs_to_a_query():
-    files = Path(smeltery.__file__).parent.glob("*/sql/*.sql")
-    assert sorted(file.stem for file in files) == sorted(query.__name__ for query in DEFINED)
-
-
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_usual_tables(spark, test_data, query):
-    data_dir = str(test_data / "sf0.001")
-    assert_matches_definition(query(spark, data_dir), query, data_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, test_data, messy_extract, empty_extract):
+    """The selected comparisons, run a few at a time because each keeps only one core busy."""
+    folders = {"usual": str(test_data / "sf0.001"), "messy": messy_extract, "empty": empty_extract}
 
+    def check(query, tables):
+        session = spark.newSession()
+        if tables == "messy":
+            for name, value in AT_SCALE.items():
+                session.conf.set(name, value)
+        result = query(session, folders[tables])
+        assert_matches_definition(result, query, folders[tables])
+        return plan_of(result)
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_messy_tables_with_hot_keys_split(spark, messy_extract, at_scale, query):
-    assert_matches_definition(query(spark, messy_extract), query, messy_extract)
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_definition
+    ]
+    with Background(spark, threads=6) as background:
+        yield {case: background.start(check, *case) for case in selected}
+        background.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, empty_extract, query):
-    assert_matches_definition(query(spark, empty_extract), query, empty_extract)
+@pytest.mark.parametrize("tables", ["usual", "messy", "empty"])
+def test_query_matches_its_definition(checks, query, tables):
+    plan = checks[query, tables].result()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
 
 
 @pytest.mark.parametrize("query", UNDEFINED)
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_extract, query):
     assert query(spark, empty_extract).collect() == []
+
+
+def test_every_sql_file_belongs_to_a_query():
+    files = Path(smeltery.__file__).parent.glob("*/sql/*.sql")
+    assert sorted(file.stem for file in files) == sorted(query.__name__ for query in DEFINED)
