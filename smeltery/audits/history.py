@@ -47,16 +47,15 @@ def scd2_collapse_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("previous.content") == F.col("content")
     )
     compared = timeline.before(
-        versions,
+        timeline.sliced(versions),
         previous=highest(F.struct(*LAST_STARTED, "valid_to", "content")),
         position=total(F.lit(1)),
-    ).select(
-        "id",
-        *LAST_STARTED,
-        "valid_to",
-        F.zeroifnull("position").alias("position"),
-        F.col("previous.valid_to").alias("previous_end"),
-        (~F.coalesce(continues, F.lit(False))).alias("starts_span"),
+    ).withColumns(
+        {
+            "position": F.zeroifnull("position"),
+            "previous_end": F.col("previous.valid_to"),
+            "starts_span": ~F.coalesce(continues, F.lit(False)),
+        }
     )
 
     # A span ends just before the next one starts, or else with the customer's last version.

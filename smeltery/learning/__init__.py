@@ -1 +1 @@
-"""Models learned from the orders. Each learns from the time before a cut-off and is judged after."""
+"""Models learned from the orders. Predictions use only what was known before a cut-off."""

@@ -2,8 +2,6 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ ESTIMATES_FROM = date(2024, 5, 1)
 FORECAST_FROM = date(2024, 6, 1)
 FORECAST_DAYS = 14
 
-# Each effect is shrunk as if this many more orders had shown none.
+# Each trait's level is drawn towards another, as if this many more orders had shown that one.
 _PRIOR_ORDERS = 10
-_HASHED_EFFECTS = 1 << 16
+_LEANS_ON = {"weekday": "usual", "state": "usual", "kind": "usual", "item": "kind"}
 # Whole weeks, so that every weekday counts alike.
 _LEVEL_DAYS = 28
 _PROFILE_DAYS = 84
@@ -30,15 +28,15 @@ _PROFILE_DAYS = 84
 def estimate_delivery_hours(orders: DataFrame, today: date) -> DataFrame:
     """Predict the orders placed from ``today`` on, learning from those delivered before it.
 
-    Product, state and weekday each multiply the delivery time, so a ridge regression is fitted to
-    its logarithm. That predicts about the median, which keeps absolute errors small. Orders with
-    the same traits are one weighted example. Unseen and null traits have no effect.
+    Product, state and weekday each multiply the delivery time, so their effects are added up in
+    logarithms. That predicts about the median, which keeps absolute errors small. A rare product
+    leans on its kind, and unseen traits have no effect.
     """
     traits = {
         "item": F.col("item_id"),
         "kind": clean_lower("item_name"),
         "state": clean_upper("state_id"),
-        "weekday": F.weekday(day_of("datetime_order_placed")).cast("string"),
+        "weekday": F.weekday(day_of("datetime_order_placed")),
     }
     hours = elapsed_seconds("datetime_order_placed", "delivered_on").cast("double") / 3600
     is_new = day_of("datetime_order_placed") >= today
@@ -48,23 +46,34 @@ def estimate_delivery_hours(orders: DataFrame, today: date) -> DataFrame:
         .withColumns({**traits, "actual_hours": hours, "is_new": is_new})
         .select("order_id", "actual_hours", "is_new", *traits)
     )
-    examples = materialize(
-        described.where("NOT is_new")
-        .groupBy(*traits)
-        .agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("orders"))
-    )
+    totals = _totals_by_trait(described.where("NOT is_new"), list(traits))
+    (usual,) = totals["weekday"].selectExpr("zeroifnull(sum(total) / sum(orders))").first()
+
     wanted = described.where("is_new")
-    (known_orders,) = examples.agg(F.sum("orders")).first()
-    if not known_orders:
-        return wanted.select("order_id", "actual_hours", F.lit(0.0).alias("predicted_hours"))
+    estimates = wanted.withColumn("usual_level", F.lit(usual))
+    for trait, prior in _LEANS_ON.items():
+        level = f"""(zeroifnull(total) + {_PRIOR_ORDERS} * {prior}_level)
+                    / (zeroifnull(orders) + {_PRIOR_ORDERS})"""
+        estimates = (
+            lookup(estimates, totals[trait], [trait], skewed_like=wanted)
+            .withColumn(f"{trait}_level", F.expr(level))
+            .drop("total", "orders")
+        )
+    log_hours = "item_level + (state_level - usual_level) + (weekday_level - usual_level)"
+    return estimates.selectExpr(
+        "order_id", "actual_hours", f"greatest(expm1({log_hours}), 0) AS predicted_hours"
+    )
+
 
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_EFFECTS)
-    ridge = LinearRegression(
-        weightCol="orders", regParam=_PRIOR_ORDERS / known_orders, standardization=False, tol=1e-4
+def _totals_by_trait(known: DataFrame, traits: list[str]) -> dict[str, DataFrame]:
+    """For each trait's values, their ``orders`` and ``total`` log hours, from a single pass."""
+    cells = materialize(
+        known.groupingSets([[trait] for trait in traits], *traits).agg(
+            F.sum(F.log1p("actual_hours")).alias("total"), F.count("*").alias("orders")
+        )
     )
-    predicted = ridge.fit(hasher.transform(examples)).transform(hasher.transform(wanted))
-    predicted_hours = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return predicted.select("order_id", "actual_hours", predicted_hours.alias("predicted_hours"))
+    # Written apart, the small ones are known to be small however many products there are.
+    return {trait: materialize(cells.select(trait, "total", "orders").dropna()) for trait in traits}
 
 
 def forecast_deliveries(daily: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -95,8 +104,9 @@ def forecast_deliveries(daily: DataFrame, first_day: date, days: int) -> DataFra
         .withColumn("deliver_date", F.explode(horizon))
         .withColumn("forecast_orders", F.col("level") * F.get(profile.scalar(), weekday))
     )
-    actual = daily.select(F.struct("state_id", "deliver_date").alias("cell"), "num_orders")
-    return forecast.join(actual, F.struct("state_id", "deliver_date") == actual.cell, "left").select(
+    cell = F.struct("state_id", "deliver_date")
+    actual = daily.select(cell.alias("cell"), "num_orders")
+    return forecast.join(actual, cell == actual.cell, "left").select(
         "state_id",
         "deliver_date",
         F.zeroifnull("num_orders").alias("actual_orders"),

@@ -8,7 +8,7 @@ scored against the catalogue, and products are never paired.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present
@@ -44,10 +44,11 @@ def recommend(
         return purchases.select("customer_id", F.lit(1).alias("item_rank"), "item_id")
 
     names = list(seeds)
+    is_seed = {name: purchases.item_id == item for name, item in seeds.items()}
     members = (
         purchases.where(purchases.item_id.isin(*seeds.values()))
         .groupBy("customer_id")
-        .agg(*(F.avg((purchases.item_id == item).cast("int")).alias(n) for n, item in seeds.items()))
+        .agg(*(F.avg(matches.cast("int")).alias(name) for name, matches in is_seed.items()))
     )
     log_chances = _fit_tastes(purchases, members, names)
     for _ in range(refinements):
@@ -65,29 +66,36 @@ def _fit_tastes(purchases: DataFrame, members: DataFrame, names: list[str]) -> D
     weights = materialize(
         lookup(purchases, members, ["customer_id"])
         .groupBy("item_id")
-        .agg(F.count("*").alias("buyers"), *(F.zeroifnull(F.sum(n)).alias(n) for n in names))
+        .agg(F.count("*").alias("buyers"), *_for_each(names, "zeroifnull(sum({}))"))
     )
-    totals = weights.agg(*(F.sum(name).alias(name) for name in ["buyers", *names])).first()
-    common = _COMMON_SHARE * weights.buyers / totals["buyers"]
-    own = {name: (1 - _COMMON_SHARE) * weights[name] / (totals[name] or 1.0) for name in names}
-    return weights.select("item_id", *(F.log(common + own[name]).alias(name) for name in names))
+    totals = weights.agg(*_for_each(["buyers", *names], "sum({})")).first()
+
+    def share(name: str) -> str:
+        return f"{name} / {totals[name] or 1}D"
+
+    common = f"{_COMMON_SHARE}D * {share('buyers')}"
+    chances = (f"ln({common} + {1 - _COMMON_SHARE}D * {share(name)}) AS {name}" for name in names)
+    return weights.selectExpr("item_id", *chances)
 
 
 def _memberships(purchases: DataFrame, log_chances: DataFrame, names: list[str]) -> DataFrame:
     """Per customer, the chance of each taste given the products ``bought``."""
-    fits = (
+    return (
         lookup(purchases, log_chances, ["item_id"])
         .groupBy("customer_id")
-        .agg(F.count("*").alias("bought"), *(F.sum(name).alias(name) for name in names))
-    )
-    return (
-        fits.withColumn("best", F.array_max(F.array(*names)))
-        .withColumns({name: F.exp(F.col(name) - F.col("best")) for name in names})
-        .withColumn("whole", sum(map(F.col, names)))
-        .select("customer_id", "bought", *((F.col(n) / F.col("whole")).alias(n) for n in names))
+        .agg(F.count("*").alias("bought"), *_for_each(names, "sum({})"))
+        .withColumn("best", F.array_max(F.array(*names)))
+        .select("customer_id", "bought", *_for_each(names, "exp({} - best)"))
+        .withColumn("whole", F.expr(" + ".join(names)))
+        .select("customer_id", "bought", *_for_each(names, "{} / whole"))
     )
 
 
+def _for_each(names: list[str], formula: str) -> list[Column]:
+    """The columns ``names``, each replaced by ``formula`` applied to it."""
+    return [F.expr(f"{formula.format(name)} AS {name}") for name in names]
+
+
 def _charts(log_chances: DataFrame, names: list[str]) -> DataFrame:
     """Every product's ``place``, from 1, in each taste's order of preference."""
     entries = log_chances.select(

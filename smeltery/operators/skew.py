@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +57,10 @@ class HotKeys:
     def salt(self, rows: DataFrame) -> Column:
         """A piece number for each of ``rows``: spread out for hot keys, 0 for the others.
 
-        The input partition takes part so that identical rows spread too. Row order does not, so
-        a task that runs again after a lost executor sends every row to the same place.
+        Nothing is random, so a task that runs again after a lost executor sends every row to the
+        same place.
         """
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(self.pieces))
+        piece = F.pmod(F.xxhash64(*_identity(rows)), F.lit(self.pieces))
         return F.when(self.matches, piece.cast("int")).otherwise(0)
 
     def every_salt(self) -> Column:
@@ -67,6 +69,17 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), last))
 
 
+def _identity(rows: DataFrame) -> list[Column | str]:
+    """What tells even identical rows apart: their place in their file, or else their partition."""
+    # After distinct() a row keeps the place of whichever copy came first, which a retry may change.
+    if "Deduplicate" not in rows._jdf.queryExecution().analyzed().toString():
+        with suppress(AnalysisException):
+            origin = rows.metadataColumn("_metadata")
+            if "row_index" in rows.select(origin).schema[0].dataType.names:
+                return [origin["file_name"], origin["row_index"]]
+    return [F.spark_partition_id(), *rows.columns]
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Probe the key columns of ``rows``; None if no key is worth splitting. Null is a key too.
 

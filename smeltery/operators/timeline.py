@@ -55,7 +55,23 @@ class Timeline:
         self._keys = list(keys)
         self._order = list(order)
         self._hot = find_hot_keys(like, keys)
-        self._slice = _slice_number(like, self._hot, [*keys, *order]) if self._hot else None
+        self._position = F.struct(*keys, *order)
+        if self._hot:
+            self._cuts, self._num_cuts = _pick_cuts(like, self._hot, self._position)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Mark each row's slice, if there are any, so that several folds can share one shuffle.
+
+        A hot row's slice is the number of cut points up to it, found by binary search.
+        """
+        if self._hot is None or "_slice" in rows.columns:
+            return rows
+        rows = rows.withColumn("_slice", F.when(self._hot.matches, 0))
+        for bit in reversed(range(self._num_cuts.bit_length())):
+            further = F.col("_slice") + (1 << bit)
+            is_passed = F.try_element_at(self._cuts, further) <= self._position
+            rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+        return rows
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Fold the key's rows that come before each row."""
@@ -83,12 +99,11 @@ class Timeline:
         if self._hot is None:
             return rows.withColumns(within(*self._keys))
 
-        sliced = rows.withColumn(
-            "_slice", F.struct(F.struct(*self._keys).alias("key"), self._slice.alias("number"))
-        )
+        sliced = self.sliced(rows)
+        place = F.struct(F.struct(*self._keys).alias("key"), F.col("_slice").alias("number"))
         earlier_slices = (
-            Window.partitionBy("_slice.key")
-            .orderBy(sort("_slice.number"))
+            Window.partitionBy("_place.key")
+            .orderBy(sort("_place.number"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         carry = [
@@ -97,28 +112,27 @@ class Timeline:
         # One row per slice of a hot key: a small multiple of the number of shuffle partitions.
         carried = (
             sliced.where(self._hot.matches)
-            .groupBy("_slice")
+            .groupBy(place.alias("_place"))
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-            .select("_slice", F.struct(*carry).alias("_carried"))
+            .select("_place", F.struct(*carry).alias("_carried"))
         )
         combined = {
             name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()
         }
         return (
             sliced.withColumns(within(*self._keys, "_slice"))
-            .join(F.broadcast(carried), "_slice", "left")
+            .withColumn("_place", place)
+            .join(F.broadcast(carried), "_place", "left")
             .withColumns(combined)
-            .drop("_slice", "_carried")
+            .select(*dict.fromkeys([*rows.columns, *folds]))
         )
 
 
-def _slice_number(like: DataFrame, hot: HotKeys, columns: Sequence[str]) -> Column:
-    """Where a hot row falls among cut points picked at random from the hot rows; 0 for the rest.
+def _pick_cuts(like: DataFrame, hot: HotKeys, position: Column) -> tuple[Column, int]:
+    """An ascending array of about ``hot.pieces`` positions of hot rows, and its length.
 
-    The cut points are fixed as a literal, so every part of the plan, and every retry of a task,
-    slices alike. They are found by binary search.
+    It is a literal, so every part of the plan, and every retry of a task, slices alike.
     """
-    position = F.struct(*columns)
     picked = (
         like.where(hot.matches)
         .select(position.alias("cut"))
@@ -126,13 +140,5 @@ def _slice_number(like: DataFrame, hot: HotKeys, columns: Sequence[str]) -> Colu
         .agg(F.collect_set("cut").alias("cuts"))
     )
     text, count = picked.select(F.to_json("cuts", _MICROSECONDS), F.size("cuts")).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), picked.schema["cuts"].dataType, _MICROSECONDS))
-    strides = [1 << bit for bit in range(count.bit_length(), -1, -1)]
-    cuts_passed = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.try_element_at(cuts, passed + stride) <= position, passed + stride
-        ).otherwise(passed),
-    )
-    return F.when(hot.matches, cuts_passed).otherwise(0)
+    cuts = F.from_json(F.lit(text), picked.schema["cuts"].dataType, _MICROSECONDS)
+    return F.sort_array(cuts), count

@@ -6,7 +6,7 @@ the mart. The first two are replaced by run and the mart is given totals rather
 a run that is applied again, also after a stop halfway, counts nothing twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of
@@ -26,7 +26,8 @@ SALES_CHANGES = TableSpec(
     _GROUP | {"net_change": "bigint", "num_orders": "bigint"} | RUN,
     partition_by="run_tag",
 )
-RUNNING_SALES = TableSpec("running_sales", SALES)
+# run_tag is the run that last changed the count. A group that was emptied stays, with 0.
+RUNNING_SALES = TableSpec("running_sales", SALES | RUN)
 
 
 def apply_order_runs(warehouse: Warehouse, feed: DataFrame, states: DataFrame) -> None:
@@ -51,9 +52,18 @@ def apply_order_runs(warehouse: Warehouse, feed: DataFrame, states: DataFrame) -
     log.replace(
         changes.unionByName(logged).withColumn("num_orders", so_far).where(is_pending), pending
     )
-
-    totals = greatest_per_key(log.read(), list(_GROUP), ["run_tag"])
-    warehouse.table(RUNNING_SALES).replace(totals.where("num_orders > 0"))
+    warehouse.table(RUNNING_SALES).update(lambda mart: _upsert_counts(mart, log.read(), is_pending))
+
+
+def _upsert_counts(mart: DataFrame, log: DataFrame, is_pending: Column) -> DataFrame:
+    """Overwrite the groups that the pending runs change, or changed when they were last applied."""
+    # Compared as a struct, a null date or state matches too.
+    group = F.struct(*_GROUP)
+    counts = log.select(*mart.columns)
+    changed = mart.union(counts).where(is_pending).select(group.alias("group")).distinct()
+    matches = group == F.col("group")
+    latest = greatest_per_key(counts.join(changed, matches, "left_semi"), list(_GROUP), ["run_tag"])
+    return mart.join(changed, matches, "left_anti").union(latest)
 
 
 def _place_orders(feed: DataFrame, states: DataFrame) -> DataFrame:

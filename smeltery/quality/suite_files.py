@@ -33,9 +33,9 @@ def read_suites(spark: SparkSession, folder: str) -> Suites:
     Raises:
         ValueError: if there are none, or one cannot be applied. A gate must not pass by mistake.
     """
-    files = spark.read.json(folder, _SUITE, multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
     suites: dict[str, list[Rule]] = {}
-    for name, expectations in files.collect():
+    for name, expectations in reader.json(folder, _SUITE).collect():
         if name is None or expectations is None:
             raise ValueError(f"a file in {folder} lacks its suite's name or expectations")
         rules = suites.setdefault(name, [])

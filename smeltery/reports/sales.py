@@ -53,9 +53,10 @@ def sales_mart_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum(F.when(counts, daily.num_orders).otherwise(0))
 
     # Each day is also sent to the later days that it is a baseline for.
+    later_day = F.date_add("deliver_date", 7 * F.col("weeks_on"))
     compared = (
         daily.select("*", weeks_on)
-        .groupBy("state_id", F.date_add("deliver_date", 7 * F.col("weeks_on")).alias("deliver_date"))
+        .groupBy("state_id", later_day.alias("deliver_date"))
         .agg(
             orders(~is_baseline).alias("num_orders"),
             (orders(is_baseline) / BASELINE_WEEKS).alias("expected_orders"),

@@ -62,7 +62,7 @@ class StreamJob:
 def for_each_batch(
     warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]
 ) -> StreamJob:
-    """A job that hands each micro-batch of new or changed ``rows``, and its number, to ``store``."""
+    """A job that gives ``store`` each micro-batch of new or changed ``rows``, and its number."""
     return StreamJob(warehouse, name, rows.writeStream.outputMode("update").foreachBatch(store))
 
 

@@ -44,7 +44,7 @@ def find_visits(events: DataFrame, pause: timedelta) -> DataFrame:
     timeline = Timeline(events, ["customer_id"], ["placed", "order_id"])
     placed = F.col("placed")
     starts_visit = F.coalesce(placed > F.col("previous") + pause, F.lit(True))
-    spaced = timeline.before(events.distinct(), previous=highest(placed))
+    spaced = timeline.before(timeline.sliced(events.distinct()), previous=highest(placed))
     return (
         timeline.through(spaced, first_placed=highest(F.when(starts_visit, placed)))
         .groupBy("customer_id", "first_placed")

@@ -89,7 +89,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, any_extract):
 
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, any_extract):
     purchases = """SELECT DISTINCT customer_id, item_id FROM order_feed
-                   WHERE customer_id IS NOT NULL AND item_id IS NOT NULL AND datetime_order_placed"""
+                   WHERE customer_id IS NOT NULL AND item_id IS NOT NULL
+                     AND datetime_order_placed"""
     history = exact(any_extract, f"{purchases} < '2024-06-01'")
     later = set(exact(any_extract, f"{purchases} >= '2024-06-01'"))
     bought, offered = defaultdict(set), defaultdict(list)

@@ -84,7 +84,8 @@ def test_field_types_are_those_written_and_the_last_of_a_name_counts(spark, tmp_
         '{"cut": 1',
         '{"twice": 1}{"twice": 1}',
     ]
-    drift = dq_bucket_schema_drift(spark, write_extract(tmp_path, {"order_bucket": numbered(texts)}))
+    folder = write_extract(tmp_path, {"order_bucket": numbered(texts)})
+    drift = dq_bucket_schema_drift(spark, folder)
     assert bag(drift, "field_name", "json_type", "is_expected") == bag(
         [
             ("a", "array", False),

@@ -15,7 +15,8 @@ def test_reach(spark, any_extract):
     truth = exact(
         any_extract,
         """SELECT item_name, month, count(*), count(DISTINCT customer_id)
-           FROM (SELECT *, date_trunc('month', datetime_order_placed)::DATE AS month FROM order_feed)
+           FROM (SELECT *, date_trunc('month', datetime_order_placed)::DATE AS month
+                 FROM order_feed)
            WHERE customer_id IS NOT NULL AND item_name IS NOT NULL AND month IS NOT NULL
            GROUP BY item_name, ROLLUP (month)""",
     )
@@ -35,7 +36,8 @@ def test_lead_time_percentiles(spark, any_extract):
                                  // 1000000))
            FROM order_feed WHERE delivered_on >= datetime_order_placed GROUP BY ALL""",
     )
-    estimates = {row[0]: row[1:] for row in approx_lead_time_quantiles(spark, any_extract).collect()}
+    runs = approx_lead_time_quantiles(spark, any_extract).collect()
+    estimates = {run_tag: figures for run_tag, *figures in runs}
     assert len(estimates) == len(truth)
     for run_tag, seconds in truth:
         count, *percentiles = estimates[run_tag]

@@ -10,6 +10,7 @@ from smeltery.operators.joins import as_of, lookup, narrowed
 from smeltery.operators.ranking import flag_greatest, greatest_per_key
 from smeltery.operators.skew import find_hot_keys, spread
 from smeltery.operators.timeline import Timeline, highest, lowest, total
+from smeltery.storage.scratch import materialize
 from tests.support import bag, frame, plan_of, settings
 
 PAIR = {"key": "bigint", "value": "bigint"}
@@ -48,10 +49,13 @@ def test_lookup_spreads_a_hot_key_and_broadcasts_nothing_beyond_the_threshold(sp
     assert largest_share_of_hot_key(joined) < 0.4
 
 
-def test_lookup_spreads_identical_rows(spark, lopsided):
+@pytest.mark.parametrize("from_one_file", [True, False])
+def test_lookup_spreads_identical_rows(spark, lopsided, from_one_file):
     table = spark.range(100).selectExpr("id AS key", "-id AS name")
     copies = spark.range(6_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS key")
-    assert largest_share_of_hot_key(lookup(copies, table, ["key"])) < 0.5
+    joined = lookup(materialize(copies.coalesce(1)) if from_one_file else copies, table, ["key"])
+    assert joined.columns == ["key", "name"]
+    assert largest_share_of_hot_key(joined) < 0.5
 
 
 def test_timeline_spreads_a_hot_key(lopsided):
@@ -99,8 +103,8 @@ def test_as_of_finds_the_last_version_to_start(spark, at_any_scale, copies):
     versions = [(pick([0, 0, 1, None]), pick(times), number) for number in range(60)]
 
     def in_force(key, at):
-        started = [(t, v) for k, t, v in versions if None not in (k, t, at) and k == key and t <= at]
-        return max(started, default=None)
+        own = [(t, v) for k, t, v in versions if None not in (k, t, at) and k == key]
+        return max(((t, v) for t, v in own if t <= at), default=None)
 
     matched = as_of(
         frame(spark, PAIR, asked).toDF("key", "at"),
@@ -113,7 +117,8 @@ def test_as_of_finds_the_last_version_to_start(spark, at_any_scale, copies):
 
 
 def test_exactly_one_greatest_row_is_flagged_even_among_copies(spark, at_any_scale):
-    rows = frame(spark, PAIR, [(0, 9)] * 40 + [(0, n) for n in range(9)] + [(None, None), (1, None)])
+    lesser = [(0, value) for value in range(9)]
+    rows = frame(spark, PAIR, [(0, 9)] * 40 + lesser + [(None, None), (1, None)])
     flagged = flag_greatest(rows, ["key"], ["value"], "wins")
     assert bag(flagged, *PAIR) == bag(rows)
     assert bag(flagged.where("wins"), *PAIR) == bag([(0, 9), (None, None), (1, None)])

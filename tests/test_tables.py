@@ -153,7 +153,8 @@ def test_the_view_follows_the_greatest_run_and_prunes_the_others(spark, warehous
     warehouse.create()
     assert warehouse.read_view().isEmpty()
     for run_tag, orders, shown in [("r2", 2, 2), ("r1", 1, 2), ("r3", 3, 3)]:
-        publish(warehouse, Dataset(SALES_MART, frame(spark, SALES, [(None, "NY", orders)]), run_tag))
+        sales = frame(spark, SALES, [(None, "NY", orders)])
+        publish(warehouse, Dataset(SALES_MART, sales, run_tag))
         assert bag(warehouse.read_view()) == bag([("NY", None, shown)])
     assert "PartitionFilters: [isnotnull(run_tag" in plan_of(warehouse.read_view())
 
