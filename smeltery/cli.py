@@ -9,9 +9,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans import dimension, facts, loads, upkeep
+from smeltery.plans import dimension, facts, loads, quarantine, upkeep
 from smeltery.plans.layered import LayeredLoad
-from smeltery.quality.gate import GateError
+from smeltery.quality.gate import GateError, raise_first
 from smeltery.quality.suite_files import read_suites
 from smeltery.queries import all_queries
 from smeltery.session import build_session
@@ -76,9 +76,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each run that is tagged in an extract's feeds, oldest first."""
     feeds = Extract(spark, options.extract).feeds()
-    failures = _policy(spark, options).catch_up(_warehouse(spark, options), feeds)
-    if failures:
-        raise failures[min(failures)]
+    raise_first(_policy(spark, options).catch_up(_warehouse(spark, options), feeds))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,10 +140,15 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show how many rows the newest runs set aside, and why."""
-    counts = upkeep.quarantined_rows(_warehouse(spark, options))
+    counts = quarantine.quarantined_rows(_warehouse(spark, options))
     counts.orderBy(counts.run_tag.desc(), "table_name", "reason").show(_ROWS_SHOWN)
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the quarantined orders whose customer now has a state, and print their runs."""
+    print(*quarantine.replay_orders(_warehouse(spark, options)), sep="\n")
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders of replaced table versions, for a clean-up job to expire."""
     for table in _warehouse(spark, options).layer_tables():
@@ -229,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-bytes", type=int, help="how much to read per micro-batch")
     add("status", _status, warehouse)
     add("quarantine", _quarantine, warehouse)
+    add("replay", _replay, warehouse)
     add("rebuild-history", _rebuild_history, warehouse)
     add("infer-members", _infer_members, warehouse)
     add("repair-facts", _repair_facts, warehouse)

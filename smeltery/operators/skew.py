@@ -46,11 +46,13 @@ class HotKeys:
 
     Attributes:
         matches: true for rows of any frame whose key columns hold a hot key.
-        rows: estimated number of rows under the hot keys.
-        pieces: into how many pieces those rows should be split.
+        key_pieces: into how many pieces such a row's own key should be split; 1 if it is not hot.
+        rows: estimated number of rows under all hot keys.
+        pieces: into how many pieces those rows are split altogether.
     """
 
     matches: Column
+    key_pieces: Column
     rows: int
     pieces: int
 
@@ -60,13 +62,11 @@ class HotKeys:
         Nothing is random, so a task that runs again after a lost executor sends every row to the
         same place.
         """
-        piece = F.pmod(F.xxhash64(*_identity(rows)), F.lit(self.pieces))
-        return F.when(self.matches, piece.cast("int")).otherwise(0)
+        return F.pmod(F.xxhash64(*_identity(rows)), self.key_pieces).cast("int")
 
     def every_salt(self) -> Column:
         """Repeats a row once for each value that :meth:`salt` can give its key."""
-        last = F.when(self.matches, self.pieces - 1).otherwise(0)
-        return F.explode(F.sequence(F.lit(0), last))
+        return F.explode(F.sequence(F.lit(0), self.key_pieces - 1))
 
 
 def _identity(rows: DataFrame) -> list[Column | str]:
@@ -108,8 +108,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     hot = {key: size for key, size in sizes.items() if size >= max(least_rows, fair_share)}
     if not hot:
         return None
+
+    # Rounded up to powers of two, the keys fall into a few classes that are cheap to test for.
+    classes: dict[int, list[int]] = {}
+    for key, size in hot.items():
+        pieces = 2 ** math.ceil(math.log2(_PIECES_PER_FAIR_SHARE * size / fair_share))
+        classes.setdefault(pieces, []).append(key)
+    of_class = (F.when(key_hash.isin(members), pieces) for pieces, members in classes.items())
     return HotKeys(
         matches=key_hash.isin(list(hot)),
+        key_pieces=F.coalesce(*of_class, F.lit(1)),
         rows=math.ceil(sum(hot.values())),
-        pieces=math.ceil(_PIECES_PER_FAIR_SHARE * sum(hot.values()) / fair_share),
+        pieces=sum(pieces * len(members) for pieces, members in classes.items()),
     )

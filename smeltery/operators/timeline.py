@@ -55,23 +55,13 @@ class Timeline:
         self._keys = list(keys)
         self._order = list(order)
         self._hot = find_hot_keys(like, keys)
-        self._position = F.struct(*keys, *order)
-        if self._hot:
-            self._cuts, self._num_cuts = _pick_cuts(like, self._hot, self._position)
+        self._slice = _slice_number(like, self._hot, [*keys, *order]) if self._hot else None
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Mark each row's slice, if there are any, so that several folds can share one shuffle.
-
-        A hot row's slice is the number of cut points up to it, found by binary search.
-        """
+        """Mark each row's slice, if there are any, so that several folds can share one shuffle."""
         if self._hot is None or "_slice" in rows.columns:
             return rows
-        rows = rows.withColumn("_slice", F.when(self._hot.matches, 0))
-        for bit in reversed(range(self._num_cuts.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            is_passed = F.try_element_at(self._cuts, further) <= self._position
-            rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-        return rows
+        return rows.withColumn("_slice", self._slice)
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Fold the key's rows that come before each row."""
@@ -128,11 +118,13 @@ class Timeline:
         )
 
 
-def _pick_cuts(like: DataFrame, hot: HotKeys, position: Column) -> tuple[Column, int]:
-    """An ascending array of about ``hot.pieces`` positions of hot rows, and its length.
+def _slice_number(like: DataFrame, hot: HotKeys, columns: Sequence[str]) -> Column:
+    """Where a hot row falls among cut points picked at random from the hot rows; 0 for the rest.
 
-    It is a literal, so every part of the plan, and every retry of a task, slices alike.
+    The cut points are fixed as a literal, so every part of the plan, and every retry of a task,
+    slices alike. They are found by binary search.
     """
+    position = F.struct(*columns)
     picked = (
         like.where(hot.matches)
         .select(position.alias("cut"))
@@ -140,5 +132,13 @@ def _pick_cuts(like: DataFrame, hot: HotKeys, position: Column) -> tuple[Column,
         .agg(F.collect_set("cut").alias("cuts"))
     )
     text, count = picked.select(F.to_json("cuts", _MICROSECONDS), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), picked.schema["cuts"].dataType, _MICROSECONDS)
-    return F.sort_array(cuts), count
+    cuts = F.sort_array(F.from_json(F.lit(text), picked.schema["cuts"].dataType, _MICROSECONDS))
+    strides = [1 << bit for bit in range(count.bit_length(), -1, -1)]
+    cuts_passed = F.aggregate(
+        F.lit(strides),
+        F.lit(0),
+        lambda passed, stride: F.when(
+            F.try_element_at(cuts, passed + stride) <= position, passed + stride
+        ).otherwise(passed),
+    )
+    return F.when(hot.matches, cuts_passed).otherwise(0)

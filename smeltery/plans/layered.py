@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.sets import union_all
 from smeltery.plans.publishing import Release, new_run_tag, tagged
-from smeltery.quality.gate import Gate, GateError
+from smeltery.quality.gate import Gate, Refusals, raise_first
 from smeltery.quality.rules import STANDARD_SUITES, Suites
 from smeltery.session import Background, concurrently
 from smeltery.storage.scratch import materialized
@@ -62,7 +62,7 @@ class Step:
         """The tables that the step writes, in the order in which they are published."""
         if isinstance(self.output, str):
             return []
-        return [self.output.quarantine, self.output] if self.screened else [self.output]
+        return [self.output, self.output.quarantine] if self.screened else [self.output]
 
     def lacks(self, available: set[str]) -> list[str]:
         """The datasets that the step needs beyond those ``available``."""
@@ -75,11 +75,11 @@ class Outcome:
 
     datasets: Frames
     run_tags: Sequence[str]
-    refusals: Mapping[str, GateError]
+    refusals: Refusals
 
 
 class Layer:
-    """Datasets that are judged together and published only if all of them pass."""
+    """Datasets that are judged together and, if all of them pass, published in the order given."""
 
     def __init__(self, *steps: Step):
         self.steps = steps
@@ -122,6 +122,14 @@ class Layer:
                 datasets[table.spec.name] = table.read_versions(versions)
         return datasets
 
+    def split(self) -> tuple[Layer, Layer]:
+        """The steps up to the last table that all runs share, and the steps after it."""
+        end = 0
+        for number, step in enumerate(self.steps, start=1):
+            if any(table.partition_by is None for table in step.tables):
+                end = number
+        return Layer(*self.steps[:end]), Layer(*self.steps[end:])
+
     def _attempt(
         self,
         gate: Gate,
@@ -192,7 +200,8 @@ class LayeredLoad:
             GateError: at the first layer that fails. The layers before it stay published.
         """
         run_tag = run_tag or new_run_tag()
-        self._advance(warehouse, [self.bronze, self.silver, self.gold], sources, [run_tag])
+        layers = [self.bronze, self.silver, self.gold]
+        raise_first(self._advance(warehouse, layers, sources, [run_tag]))
         return run_tag
 
     def resume(self, warehouse: Warehouse, run_tag: str) -> None:
@@ -201,9 +210,9 @@ class LayeredLoad:
         Merges and partition replacements can be repeated, so it does not matter how far it got.
         """
         landed = self.bronze.published(warehouse, [run_tag])
-        self._advance(warehouse, [self.silver, self.gold], landed, [run_tag])
+        raise_first(self._advance(warehouse, [self.silver, self.gold], landed, [run_tag]))
 
-    def catch_up(self, warehouse: Warehouse, sources: Frames) -> dict[str, GateError]:
+    def catch_up(self, warehouse: Warehouse, sources: Frames) -> Refusals:
         """Load the runs tagged in ``sources``, oldest first. A failed gate ends only its own run.
 
         Bronze is landed in one pass over the sources, and each run then reads only its own
@@ -215,12 +224,11 @@ class LayeredLoad:
         is_due = F.col("run_tag") >= self._newest_merged_run(warehouse)
         due = {name: rows.where(is_due) for name, rows in sources.items()}
         landed = self.bronze.load(self._gate(warehouse), due)
-        failures = dict(landed.refusals)
         if self.runs_together:
-            self._refine_together(warehouse, landed)
+            failures = self._refine_together(warehouse, landed)
         else:
-            failures |= self._refine_in_turn(warehouse, landed.run_tags)
-        return dict(sorted(failures.items()))
+            failures = self._refine_in_turn(warehouse, landed.run_tags)
+        return dict(sorted({**landed.refusals, **failures}.items()))
 
     def up_to(self, dataset: str) -> LayeredLoad:
         """The same load, stopping once ``dataset`` is published."""
@@ -245,34 +253,41 @@ class LayeredLoad:
         run_tags = union_all(rows.select("run_tag") for rows in merged)
         return run_tags.where(run_tags.run_tag.isin(landed)).agg(F.max("run_tag")).first()[0] or ""
 
-    def _refine_in_turn(
-        self, warehouse: Warehouse, run_tags: Sequence[str]
-    ) -> dict[str, GateError]:
-        """A run's gold is loaded while the next run's silver is prepared, but published first."""
-        gate, failures, marts = self._gate(warehouse), {}, []
+    def _refine_in_turn(self, warehouse: Warehouse, run_tags: Sequence[str]) -> Refusals:
+        """Only the merge ties a run to the one before, so the rest of that one overlaps with it.
+
+        Everything is still published in order of run.
+        """
+        merging, rest = (self.silver, Layer()) if self.enforce_gates else self.silver.split()
+        failures, finishing = {}, []
         with Background(warehouse.spark) as background:
-            for run_tag in run_tags:
-                landed = self.bronze.published(warehouse, [run_tag])
-                silver = self.silver.load(gate, landed, [run_tag], after=marts)
-                failures |= silver.refusals
-                if silver.run_tags:
-                    marts.append(background.start(self.gold.load, gate, silver.datasets, [run_tag]))
-        for mart in marts:
-            failures |= mart.result().refusals
+            for run in ([run_tag] for run_tag in run_tags):
+                landed = self.bronze.published(warehouse, run)
+                merged = merging.load(self._gate(warehouse), landed, run, after=finishing)
+                failures |= merged.refusals
+                if merged.run_tags:
+                    finish = partial(self._advance, warehouse, [rest, self.gold])
+                    finishing.append(background.start(finish, {**landed, **merged.datasets}, run))
+        for finished in finishing:
+            failures |= finished.result()
         return failures
 
-    def _refine_together(self, warehouse: Warehouse, landed: Outcome) -> None:
+    def _refine_together(self, warehouse: Warehouse, landed: Outcome) -> Refusals:
         if landed.run_tags:
-            self._advance(warehouse, [self.silver], landed.datasets, landed.run_tags)
+            raise_first(self._advance(warehouse, [self.silver], landed.datasets, landed.run_tags))
         unfinished = self.silver.runs(warehouse) - self.gold.runs(warehouse)
-        if due := sorted(unfinished.union(landed.run_tags)):
-            self._advance(warehouse, [self.gold], self.silver.published(warehouse, due), due)
+        due = sorted(unfinished.union(landed.run_tags))
+        if not due:
+            return {}
+        return self._advance(warehouse, [self.gold], self.silver.published(warehouse, due), due)
 
     def _advance(
         self, warehouse: Warehouse, layers: Sequence[Layer], inputs: Frames, run_tags: Sequence[str]
-    ) -> None:
-        for layer in layers:
+    ) -> Refusals:
+        """Load ``layers`` in order, up to the first whose gate refuses a run."""
+        for layer in (layer for layer in layers if layer.steps):
             outcome = layer.load(self._gate(warehouse), inputs, run_tags)
-            for refusal in outcome.refusals.values():
-                raise refusal
-            inputs = outcome.datasets
+            if outcome.refusals:
+                return outcome.refusals
+            inputs = {**inputs, **outcome.datasets}
+        return {}

@@ -69,17 +69,6 @@ def run_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def quarantined_rows(warehouse: Warehouse) -> DataFrame:
-    """The number of rows that loads have set aside, per table, run and reason."""
-    return union_all(
-        warehouse.table(spec.quarantine)
-        .read()
-        .groupBy(F.lit(spec.name).alias("table_name"), "run_tag", "reason")
-        .agg(F.count("*").alias("num_rows"))
-        for spec in (BRONZE_CUSTOMER, BRONZE_ORDERS, FCT_ORDERS)
-    )
-
-
 def rows_per_customer(warehouse: Warehouse) -> DataFrame:
     """For every customer id, null included, its published rows in each bronze and silver table."""
     dimension = warehouse.table(DIM_CUSTOMER).read()

@@ -41,6 +41,16 @@ class GateError(Exception):
         super().__init__(f"run {run_tag} failed the quality gate: {', '.join(self.datasets)}")
 
 
+# The errors of refused runs, by run tag.
+Refusals = Mapping[str, GateError]
+
+
+def raise_first(refusals: Refusals) -> None:
+    """Raise the error of the earliest refused run, if there is one."""
+    if refusals:
+        raise refusals[min(refusals)]
+
+
 @dataclass(frozen=True)
 class Gate:
     """Applies the suite named like each dataset. With ``enforce`` off it only reports."""
@@ -59,17 +69,16 @@ class Gate:
         )
         return self.warehouse.table(QUALITY_RESULTS).replace(results).select(*RESULT)
 
-    def check(self, datasets: Mapping[str, DataFrame]) -> dict[str, GateError]:
+    def check(self, datasets: Mapping[str, DataFrame]) -> Refusals:
         """Record the datasets that have a suite, and return the refusals by run tag."""
         guarded = {name: rows for name, rows in datasets.items() if self.suites.get(name)}
         return self.refusals(self.record(guarded)) if guarded else {}
 
     def require(self, datasets: Mapping[str, DataFrame]) -> None:
         """Like :meth:`check`, but raise the refusal of the earliest failing run."""
-        for refusal in self.check(datasets).values():
-            raise refusal
+        raise_first(self.check(datasets))
 
-    def refusals(self, results: DataFrame) -> dict[str, GateError]:
+    def refusals(self, results: DataFrame) -> Refusals:
         """The errors for the runs that ``results`` show to have failed, in order of run."""
         failed: dict[str, set[str]] = {}
         for run_tag, dataset in results.where("NOT success").select("run_tag", "dataset").collect():

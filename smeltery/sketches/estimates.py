@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present
 from smeltery.functions.times import month_of, whole_seconds
-from smeltery.operators.sets import union_all
 from smeltery.reports.deliveries import PERCENTILES
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import RUN
@@ -52,7 +51,7 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_values(rows: DataFrame, column: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """``key_value`` and ``approx_rows`` of the values in about ``share`` of the rows or more."""
+    """Each ``key_value`` in about ``share`` of the rows or more, with its ``approx_rows``."""
     summaries = (
         rows.select(F.col(column).alias("value"))
         .where("value IS NOT NULL")
@@ -62,14 +61,15 @@ def heavy_values(rows: DataFrame, column: str, share: float = HEAVY_SHARE) -> Da
             F.count("*").alias("num_rows"),
         )
     )
-    merged = summaries.agg(
+    # Without a grouping key, Spark fails on any task that has no summary to combine.
+    merged = summaries.groupBy(F.lit(column).alias("column_name")).agg(
         F.expr(f"approx_top_k_combine(summary, {_COUNTERS})").alias("summary"),
         F.sum("num_rows").alias("num_rows"),
-    ).where("num_rows > 0")
+    )
     return (
-        merged.selectExpr("num_rows", f"inline(approx_top_k_estimate(summary, {_COUNTERS}))")
+        merged.selectExpr("*", f"inline(approx_top_k_estimate(summary, {_COUNTERS}))")
         .where(F.col("count") >= share * F.col("num_rows"))
-        .selectExpr("CAST(item AS string) AS key_value", "count AS approx_rows")
+        .selectExpr("column_name", "CAST(item AS string) AS key_value", "count AS approx_rows")
     )
 
 
@@ -99,7 +99,4 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that hold a hundredth or more of the order feed."""
     orders = Extract(spark, data_dir).order_feed
-    return union_all(
-        heavy_values(orders, column).select(F.lit(column).alias("column_name"), "*")
-        for column in ("customer_id", "item_id")
-    )
+    return heavy_values(orders, "customer_id").union(heavy_values(orders, "item_id"))

@@ -67,6 +67,7 @@ def test_a_load_takes_its_policy_and_suite_files(run, tmp_path):
     run(*load, "--suites", suites, status=1)
     assert run(*load, "--run-tag", "today") == "today\n"
     assert "unknown_customer" in run("quarantine")
+    assert run("replay") == "\n"
 
 
 def test_text_files_are_ingested_once_as_they_land(run, shop, tmp_path):

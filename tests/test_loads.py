@@ -5,7 +5,8 @@ from dataclasses import replace
 
 import pytest
 
-from smeltery.plans import bronze, facts, gold, loads, silver, upkeep
+from smeltery.cli import POLICIES
+from smeltery.plans import bronze, facts, gold, loads, quarantine, silver, upkeep
 from smeltery.plans.dimension import warehouse_with_dimension
 from smeltery.plans.layered import Layer, MissingInputError, Step
 from smeltery.quality.gate import QUALITY_RESULTS, Gate, GateError
@@ -92,8 +93,9 @@ def test_a_layer_can_be_swapped(warehouse, feeds):
 
 
 @pytest.mark.parametrize("table", ["customer", "dim_customer", "fct_orders", "sales_mart"])
-@pytest.mark.parametrize("load", [loads.STRICT, loads.QUARANTINING], ids=["strict", "quarantining"])
-def test_a_stopped_catch_up_can_be_started_again(warehouse, feeds, load, table):
+@pytest.mark.parametrize("policy", ["strict", "reporting", "quarantining"])
+def test_a_stopped_catch_up_can_be_started_again(warehouse, feeds, policy, table):
+    load = POLICIES[policy]
     sources = feeds(
         [customer(1, day(1), "NY", "r1"), customer(1, day(2), "CA", "r2")],
         [order("a", 1, run_tag="r1"), order("b", 1, run_tag="r2")],
@@ -121,6 +123,22 @@ def test_every_order_row_is_either_a_fact_or_set_aside(spark, messy_extract):
     assert_matches_definition(gold.read_mart(warehouse), loads.etl_run_quarantine, messy_extract)
 
 
+def test_a_stopped_replay_lets_each_late_order_in_once(warehouse, feeds):
+    second_run = [customer(1, day(2), "WA", "r2"), customer(2, day(2), "CA", "r2")]
+    sources = feeds(
+        [customer(1, day(1), "NY"), *second_run],
+        [order("a", 1), order("b", 2), order("c", 3), order("d", 3, run_tag="r2")],
+    )
+    loads.QUARANTINING.catch_up(warehouse, sources)
+    with stop_after_publishing("fct_orders"), pytest.raises(Stopped):
+        quarantine.replay_orders(warehouse)
+    assert quarantine.replay_orders(warehouse) == ["r1"]
+    assert quarantine.replay_orders(warehouse) == []
+    assert bag(gold.read_mart(warehouse)) == bag([("r1", None, "NY", 1), ("r1", None, "CA", 1)])
+    assert bag(warehouse.table(FCT_ORDERS).read(), "order_id") == bag([("a",), ("b",)])
+    assert bag(warehouse.table(FCT_ORDERS.quarantine).read(), "order_id") == bag([("c",), ("d",)])
+
+
 def test_a_repair_republishes_only_the_partitions_that_change(spark, warehouse):
     key = key_of(1, day(1))
     stored = [

@@ -6,9 +6,10 @@ from smeltery.sketches.estimates import (
     approx_customer_reach,
     approx_heavy_keys,
     approx_lead_time_quantiles,
+    heavy_values,
 )
 from smeltery.sketches.membership import approx_resent_orders
-from tests.support import exact
+from tests.support import exact, settings
 
 
 def test_reach(spark, any_extract):
@@ -62,6 +63,14 @@ def test_heavy_keys(spark, any_extract):
             assert abs(count - counts[value]) <= 0.005 * rows <= counts[value]
 
 
+def test_heavy_keys_among_more_values_than_counters_and_with_idle_tasks(spark):
+    values = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS value"
+    rows = spark.range(200_000, numPartitions=3).selectExpr(values)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        (heavy,) = heavy_values(rows, "value").collect()
+    assert heavy.key_value == "-1" and 2_000 <= heavy.approx_rows <= 2_200
+
+
 def test_no_loaded_order_is_missed_and_few_new_ones_are_flagged(spark, any_extract):
     incoming, loaded = (
         {order_id for (order_id,) in exact(any_extract, f"SELECT order_id FROM {table}")} - {None}

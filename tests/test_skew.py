@@ -63,6 +63,19 @@ def test_timeline_spreads_a_hot_key(lopsided):
     assert largest_share_of_hot_key(numbered) < 0.4
 
 
+def test_each_hot_key_is_split_according_to_its_size(spark, at_scale):
+    rows = spark.range(1_600).selectExpr("if(id < 1000, id DIV 800, id) AS key")
+    pieces = rows.where("key <= 1000").select("key", find_hot_keys(rows, ["key"]).key_pieces)
+    assert set(bag(pieces)) == {(0, 32), (1, 8), (1_000, 1)}
+
+
+def test_timeline_with_as_many_slices_as_on_a_large_cluster(spark, at_scale):
+    rows = materialize(spark.range(20_000).selectExpr("id % 3 AS key", "id AS at"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 2_000}):
+        numbered = Timeline(rows, ["key"], ["at"]).through(rows, number=total(F.lit(1)))
+        assert bag(numbered) == bag([(at % 3, at, at // 3 + 1) for at in range(20_000)])
+
+
 def test_even_keys_are_not_split(spark, at_scale):
     assert find_hot_keys(spark.range(6_000).selectExpr("id % 100 AS key"), ["key"]) is None
 
