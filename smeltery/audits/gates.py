@@ -1,6 +1,6 @@
 """What the standard rule suites say about every run, without loading anything."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.plans.gold import count_sales
@@ -19,7 +19,7 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     results = gate.record({"customer": extract.customer_feed, "orders": extract.order_feed})
     gate.refusals(results)
 
-    def rows_of(dataset: str):
+    def rows_of(dataset: str) -> Column:
         return F.zeroifnull(F.max(F.when(results.dataset == dataset, results.element_count)))
 
     failed = F.sort_array(F.collect_set(F.when(~results.success, results.dataset)))

@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _list_queries()
         return 0
     try:
-        options.command(spark or build_session(), options)
+        options.command(spark or build_session(options.spark_ui), options)
     except GateError as refusal:
         log.error("%s", refusal)
         return 1
@@ -208,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -6,7 +6,7 @@ logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
 analysis", ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
@@ -43,8 +43,9 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    def priority(node: str) -> Column:
+        # Links often point at the least node of a group, which then absorbs it in the first pass.
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     better_end = F.when(priority("a") <= priority("b"), edges.a).otherwise(edges.b)
     return (

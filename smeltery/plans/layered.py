@@ -208,6 +208,7 @@ class LayeredLoad:
         """Finish a run that stopped anywhere after landing bronze, from the stored tables alone.
 
         Merges and partition replacements can be repeated, so it does not matter how far it got.
+        Its facts take the versions that are current now, so resume it before loading a later run.
         """
         landed = self.bronze.published(warehouse, [run_tag])
         raise_first(self._advance(warehouse, [self.silver, self.gold], landed, [run_tag]))
@@ -216,13 +217,15 @@ class LayeredLoad:
         """Load the runs tagged in ``sources``, oldest first. A failed gate ends only its own run.
 
         Bronze is landed in one pass over the sources, and each run then reads only its own
-        partitions. A catch-up that was stopped can simply be started again.
+        partitions. A catch-up that was stopped can simply be started again: runs before the newest
+        one in the dimension are skipped.
 
         Returns:
             The errors of the failed runs, by run tag.
         """
-        is_due = F.col("run_tag") >= self._newest_merged_run(warehouse)
-        due = {name: rows.where(is_due) for name, rows in sources.items()}
+        if first_due := self._newest_merged_run(warehouse):
+            log.info("skipping the runs before %s", first_due)
+        due = {name: rows.where(rows.run_tag >= first_due) for name, rows in sources.items()}
         landed = self.bronze.load(self._gate(warehouse), due)
         if self.runs_together:
             failures = self._refine_together(warehouse, landed)
@@ -254,20 +257,22 @@ class LayeredLoad:
         return run_tags.where(run_tags.run_tag.isin(landed)).agg(F.max("run_tag")).first()[0] or ""
 
     def _refine_in_turn(self, warehouse: Warehouse, run_tags: Sequence[str]) -> Refusals:
-        """Only the merge ties a run to the one before, so the rest of that one overlaps with it.
+        """Load run by run, finishing each in the background while the next one's merge is built.
 
-        Everything is still published in order of run.
+        Everything is still published in order of run. A gate that only reports cannot hold the
+        dimension back, so then the facts are left to the background too.
         """
         merging, rest = (self.silver, Layer()) if self.enforce_gates else self.silver.split()
+        finish = partial(self._advance, warehouse, [rest, self.gold])
         failures, finishing = {}, []
         with Background(warehouse.spark) as background:
-            for run in ([run_tag] for run_tag in run_tags):
-                landed = self.bronze.published(warehouse, run)
-                merged = merging.load(self._gate(warehouse), landed, run, after=finishing)
+            for run_tag in run_tags:
+                landed = self.bronze.published(warehouse, [run_tag])
+                merged = merging.load(self._gate(warehouse), landed, [run_tag], after=finishing)
                 failures |= merged.refusals
                 if merged.run_tags:
-                    finish = partial(self._advance, warehouse, [rest, self.gold])
-                    finishing.append(background.start(finish, {**landed, **merged.datasets}, run))
+                    inputs = {**landed, **merged.datasets}
+                    finishing.append(background.start(finish, inputs, [run_tag]))
         for finished in finishing:
             failures |= finished.result()
         return failures

@@ -10,17 +10,20 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # No result depends on these. A catch-up builds the same plans for every run, so it pays to keep
-# their generated code and not to record the Python call site of each column expression.
+# their generated code, to compile it without a class loader per session, and not to record the
+# Python call site of each column expression.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "smeltery") -> SparkSession:
+def build_session(web_ui: bool = False) -> SparkSession:
     """A tuned session. Master, sizing, catalog and checkpoint folder come from the deployment."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    settings = RECOMMENDED_SETTINGS | {"spark.ui.enabled": web_ui}
+    return SparkSession.builder.appName("smeltery").config(map=settings).getOrCreate()
 
 
 class Background(ThreadPoolExecutor):

@@ -16,9 +16,11 @@ class Folder:
     """A path, handled through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = str(uri).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._new_path(str(uri))
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would resolve a relative path against its own folder.
+        self.uri = self._fs.makeQualified(path).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
         child = object.__new__(Folder)

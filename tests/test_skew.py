@@ -58,6 +58,13 @@ def test_lookup_spreads_identical_rows(spark, lopsided, from_one_file):
     assert largest_share_of_hot_key(joined) < 0.5
 
 
+def test_a_task_that_sees_its_rows_in_another_order_salts_them_alike(lopsided):
+    hot = find_hot_keys(lopsided, ["key"])
+    reordered = lopsided.sortWithinPartitions(F.desc("at"))
+    first, retried = (rows.withColumn("salt", hot.salt(rows)) for rows in (lopsided, reordered))
+    assert bag(first) == bag(retried)
+
+
 def test_timeline_spreads_a_hot_key(lopsided):
     numbered = Timeline(lopsided, ["key"], ["at"]).through(lopsided, number=total(F.lit(1)))
     assert largest_share_of_hot_key(numbered) < 0.4

@@ -1,5 +1,6 @@
 """Publishing: what readers see before, during and after a write, and with several writers."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from smeltery.session import concurrently
 from smeltery.sources.schemas import SALES
 from smeltery.storage.scratch import materialized
 from smeltery.storage.tables import TableSpec
-from smeltery.storage.warehouse import SALES_MART
+from smeltery.storage.warehouse import SALES_MART, Warehouse
 from tests.support import bag, frame, plan_of
 
 COLUMNS = {"key": "bigint", "value": "string", "run_tag": "string"}
@@ -169,6 +170,13 @@ def test_teardown_can_be_repeated_and_keeps_the_data(spark, warehouse):
     assert bag(warehouse.create().read_view()) == bag([("NY", None, 1)])
 
 
+def test_the_storage_path_may_be_relative(spark, rows, tmp_path):
+    table = Warehouse(spark, os.path.relpath(tmp_path), "relative").table(BY_RUN)
+    table.replace(rows((1, "a", "r1")))
+    assert bag(table.read()) == bag([(1, "a", "r1")])
+    assert (tmp_path / "by_run" / "run_tag=r1").is_dir()
+
+
 def test_intermediate_rows_go_to_the_shared_folder_and_are_removed(spark):
     with materialized(spark, spark.range(3)) as fixed:
         files = [Path(uri.removeprefix("file://")) for uri in fixed.inputFiles()]
