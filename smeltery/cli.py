@@ -15,7 +15,7 @@ from smeltery.quality.gate import GateError, raise_first
 from smeltery.quality.suite_files import read_suites
 from smeltery.queries import all_queries
 from smeltery.session import build_session
-from smeltery.sources.extract import Extract
+from smeltery.sources.extract import DATABASE_PREFIX, Extract
 from smeltery.sources.order_files import stream_text_lines
 from smeltery.sources.schemas import CUSTOMER_FEED
 from smeltery.sources.synthetic import generate_feeds
@@ -164,7 +164,16 @@ def _list_queries() -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query on an extract, and store its result or show its first rows."""
-    result = all_queries()[options.name](spark, options.extract)
+    _deliver(all_queries()[options.name](spark, options.extract), options)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a batch query on a loaded warehouse, which it only reads."""
+    _warehouse(spark, options).layer_tables()
+    _deliver(all_queries()[options.name](spark, DATABASE_PREFIX + options.database), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -206,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     policy.add_argument("--suites", help="folder of suite files that replace the standard ones")
     streaming = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     streaming.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    query = argparse.ArgumentParser(add_help=False)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query.add_argument("--output", help="a new folder for the result, as Parquet")
 
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
@@ -241,8 +253,6 @@ def _parser() -> argparse.ArgumentParser:
     add("superseded", _superseded, warehouse)
     add("teardown", _teardown, warehouse)
     add("queries", _list_queries)
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
-    query.add_argument("extract")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    add("query", _query, query).add_argument("extract")
+    add("report", _report, query, warehouse)
     return parser

@@ -12,6 +12,7 @@ from smeltery.functions.keys import all_present, version_key
 from smeltery.operators.joins import lookup, narrowed
 from smeltery.operators.merge import upsert_rows
 from smeltery.operators.ranking import greatest_per_key
+from smeltery.operators.skew import fits_broadcast
 from smeltery.operators.timeline import Timeline, lowest
 
 # The valid_to of a version that is still current.
@@ -71,7 +72,7 @@ class Type2:
         """
         current = self._current(stored, incoming)
         arrivals = self._arrivals(current, incoming, stale)
-        paired = lookup(current, self._successors(arrivals), [self.natural_key], "inner")
+        paired = self._with_next(current, arrivals, incoming)
         closed = paired.where(self._is_superseded(stale)).withColumns(self._closing_values())
         return arrivals.select("change_type", *stored.columns).union(
             closed.select(F.lit("closed"), *stored.columns)
@@ -112,7 +113,7 @@ class Type2:
                 }
             )
         )
-        superseded = lookup(current, self._successors(accepted.where("_is_first")), key, "inner")
+        superseded = self._with_next(current, accepted.where("_is_first"), incoming)
         ends = self._is_superseded(StalePolicy.DROP)
         changed = accepted.select(*superseded.columns).union(superseded.where(ends))
         closed = changed.withColumns(
@@ -197,8 +198,13 @@ class Type2:
     def _as_successor(self) -> Column:
         return F.struct(self.surrogate_key, self.updated, self.batch)
 
-    def _successors(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(self.natural_key, self._as_successor().alias("_next"))
+    def _with_next(self, current: DataFrame, arrivals: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The current versions whose entity has an arrival, which goes in ``_next``."""
+        successors = arrivals.select(self.natural_key, self._as_successor().alias("_next"))
+        # Arrivals are some of the incoming rows, which bounds them better than their own estimate.
+        if fits_broadcast(incoming):
+            return current.join(F.broadcast(successors), self.natural_key)
+        return lookup(current, successors, [self.natural_key], "inner")
 
     def _is_superseded(self, stale: StalePolicy) -> Column:
         """Whether a row is a current version that the version in its column ``_next`` ends."""

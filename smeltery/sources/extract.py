@@ -1,4 +1,8 @@
-"""An extract: a folder in which each input table is a Parquet file or folder ``<name>.parquet``."""
+"""An extract: a folder in which each input table is a Parquet file or folder ``<name>.parquet``.
+
+Batch queries also take ``database:<name>`` in place of the folder, and then read a loaded
+warehouse: its bronze tables as the feeds, and its dimension and facts.
+"""
 
 from dataclasses import dataclass
 
@@ -17,6 +21,14 @@ TABLES = {
     "quality_rules": {"rule_id": "bigint"} | schemas.RULE,
 }
 
+DATABASE_PREFIX = "database:"
+WAREHOUSE_TABLES = {
+    "customer_feed": "customer",
+    "order_feed": "orders",
+    "dim_customer_prior": "dim_customer",
+    "fct_orders_prior": "fct_orders",
+}
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -34,6 +46,10 @@ class Extract:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if str(self.folder).startswith(DATABASE_PREFIX):
+            database = self.folder.removeprefix(DATABASE_PREFIX)
+            table = self.spark.table(f"`{database}`.{WAREHOUSE_TABLES.get(name, name)}")
+            return schemas.conform(table, TABLES[name])
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:

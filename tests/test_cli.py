@@ -47,6 +47,10 @@ def test_a_warehouse_from_setup_to_teardown(spark, run, shop, tmp_path):
     assert "sales_mart" in run("status")
     assert bag(shop.read_view()) == bag([("NY", None, 1)])
     run("resume", "r2")
+    run("report", "dq_references", "--output", str(tmp_path / "report"))
+    assert bag(spark.read.parquet(str(tmp_path / "report")), "run_tag", "status") == bag(
+        [("r1", "known"), ("r1", "unknown"), ("r2", "known")]
+    )
 
     assert run("infer-members") == "1\n"
     run("rebuild-history")
