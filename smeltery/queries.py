@@ -1,4 +1,4 @@
-"""The library's queries: the functions that take a session and the folder of an extract.
+"""The warehouse's queries: the functions that take a session and the folder of an extract.
 
 Where SQL can say what a query returns, the ``sql`` folder beside its module holds
 ``<function name>.sql``, in DuckDB's dialect over the input tables and the terms in ``terms.sql``.
@@ -17,13 +17,16 @@ import smeltery
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = ("audits", "learning", "plans", "quality", "reports", "sketches", "sources", "streaming")
+
 
 def all_queries() -> dict[str, Query]:
     """Every query by the name of its function."""
-    modules = pkgutil.walk_packages(smeltery.__path__, f"{smeltery.__name__}.")
+    packages = (importlib.import_module(f"{smeltery.__name__}.{name}") for name in PACKAGES)
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and function.__module__ == module.name

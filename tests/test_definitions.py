@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import smeltery
-from smeltery.queries import all_queries, sql_definition
+from smeltery.queries import PACKAGES, all_queries, sql_definition
 from smeltery.session import Background
 from tests.support import AT_SCALE, assert_matches_definition, plan_of
 
@@ -51,5 +51,6 @@ def test_other_queries_give_no_rows_for_empty_tables(spark, empty_extract, query
 
 
 def test_every_sql_file_belongs_to_a_query():
-    files = Path(smeltery.__file__).parent.glob("*/sql/*.sql")
+    root = Path(smeltery.__file__).parent
+    files = (file for package in PACKAGES for file in (root / package).glob("sql/*.sql"))
     assert sorted(file.stem for file in files) == sorted(query.__name__ for query in DEFINED)
