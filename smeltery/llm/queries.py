@@ -1,9 +1,10 @@
 """The operators with production settings, applied to the whole tables of a corpus folder.
 
 Where SQL can say what a query returns, ``sql/<function name>.sql`` does so in DuckDB's dialect. It
-states the columns that do not depend on the method, and the tests hold the query to it.
+is written for clarity rather than scale, and the tests hold the query to it.
 """
 
+import logging
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,20 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import read_table
 from smeltery.llm.decontamination import find_contamination
+from smeltery.llm.licenses import scan_licenses
 from smeltery.llm.line_dedup import dedup_lines
+from smeltery.llm.lm_scoring import score_documents
+from smeltery.llm.minhash import near_duplicates
 from smeltery.llm.packing import pack_pieces
+from smeltery.llm.pii import replace_pii
 from smeltery.llm.quality_rules import judge_quality
 from smeltery.llm.tokens import token_pieces, tokenizer_file
 from smeltery.llm.url_filters import ALLOW, BLOCK, LOW_VALUE_RULES, judge_urls, site_rule
 from smeltery.queries import Query
 
+log = logging.getLogger(__name__)
+
+SURROGATE_SECRET_SETTING = "spark.smeltery.surrogateSecret"
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 SITE_RULES = (
@@ -52,6 +60,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, when 85% of three-word shingles in common make a link."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, shingle_words=3, similarity=0.85)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with its ids' checksum."""
     docs = read_table(spark, data_dir, "documents")
@@ -92,3 +106,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(item_list, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike each document is to those labelled good and not toxic; lower is better."""
+    target = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return score_documents(read_table(spark, data_dir, "documents"), target)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, keyed by the session's surrogate secret."""
+    secret = spark.conf.get(SURROGATE_SECRET_SETTING, "")
+    if not secret:
+        log.warning("%s is not set, so anyone can recompute surrogates", SURROGATE_SECRET_SETTING)
+    rewritten = replace_pii(read_table(spark, data_dir, "documents"), secret)
+    return rewritten.withColumn("n_entities", F.size("entities").cast("bigint"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, where it does so, and their strictest category."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
