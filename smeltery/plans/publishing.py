@@ -95,4 +95,6 @@ class Release(ExitStack):
 
     def publish(self, run_tags: Sequence[str]) -> dict[str, DataFrame]:
         """Publish these runs table by table, in the given order; return the rows by table name."""
+        for draft in self._drafts.values():
+            draft.record_runs(run_tags)
         return {name: draft.publish(run_tags) for name, draft in self._drafts.items()}

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
+from datetime import timedelta
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,6 +46,33 @@ class Folder:
         self._fs.createNewFile((self / name)._path)
         return self
 
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small new file into the folder."""
+        stream = self._fs.create((self / name)._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str | None:
+        """What :meth:`write_text` put there; None if there is no such file."""
+        if not (self / name).exists():
+            return None
+        stream = self._fs.open((self / name)._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def data_size(self) -> tuple[int, int]:
+        """The number and total bytes of the folder's files, but for those hidden from Spark."""
+        hidden = [entry.getPath() for entry in self._fs.globStatus((self / "_*")._path) or []]
+        whole, *others = map(self._fs.getContentSummary, [self._path, *hidden])
+        return (
+            whole.getFileCount() - sum(other.getFileCount() for other in others),
+            whole.getLength() - sum(other.getLength() for other in others),
+        )
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -56,7 +86,7 @@ class Folder:
 
 
 class WorkFolder(Folder):
-    """A folder under a name made up by this process. Only these are ever removed."""
+    """A folder under a name made up by this process, which may therefore remove it."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
@@ -73,6 +103,34 @@ class WorkFolder(Folder):
         return self
 
 
+class _OwnVersions:
+    """The versions that this process wrote. It deletes no others, whatever a path leads to."""
+
+    def __init__(self):
+        self._served: dict[str, Folder] = {}
+        self._replaced: dict[Folder, float] = {}
+        self._lock = Lock()
+
+    def record(self, home: Folder, version: Folder) -> None:
+        with self._lock:
+            # Threads may report in another order than they published in.
+            known = {it.uri: it for it in (self._served.get(home.uri, version), version)}.values()
+            *older, self._served[home.uri] = sorted(known, key=lambda it: (len(it.uri), it.uri))
+            self._replaced.update(dict.fromkeys(older, time.monotonic()))
+
+    def expire(self, under: Folder, retention: timedelta) -> None:
+        """Delete the versions ``under`` a folder that were replaced ``retention`` ago or more."""
+        with self._lock:
+            cutoff = time.monotonic() - retention.total_seconds()
+            for version, replaced_at in list(self._replaced.items()):
+                if replaced_at <= cutoff and version.uri.startswith(f"{under.uri}/"):
+                    version._fs.delete(version._path, True)
+                    del self._replaced[version]
+
+
+OWN_VERSIONS = _OwnVersions()
+
+
 class VersionedFolder:
     """A folder whose subfolders ``v000001``, ``v000002``, ... are successive states of some data.
 
@@ -94,6 +152,10 @@ class VersionedFolder:
         """The newest version, or 0 before the first."""
         return max(self.versions(), default=0)
 
+    def superseded(self) -> list[str]:
+        """The folders of all versions but the newest."""
+        return [self.at(version).uri for version in self.versions()[:-1] if version]
+
     def promote(self, files: Folder, after: int | None = None) -> int:
         """Make ``files`` the next version and return its number.
 
@@ -116,4 +178,5 @@ class VersionedFolder:
             waiting.move_to(target)
             waiting = target / hidden
             if not waiting.exists():
+                OWN_VERSIONS.record(self._folder, target)
                 return latest + 1

@@ -6,17 +6,19 @@ the next version of the table, or of a partition, and points the catalog at it::
     dim_customer/v000007/
     fct_orders/run_tag=2024-01-16-02-04/v000002/
 
-Earlier versions stay in place for queries that are still reading them.
+Earlier versions stay in place, for queries that are still reading them, until they expire.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 from threading import Lock
 from typing import TypeVar
 from urllib.parse import unquote
@@ -25,7 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from smeltery.operators.merge import merge_rows, upsert_rows
 from smeltery.sources.schemas import Columns, conform, ddl
-from smeltery.storage.folders import Folder, PublishConflictError, VersionedFolder, WorkFolder
+from smeltery.storage.folders import (
+    OWN_VERSIONS,
+    Folder,
+    PublishConflictError,
+    VersionedFolder,
+    WorkFolder,
+)
 from smeltery.storage.scratch import materialized
 
 log = logging.getLogger(__name__)
@@ -36,6 +44,7 @@ T = TypeVar("T")
 Versions = Mapping[str | None, int]
 
 _CLEARED = "_CLEARED"
+_ORIGIN = "_origin.json"
 _MAX_ATTEMPTS = 20
 
 
@@ -59,6 +68,21 @@ class TableSpec:
         return TableSpec(f"{self.name}_quarantine", columns, self.partition_by)
 
 
+@dataclass(frozen=True)
+class Origin:
+    """How a version of a table that all runs share came about.
+
+    Attributes:
+        base: the version that it was built on.
+        run_tags: the runs that were merged into that one, in order.
+        withdrawn: a run that had been merged since ``base`` and was left out.
+    """
+
+    base: int
+    run_tags: list[str]
+    withdrawn: str | None = None
+
+
 def sql_name(*parts: str) -> str:
     """A quoted, dotted SQL identifier."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -113,19 +137,31 @@ class Table(ABC):
             return draft.publish(partitions)
 
     def update(
-        self, change: Callable[[DataFrame], DataFrame], partitions: list[str] | None = None
+        self, change: Callable[[DataFrame], DataFrame | None], partitions: list[str] | None = None
     ) -> DataFrame:
         """Replace the rows of ``partitions``, or all rows, by what ``change`` makes of them.
 
-        If another writer publishes first, ``change`` is applied again to that writer's result.
+        If another writer publishes first, ``change`` is applied again to that writer's result, but
+        no partition is changed twice. If it returns None, nothing is written.
+
+        Returns:
+            The published rows.
         """
+        published: dict[str | None, int] = {}
 
-        def attempt() -> DataFrame:
+        def attempt() -> None:
+            before = {partition: version - 1 for partition, version in published.items()}
             with self.draft() as draft:
-                draft.write(change(draft.stored(partitions)))
-                return draft.publish()
+                rows = change(draft.build_on({**self.versions(partitions), **before}))
+                if rows is not None:
+                    draft.write(rows)
+                    try:
+                        draft.publish(draft.affected - published.keys())
+                    finally:
+                        published.update(draft.promoted)
 
-        return retry_on_conflict(attempt)
+        retry_on_conflict(attempt)
+        return self.read_versions(published)
 
     def merge(self, source: DataFrame) -> DataFrame:
         """Overwrite the rows that match ``source`` on the table's keys and insert the others.
@@ -147,8 +183,11 @@ class Table(ABC):
 
     def superseded(self) -> list[str]:
         """The folders of replaced versions, which may expire once no query reads them."""
-        homes = [self._home(partition) for partition in self.versions()]
-        return [home.at(version).uri for home in homes for version in home.versions()[:-1]]
+        return [uri for partition in self.versions() for uri in self._home(partition).superseded()]
+
+    def expire(self, retention: timedelta) -> None:
+        """Delete the versions that this process wrote and replaced at least ``retention`` ago."""
+        OWN_VERSIONS.expire(self.folder, retention)
 
     def read_versions(self, versions: Versions) -> DataFrame:
         """The rows of exactly these versions, whatever is published later."""
@@ -206,6 +245,15 @@ class UnpartitionedTable(Table):
     def versions(self, partitions: Iterable[str] | None = None) -> Versions:
         return {None: self._home(None).latest()}
 
+    def origin(self, version: int) -> Origin | None:
+        """How a load made a version; None if it has expired or something else made it."""
+        recorded = self._home(None).at(version).read_text(_ORIGIN)
+        return Origin(**json.loads(recorded)) if recorded else None
+
+    def keeps(self, version: int) -> bool:
+        """Whether a version can still be read."""
+        return not version or self._home(None).at(version).exists()
+
     def _home(self, partition: None) -> VersionedFolder:
         return VersionedFolder(self.folder)
 
@@ -238,6 +286,15 @@ class PartitionedTable(Table):
         """The partitions that hold rows, ascending. No data is read."""
         return sorted(self._filled(self.versions()))
 
+    def file_sizes(self) -> dict[str, tuple[int, int]]:
+        """The number and total bytes of the data files that each partition is served from."""
+        return {value: files.data_size() for value, files in self._filled(self.versions()).items()}
+
+    def stored_files(self, partition: str) -> int:
+        """How many data files a partition has in storage, served or replaced."""
+        home = self._home(partition)
+        return sum(home.at(version).data_size()[0] for version in home.versions())
+
     def _filled(self, versions: Versions) -> dict[str, Folder]:
         folders = {value: self._home(value).at(n) for value, n in versions.items() if n}
         return {value: files for value, files in folders.items() if not (files / _CLEARED).exists()}
@@ -290,6 +347,12 @@ class Draft:
         self._based_on: Versions | None = None
         self._pinning = Lock()
         self._written: dict[str | None, Folder] = {}
+        self.promoted: dict[str | None, int] = {}
+
+    @property
+    def affected(self) -> set[str | None]:
+        """The partitions that were read or written."""
+        return {*self._written, *(self._based_on or ())}
 
     @property
     def partitions(self) -> list[str]:
@@ -303,6 +366,20 @@ class Draft:
                 self._based_on = self._table.versions(partitions)
         return self._table.read_versions(self._based_on)
 
+    def build_on(self, versions: Versions) -> DataFrame:
+        """Like :meth:`stored`, for exactly these versions."""
+        self._based_on = versions
+        return self.stored()
+
+    def record_runs(self, run_tags: Iterable[str]) -> None:
+        """Note which runs the written rows add to the stored ones, if all runs share the table."""
+        if self._based_on and not self._table.spec.partition_by:
+            self.record_origin(Origin(self._based_on[None], list(run_tags)))
+
+    def record_origin(self, origin: Origin) -> None:
+        """Keep ``origin`` with the written rows, so that both are published by the same rename."""
+        self._files.write_text(_ORIGIN, json.dumps(asdict(origin)))
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Write the table's columns of ``rows``, in one job, and read them back."""
         spec = self._table.spec
@@ -332,13 +409,22 @@ class Draft:
         Args:
             partitions: those to replace; by default all that were read or written. It has no
                 meaning for an unpartitioned table.
+
+        Raises:
+            PublishConflictError: if rows that the draft builds on were replaced. Only a rival in
+                the midst of the renames leaves some partitions ``promoted``, and those are served.
         """
         if partitions is None or not self._table.spec.partition_by:
-            partitions = {*self._written, *(self._based_on or ())}
-        versions = {}
-        for partition in sorted(partitions):
-            files = self._written.get(partition) or (self._files / "_empty").touch(_CLEARED)
-            after = None if self._based_on is None else self._based_on.get(partition, 0)
-            versions[partition] = self._table._home(partition).promote(files, after)
-        self._table._serve(versions)
-        return self._table.read_versions(versions)
+            partitions = self.affected
+        bases = dict.fromkeys(sorted(partitions))
+        if self._based_on is not None:
+            bases = {partition: self._based_on.get(partition, 0) for partition in bases}
+            if self._table.versions(bases) != bases:
+                raise PublishConflictError(f"{self._table.name} changed after it was read")
+        try:
+            for partition, base in bases.items():
+                files = self._written.get(partition) or (self._files / "_empty").touch(_CLEARED)
+                self.promoted[partition] = self._table._home(partition).promote(files, base)
+        finally:
+            self._table._serve(self.promoted)
+        return self._table.read_versions(self.promoted)

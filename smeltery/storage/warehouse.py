@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.sources.schemas import AUDIT, CUSTOMER, CUSTOMER_VERSION, ORDER, SALES, SURROGATE
-from smeltery.storage.folders import Folder
+from smeltery.storage.folders import OWN_VERSIONS, Folder, VersionedFolder
 from smeltery.storage.scratch import scratch_folder
 from smeltery.storage.tables import (
     PartitionedTable,
@@ -31,22 +32,34 @@ LAYERS = {
     "gold": (SALES_MART,),
 }
 
+DEFAULT_RETENTION = timedelta(hours=6)
+
 
 class Warehouse:
     """Tables stored under ``storage_path`` and defined in ``database``.
 
     The storage path is the record of what is published. Definitions can be dropped, or lost with
-    an in-memory catalog, and are restored from it when a table is next used.
+    an in-memory catalog, and are restored from it when a table or the view is next used.
+
+    Args:
+        retention: how long :meth:`expire` leaves a replaced version to the queries that read it.
     """
 
     def __init__(
-        self, spark: SparkSession, storage_path: str, database: str, bi_database: str = "bi"
+        self,
+        spark: SparkSession,
+        storage_path: str,
+        database: str,
+        bi_database: str = "bi",
+        retention: timedelta = DEFAULT_RETENTION,
     ):
         self.spark = spark
         self.folder = Folder(spark, storage_path)
         self.database = database
         self.bi_database = bi_database
+        self.retention = retention
         self._view = sql_name(bi_database, SALES_MART.name)
+        self._has_view = False
         self._defined: dict[str, Table] = {}
         self._defining = Lock()
 
@@ -58,7 +71,8 @@ class Warehouse:
 
     def reopened(self) -> Warehouse:
         """The same warehouse as a new process finds it, knowing only what is stored."""
-        return Warehouse(self.spark, self.folder.uri, self.database, self.bi_database)
+        databases = self.database, self.bi_database
+        return Warehouse(self.spark, self.folder.uri, *databases, self.retention)
 
     def table(self, spec: TableSpec) -> Table:
         """The table of ``spec``, defined on first use."""
@@ -98,10 +112,25 @@ class Warehouse:
             f"SELECT state_id, deliver_date AS delivery_date, num_orders FROM {mart} "
             f"WHERE run_tag = (SELECT max(run_tag) FROM {mart})"
         )
+        self._has_view = True
 
     def read_view(self) -> DataFrame:
+        """The BI view, defined on first use."""
+        if not self._has_view:
+            self.create_view()
         return self.spark.table(self._view)
 
+    def expire(self) -> None:
+        """In every table, delete what this process wrote and replaced before the retention time."""
+        OWN_VERSIONS.expire(self.folder, self.retention)
+
+    def superseded(self) -> list[str]:
+        """The folders of the replaced versions of every table in storage."""
+        tables = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
+        partitions = [table / name for table in tables for name in table.names() if "=" in name]
+        homes = map(VersionedFolder, tables + partitions)
+        return sorted(uri for home in homes for uri in home.superseded())
+
     def drop(self) -> None:
         """Drop the view, the tables and then the databases. Stored data stays. Can be repeated.
 
@@ -111,6 +140,7 @@ class Warehouse:
         for name in self.folder.names():
             self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(self.database, name)}")
         self._defined.clear()
+        self._has_view = False
         for database in (self.bi_database, self.database):
             self.spark.sql(f"DROP DATABASE IF EXISTS {sql_name(database)}")
 
