@@ -5,7 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 _SEAL = "_seal"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -26,13 +31,32 @@ def _parse_whole(text: Column, object_type: str, sealed_by: Column) -> Column:
 
 
 def object_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named fields as variants; null unless ``text`` is one JSON object.
+    """For each name a ``json_type`` and ``value`` text; null unless ``text`` is one JSON object.
 
-    Variants keep each value's JSON type, so ``7`` can be told from ``"7"`` and ``7.0``. Names are
-    case-sensitive, and of a repeated name the last counts.
+    So ``7`` can be told from ``"7"`` and ``7.0``. An absent field has the type ``null``. Names are
+    case-sensitive, of a repeated name the last counts, and other fields are only checked for
+    syntax. The text is parsed between two seals, which both stay in place only if it is one value.
+    A fault inside a field would just leave that field null, so the parser is asked to report it.
     """
-    fields = "".join(f"`{name}`: variant, " for name in names)
-    return _parse_whole(text, f"struct<{fields}{_SEAL}: string>", sealed_by=text)
+    marked = {name: _STRING_MARK + name for name in names}
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    wrapped = F.format_string('{"values":[%s,%s,%s]}', sealed, _mark_strings(text), sealed)
+    fields = ", ".join(f"`{name}`: string" for name in (*marked.values(), _SEAL))
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "fault"}
+    parsed = F.from_json(wrapped, f"values array<struct<{fields}>>, fault string", options)
+
+    def described(value: Column) -> Column:
+        unmarked = F.when(value.startswith(_STRING_MARK), _unmarked(value)).otherwise(value)
+        return F.struct(_type_of(value).alias("json_type"), unmarked.alias("value"))
+
+    def content(whole: Column) -> Column:
+        before, found, after = (F.get(whole["values"], at) for at in range(3))
+        is_intact = whole["fault"].isNull() & (before[_SEAL] == seal) & (after[_SEAL] == seal)
+        described_fields = (described(found[key]).alias(name) for name, key in marked.items())
+        return F.when(is_intact & found.isNotNull(), F.struct(*described_fields))
+
+    return F.transform(F.array(parsed), content)[0]
 
 
 def field_types(text: Column) -> Column:
@@ -41,11 +65,10 @@ def field_types(text: Column) -> Column:
     Values are read as raw text, whose first character gives their type once every string has been
     given a leading mark. A repeated name is listed each time.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
     return F.transform(
-        F.map_entries(_parse_whole(marked, "map<string, string>", sealed_by=text)),
+        F.map_entries(_parse_whole(_mark_strings(text), "map<string, string>", sealed_by=text)),
         lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
+            _unmarked(entry["key"]).alias("field_name"),
             _type_of(entry["value"]).alias("json_type"),
         ),
     )
@@ -58,6 +81,14 @@ def last_of_each_name(fields: Column) -> Column:
     return F.filter(backwards, lambda field, at: F.array_position(names, field["field_name"]) > at)
 
 
+def _mark_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+
+
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(len(_STRING_MARK) + 1))
+
+
 def _type_of(marked_value: Column) -> Column:
     first = F.substring(marked_value, 1, 1)
     return (

@@ -10,6 +10,11 @@ from smeltery.functions.json_objects import object_fields
 from smeltery.sources.schemas import ORDER
 
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_WRITTEN_AS = {
+    "string": ("string", ""),
+    "bigint": ("number", r"\A-?\d+\z"),
+    "timestamp_ntz": ("string", _TIME_TEXT),
+}
 
 
 def stream_text_lines(spark: SparkSession, bucket: str) -> DataFrame:
@@ -56,13 +61,12 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_unset(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
+def _is_unset(field: Column) -> Column:
+    return field["json_type"] == "null"
 
 
-def _typed(value: Column, data_type: str) -> Column:
-    """A JSON value as ``data_type``; null unless it is written as that type."""
-    if data_type == "timestamp_ntz":
-        text = _typed(value, "string")
-        return F.when(text.rlike(_TIME_TEXT), text.try_cast(data_type))
-    return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
+def _typed(field: Column, data_type: str) -> Column:
+    """A JSON field as ``data_type``; null unless it is written as that type."""
+    json_type, pattern = _WRITTEN_AS[data_type]
+    fits = (field["json_type"] == json_type) & field["value"].rlike(pattern)
+    return F.when(fits, field["value"].try_cast(data_type))

@@ -1,5 +1,7 @@
 """Parsing raw order lines. All lines here, the broken ones too, are made up for the test."""
 
+import json
+import random
 from datetime import datetime
 
 from smeltery.audits.feeds import dq_bucket_schema_drift
@@ -11,6 +13,8 @@ from tests.support import bag, frame, write_extract
 
 GOOD = {
     "{}": {},
+    f'{{"ignored": {"9" * 1200}, "deep": {"[" * 1100}{"]" * 1100}}}': {},
+    '{"order_id": {"a": 1, "a": 2}, "order_id": "a"}': {"order_id": "a"},
     ' {"order_id": null, "Customer_ID": "x", "promo": {"order_id": [1]}} ': {},
     '{"customer_id": -9223372036854775808}': {"customer_id": -(2**63)},
     '{"customer_id": "x", "customer_id": 7}': {"customer_id": 7},
@@ -28,6 +32,8 @@ BAD = [
     *("null", "7", "text", "[]", "[{}]", "\t", "{", "{}{}", "{},{}", "{} x", "{}]", '{"a": 1,}'),
     *("{'order_id': 'a'}", '{order_id: "a"}', '{"a": NaN}', '{"a": 01}'),
     *(f'{{"order_id": {value}}}' for value in ("7", "true", "{}", '["a"]')),
+    *(f'{{"order_id": {value}}}' for value in ("[x]", "{a}", '{"a": 1, "a": 2}')),
+    *('{"customer_id": [1 2]}', '{}], "values": [{}, {}'),
     *(f'{{"customer_id": {value}}}' for value in ('"7"', "7.0", "7e0", "true", str(2**63))),
     *(
         f'{{"delivered_on": "{time}"}}'
@@ -67,6 +73,30 @@ def test_every_line_gets_its_verdict_and_only_good_ones_have_fields(spark):
     )
 
 
+def test_mutated_lines_are_good_exactly_if_a_strict_parser_agrees(spark):
+    line = '{"order_id": "a\\n", "customer_id": 12, "item_id":null, "x":[1.5,{"item_name":true}]}'
+    typos = [*'{}[]",:\\ 0-e.x', "", "[]", "{}"]
+    chance, texts = random.Random(0), []
+    for _ in range(3_000):
+        chars = list(line)
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(chars))
+            chars[at : at + chance.randint(0, 4)] = chance.choice(typos)
+        texts.append("".join(chars))
+
+    def is_good(text: str) -> bool:
+        try:
+            fields = json.loads(text)
+        except ValueError:
+            return False
+        types = {"order_id": str, "customer_id": int, "item_id": str, "item_name": str}
+        return all(type(fields.get(name)) in (kind, type(None)) for name, kind in types.items())
+
+    parsed = parse_order_lines(frame(spark, TABLES["order_bucket"], numbered(texts))).collect()
+    good = {texts[row.line_no] for row in parsed if row.verdict == "good"}
+    assert good == set(filter(is_good, texts)) and len(good) > 100
+
+
 def test_landing_a_corrected_file_empties_its_quarantine(spark, warehouse):
     def land(*texts):
         land_order_files(warehouse, frame(spark, TABLES["order_bucket"], numbered(texts)))
