@@ -48,7 +48,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     keys = wanted.select(*on)
     if fits_broadcast(rows) or not fits_broadcast(keys):
         return rows
-    return rows.join(F.broadcast(keys), list(on), "left_semi").select(*rows.columns)
+    return rows.join(F.broadcast(keys.distinct()), list(on), "left_semi").select(*rows.columns)
 
 
 def as_of(events: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present
-from smeltery.operators.joins import lookup, narrowed
-from smeltery.operators.ranking import flag_greatest
+from smeltery.operators.joins import lookup
 from smeltery.operators.sets import union_all
+from smeltery.operators.skew import find_hot_keys, fits_broadcast
 from smeltery.storage.scratch import materialize
 
 
@@ -23,20 +23,32 @@ class AmbiguousMergeError(ValueError):
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge with no assumption about either side: target rows that share a key all stay.
 
-    Every source row ends up in the result, inserted or in place of a target row. The source is
-    therefore copied as it is, and joined only for the further target rows of a repeated key.
+    It is one full outer join. Rows that would crowd a task of it go around it: those without a key,
+    those whose key the source repeats, and those of the target's hot keys.
 
     Raises:
         AmbiguousMergeError: if two source rows match the same target row.
     """
-    has_key = all_present(keys)
-    offered = source.where(has_key).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    stored = narrowed(target.where(has_key).select(*keys), source, keys)
-    _refuse_ambiguous(stored, offered, keys)
-    further = materialize(flag_greatest(stored, keys, keys, "_first").where("NOT _first"))
-    copies = lookup(further, source, keys, "inner")
-    untouched = lookup(target, offered, keys, "left_anti")
-    return union_all(rows.select(*target.columns) for rows in (source, copies, untouched))
+    keys, has_key = list(keys), all_present(keys)
+    source = source.select(*target.columns)
+    parts = [target.where(~has_key), source.where(~has_key)]
+    stored, offered = target.where(has_key), source.where(has_key)
+
+    counts = offered.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    repeated = materialize(counts.where("_rows > 1"))
+    if not repeated.isEmpty():
+        _refuse_ambiguous(stored, repeated, keys)
+        parts.append(lookup(offered, repeated, keys, "left_semi"))
+        offered = lookup(offered, repeated, keys, "left_anti")
+
+    if (hot := find_hot_keys(stored, keys)) is not None:
+        # There are no more hot keys than shuffle partitions, and the source has each at most once.
+        crowds, theirs = stored.where(hot.matches), offered.where(hot.matches)
+        parts.append(_overwritten(crowds, F.broadcast(theirs), keys, "left"))
+        parts.append(theirs.join(crowds.select(*keys).distinct(), keys, "left_anti"))
+        stored, offered = stored.where(~hot.matches), offered.where(~hot.matches)
+    parts.append(_overwritten(stored, offered, keys, "full"))
+    return union_all(rows.select(*target.columns) for rows in parts)
 
 
 def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,12 +56,25 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
 
     When the source's keys are few enough to broadcast, the target is not shuffled at all.
     """
-    untouched = lookup(target, source.select(*keys), keys, "left_anti")
+    offered, has_key = source.select(*keys), all_present(keys)
+    if fits_broadcast(offered):
+        untouched = target.join(F.broadcast(offered), list(keys), "left_anti")
+    else:
+        unmatched = target.where(has_key).join(offered, list(keys), "left_anti")
+        untouched = unmatched.unionByName(target.where(~has_key))
     return source.select(*target.columns).unionByName(untouched)
 
 
-def _refuse_ambiguous(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> None:
-    clash = offered.where("_rows > 1").join(stored.distinct(), list(keys), "left_semi").first()
+def _overwritten(stored: DataFrame, offered: DataFrame, keys: list[str], how: str) -> DataFrame:
+    details = F.struct(*(name for name in stored.columns if name not in keys))
+    paired = stored.select(*keys, details.alias("_old")).join(
+        offered.select(*keys, details.alias("_new")), keys, how
+    )
+    return paired.select(*keys, F.coalesce("_new", "_old").alias("_now")).select(*keys, "_now.*")
+
+
+def _refuse_ambiguous(stored: DataFrame, repeated: DataFrame, keys: list[str]) -> None:
+    clash = lookup(stored.select(*keys), repeated, keys, "inner").first()
     if clash is not None:
         key = {name: clash[name] for name in keys}
         raise AmbiguousMergeError(f"{clash['_rows']} source rows match the target row with {key}")

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present, version_key
-from smeltery.operators.joins import lookup, narrowed
-from smeltery.operators.merge import upsert_rows
+from smeltery.operators.joins import narrowed
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.operators.skew import fits_broadcast
 from smeltery.operators.timeline import Timeline, lowest
@@ -18,6 +17,8 @@ from smeltery.operators.timeline import Timeline, lowest
 # The valid_to of a version that is still current.
 OPEN_END = "2099-01-01 12:00:00"
 
+_MOST_KEYS_LISTED = 1_000
+
 
 class StalePolicy(StrEnum):
     """What becomes of an incoming row that is older than its entity's current version."""
@@ -31,7 +32,8 @@ class Type2:
     """The columns of a dimension and the operations that maintain it.
 
     Incoming rows have the dimension's columns except for the surrogate key, ``is_current``,
-    ``valid_from`` and ``valid_to``.
+    ``valid_from`` and ``valid_to``. A stored row with a null in ``updated`` is a placeholder for an
+    entity that no source had delivered. Any real row supersedes it, however old.
 
     Attributes:
         natural_key: names the entity.
@@ -82,13 +84,26 @@ class Type2:
         """The whole dimension after a change set is upserted on the surrogate key.
 
         Give it changes that are already written out. Their size is then known, and while their
-        keys fit a broadcast the dimension is copied without a shuffle.
+        keys fit a broadcast the dimension is copied without a shuffle. Beyond that the current rows
+        are shuffled, and of the closed ones, which are most, only the keys.
         """
-        key = [self.surrogate_key]
+        key = self.surrogate_key
         # Should an arrival carry the key of a row that is being closed, the arrival wins.
-        changed = upsert_rows(changes.where("NOT is_current"), changes.where("is_current"), key)
-        untouched = lookup(stored, changes.select(*key), key, "left_anti")
-        return changed.select(*stored.columns).unionByName(untouched)
+        offered = changes.select(*stored.columns, F.col("is_current").alias("_wins"))
+
+        def upserted(rows: DataFrame) -> DataFrame:
+            return greatest_per_key(rows, [key], ["_wins"]).drop("_wins")
+
+        keys = changes.select(key)
+        if fits_broadcast(keys):
+            return upserted(offered).unionByName(stored.join(F.broadcast(keys), key, "left_anti"))
+        reopened = stored.where("NOT is_current").join(keys, key, "left_semi").select(key)
+        listed = [row[key] for row in reopened.take(_MOST_KEYS_LISTED + 1)]
+        is_touched = F.lit(True)
+        if len(listed) <= _MOST_KEYS_LISTED:
+            is_touched = F.col("is_current") | F.col(key).isin(listed)
+        pooled = offered.unionByName(stored.where(is_touched), allowMissingColumns=True)
+        return upserted(pooled).unionByName(stored.where(~is_touched))
 
     def backlog_changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The rows to upsert for any number of batches taken in order, with stale rows dropped.
@@ -126,9 +141,9 @@ class Type2:
         return greatest_per_key(closed, [self.surrogate_key], [self.batch, "is_current"])
 
     def versions(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Stored and incoming versions in one frame, each starting at ``valid_from``."""
+        """Stored and incoming versions in one frame, from ``valid_from``; no placeholders."""
         arrived = self.usable(incoming).withColumnRenamed(self.updated, "valid_from")
-        return stored.select(*arrived.columns).unionByName(arrived)
+        return stored.where(~self._is_placeholder()).select(*arrived.columns).unionByName(arrived)
 
     def history(self, versions: DataFrame) -> DataFrame:
         """The sound dimension for ``versions``: each one ends where its entity's next one starts.
@@ -154,15 +169,26 @@ class Type2:
         )
 
     def fit(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The dimension with every incoming version, however late, fitted into its history.
+        """``stored`` rebuilt with every incoming version, however late, fitted into its history.
 
-        Only the entities named in ``incoming`` are rebuilt. Batches may be fitted in any order,
-        and more than once, with the same result.
+        Batches may be fitted in any order, and more than once, with the same result. Placeholders
+        stay, since facts may be keyed to them, but are closed once their entity has a real version.
         """
-        key = [self.natural_key]
-        named = self.usable(incoming).select(*key).distinct()
-        rebuilt = self.history(self.versions(lookup(stored, named, key, "left_semi"), incoming))
-        return lookup(stored, named, key, "left_anti").unionByName(rebuilt.select(*stored.columns))
+        versions = self.versions(stored, incoming)
+        rebuilt = self.history(versions).select(*stored.columns)
+        placeholders = stored.where(self._is_placeholder())
+        if placeholders.isEmpty():
+            return rebuilt
+        delivered = versions.groupBy(self.natural_key).agg(F.min("valid_from").alias("_since"))
+        waits = F.col("_since").isNull()
+        end = F.when(waits, F.col("valid_to")).otherwise(F.greatest("valid_from", "_since"))
+        settled = placeholders.join(delivered, self.natural_key, "left").withColumns(
+            {"is_current": F.col("is_current") & waits, "valid_to": end}
+        )
+        return rebuilt.unionByName(settled.drop("_since"))
+
+    def _is_placeholder(self) -> Column:
+        return F.col(self.updated).isNull()
 
     def _arrivals(self, current: DataFrame, incoming: DataFrame, stale: StalePolicy) -> DataFrame:
         """Each entity's newest incoming row as an open version, found in one shuffle."""
@@ -203,23 +229,25 @@ class Type2:
         successors = arrivals.select(self.natural_key, self._as_successor().alias("_next"))
         # Arrivals are some of the incoming rows, which bounds them better than their own estimate.
         if fits_broadcast(incoming):
-            return current.join(F.broadcast(successors), self.natural_key)
-        return lookup(current, successors, [self.natural_key], "inner")
+            successors = F.broadcast(successors)
+        return current.join(successors, self.natural_key)
 
     def _is_superseded(self, stale: StalePolicy) -> Column:
         """Whether a row is a current version that the version in its column ``_next`` ends."""
         successor = F.col("_next")
         ends = F.col("is_current") & (successor[self.surrogate_key] != F.col(self.surrogate_key))
         if StalePolicy(stale) is StalePolicy.KEEP:
-            return ends & (F.col(self.updated) < successor[self.updated])
+            return ends & (self._is_placeholder() | (F.col(self.updated) < successor[self.updated]))
         return ends
 
     def _closing_values(self) -> dict[str, Column]:
         """What a row's columns become when the version in its column ``_next`` ends it."""
         successor = F.col("_next")
+        closed_at = F.when(~self._is_placeholder(), successor[self.updated])
         return {
             "is_current": F.lit(False),
-            "valid_to": successor[self.updated],
-            self.updated: successor[self.updated],
+            # A placeholder may start after the real row that ends it, and is then never in force.
+            "valid_to": F.coalesce(closed_at, F.greatest("valid_from", successor[self.updated])),
+            self.updated: closed_at,
             self.batch: successor[self.batch],
         }

@@ -54,13 +54,14 @@ def _apply_changes(gate: Gate, changes_to: Callable[[DataFrame], DataFrame]) ->
 
 def rebuild_history(warehouse: Warehouse, feed: DataFrame) -> None:
     """Replace the dimension by the sound history of all stored and incoming versions."""
-    warehouse.table(DIM_CUSTOMER).update(
-        lambda stored: CUSTOMERS.history(CUSTOMERS.versions(stored, feed))
-    )
+    warehouse.table(DIM_CUSTOMER).update(lambda stored: CUSTOMERS.fit(stored, feed))
 
 
 def placeholders(orders: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Dimension rows for the buyers missing from ``known_ids``, with their ``waiting_rows``."""
+    """Dimension rows for the buyers missing from ``known_ids``, with their ``waiting_rows``.
+
+    They have no ``datetime_updated``, so that the real customer is never stale beside them.
+    """
     buyers = (
         orders.where("customer_id IS NOT NULL")
         .groupBy(F.col("customer_id").alias("id"))
@@ -70,12 +71,12 @@ def placeholders(orders: DataFrame, known_ids: DataFrame) -> DataFrame:
             F.count("*").alias("waiting_rows"),
         )
     )
-    unknown = {name: F.lit(None).cast(CUSTOMER_VERSION[name]) for name in CUSTOMERS.tie_breakers}
+    details = (CUSTOMERS.updated, *CUSTOMERS.tie_breakers)
+    unknown = {name: F.lit(None).cast(CUSTOMER_VERSION[name]) for name in details}
     return buyers.join(known_ids.distinct(), "id", "left_anti").withColumns(
         {
             **unknown,
             "customer_surrogate_id": version_key("id", "since"),
-            "datetime_updated": F.col("since"),
             "is_current": F.lit(True),
             "valid_from": F.col("since"),
             "valid_to": wall_clock(OPEN_END),
@@ -113,13 +114,12 @@ def scd2_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming versions that follow no current one: new customers, re-sends and stale rows."""
-    changes = _feed_changes(Extract(spark, data_dir), StalePolicy.KEEP)
-    return changes.where(changes.change_type.isin("new", "same", "stale"))
+    return _arrivals(Extract(spark, data_dir), superseding=False)
 
 
 def scd2_insert_existing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming versions that take over from a known customer's current one."""
-    return _feed_changes(Extract(spark, data_dir), StalePolicy.KEEP).where("change_type = 'newer'")
+    """Incoming versions that take over from at least one of a known customer's current ones."""
+    return _arrivals(Extract(spark, data_dir), superseding=True)
 
 
 def scd2_close_existing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +127,15 @@ def scd2_close_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed_changes(Extract(spark, data_dir), StalePolicy.KEEP).where("change_type = 'closed'")
 
 
+def _arrivals(extract: Extract, superseding: bool) -> DataFrame:
+    arrivals = _feed_changes(extract, StalePolicy.KEEP).where("change_type != 'closed'")
+    current = extract.dimension.where("is_current")
+    oldest = current.groupBy("id").agg(F.min("datetime_updated").alias("oldest"))
+    supersedes = F.coalesce(F.col("oldest") < F.col("datetime_updated"), F.lit(False))
+    chosen = arrivals.join(oldest, "id", "left").where(supersedes == superseding)
+    return chosen.select(*arrivals.columns)
+
+
 def _feed_changes(extract: Extract, stale: StalePolicy) -> DataFrame:
     return CUSTOMERS.changes(extract.dimension, extract.customer_feed, stale).drop("run_tag")
 

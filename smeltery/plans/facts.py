@@ -12,7 +12,7 @@ from smeltery.quality.rules import Rule
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import ORDER, ORDER_FEED, RUN, SURROGATE
 from smeltery.storage.scratch import materialize
-from smeltery.storage.tables import Table, TableSpec, retry_on_conflict
+from smeltery.storage.tables import Table, TableSpec
 from smeltery.storage.warehouse import FCT_ORDERS, Warehouse
 
 FACT_COLUMNS = list(ORDER | SURROGATE | RUN)
@@ -62,20 +62,34 @@ def rekey(facts: DataFrame, dimension: DataFrame, customer_feed: DataFrame) -> D
 def repair_facts(table: Table, dimension: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """:func:`rekey` a stored fact table, republishing only the partitions in which a key changes.
 
+    The decisions are made on the distinct runs, customers and keys. Only the partitions that they
+    change are read in full.
+
     Returns:
         Every fact with its ``status``.
     """
+    columns = ["run_tag", "customer_id", *SURROGATE]
+    # Unlike plain keys, structs match each other even if they hold nulls.
+    reference = F.struct(*columns).alias("_reference")
+    stored = table.read_versions(table.versions())
+    references = materialize(stored.select(*columns).distinct()).select("*", reference)
+    faults = materialize(
+        rekey(references, dimension, customer_feed)
+        .where("status != 'kept'")
+        .selectExpr("_reference", "customer_surrogate_id AS _key", "status", "is_changed")
+    )
 
-    def attempt() -> DataFrame:
-        with table.draft() as draft:
-            facts = materialize(rekey(draft.stored(), dimension, customer_feed))
-            changed = facts.where("is_changed").select("run_tag").distinct().collect()
-            run_tags = [row.run_tag for row in changed]
-            draft.write(facts.where(facts.run_tag.isin(run_tags)))
-            draft.publish(run_tags)
-        return facts
-
-    return retry_on_conflict(attempt)
+    def repaired(facts: DataFrame) -> DataFrame:
+        key = F.expr("if(status IS NULL, customer_surrogate_id, _key)")
+        return (
+            lookup(facts.select("*", reference), faults, ["_reference"])
+            .withColumn("customer_surrogate_id", key)
+            .select(*facts.columns, F.coalesce("status", F.lit("kept")).alias("status"))
+        )
+
+    changed = faults.where("is_changed").select("_reference.run_tag").distinct().collect()
+    table.update(repaired, [row.run_tag for row in changed])
+    return repaired(stored)
 
 
 def consolidate_orders(warehouse: Warehouse, order_rows: DataFrame) -> None:

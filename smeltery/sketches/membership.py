@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup
 from smeltery.sources.extract import Extract
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import Warehouse
@@ -38,12 +37,15 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 
 
 def screen(rows: DataFrame, column: str, bloom: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: false if the value is certainly not in the filter, true if it may be."""
+    """Add ``flag``: false if the value is certainly not in the filter, true if it may be.
+
+    Give it distinct values. They spread evenly over the words, so the join has no hot key.
+    """
     any_word = bloom.first()
     words = bloom.selectExpr("word AS _word", "bits AS _bits")
     located = rows.withColumn("_word", _word(column, any_word.num_words if any_word else 1))
     unset = _bits(column).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits")))
-    return lookup(located, words, ["_word"]).select(*rows.columns, (unset == 0).alias(flag))
+    return located.join(words, "_word", "left").select(*rows.columns, (unset == 0).alias(flag))
 
 
 def _word(column: str, num_words: int) -> Column:

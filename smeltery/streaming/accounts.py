@@ -1,5 +1,6 @@
 """Jobs on the customer stream."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,13 +39,27 @@ FIRST_WEEK_ORDERS = batch_table("first_week_orders", _SIGNUP | _PLACING)
 
 
 def keep_customer_history(warehouse: Warehouse, customers: DataFrame) -> StreamJob:
-    """Fit each arriving version into the dimension, and quarantine rows that can have no key."""
+    """Fit each arriving version into the dimension, and quarantine rows that can have no key.
+
+    Only the histories of a batch's own customers are rebuilt, and only the rows that differ are
+    upserted. A batch that changes nothing writes nothing.
+    """
 
     def store(batch: DataFrame, number: int) -> None:
-        with materialized(warehouse.spark, batch) as rows:
-            unusable = screen_customers(rows).where("reason IS NOT NULL")
+        def fixed(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(warehouse.spark, rows))
+
+        def fitted(stored: DataFrame) -> DataFrame | None:
+            named = CUSTOMERS.usable(arrived).select("id").distinct()
+            histories = fixed(lookup(stored, named, ["id"], "left_semi"))
+            changes = fixed(CUSTOMERS.fit(histories, arrived).subtract(histories))
+            return None if changes.isEmpty() else CUSTOMERS.apply(stored, changes)
+
+        with ExitStack() as scratch:
+            arrived = fixed(batch)
+            unusable = screen_customers(arrived).where("reason IS NOT NULL")
             append_batch(warehouse, CUSTOMERS_WITHOUT_KEY, unusable, number)
-            warehouse.table(DIM_CUSTOMER).update(lambda stored: CUSTOMERS.fit(stored, rows))
+            warehouse.table(DIM_CUSTOMER).update(fitted)
 
     return for_each_batch(warehouse, DIM_CUSTOMER.name, customers, store)
 
@@ -57,26 +72,28 @@ def match_first_week_orders(
     Either side may come any time later, so a join of the two streams could never drop a row from
     its state. Both sides are kept in tables instead. A micro-batch matches its own rows with the
     stretch of time in those tables that they can reach, and busy accounts are split as they occur.
+    Only rows not seen before are kept and matched, so no match can be reported twice.
     """
     signups = customers.selectExpr("id AS customer_id", "datetime_created").dropna()
     events = signups.unionByName(orders.select(*_PLACING).dropna(), allowMissingColumns=True)
 
     def store(batch: DataFrame, number: int) -> None:
-        def arrived(table: TableSpec, columns: Columns) -> DataFrame:
-            rows = batch.select(*columns).where(all_present(list(columns))).distinct()
-            return append_batch(warehouse, table, rows, number)
-
         def earlier(table: TableSpec, time: str, near: DataFrame) -> DataFrame:
             return _within_a_week(earlier_batches(warehouse, table, number), time, near)
 
-        new_signups, new_placings = arrived(SIGNUPS, _SIGNUP), arrived(PLACINGS, _PLACING)
+        def unseen(table: TableSpec, columns: Columns, time: str) -> DataFrame:
+            rows = batch.select(*columns).where(all_present(list(columns)))
+            seen = earlier(table, time, near=rows.select(time)).select(*columns)
+            return append_batch(warehouse, table, rows.distinct().subtract(seen), number)
+
+        new_signups = unseen(SIGNUPS, _SIGNUP, _CREATED)
+        new_placings = unseen(PLACINGS, _PLACING, _PLACED)
         old_signups = earlier(SIGNUPS, _CREATED, near=new_placings.select(_PLACED))
         old_placings = earlier(PLACINGS, _PLACED, near=new_signups.select(_CREATED))
         matches = _in_first_week(new_placings, new_signups.union(old_signups)).union(
             _in_first_week(old_placings, new_signups)
         )
-        reported = earlier_batches(warehouse, FIRST_WEEK_ORDERS, number).select(*matches.columns)
-        append_batch(warehouse, FIRST_WEEK_ORDERS, matches.distinct().subtract(reported), number)
+        append_batch(warehouse, FIRST_WEEK_ORDERS, matches, number)
 
     return for_each_batch(warehouse, FIRST_WEEK_ORDERS.name, events, store)
 

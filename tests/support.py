@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from smeltery.operators.skew import HOT_KEY_ROWS_SETTING
 from smeltery.queries import sql_definition, with_terms
@@ -104,6 +105,22 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(spark):
+    """The plans of all frames that are written within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": 2_000}),
+        patch.object(DataFrameWriter, "parquet", record_and_write),
+    ):
+        yield plans
+
+
 def key_of(customer_id: int, started: datetime) -> str:
     """A version's surrogate key, worked out without Spark."""
     fraction = f".{started.microsecond:06d}".rstrip("0").rstrip(".")

@@ -14,7 +14,18 @@ from smeltery.sources.schemas import CUSTOMER_FEED, CUSTOMER_VERSION, VALIDITY
 from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import DIM_CUSTOMER
 from tests.messy_shop import RUNS
-from tests.support import OPEN_END, bag, customer, day, frame, key_of, plan_of, settings, version
+from tests.support import (
+    OPEN_END,
+    bag,
+    customer,
+    day,
+    frame,
+    key_of,
+    plan_of,
+    settings,
+    version,
+    write_extract,
+)
 
 HISTORY = [version(1, day(2), ended=day(5)), version(1, day(5))]
 ENDED_ON_THE_NINTH = [("newer", day(9), OPEN_END), ("closed", day(5), day(9))]
@@ -69,6 +80,27 @@ def test_a_small_batch_shuffles_only_its_own_customers(spark):
         assert bag(changes, "change_type", "valid_from", "valid_to") == bag(ENDED_ON_THE_NINTH)
 
 
+def test_a_large_merge_copies_closed_rows_without_a_shuffle_unless_it_reopens_them(spark, at_scale):
+    other_history = [version(2, day(2), ended=day(5)), version(2, day(5))]
+    stored = materialize(frame(spark, CUSTOMER_VERSION, HISTORY + other_history))
+    batch = frame(spark, CUSTOMER_FEED, [customer(1, day(2), "CA")])
+    merged = CUSTOMERS.apply(stored, materialize(CUSTOMERS.changes(stored, batch, "keep")))
+    expected = [version(1, day(2), state="CA", run_tag="r1"), HISTORY[1], *other_history]
+    assert plan_of(merged).count("Exchange") == 1 and "Join" not in plan_of(merged)
+    assert bag(merged) == bag(frame(spark, CUSTOMER_VERSION, expected))
+
+
+def test_a_row_between_two_current_versions_supersedes_the_older(spark, tmp_path):
+    tables = {
+        "dim_customer_prior": [version(n, day(start)) for n in (1, 2) for start in (2, 8)],
+        "customer_feed": [customer(1, day(5)), customer(2, day(1)), customer(3, day(1))],
+    }
+    extract = write_extract(tmp_path, tables)
+    assert bag(dimension.scd2_close_existing(spark, extract), "id") == bag([(1,)])
+    assert bag(dimension.scd2_insert_existing(spark, extract), "id") == bag([(1,)])
+    assert bag(dimension.scd2_insert_new(spark, extract), "id") == bag([(2,), (3,)])
+
+
 def test_a_refused_change_set_leaves_the_dimension_alone(spark, messy_extract):
     extract = Extract(spark, messy_extract)
     warehouse = dimension.warehouse_with_dimension(extract)
