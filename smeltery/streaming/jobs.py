@@ -1,8 +1,8 @@
 """Starting streams and writing their output exactly once.
 
-After a stop, Spark repeats the last unfinished micro-batch. Plain appends go through its file sink,
-which ignores the repeat. Every other write here gives the same table when done twice: it replaces
-the batch's own partition, upserts whole rows, or recomputes totals from those.
+After a stop, Spark repeats the last unfinished micro-batch. Every write here gives the same table
+when done twice: it fills the batch's own partition, upserts whole rows, or recomputes totals from
+those. No result depends on the clock.
 """
 
 from collections.abc import Callable
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from smeltery.sources.schemas import Columns, conform
-from smeltery.storage.tables import TableSpec, sql_name
+from smeltery.sources.schemas import Columns, conform, ddl
+from smeltery.storage.folders import WorkFolder
+from smeltery.storage.tables import TableSpec, sql_name, sql_text
 from smeltery.storage.warehouse import Warehouse
 
 # No row is ever too late for these jobs, so their state grows and has to live on disk.
@@ -35,7 +36,6 @@ class StreamJob:
     warehouse: Warehouse
     name: str
     writer: DataStreamWriter
-    to_table: str | None = None
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -53,7 +53,7 @@ class StreamJob:
         try:
             for setting in unset:
                 conf.set(setting, _STATE_ON_DISK[setting])
-            return writer.toTable(self.to_table) if self.to_table else writer.start()
+            return writer.start()
         finally:
             for setting in unset:
                 conf.unset(setting)
@@ -62,24 +62,42 @@ class StreamJob:
 def for_each_batch(
     warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]
 ) -> StreamJob:
-    """A job that gives ``store`` each micro-batch of new or changed ``rows``, and its number."""
-    return StreamJob(warehouse, name, rows.writeStream.outputMode("update").foreachBatch(store))
+    """A job that gives ``store`` each micro-batch of new or changed ``rows``, and its number.
 
+    After each, the table versions that were replaced before the warehouse's retention time expire.
+    """
+
+    def store_and_expire(batch: DataFrame, number: int) -> None:
+        store(batch, number)
+        warehouse.expire()
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_expire)
+    return StreamJob(warehouse, name, writer)
 
-def append_to(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> StreamJob:
-    """A job that appends ``rows`` to a table of its own through Spark's file sink."""
-    warehouse.create_database()
-    writer = conform(rows, table.columns).writeStream.format("parquet")
-    if table.partition_by:
-        writer = writer.partitionBy(table.partition_by)
-    writer = writer.option("path", (warehouse.folder / table.name).uri)
-    return StreamJob(warehouse, table.name, writer, sql_name(warehouse.database, table.name))
+
+def append_within_partitions(
+    warehouse: Warehouse, table: TableSpec, rows: DataFrame, number: int
+) -> None:
+    """Add a micro-batch's ``rows`` to each of their partitions by renaming one subfolder."""
+    home = warehouse.folder / table.name
+    with WorkFolder(warehouse.spark, home.uri, "_draft") as draft:
+        conform(rows, table.columns).write.parquet(draft.uri, partitionBy=table.partition_by)
+        for partition in (name for name in draft.names() if "=" in name):
+            target = (home / partition).make() / f"batch_id={_batch_id(number)}"
+            if not target.exists():
+                (draft / partition).move_to(target)
 
 
 def read_appended(warehouse: Warehouse, table: TableSpec) -> DataFrame:
-    """All that an :func:`append_to` job has committed so far."""
+    """All that :func:`append_within_partitions` has added so far, as a table of the catalog."""
     name = sql_name(warehouse.database, table.name)
-    warehouse.spark.catalog.refreshTable(name)
+    warehouse.create_database()
+    warehouse.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}, batch_id string) USING parquet "
+        f"PARTITIONED BY ({sql_name(table.partition_by)}, batch_id) "
+        f"LOCATION {sql_text((warehouse.folder / table.name).make().uri)}"
+    )
+    warehouse.spark.catalog.recoverPartitions(name)
     return warehouse.spark.table(name)
 
 
@@ -95,9 +113,7 @@ def append_batch(warehouse: Warehouse, table: TableSpec, rows: DataFrame, number
 
 def earlier_batches(warehouse: Warehouse, table: TableSpec, number: int) -> DataFrame:
     """What the micro-batches before ``number`` stored, without any earlier attempt at that one."""
-    stored = warehouse.table(table)
-    earlier = {batch: n for batch, n in stored.versions().items() if batch < _batch_id(number)}
-    return stored.read_versions(earlier)
+    return warehouse.table(table).read().where(F.col("batch_id") < _batch_id(number))
 
 
 def _batch_id(number: int) -> str:

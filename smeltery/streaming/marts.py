@@ -10,21 +10,26 @@ from smeltery.operators.joins import lookup
 from smeltery.plans.entities import order_ranking, stored_states
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import ORDER_FEED, RUN, SALES
-from smeltery.storage.scratch import materialized
+from smeltery.storage.scratch import materialize, materialized
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.jobs import StreamJob, append_batch, batch_table, for_each_batch
-from smeltery.streaming.orders import FIRST_RUN, latest_order_updates, upsert_by_first_run
+from smeltery.streaming.orders import (
+    SHELF,
+    SHELVES_PER_RUN,
+    latest_order_updates,
+    upsert_on_shelves,
+)
 
 LATENESS_ALLOWED = timedelta(hours=168)
 
 COUNTED_ORDERS = TableSpec(
     "live_sales_orders",
-    {"order_id": "string", "deliver_date": "date", "state_id": "string"} | FIRST_RUN,
-    partition_by="first_run_tag",
+    {"order_id": "string", "deliver_date": "date", "state_id": "string"} | SHELF,
+    partition_by="shelf",
     keys=("order_id",),
 )
-SALES_SUBTOTALS = TableSpec("live_sales_subtotals", SALES | FIRST_RUN, "first_run_tag")
+SALES_SUBTOTALS = TableSpec("live_sales_subtotals", SALES | SHELF, "shelf")
 LIVE_SALES = TableSpec("live_sales", SALES)
 
 _PUNCTUALITY = {"on_time_rows": "bigint", "late_rows": "bigint"}
@@ -35,23 +40,31 @@ DELIVERY_COUNTS = batch_table(
 LATE_ORDERS = batch_table("late_orders", ORDER_FEED)
 
 
-def keep_sales_mart(warehouse: Warehouse, orders: DataFrame, states: DataFrame) -> StreamJob:
+def keep_sales_mart(
+    warehouse: Warehouse, orders: DataFrame, states: DataFrame, shelves: int = SHELVES_PER_RUN
+) -> StreamJob:
     """Count every order once, under its latest delivery date and its customer's state.
 
-    A batch recounts only the partitions of orders that it changes, and the mart is the sum of the
-    partitions' subtotals. An order that moves leaves its old group, and emptied groups vanish.
+    A batch recounts only the shelves of its own orders, and the mart is the sum of the shelves'
+    subtotals. An order that moves leaves its old group, and emptied groups vanish.
     """
-    updates = latest_order_updates(orders, order_ranking("customer_id", "delivered_on")).select(
-        "order_id", "customer_id", day_of("delivered_on").alias("deliver_date"), *FIRST_RUN
+    spark, states = warehouse.spark, materialize(states)
+    latest = latest_order_updates(orders, order_ranking("customer_id", "delivered_on"), shelves)
+    updates = latest.select(
+        "order_id", "customer_id", day_of("delivered_on").alias("deliver_date"), "shelves", *SHELF
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        with materialized(warehouse.spark, batch) as changed:
-            placed = lookup(changed, states, ["customer_id"])
-            touched = upsert_by_first_run(warehouse.table(COUNTED_ORDERS), placed)
+        counted, subtotals = warehouse.table(COUNTED_ORDERS), warehouse.table(SALES_SUBTOTALS)
+        with (
+            materialized(spark, batch) as changed,
+            materialized(spark, lookup(changed, states, ["customer_id"])) as placed,
+        ):
+            touched = counted.versions(upsert_on_shelves(counted, placed))
         group = ["deliver_date", "state_id"]
-        subtotals = warehouse.table(SALES_SUBTOTALS)
-        subtotals.replace(touched.groupBy(*group, *FIRST_RUN).agg(F.count("*").alias("num_orders")))
+        recounted = counted.read_versions(touched).groupBy(*group, *SHELF)
+        in_use = [shelf for shelf, version in touched.items() if version]
+        subtotals.replace(recounted.agg(F.count("*").alias("num_orders")), in_use)
         totals = subtotals.read().groupBy(*group).agg(F.sum("num_orders").alias("num_orders"))
         warehouse.table(LIVE_SALES).replace(totals)
 

@@ -21,8 +21,7 @@ def _fed_by(job: Callable[..., StreamJob], *tables: str) -> Wiring:
 
 
 def _facts(warehouse: Warehouse, extract: Extract) -> StreamJob:
-    orders = extract.stream("order_feed")
-    return key_streaming_orders(warehouse, orders, extract.dimension, extract.order_feed)
+    return key_streaming_orders(warehouse, extract.stream("order_feed"), extract.dimension)
 
 
 def _sales_mart(warehouse: Warehouse, extract: Extract) -> StreamJob:

@@ -2,32 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.merge import upsert_rows
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.plans.entities import LAST_STARTED, ORDER_RANKING, one_per_customer
 from smeltery.plans.facts import FACT_COLUMNS
 from smeltery.plans.publishing import stamp
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import ORDER, ORDER_FEED
-from smeltery.storage.scratch import materialized
+from smeltery.storage.scratch import materialize, materialized
 from smeltery.storage.tables import Table, TableSpec
 from smeltery.storage.warehouse import FCT_ORDERS, Warehouse
 from smeltery.streaming.jobs import (
     StreamJob,
     append_batch,
-    append_to,
+    append_within_partitions,
     batch_table,
     for_each_batch,
     read_appended,
 )
 
-FIRST_RUN = {"first_run_tag": "string"}
+# An order's earliest run and a hash bucket of its id.
+SHELF = {"shelf": "string"}
+SHELVES_PER_RUN = 4
 
 FIRST_COPIES = batch_table("distinct_order_rows", ORDER)
-LIVE_ORDERS = TableSpec("live_orders", ORDER_FEED | FIRST_RUN, "first_run_tag", keys=("order_id",))
+LIVE_ORDERS = TableSpec("live_orders", ORDER_FEED | SHELF, "shelf", keys=("order_id",))
 ORDERS_WITHOUT_ID = batch_table("live_orders_quarantine", ORDER_FEED)
 STREAMED_FACTS = FCT_ORDERS.named("streamed_fct_orders")
 
@@ -36,60 +39,83 @@ def drop_resent_copies(warehouse: Warehouse, orders: DataFrame) -> StreamJob:
     """Append each distinct order row in the batch in which it is first seen.
 
     This is an aggregate rather than ``dropDuplicates``, which would shuffle every copy of a row to
-    one task. Within a micro-batch the current time is a constant, so it names the batch.
+    one task. A row is new if its count so far is just what the batch itself brings.
     """
-    first_copies = (
-        orders.withColumn("seen", F.current_timestamp())
-        .groupBy(*ORDER)
-        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
-        .where("first_seen = last_seen")
-    )
+    so_far = orders.groupBy(*ORDER).agg(F.count("*").alias("copies"))
+    balance = so_far.union(orders.select(*ORDER, F.lit(-1)))
 
     def store(batch: DataFrame, number: int) -> None:
-        append_batch(warehouse, FIRST_COPIES, batch, number)
+        earlier = batch.groupBy(*ORDER).agg(F.sum("copies").alias("copies"))
+        append_batch(warehouse, FIRST_COPIES, earlier.where("copies = 0"), number)
 
-    return for_each_batch(warehouse, FIRST_COPIES.name, first_copies, store)
+    return for_each_batch(warehouse, FIRST_COPIES.name, balance, store)
 
 
-def latest_order_updates(orders: DataFrame, ranking: Sequence[str] = ORDER_RANKING) -> DataFrame:
+def latest_order_updates(orders: DataFrame, ranking: Sequence[str], shelves: int) -> DataFrame:
     """Per micro-batch, the greatest ``ranking`` so far of every order that the batch mentions.
 
-    ``first_run_tag`` is the run of the row that arrived first. It never changes, which makes it a
-    place where the order can always be found again.
+    Its ``shelf`` is one of ``shelves`` for its earliest run so far. An earlier run may yet arrive,
+    so ``shelves`` lists one for each of its runs: wherever it may have been stored before.
+    """
+    keyed = orders.where("order_id IS NOT NULL").select("order_id", *ranking)
+    latest = greatest_per_key(keyed, ["order_id"], ranking, runs=F.collect_set("run_tag"))
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(shelves))
+    places = F.transform("runs", lambda run_tag: F.concat_ws("_", run_tag, bucket))
+    return latest.withColumns({"shelves": places, "shelf": F.array_min(places)}).drop("runs")
+
+
+def upsert_on_shelves(table: Table, updates: DataFrame) -> list[str]:
+    """Upsert :func:`latest_order_updates`, rewriting only the shelves on which a row changes.
+
+    Returns:
+        All shelves that the orders are or may have been on.
     """
-    seen = F.current_timestamp().alias("seen")
-    keyed = orders.where("order_id IS NOT NULL").select("order_id", *ranking, seen)
-    first_run = F.min(F.struct("seen", "run_tag"))["run_tag"]
-    return greatest_per_key(keyed, ["order_id"], ranking, first_run_tag=first_run).drop("seen")
 
+    def named_in(rows: DataFrame, shelves: Column) -> list[str]:
+        return [shelf for (shelf,) in rows.select(F.explode(shelves)).dropna().distinct().collect()]
 
-def upsert_by_first_run(table: Table, updates: DataFrame) -> DataFrame:
-    """Upsert into only the partitions that ``updates`` fall in, and return those partitions."""
-    touched = [row.first_run_tag for row in updates.select(*FIRST_RUN).distinct().collect()]
-    return table.upsert(updates, touched)
+    row = F.struct(*table.spec.columns)
+    candidates = named_in(updates, F.col("shelves"))
+    stored = table.read_versions(table.versions(candidates)).select("order_id", row.alias("old"))
+    changes = updates.join(stored, "order_id", "left").where(~row.eqNullSafe(F.col("old")))
+    if changed := named_in(changes, F.array("shelf", "old.shelf")):
+        is_changed = F.col("shelf").isin(changed)
+        table.update(lambda old: upsert_rows(old, updates, ["order_id"]).where(is_changed), changed)
+    return candidates
 
 
-def keep_latest_orders(warehouse: Warehouse, orders: DataFrame) -> StreamJob:
-    """Keep each order's greatest row in a table, and quarantine the rows without an order id."""
-    updates = latest_order_updates(orders).unionByName(
+def keep_latest_orders(
+    warehouse: Warehouse, orders: DataFrame, shelves: int = SHELVES_PER_RUN
+) -> StreamJob:
+    """Keep each order's greatest row in a table, and quarantine the rows without an order id.
+
+    Args:
+        shelves: partitions per run. It must stay the same for the life of the table.
+    """
+    updates = latest_order_updates(orders, ORDER_RANKING, shelves).unionByName(
         orders.where("order_id IS NULL"), allowMissingColumns=True
     )
 
     def store(batch: DataFrame, number: int) -> None:
         with materialized(warehouse.spark, batch) as rows:
             append_batch(warehouse, ORDERS_WITHOUT_ID, rows.where("order_id IS NULL"), number)
-            upsert_by_first_run(warehouse.table(LIVE_ORDERS), rows.where("order_id IS NOT NULL"))
+            upsert_on_shelves(warehouse.table(LIVE_ORDERS), rows.where("order_id IS NOT NULL"))
 
     return for_each_batch(warehouse, LIVE_ORDERS.name, updates, store)
 
 
 def key_streaming_orders(
-    warehouse: Warehouse, orders: DataFrame, dimension: DataFrame, past_orders: DataFrame
+    warehouse: Warehouse, orders: DataFrame, dimension: DataFrame
 ) -> StreamJob:
-    """Append exactly one fact per order row. ``past_orders`` shows which customers are hot."""
-    keys = one_per_customer(dimension.where("is_current"), LAST_STARTED, "customer_surrogate_id")
-    facts = lookup(orders, keys, ["customer_id"], skewed_like=past_orders)
-    return append_to(warehouse, STREAMED_FACTS, stamp(facts))
+    """Append exactly one fact per order row. Hot customers are found anew in each micro-batch."""
+    current = dimension.where("is_current")
+    keys = materialize(one_per_customer(current, LAST_STARTED, "customer_surrogate_id"))
+
+    def store(batch: DataFrame, number: int) -> None:
+        facts = stamp(lookup(batch, keys, ["customer_id"]))
+        append_within_partitions(warehouse, STREAMED_FACTS, facts, number)
+
+    return for_each_batch(warehouse, STREAMED_FACTS.name, orders, store)
 
 
 def stream_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +137,5 @@ def stream_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     orders = extract.stream("order_feed")
-    key_streaming_orders(warehouse, orders, extract.dimension, extract.order_feed).catch_up()
+    key_streaming_orders(warehouse, orders, extract.dimension).catch_up()
     return read_appended(warehouse, STREAMED_FACTS).select(*FACT_COLUMNS)

@@ -2,7 +2,8 @@
 
 Spark's session windows need a watermark, or else rewrite all sessions in every batch, and they
 give a whole customer to one task. Here no row is too late. A batch redoes only the visits of its
-own customers, from the first one that its rows can touch.
+own customers, from the first one that its rows can touch, and rewrites only the months in which a
+visit then differs.
 """
 
 from datetime import timedelta
@@ -63,8 +64,12 @@ def keep_visits(
 
     def store(batch: DataFrame, number: int) -> None:
         arrived = append_batch(warehouse, VISIT_EVENTS, batch, number)
-        starts = _redo_from(arrived, warehouse.table(VISITS).read(), pause)
-        with materialized(warehouse.spark, starts) as redo:
+        (earliest,) = arrived.agg((F.min("placed") - pause).cast("string")).first()
+        if earliest is None:
+            return
+        # A constant bound lets Parquet skip the files of older visits.
+        recent = warehouse.table(VISITS).read().where(F.col("last_placed") >= wall_clock(earliest))
+        with materialized(warehouse.spark, _redo_from(arrived, recent, pause)) as redo:
             _redo_visits(warehouse, redo, pause)
 
     return for_each_batch(warehouse, VISITS.name, events, store)
@@ -85,20 +90,25 @@ def _redo_from(arrived: DataFrame, visits: DataFrame, pause: timedelta) -> DataF
 
 def _redo_visits(warehouse: Warehouse, redo: DataFrame, pause: timedelta) -> None:
     (first_month,) = redo.agg(month_of(F.min("since")).cast("string")).first()
-    if first_month is None:
-        return
-    # A constant bound lets Parquet skip the files of older events.
-    recent = warehouse.table(VISIT_EVENTS).read().where(F.col("placed") >= wall_clock(first_month))
-    redone = find_visits(
-        lookup(recent, redo, ["customer_id"], "inner").where("placed >= since"), pause
-    )
+    events = warehouse.table(VISIT_EVENTS).read().where(F.col("placed") >= wall_clock(first_month))
+    visits = warehouse.table(VISITS)
 
-    def with_redone(stored: DataFrame) -> DataFrame:
-        kept = lookup(stored, redo, ["customer_id"]).where("since IS NULL OR first_placed < since")
-        return kept.drop("since").unionByName(redone)
+    def in_question(rows: DataFrame, time: str) -> DataFrame:
+        found = lookup(rows, redo, ["customer_id"], "inner")
+        return found.where(f"{time} >= since").select(*rows.columns)
 
-    visits = warehouse.table(VISITS)
-    visits.update(with_redone, [month for month in visits.versions() if month >= first_month])
+    with materialized(warehouse.spark, find_visits(in_question(events, "placed"), pause)) as redone:
+        before = in_question(visits.read().where(F.col("month") >= first_month), "first_placed")
+        differing = before.unionByName(redone).groupBy(*before.columns).count().where("count = 1")
+        months = [month for (month,) in differing.select("month").distinct().collect()]
+
+        def with_redone(stored: DataFrame) -> DataFrame:
+            marked = lookup(stored, redo, ["customer_id"])
+            kept = marked.where("since IS NULL OR first_placed < since").drop("since")
+            return kept.unionByName(redone.where(F.col("month").isin(months)))
+
+        if months:
+            visits.update(with_redone, months)
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

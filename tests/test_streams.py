@@ -1,6 +1,7 @@
 """Streams end with the same tables however they are batched and wherever they are stopped."""
 
 import random
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from smeltery.queries import all_queries
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import CUSTOMER_FEED, ORDER_FEED
-from smeltery.storage.warehouse import Warehouse
+from smeltery.storage.folders import Folder
+from smeltery.storage.warehouse import DIM_CUSTOMER, Warehouse
 from smeltery.streaming import accounts, marts, orders, visits
 from smeltery.streaming.named import STREAMS
 from tests.messy_shop import messy_tables
@@ -18,6 +20,7 @@ from tests.support import (
     Stopped,
     assert_matches_definition,
     bag,
+    customer,
     day,
     order,
     stop_after_publishing,
@@ -42,6 +45,16 @@ def stop_before_commit():
     return patch.object(DataStreamWriter, "foreachBatch", for_each_then_stop)
 
 
+def stop_after_one_rename():
+    move = Folder.move_to
+
+    def move_and_stop(folder, target):
+        move(folder, target)
+        raise Stopped
+
+    return patch.object(Folder, "move_to", move_and_stop)
+
+
 def instalments(in_run_order: bool) -> list[dict]:
     """The messy shop's streamed rows in three parts; the other tables come with the first."""
     tables = messy_tables(seed=2)
@@ -61,14 +74,47 @@ def test_batch_boundaries_and_stops_change_nothing(spark, warehouse, tmp_path, m
     parts = instalments(in_run_order=query is marts.stream_mart_late_cutoff)
     for number, stop in enumerate([None, stop_before_commit, stop_after_publishing]):
         folder = write_extract(tmp_path, parts[number], number)
-        # Spark's own file sink writes the facts, so there is no step at which to interrupt it.
-        if stop and query is not orders.stream_fct_orders:
+        if stop is stop_after_publishing and query is orders.stream_fct_orders:
+            stop = stop_after_one_rename
+        if stop:
             with stop(), pytest.raises(StreamingQueryException, match="Stopped"):
                 query(spark, folder)
         result = query(spark, folder)
     assert_matches_definition(result, query, folder)
 
 
+@pytest.mark.parametrize("name", ["distinct-orders", "latest-orders", "sales-mart"])
+def test_no_state_depends_on_the_clock(spark, warehouse, messy_extract, name):
+    rows = STREAMS[name](warehouse, Extract(spark, messy_extract)).writer._df
+    assert "current_timestamp" not in rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_batch_rewrites_only_what_it_changes_and_old_versions_expire(spark, warehouse, tmp_path):
+    warehouse.retention = timedelta(0)
+    table = warehouse.table(orders.LIVE_ORDERS)
+    for part in range(12):
+        new = order(f"new {part}", 1, run_tag=f"r{part + 10}")
+        rows = [new, order("re-sent", 1, run_tag="r01"), order("changing", part, run_tag="r02")]
+        folder = write_extract(tmp_path, {"order_feed": rows}, part)
+    stream = Extract(spark, folder, batch_bytes=1).stream("order_feed")
+    orders.keep_latest_orders(warehouse, stream, shelves=1).catch_up()
+    versions = table.versions()
+    assert versions.pop("r02_0") > 1 and set(versions.values()) == {1}
+    assert warehouse.superseded() == [] and table.read().count() == 14
+
+    write_extract(tmp_path, {"order_feed": [order("re-sent", 2, run_tag="r00")]}, part=12)
+    orders.keep_latest_orders(warehouse, stream, shelves=1).catch_up()
+    moved = table.read().where("order_id = 're-sent'")
+    assert bag(moved, "customer_id", "run_tag", "shelf") == bag([(1, "r01", "r00_0")])
+
+
+def test_a_batch_of_known_customers_does_not_rewrite_the_dimension(spark, warehouse, tmp_path):
+    for part in range(2):
+        folder = write_extract(tmp_path, {"customer_feed": [customer(1, day(1))]}, part)
+    STREAMS["customer-history"](warehouse, Extract(spark, folder, batch_bytes=1)).catch_up()
+    assert warehouse.table(DIM_CUSTOMER).versions() == {None: 1}
+
+
 def test_rows_without_a_key_are_quarantined(spark, warehouse, messy_extract):
     extract = Extract(spark, messy_extract)
     for name in ("latest-orders", "customer-history"):
