@@ -5,11 +5,12 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans import dimension, facts, loads, quarantine, upkeep
+from smeltery.operators.type2 import StalePolicy
+from smeltery.plans import dimension, erasure, facts, loads, quarantine, rollback, upkeep
 from smeltery.plans.layered import LayeredLoad
 from smeltery.quality.gate import GateError, raise_first
 from smeltery.quality.suite_files import read_suites
@@ -22,6 +23,7 @@ from smeltery.sources.synthetic import generate_feeds
 from smeltery.storage.warehouse import (
     BRONZE_CUSTOMER,
     BRONZE_ORDERS,
+    DEFAULT_RETENTION,
     DIM_CUSTOMER,
     FCT_ORDERS,
     Warehouse,
@@ -42,7 +44,7 @@ _ROWS_SHOWN = 100
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a quality gate refused a run."""
+    """Run one command. The exit status is 1 if a run was refused or work is left undone."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
@@ -51,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         options.command(spark or build_session(options.spark_ui), options)
-    except GateError as refusal:
+    except (GateError, erasure.IncompleteErasureError, rollback.LostHistoryError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -70,18 +72,32 @@ def _teardown(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all rows of an extract's two feeds as one run, and print its tag."""
     feeds = Extract(spark, options.extract).feeds()
-    print(_policy(spark, options).run(_warehouse(spark, options), feeds, options.run_tag))
+    print(_policy(spark, options).run(_with_view(spark, options), feeds, options.run_tag))
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load each run that is tagged in an extract's feeds, oldest first."""
+    """Load each unfinished run that is tagged in an extract's feeds, and print every run's fate."""
     feeds = Extract(spark, options.extract).feeds()
-    raise_first(_policy(spark, options).catch_up(_warehouse(spark, options), feeds))
+    report = _policy(spark, options).catch_up(_with_view(spark, options), feeds)
+    for run_tag, status in report.statuses.items():
+        print(run_tag, status)
+    raise_first(report.refusals)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish a run that stopped after landing bronze."""
-    _policy(spark, options).resume(_warehouse(spark, options), options.run_tag)
+    _policy(spark, options).resume(_with_view(spark, options), options.run_tag)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a run out of all tables, and print the later runs that were corrected for it."""
+    warehouse, load = _warehouse(spark, options), _policy(spark, options)
+    print(*rollback.withdraw_run(warehouse, load, options.run_tag), sep="\n")
+
+
+def _view(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the BI view."""
+    _warehouse(spark, options).read_view().orderBy("state_id").show(_ROWS_SHOWN)
 
 
 def _demo(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,6 +148,21 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*upkeep.archive_partitions(live, archive, options.keep), sep="\n")
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove the names of the customers in an extract's erasure requests from every table."""
+    requests = Extract(spark, options.extract).read("erasure_requests")
+    erasure.erase_customers(_warehouse(spark, options), requests)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of the layers' partitions, and print those that were rewritten."""
+    warehouse = _warehouse(spark, options)
+    for table in warehouse.layer_tables():
+        if table.spec.partition_by:
+            for partition in upkeep.compact(table, warehouse.retention, options.target_bytes):
+                print(table.spec.name, partition)
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show how far the newest runs got, and which datasets failed their rules."""
     runs = upkeep.run_status(_warehouse(spark, options))
@@ -151,9 +182,8 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders of replaced table versions, for a clean-up job to expire."""
-    for table in _warehouse(spark, options).layer_tables():
-        for folder in table.superseded():
-            print(folder)
+    for folder in _warehouse(spark, options).superseded():
+        print(folder)
 
 
 def _list_queries() -> None:
@@ -181,11 +211,18 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.storage, options.database, options.bi_database)
+    retention = timedelta(hours=options.retention_hours)
+    return Warehouse(spark, options.storage, options.database, options.bi_database, retention)
+
+
+def _with_view(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(spark, options)
+    warehouse.create_view()
+    return warehouse
 
 
 def _policy(spark: SparkSession, options: argparse.Namespace) -> LayeredLoad:
-    load = POLICIES[options.policy]
+    load = loads.with_stale_policy(POLICIES[options.policy], options.stale)
     own_suites = read_suites(spark, options.suites) if options.suites else {}
     return replace(load, suites={**load.suites, **own_suites})
 
@@ -210,8 +247,20 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--storage", required=True, help="folder that holds the tables")
     warehouse.add_argument("--database", default="shop", help="database of the tables")
     warehouse.add_argument("--bi-database", default="bi", help="database of the view")
+    warehouse.add_argument(
+        "--retention-hours",
+        type=float,
+        default=DEFAULT_RETENTION / timedelta(hours=1),
+        help="how long a job keeps the table versions that it wrote and has replaced",
+    )
     policy = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     policy.add_argument("--policy", choices=POLICIES, default="strict", help="for rows that fail")
+    policy.add_argument(
+        "--stale",
+        choices=[choice.value for choice in StalePolicy],
+        default=StalePolicy.DROP,
+        help="for customer rows that are older than the current version",
+    )
     policy.add_argument("--suites", help="folder of suite files that replace the standard ones")
     streaming = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     streaming.add_argument("--every", help="keep running at an interval such as '5 minutes'")
@@ -235,6 +284,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-tag", help="by default the start time, to the minute")
     add("catch-up", _catch_up, policy).add_argument("extract")
     add("resume", _resume, policy).add_argument("run_tag")
+    add("withdraw", _withdraw, policy).add_argument("run_tag")
+    add("view", _view, warehouse)
     demo = add("demo", _demo, warehouse)
     demo.add_argument("--customers", type=int, default=1_000)
     demo.add_argument("--orders", type=int, default=10_000)
@@ -250,6 +301,9 @@ def _parser() -> argparse.ArgumentParser:
     add("infer-members", _infer_members, warehouse)
     add("repair-facts", _repair_facts, warehouse)
     add("archive", _archive, warehouse).add_argument("--keep", type=int, required=True)
+    add("erase", _erase, warehouse).add_argument("extract")
+    compact = add("compact", _compact, warehouse)
+    compact.add_argument("--target-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
     add("superseded", _superseded, warehouse)
     add("teardown", _teardown, warehouse)
     add("queries", _list_queries)

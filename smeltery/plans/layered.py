@@ -13,11 +13,9 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smeltery.operators.sets import union_all
 from smeltery.plans.publishing import Release, new_run_tag, tagged
-from smeltery.quality.gate import Gate, Refusals, raise_first
+from smeltery.quality.gate import Gate, GateError, Refusals, raise_first
 from smeltery.quality.rules import STANDARD_SUITES, Suites
 from smeltery.session import Background, concurrently
 from smeltery.storage.scratch import materialized
@@ -78,6 +76,21 @@ class Outcome:
     refusals: Refusals
 
 
+@dataclass(frozen=True)
+class CatchUp:
+    """What became of each run: it was ``finished`` before, was ``loaded`` now, or was refused."""
+
+    finished: Sequence[str]
+    loaded: Sequence[str]
+    refusals: Refusals
+
+    @property
+    def statuses(self) -> dict[str, str]:
+        """``finished``, ``loaded`` or ``refused`` by run tag, ascending."""
+        groups = {"finished": self.finished, "loaded": self.loaded, "refused": self.refusals}
+        return dict(sorted((tag, status) for status, tags in groups.items() for tag in tags))
+
+
 class Layer:
     """Datasets that are judged together and, if all of them pass, published in the order given."""
 
@@ -130,6 +143,10 @@ class Layer:
                 end = number
         return Layer(*self.steps[:end]), Layer(*self.steps[end:])
 
+    def shared(self) -> Layer:
+        """Only the steps that write nothing per run."""
+        return Layer(*(s for s in self.steps if not any(t.partition_by for t in s.tables)))
+
     def _attempt(
         self,
         gate: Gate,
@@ -147,7 +164,8 @@ class Layer:
             if not step.tables:
                 return release.enter_context(materialized(spark, rows))
             store = release.write_screened if step.screened else release.write
-            return store(step.output, rows, only_run)
+            # In a table that all runs share, a row keeps the tag of the run that last changed it.
+            return store(step.output, rows, only_run if step.output.partition_by else None)
 
         with Release(gate.warehouse, self.tables) as release:
             for steps in waves:
@@ -182,6 +200,7 @@ class LayeredLoad:
 
     Attributes:
         enforce_gates: whether a failed gate ends its run or is only recorded.
+        guard_bronze: bronze's gate ends a run even if the others are only recorded.
         runs_together: silver and gold can build many runs in one pass. Only for layers that are
             made to pass their gates, because one refusal in silver then stops all those runs.
     """
@@ -190,9 +209,14 @@ class LayeredLoad:
     silver: Layer
     gold: Layer
     enforce_gates: bool = True
+    guard_bronze: bool = False
     runs_together: bool = False
     suites: Suites = field(default_factory=lambda: STANDARD_SUITES)
 
+    @property
+    def layers(self) -> list[Layer]:
+        return [self.bronze, self.silver, self.gold]
+
     def run(self, warehouse: Warehouse, sources: Frames, run_tag: str | None = None) -> str:
         """Load all of ``sources`` as one run and return its tag, by default the current minute.
 
@@ -200,8 +224,7 @@ class LayeredLoad:
             GateError: at the first layer that fails. The layers before it stay published.
         """
         run_tag = run_tag or new_run_tag()
-        layers = [self.bronze, self.silver, self.gold]
-        raise_first(self._advance(warehouse, layers, sources, [run_tag]))
+        raise_first(self._advance(warehouse, self.layers, sources, [run_tag]))
         return run_tag
 
     def resume(self, warehouse: Warehouse, run_tag: str) -> None:
@@ -213,25 +236,43 @@ class LayeredLoad:
         landed = self.bronze.published(warehouse, [run_tag])
         raise_first(self._advance(warehouse, [self.silver, self.gold], landed, [run_tag]))
 
-    def catch_up(self, warehouse: Warehouse, sources: Frames) -> Refusals:
-        """Load the runs tagged in ``sources``, oldest first. A failed gate ends only its own run.
+    def catch_up(self, warehouse: Warehouse, sources: Frames) -> CatchUp:
+        """Load the unfinished runs tagged in ``sources``, oldest first.
+
+        A run is finished once its last layer is in storage, so a catch-up that was stopped can
+        simply be started again. A run that comes after newer ones, late or corrected, is keyed to
+        the versions that are current when it is loaded. A failed gate ends only its own run.
 
         Bronze is landed in one pass over the sources, and each run then reads only its own
-        partitions. A catch-up that was stopped can simply be started again: runs before the newest
-        one in the dimension are skipped.
+        partitions.
+        """
+        finished = next(layer for layer in reversed(self.layers) if layer.steps).runs(warehouse)
+        resumed = self._finish_keyed_runs(warehouse, finished) if self.runs_together else set()
+        skipped = ["", *finished, *resumed]
+        due = {name: rows.where(~rows.run_tag.isin(skipped)) for name, rows in sources.items()}
+        landed, nameless = concurrently(
+            warehouse.spark,
+            partial(self.bronze.load, self._gate(warehouse, self.bronze), due),
+            partial(_refuse_nameless_run, sources),
+        )
+        refusals = {**nameless, **landed.refusals, **self.refine(warehouse, landed.run_tags)}
+        loaded = resumed.union(landed.run_tags) - refusals.keys()
+        return CatchUp(sorted(finished), sorted(loaded), dict(sorted(refusals.items())))
+
+    def refine(
+        self, warehouse: Warehouse, run_tags: Sequence[str], landed_in: Warehouse | None = None
+    ) -> Refusals:
+        """Take landed runs through silver and gold, in the given order.
 
-        Returns:
-            The errors of the failed runs, by run tag.
+        Args:
+            landed_in: the warehouse whose bronze holds them, if it is another one.
         """
-        if first_due := self._newest_merged_run(warehouse):
-            log.info("skipping the runs before %s", first_due)
-        due = {name: rows.where(rows.run_tag >= first_due) for name, rows in sources.items()}
-        landed = self.bronze.load(self._gate(warehouse), due)
-        if self.runs_together:
-            failures = self._refine_together(warehouse, landed)
-        else:
-            failures = self._refine_in_turn(warehouse, landed.run_tags)
-        return dict(sorted({**landed.refusals, **failures}.items()))
+        landed = partial(self.bronze.published, landed_in or warehouse)
+        if not (self.runs_together and run_tags and list(run_tags) == sorted(set(run_tags))):
+            return self._refine_in_turn(warehouse, landed, run_tags)
+        keyed = self.silver.load(self._gate(warehouse, self.silver), landed(run_tags), run_tags)
+        raise_first(keyed.refusals)
+        return self._advance(warehouse, [self.gold], keyed.datasets, run_tags)
 
     def up_to(self, dataset: str) -> LayeredLoad:
         """The same load, stopping once ``dataset`` is published."""
@@ -244,19 +285,29 @@ class LayeredLoad:
         }
         return replace(self, **shortened)
 
-    def _gate(self, warehouse: Warehouse) -> Gate:
-        return Gate(warehouse, self.enforce_gates, self.suites)
+    def _gate(self, warehouse: Warehouse, layer: Layer) -> Gate:
+        enforce = self.enforce_gates or (self.guard_bronze and layer is self.bronze)
+        return Gate(warehouse, enforce, self.suites)
 
-    def _newest_merged_run(self, warehouse: Warehouse) -> str:
-        """Loading a run before this one again would key its facts to versions from its future."""
-        landed = sorted(self.bronze.runs(warehouse))
-        merged = [warehouse.table(t).read() for t in self.silver.tables if not t.partition_by]
-        if not (landed and merged):
-            return ""
-        run_tags = union_all(rows.select("run_tag") for rows in merged)
-        return run_tags.where(run_tags.run_tag.isin(landed)).agg(F.max("run_tag")).first()[0] or ""
+    def _finish_keyed_runs(self, warehouse: Warehouse, finished: set[str]) -> set[str]:
+        """Finish and return the runs whose facts a stopped catch-up had published together.
+
+        Their customers may be in the dimension already, so keying them again would give the earlier
+        runs the versions of the later ones.
+        """
+        keyed = sorted(self.silver.runs(warehouse) - finished)
+        if not keyed:
+            return set()
+        stored = {
+            **self.bronze.published(warehouse, keyed),
+            **self.silver.published(warehouse, keyed),
+        }
+        self._advance(warehouse, [self.silver.shared(), self.gold], stored, keyed)
+        return self.gold.runs(warehouse) - finished
 
-    def _refine_in_turn(self, warehouse: Warehouse, run_tags: Sequence[str]) -> Refusals:
+    def _refine_in_turn(
+        self, warehouse: Warehouse, landed: Callable[[list[str]], Frames], run_tags: Sequence[str]
+    ) -> Refusals:
         """Load run by run, finishing each in the background while the next one's merge is built.
 
         Everything is still published in order of run. A gate that only reports cannot hold the
@@ -264,35 +315,32 @@ class LayeredLoad:
         """
         merging, rest = (self.silver, Layer()) if self.enforce_gates else self.silver.split()
         finish = partial(self._advance, warehouse, [rest, self.gold])
-        failures, finishing = {}, []
+        gate, failures, finishing = self._gate(warehouse, merging), {}, []
         with Background(warehouse.spark) as background:
             for run_tag in run_tags:
-                landed = self.bronze.published(warehouse, [run_tag])
-                merged = merging.load(self._gate(warehouse), landed, [run_tag], after=finishing)
+                batches = landed([run_tag])
+                merged = merging.load(gate, batches, [run_tag], after=finishing)
                 failures |= merged.refusals
                 if merged.run_tags:
-                    inputs = {**landed, **merged.datasets}
+                    inputs = {**batches, **merged.datasets}
                     finishing.append(background.start(finish, inputs, [run_tag]))
         for finished in finishing:
             failures |= finished.result()
         return failures
 
-    def _refine_together(self, warehouse: Warehouse, landed: Outcome) -> Refusals:
-        if landed.run_tags:
-            raise_first(self._advance(warehouse, [self.silver], landed.datasets, landed.run_tags))
-        unfinished = self.silver.runs(warehouse) - self.gold.runs(warehouse)
-        due = sorted(unfinished.union(landed.run_tags))
-        if not due:
-            return {}
-        return self._advance(warehouse, [self.gold], self.silver.published(warehouse, due), due)
-
     def _advance(
         self, warehouse: Warehouse, layers: Sequence[Layer], inputs: Frames, run_tags: Sequence[str]
     ) -> Refusals:
         """Load ``layers`` in order, up to the first whose gate refuses a run."""
         for layer in (layer for layer in layers if layer.steps):
-            outcome = layer.load(self._gate(warehouse), inputs, run_tags)
+            outcome = layer.load(self._gate(warehouse, layer), inputs, run_tags)
             if outcome.refusals:
                 return outcome.refusals
             inputs = {**inputs, **outcome.datasets}
         return {}
+
+
+def _refuse_nameless_run(sources: Frames) -> Refusals:
+    """An empty tag cannot name a partition, so its rows are refused as a run of their own."""
+    holding = [name for name, rows in sources.items() if not rows.where("run_tag = ''").isEmpty()]
+    return {"": GateError("", holding)} if holding else {}

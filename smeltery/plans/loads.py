@@ -3,13 +3,17 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.operators.type2 import StalePolicy
 from smeltery.plans import bronze, gold, silver
 from smeltery.plans.dimension import warehouse_with_dimension
+from smeltery.plans.entities import ORDER_RANKING
 from smeltery.plans.facts import FACT_COLUMNS
 from smeltery.plans.layered import Frames, LayeredLoad
-from smeltery.plans.upkeep import rows_per_customer
+from smeltery.plans.upkeep import mergeable, rows_per_customer
 from smeltery.sources.extract import Extract
+from smeltery.sources.schemas import SALES
 from smeltery.sources.wholesale import read_wholesale
 from smeltery.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, Warehouse
 
@@ -17,6 +21,8 @@ from smeltery.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, Warehouse
 STRICT = LayeredLoad(bronze.FEEDS_AS_THEY_COME, silver.ALL_FACTS, gold.SALES_BY_CURRENT_STATE)
 # Publishes everything and records what the gates found.
 REPORTING = replace(STRICT, enforce_gates=False)
+# Keeps faulty batches out of bronze, and only records what the later gates find.
+GUARDED = replace(REPORTING, guard_bronze=True)
 # Sets aside the rows that would fail a gate, so that every run publishes.
 QUARANTINING = LayeredLoad(
     bronze.SCREENED_FEEDS, silver.SCREENED_FACTS, gold.SALES_AS_OF_RUN, runs_together=True
@@ -29,21 +35,44 @@ WHOLESALE = replace(REPORTING, bronze=bronze.WHOLESALE_TABLES)
 FIRST_LOAD_TAG = "2024-07-02-00-00"
 
 
+def with_stale_policy(load: LayeredLoad, stale: StalePolicy) -> LayeredLoad:
+    """``load`` with this policy for customer rows that are older than the current version."""
+    if StalePolicy(stale) is StalePolicy.DROP:
+        return load
+    if load.silver is not silver.ALL_FACTS:
+        raise ValueError("keeping stale rows doubles facts, which a quarantining load rules out")
+    return replace(load, silver=silver.all_facts(stale))
+
+
 def run_scheduled_load(
     spark: SparkSession,
     sources: Frames,
     storage_path: str,
     database: str,
     run_tag: str | None = None,
+    *,
+    load: LayeredLoad = STRICT,
+    stale: StalePolicy = StalePolicy.DROP,
+    bi_database: str = "bi",
 ) -> str:
-    """Load one run's ``customer_feed`` and ``order_feed``, and return the run's tag.
+    """Load one run's ``customer_feed`` and ``order_feed`` behind the BI view, and return its tag.
 
     The tag defaults to the start time, to the minute.
 
     Raises:
         GateError: naming the datasets that failed their gate.
     """
-    return STRICT.run(Warehouse(spark, storage_path, database), sources, run_tag)
+    warehouse = Warehouse(spark, storage_path, database, bi_database)
+    warehouse.create_view()
+    return with_stale_policy(load, stale).run(warehouse, sources, run_tag)
+
+
+def corrected(feeds: Frames) -> Frames:
+    """The feeds as bronze accepts them: no null customer id, and each order once in a run."""
+    return {
+        "customer_feed": feeds["customer_feed"].where("id IS NOT NULL"),
+        "order_feed": mergeable(feeds["order_feed"], ["run_tag", "order_id"], ORDER_RANKING),
+    }
 
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +83,43 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_mart(warehouse)
 
 
+def etl_run_keep_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's mart when even an old customer row becomes a current version."""
+    extract = Extract(spark, data_dir)
+    warehouse = warehouse_with_dimension(extract)
+    with_stale_policy(REPORTING, StalePolicy.KEEP).catch_up(warehouse, extract.feeds())
+    return gold.read_mart(warehouse)
+
+
+def etl_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after the runs that bronze refused are corrected and loaded behind the others.
+
+    ``caught_up`` marks the rows of those runs, and ``in_view`` the rows that the BI view shows. The
+    catch-up and the reader each start from an empty catalog, as a later process would.
+    """
+    extract = Extract(spark, data_dir)
+    warehouse = warehouse_with_dimension(extract)
+    GUARDED.catch_up(warehouse, extract.feeds())
+    late_runs = GUARDED.catch_up(_from_storage_alone(warehouse), corrected(extract.feeds())).loaded
+
+    reader = _from_storage_alone(warehouse)
+    view = reader.read_view().withColumnRenamed("delivery_date", "deliver_date")
+    mart = gold.read_mart(reader)
+    # The view has no run tag, and an older run may have the very same figures.
+    is_newest = F.col("run_tag") == mart.agg(F.max("run_tag")).scalar()
+    shown = view.select(F.struct(*SALES).alias("shown"))
+    return mart.join(shown, F.struct(*SALES) == shown.shown, "left").select(
+        *mart.columns,
+        F.col("run_tag").isin(late_runs).alias("caught_up"),
+        (is_newest & shown.shown.isNotNull()).alias("in_view"),
+    )
+
+
+def _from_storage_alone(warehouse: Warehouse) -> Warehouse:
+    warehouse.drop()
+    return warehouse.reopened()
+
+
 def etl_run_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds run by run with offending rows set aside, and return every run's mart."""
     extract = Extract(spark, data_dir)

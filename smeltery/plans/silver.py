@@ -4,10 +4,13 @@ Dimension and facts are both judged before either is published, so a run that fa
 the dimension as it was.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.type2 import StalePolicy
 from smeltery.plans.entities import CUSTOMERS, LAST_REPORTED
 from smeltery.plans.facts import FACT_COLUMNS, key_orders
 from smeltery.plans.layered import Layer, Step
@@ -55,12 +58,17 @@ def screen_facts(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     return facts.select(*FACT_COLUMNS, reason.alias("reason"))
 
 
-# One run at a time. Facts are keyed against the very files that become the published dimension.
-ALL_FACTS = Layer(
-    Step("customer_changes", CUSTOMERS.changes, [DIM_CUSTOMER, "customer"]),
-    Step(DIM_CUSTOMER, CUSTOMERS.apply, [DIM_CUSTOMER, "customer_changes"]),
-    Step(FCT_ORDERS, key_orders, ["orders", "dim_customer"]),
-)
+def all_facts(stale: StalePolicy) -> Layer:
+    """One run at a time, with facts keyed against the very files that become the dimension."""
+    changes = partial(CUSTOMERS.changes, stale=stale)
+    return Layer(
+        Step("customer_changes", changes, [DIM_CUSTOMER, "customer"]),
+        Step(DIM_CUSTOMER, CUSTOMERS.apply, [DIM_CUSTOMER, "customer_changes"]),
+        Step(FCT_ORDERS, key_orders, ["orders", "dim_customer"]),
+    )
+
+
+ALL_FACTS = all_facts(StalePolicy.DROP)
 # Any number of runs at once, with the dimension rewritten a single time. It is published last, so
 # that a load which stops before that can be repeated from the same dimension.
 SCREENED_FACTS = Layer(

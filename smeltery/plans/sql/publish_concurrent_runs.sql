@@ -1,13 +1,5 @@
-WITH refitted AS (
-    SELECT id, max(run_tag) AS run_tag
-    FROM all_versions SEMI JOIN incoming_versions USING (id)
-    GROUP BY id, valid_from
-)
-SELECT table_name, run_tag, count(*) AS num_rows, count(DISTINCT id) AS num_customers
-FROM (
-    SELECT 'customer' AS table_name, id, run_tag FROM customer_feed
-    UNION ALL SELECT 'orders', customer_id, run_tag FROM order_feed
-    UNION ALL SELECT 'dim_customer', id, run_tag FROM refitted
-    UNION ALL SELECT 'dim_customer', id, run_tag
-              FROM dim_customer_prior ANTI JOIN incoming_versions USING (id))
-GROUP BY ALL
+SELECT run_tag, count(*) FILTER (NOT is_order) AS customer_rows, count(*) FILTER (is_order) AS order_rows,
+       0::BIGINT AS lost_updates, 0::BIGINT AS unkeyed_orders, 0::BIGINT AS uncounted_facts
+FROM (SELECT run_tag, false AS is_order FROM customer_feed UNION ALL SELECT run_tag, true FROM order_feed)
+ANTI JOIN refused_runs USING (run_tag)
+GROUP BY run_tag

@@ -1,15 +1,17 @@
-"""Jobs on stored tables: set-up, partition replacement, merges, retention and joint publishing."""
+"""Jobs on stored tables: set-up, partition replacement, merges, retention and compaction."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from functools import partial
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present
+from smeltery.functions.times import month_of
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.operators.sets import union_all
-from smeltery.plans.dimension import warehouse_with_dimension
 from smeltery.plans.entities import CUSTOMERS, ORDER_RANKING
 from smeltery.plans.publishing import Dataset, publish
 from smeltery.quality.gate import QUALITY_RESULTS
@@ -17,7 +19,7 @@ from smeltery.session import concurrently
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import CUSTOMER_FEED, ORDER_FEED
 from smeltery.storage.scratch import materialize, materialized
-from smeltery.storage.tables import PartitionedTable, Table, TableSpec, retry_on_conflict
+from smeltery.storage.tables import PartitionedTable, TableSpec, retry_on_conflict
 from smeltery.storage.warehouse import (
     BRONZE_CUSTOMER,
     BRONZE_ORDERS,
@@ -28,10 +30,16 @@ from smeltery.storage.warehouse import (
 )
 
 ORDERS_BY_ID = TableSpec("orders_by_id", ORDER_FEED, keys=("order_id",))
-CUSTOMER_VERSIONS = TableSpec("customer_versions", CUSTOMER_FEED, keys=("id", "datetime_updated"))
+CUSTOMER_VERSIONS = TableSpec(
+    "customer_versions",
+    CUSTOMER_FEED | {"month": "string"},
+    partition_by="month",
+    keys=("id", "datetime_updated"),
+)
 FCT_ORDERS_ARCHIVE = FCT_ORDERS.named("fct_orders_archive")
 
 LIVE_PARTITIONS = 3
+TARGET_FILE_BYTES = 128 << 20
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
@@ -94,12 +102,47 @@ def mergeable(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> D
     return greatest_per_key(rows.where(has_key), keys, ranking).union(rows.where(~has_key))
 
 
-def merge_each_run(table: Table, feed: DataFrame, ranking: Sequence[str]) -> None:
-    """Merge a feed into a table that holds each key once, one run at a time and oldest first."""
+def merge_each_run(table: PartitionedTable, feed: DataFrame, ranking: Sequence[str]) -> None:
+    """Merge a feed into a table that holds each key once, one run at a time and oldest first.
+
+    A row's key must decide its partition. A run then reads and writes only those of its own rows.
+    """
     batches = mergeable(feed, ["run_tag", *table.spec.keys], ranking)
     with materialized(table.spark, batches, partition_by="run_tag") as by_run:
-        for (run_tag,) in sorted(by_run.select("run_tag").distinct().collect()):
-            table.upsert(by_run.where(by_run.run_tag == run_tag))
+        touched = by_run.groupBy("run_tag").agg(F.collect_set(table.spec.partition_by))
+        for run_tag, partitions in sorted(touched.collect()):
+            table.upsert(by_run.where(by_run.run_tag == run_tag), partitions)
+
+
+def compact(
+    table: PartitionedTable, retention: timedelta, target_bytes: int = TARGET_FILE_BYTES
+) -> list[str]:
+    """Rewrite the partitions that have more files than their size calls for, and return them.
+
+    Each is switched over by one rename. Replaced versions then expire as far as ``retention``
+    allows. Those written by other processes are left, and :meth:`Table.superseded` lists them.
+    """
+    sizes = sorted(table.file_sizes().items())
+    needed = ((value, files, -(-size // target_bytes)) for value, (files, size) in sizes)
+    wanted = {value: enough for value, files, enough in needed if files > enough}
+
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        # Its place in its file sends a row to the same task again after a lost executor.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        first_task = _per_partition(table, zip(wanted, accumulate(wanted.values(), initial=0)))
+        task = (first_task + F.pmod(place, _per_partition(table, wanted.items()))).cast("int")
+        return rows.withColumn("_task", task).repartitionById(sum(wanted.values()), "_task")
+
+    if wanted:
+        table.update(one_task_per_file, list(wanted))
+    table.expire(retention)
+    return list(wanted)
+
+
+def _per_partition(table: PartitionedTable, numbers: Iterable[tuple[str, int]]) -> Column:
+    """The number that is given for a row's partition."""
+    by_value = F.create_map(*map(F.lit, chain(*numbers))).cast("map<string, bigint>")
+    return by_value[F.col(table.spec.partition_by)]
 
 
 def archive_partitions(live: PartitionedTable, archive: PartitionedTable, keep: int) -> list[str]:
@@ -122,17 +165,6 @@ def archive_partitions(live: PartitionedTable, archive: PartitionedTable, keep:
     return retry_on_conflict(attempt)
 
 
-def publish_runs(warehouse: Warehouse, customers: DataFrame, orders: DataFrame) -> None:
-    """Land some runs and fit their customers into the dimension, alongside any other writer.
-
-    Writers of different runs touch different bronze partitions. In the dimension the later one
-    starts over from the earlier one's result, and fitting gives the same history in either order.
-    """
-    landed = publish(warehouse, Dataset(BRONZE_CUSTOMER, customers)).rows.select(*CUSTOMER_FEED)
-    warehouse.table(DIM_CUSTOMER).update(lambda stored: CUSTOMERS.fit(stored, landed))
-    publish(warehouse, Dataset(BRONZE_ORDERS, orders))
-
-
 def ddl_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A set-up drill: create, fill, create again, describe what survived, and tear down."""
     extract = Extract(spark, data_dir)
@@ -175,8 +207,11 @@ def publish_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table with one row per customer version, built by merging each run on id and time."""
     table = Warehouse.temporary(spark).table(CUSTOMER_VERSIONS)
-    merge_each_run(table, Extract(spark, data_dir).customer_feed, CUSTOMERS.tie_breakers)
-    return table.read()
+    # Rows without a time never match, so each run's can have a partition that is never rewritten.
+    month = F.coalesce(month_of("datetime_updated").cast("string"), F.expr("'none in ' || run_tag"))
+    feed = Extract(spark, data_dir).customer_feed.withColumn("month", month)
+    merge_each_run(table, feed, CUSTOMERS.tie_breakers)
+    return table.read().drop("month")
 
 
 def partition_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,31 +228,21 @@ def partition_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest run and a backfill of all earlier ones at the same time.
-
-    Returns:
-        The rows and distinct customers that each table then holds per run, which are the same
-        however the two writers interleave.
-    """
-    extract = Extract(spark, data_dir)
-    warehouse = warehouse_with_dimension(extract)
-    customers, orders = extract.customer_feed, extract.order_feed
-    run_tags = customers.select("run_tag").union(orders.select("run_tag"))
-    (newest,) = run_tags.agg(F.max("run_tag")).first()
-    scheduled = F.col("run_tag") == newest
-    concurrently(
-        spark,
-        partial(publish_runs, warehouse, customers.where(scheduled), orders.where(scheduled)),
-        partial(publish_runs, warehouse, customers.where(~scheduled), orders.where(~scheduled)),
-    )
-    id_columns = [(BRONZE_CUSTOMER, "id"), (BRONZE_ORDERS, "customer_id"), (DIM_CUSTOMER, "id")]
-    published = union_all(
-        warehouse.table(spec)
-        .read()
-        .select(F.lit(spec.name).alias("table_name"), "run_tag", F.col(id_column).alias("id"))
-        for spec, id_column in id_columns
-    )
-    return published.groupBy("table_name", "run_tag").agg(
-        F.count("*").alias("num_rows"), F.count_distinct("id").alias("num_customers")
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order feed in small files, compact it, and report each run's rows and files."""
+    table = Warehouse.temporary(spark).table(TableSpec("order_rows", ORDER_FEED, "run_tag"))
+    writers = max(8, spark.sparkContext.defaultParallelism)
+    table.replace(Extract(spark, data_dir).order_feed.repartition(writers))
+    before = table.file_sizes()
+    compact(table, retention=timedelta(0))
+    figures = {
+        "files_before": {run: files for run, (files, _) in before.items()},
+        "bytes_before": {run: size for run, (_, size) in before.items()},
+        "files_after": {run: table.stored_files(run) for run in before},
+    }
+    return (
+        table.read()
+        .groupBy("run_tag")
+        .agg(F.count("*").alias("num_rows"), F.count_distinct("order_id").alias("num_orders"))
+        .withColumns({name: _per_partition(table, runs.items()) for name, runs in figures.items()})
     )

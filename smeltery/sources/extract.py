@@ -19,6 +19,7 @@ TABLES = {
     ),
     "order_bucket": schemas.LINE | schemas.RUN,
     "quality_rules": {"rule_id": "bigint"} | schemas.RULE,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 DATABASE_PREFIX = "database:"

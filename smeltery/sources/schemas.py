@@ -26,6 +26,7 @@ ORDER = {
 SALES = {"deliver_date": "date", "state_id": "string", "num_orders": "bigint"}
 LINE = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
 RULE = {"dataset": "string", "rule_type": "string", "column_name": "string"}
+ERASURE_REQUEST = {"request_id": "bigint", "customer_id": "bigint", "requested_at": "timestamp_ntz"}
 
 RUN = {"run_tag": "string"}
 AUDIT = {"etl_inserted": "timestamp"} | RUN

@@ -29,6 +29,11 @@ arrivals AS (
         ORDER BY datetime_updated DESC, run_tag DESC, state_id DESC, last_name DESC,
                  first_name DESC, datetime_created DESC) = 1
 ),
+-- The runs that fail a bronze gate.
+refused_runs AS (
+    SELECT run_tag FROM customer_feed WHERE id IS NULL
+    UNION SELECT run_tag FROM order_feed GROUP BY run_tag, order_id HAVING count(order_id) > 1
+),
 -- One current version per customer.
 stored_customers AS (
     SELECT id AS customer_id, customer_surrogate_id, state_id

@@ -43,7 +43,8 @@ def test_a_warehouse_from_setup_to_teardown(spark, run, shop, tmp_path):
         "order_feed": [order("a", 2), order("b", 3), order("c", 1, run_tag="r2")],
     }
     run("setup")
-    run("catch-up", write_extract(tmp_path / "extract", feeds), status=1)
+    fates = run("catch-up", write_extract(tmp_path / "extract", feeds), status=1)
+    assert fates == "r1 refused\nr2 loaded\n"
     assert "sales_mart" in run("status")
     assert bag(shop.read_view()) == bag([("NY", None, 1)])
     run("resume", "r2")
@@ -60,6 +61,10 @@ def test_a_warehouse_from_setup_to_teardown(spark, run, shop, tmp_path):
 
     assert run("archive", "--keep", "1") == "r1\n"
     assert "dim_customer/v000001" in run("superseded")
+    run("withdraw", "r2", status=1)
+    run("compact")
+    run("erase", write_extract(tmp_path / "requests", {"erasure_requests": [(1, 2, None)]}))
+    assert "dim_customer" not in run("superseded") and "NY" in run("view")
     run("teardown")
     assert not spark.catalog.databaseExists(shop.database)
 

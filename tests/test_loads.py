@@ -6,14 +6,23 @@ from dataclasses import replace
 import pytest
 
 from smeltery.cli import POLICIES
-from smeltery.plans import bronze, facts, gold, loads, quarantine, silver, upkeep
-from smeltery.plans.dimension import warehouse_with_dimension
+from smeltery.operators.type2 import StalePolicy
+from smeltery.plans import backfill, bronze, facts, gold, loads, quarantine, silver, upkeep
+from smeltery.plans.dimension import infer_members, rebuild_history, warehouse_with_dimension
 from smeltery.plans.layered import Layer, MissingInputError, Step
 from smeltery.quality.gate import QUALITY_RESULTS, Gate, GateError
+from smeltery.session import Background
 from smeltery.sources.extract import TABLES, Extract
-from smeltery.sources.schemas import CUSTOMER_FEED, CUSTOMER_VERSION, ORDER_FEED, SURROGATE
+from smeltery.sources.schemas import (
+    CUSTOMER_FEED,
+    CUSTOMER_VERSION,
+    ORDER_FEED,
+    SURROGATE,
+    VALIDITY,
+)
 from smeltery.storage.warehouse import BRONZE_ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART
 from tests.support import (
+    OPEN_END,
     Stopped,
     assert_matches_definition,
     bag,
@@ -24,6 +33,7 @@ from tests.support import (
     order,
     stop_after_publishing,
     version,
+    written_plans,
 )
 
 
@@ -44,6 +54,7 @@ def test_a_scheduled_load_is_tagged_with_its_minute_and_stamped(spark, warehouse
     run_tag = loads.run_scheduled_load(spark, sources, warehouse.folder.uri, warehouse.database)
     assert re.fullmatch(r"\d{4}(-\d\d){4}", run_tag)
     assert bag(gold.read_mart(warehouse)) == bag([(run_tag, day(2).date(), "NY", 2)])
+    assert bag(spark.table("bi.sales_mart")) == bag([("NY", day(2).date(), 2)])
     assert warehouse.table(FCT_ORDERS).read().where("etl_inserted IS NOT NULL").count() == 2
     assert bag(warehouse.table(QUALITY_RESULTS).read(), "dataset", "run_tag", "success") == bag(
         [(table.spec.name, run_tag, True) for table in warehouse.layer_tables()]
@@ -103,7 +114,7 @@ def test_a_stopped_catch_up_can_be_started_again(warehouse, feeds, policy, table
     with stop_after_publishing(table), pytest.raises(Stopped):
         load.catch_up(warehouse, sources)
     restarted = warehouse.reopened()
-    assert load.catch_up(restarted, sources) == {}
+    assert load.catch_up(restarted, sources).refusals == {}
     assert row_counts(restarted) == [2] * 5
     assert bag(gold.read_mart(restarted)) == bag([("r1", None, "NY", 1), ("r2", None, "CA", 1)])
     assert bag(restarted.table(FCT_ORDERS).read(), "order_id", *SURROGATE) == bag(
@@ -111,10 +122,77 @@ def test_a_stopped_catch_up_can_be_started_again(warehouse, feeds, policy, table
     )
 
 
+@pytest.mark.parametrize("policy", ["strict", "reporting", "quarantining"])
+def test_a_run_that_comes_after_a_newer_one_is_still_loaded_once(warehouse, feeds, policy):
+    load = POLICIES[policy]
+    customers = [customer(1, day(2), "CA", "r2"), customer(1, day(1), "NY", "r1")]
+    orders = [order("b", 1, run_tag="r2"), order("a", 1, run_tag="r1"), order("c", 1, run_tag="")]
+    assert load.catch_up(warehouse, feeds(customers[:1], orders[:1])).loaded == ["r2"]
+    report = load.catch_up(warehouse.reopened(), feeds(customers, orders))
+    assert report.statuses == {"": "refused", "r1": "loaded", "r2": "finished"}
+    assert bag(gold.read_mart(warehouse)) == bag([("r1", None, "CA", 1), ("r2", None, "CA", 1)])
+
+    versions = [table.versions() for table in warehouse.layer_tables()]
+    assert load.catch_up(warehouse, feeds(customers, orders)).finished == ["r1", "r2"]
+    assert [table.versions() for table in warehouse.layer_tables()] == versions
+
+
+def test_a_refused_run_stays_refused_until_it_is_corrected(warehouse, feeds):
+    orders = [order("a", 1), order("a", 1), order("b", 1, run_tag="r2")]
+    sources = feeds([customer(1, day(1), run_tag="r2")], orders)
+    fates = [loads.STRICT.catch_up(warehouse, sources).statuses for _ in range(2)]
+    assert fates == [{"r1": "refused", "r2": "loaded"}, {"r1": "refused", "r2": "finished"}]
+    assert loads.STRICT.catch_up(warehouse, loads.corrected(sources)).loaded == ["r1"]
+    warehouse.drop()
+    assert bag(warehouse.reopened().read_view()) == bag([("NY", None, 1)])
+
+
+def test_a_scheduled_load_can_keep_stale_rows(spark, warehouse, feeds):
+    warehouse.table(DIM_CUSTOMER).replace(frame(spark, CUSTOMER_VERSION, [version(1, day(5))]))
+    place = warehouse.folder.uri, warehouse.database
+    sources = feeds([customer(1, day(1), "CA")], [order("a", 1)])
+    loads.run_scheduled_load(spark, sources, *place, "r1", load=loads.REPORTING, stale="keep")
+    assert bag(gold.read_mart(warehouse)) == bag([("r1", None, "NY", 1), ("r1", None, "CA", 1)])
+    with pytest.raises(ValueError, match="quarantining"):
+        loads.with_stale_policy(loads.QUARANTINING, StalePolicy.KEEP)
+
+
+@pytest.mark.parametrize(
+    "load", [loads.STRICT, loads.QUARANTINING, loads.with_stale_policy(loads.STRICT, "keep")]
+)
+def test_a_real_customer_replaces_a_placeholder_however_old(warehouse, feeds, load):
+    early = feeds([], [order("a", 1, datetime_order_placed=day(9))])
+    infer_members(warehouse, early["order_feed"], early["customer_feed"])
+    sources = feeds([customer(1, day(2), "CA")], [order("b", 1)])
+    load.run(warehouse, sources, "r2")
+    assert bag(gold.read_mart(warehouse)) == bag([("r2", None, "CA", 1)])
+
+    history = bag([(None, False, day(9), day(9)), ("CA", True, day(2), OPEN_END)])
+    assert bag(warehouse.table(DIM_CUSTOMER).read(), "state_id", *VALIDITY) == history
+    rebuild_history(warehouse, sources["customer_feed"])
+    assert bag(warehouse.table(DIM_CUSTOMER).read(), "state_id", *VALIDITY) == history
+
+
+def test_a_reader_sees_only_whole_runs_while_two_loads_publish(spark, warehouse, feeds):
+    runs = ["r1", "r2", "r3", "r4"]
+    customers = [customer(n, day(1), run_tag=tag) for n, tag in enumerate(runs)]
+    orders = [order(f"{tag}{k}", n, run_tag=tag) for n, tag in enumerate(runs) for k in range(40)]
+    sources = feeds([*customers, customer(None, day(1), run_tag="r2")], orders)
+    tables = [warehouse.table(spec) for spec in (BRONZE_ORDERS, FCT_ORDERS)]
+    sizes = set()
+    with Background(spark) as thread:
+        loading = thread.start(backfill.backfill_beside_newest, warehouse, loads.STRICT, sources)
+        while not loading.done():
+            sizes.update(size for table in tables for size in bag(table.read(), "run_tag").values())
+    assert [report.loaded for report in loading.result()] == [["r4"], ["r1", "r3"]]
+    assert sizes == {40} and tables[0].partitions() == ["r1", "r3", "r4"]
+    assert bag(warehouse.table(DIM_CUSTOMER).read(), "id") == bag([(0,), (2,), (3,)])
+
+
 def test_every_order_row_is_either_a_fact_or_set_aside(spark, messy_extract):
     extract = Extract(spark, messy_extract)
     warehouse = warehouse_with_dimension(extract)
-    assert loads.QUARANTINING.catch_up(warehouse, extract.feeds()) == {}
+    assert loads.QUARANTINING.catch_up(warehouse, extract.feeds()).refusals == {}
     fates = [FCT_ORDERS, FCT_ORDERS.quarantine, BRONZE_ORDERS.quarantine]
     kept = [bag(warehouse.table(spec).read(), *ORDER_FEED) for spec in fates]
     assert sum(kept, bag([])) == bag(extract.order_feed)
@@ -149,7 +227,10 @@ def test_a_repair_republishes_only_the_partitions_that_change(spark, warehouse):
     table = warehouse.table(FCT_ORDERS)
     before = table.replace(frame(spark, TABLES["fct_orders_prior"], stored))
     dimension = frame(spark, CUSTOMER_VERSION, [version(1, day(1))])
-    facts.repair_facts(table, dimension, frame(spark, CUSTOMER_FEED, []))
+    with written_plans(spark) as plans:
+        facts.repair_facts(table, dimension, frame(spark, CUSTOMER_FEED, []))
+    (in_full,) = [plan for plan in plans if "item_name" in plan]
+    assert "run_tag=r2" in in_full and "run_tag=r1" not in in_full
     assert table.versions() == {"r1": 1, "r2": 2}
     assert bag(table.read(), "order_id", *SURROGATE) == bag([("a", key), ("b", None), ("c", key)])
     assert bag(table.read().drop(*SURROGATE)) == bag(before.drop(*SURROGATE))

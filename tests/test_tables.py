@@ -1,6 +1,7 @@
 """Publishing: what readers see before, during and after a write, and with several writers."""
 
 import os
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from smeltery.audits.corrections import row_changes
 from smeltery.operators.merge import AmbiguousMergeError
 from smeltery.plans.publishing import Dataset, publish
-from smeltery.plans.upkeep import archive_partitions
+from smeltery.plans.upkeep import archive_partitions, compact
 from smeltery.session import concurrently
 from smeltery.sources.schemas import SALES
+from smeltery.storage.folders import VersionedFolder
 from smeltery.storage.scratch import materialized
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import SALES_MART, Warehouse
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, settings, written_plans
 
 COLUMNS = {"key": "bigint", "value": "string", "run_tag": "string"}
 BY_RUN = TableSpec("by_run", COLUMNS, partition_by="run_tag")
@@ -114,6 +116,64 @@ def test_a_writer_that_is_overtaken_starts_over(warehouse, rows):
     assert bag(table.read()) == bag([(1, "mine", "r1"), (2, "rival", "r2")])
 
 
+@pytest.mark.parametrize("rival_comes", ["before the renames", "between the renames"])
+def test_a_conflict_changes_no_partition_twice(warehouse, rows, monkeypatch, rival_comes):
+    table, rival = warehouse.table(BY_RUN), warehouse.reopened().table(BY_RUN)
+    table.replace(rows((1, "a", "r1"), (10, "b", "r2")))
+    interruptions, promote = [rows((20, "rival", "r2"))], VersionedFolder.promote
+
+    def interrupt(moment: str):
+        if interruptions and moment == rival_comes:
+            rival.replace(interruptions.pop())
+
+    def promote_and_interrupt(*arguments):
+        version = promote(*arguments)
+        interrupt("between the renames")
+        return version
+
+    def increment(stored):
+        interrupt("before the renames")
+        return stored.withColumn("key", F.col("key") + 1)
+
+    monkeypatch.setattr(VersionedFolder, "promote", promote_and_interrupt)
+    published = table.update(increment)
+    assert bag(published) == bag(table.read()) == bag([(2, "a", "r1"), (21, "rival", "r2")])
+
+
+def test_a_merge_of_large_tables_shuffles_on_its_key_three_times(spark, warehouse, rows):
+    table = warehouse.table(BY_KEY)
+    table.replace(rows((1, "a", "r1"), (2, "b", "r1")))
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, no_broadcasts), written_plans(spark) as plans:
+        table.merge(rows((2, "c", "r2"), (3, "d", "r2")))
+    assert "".join(plans).count("Exchange hashpartitioning(key") == 3
+    assert "FullOuter" in plans[-1]
+
+
+def test_compaction_keeps_every_row_and_replaced_files_for_the_retention_time(warehouse, rows):
+    table = warehouse.table(BY_RUN)
+    given = [*[(1, "the same", "r1")] * 400, (2, None, "r2")]
+    old_reader = table.replace(rows(*given).repartition(8))
+    files, size = table.file_sizes()["r1"]
+    assert compact(table, timedelta(hours=1), target_bytes=size // 2 + 1) == ["r1"]
+    assert (files, table.file_sizes()["r1"][0], table.stored_files("r1")) == (8, 2, 10)
+    assert bag(old_reader) == bag(table.read()) == bag(given)
+    assert compact(table, timedelta(0)) == ["r1"] and compact(table, timedelta(0)) == []
+    assert [table.stored_files(run) for run in ("r1", "r2")] == [1, 1]
+    assert bag(table.read()) == bag(given)
+
+
+def test_versions_that_another_process_wrote_are_listed_but_never_deleted(warehouse, rows):
+    foreign = warehouse.folder / BY_KEY.name / "v000001"
+    rows((1, "a", "r1")).write.parquet(foreign.uri)
+    table = warehouse.table(BY_KEY)
+    for value in "bc":
+        table.upsert(rows((1, value, "r2")))
+    table.expire(timedelta(0))
+    assert table.superseded() == warehouse.superseded() == [foreign.uri]
+    assert bag(table.read()) == bag([(1, "c", "r2")])
+
+
 def test_simultaneous_writers_lose_no_update(spark, warehouse, rows):
     table = warehouse.table(BY_KEY)
     given = [(key, "a", "r1") for key in range(5)]
