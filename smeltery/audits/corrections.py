@@ -38,14 +38,15 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 def dim_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the feed did to the published dimension, for systems that keep a copy of it.
 
-    Unlike the merge's change set, it leaves out rows that were overwritten with the same values.
+    Unlike the merge's change set, it leaves out rows of which only the ``run_tag`` was renewed.
     """
     extract = Extract(spark, data_dir)
     warehouse = warehouse_with_dimension(extract)
     table = warehouse.table(DIM_CUSTOMER)
     before = table.read_versions(table.versions())
     merge_customer_batch(Gate(warehouse), extract.customer_feed, StalePolicy.DROP)
-    return row_changes(before, table.read(), DIM_CUSTOMER.keys)
+    changes = row_changes(before, table.read(), DIM_CUSTOMER.keys)
+    return changes.where(~changes.changed_columns.eqNullSafe("run_tag"))
 
 
 def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,4 +26,4 @@ SELECT * FROM (
            n.*
     FROM written n LEFT JOIN dim_customer_prior o USING (customer_surrogate_id)
 )
-WHERE changed_columns IS DISTINCT FROM ''
+WHERE changed_columns IS NULL OR changed_columns NOT IN ('', 'run_tag')

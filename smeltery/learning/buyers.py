@@ -56,17 +56,19 @@ def segment_buyers(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return placed.select(*buyers.columns, F.col("prediction").alias("segment"))
 
 
-def score_repeat_purchases(orders: DataFrame, scoring_day: date) -> DataFrame:
+def score_repeat_purchases(
+    orders: DataFrame, scoring_day: date, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Each earlier buyer's chance of ordering within 30 days from ``scoring_day``.
 
-    A logistic regression learns from the same question asked one and two periods earlier, whose
-    answers are known by ``scoring_day``. ``bought_again`` is what then really happened.
+    A logistic regression learns from the same question asked in each of the ``training_periods``
+    before, which bounds its examples. ``bought_again`` is what then really happened.
     """
     days = materialize(order_days(orders))
     examples = materialize(
         union_all(
             _buyers_as_of(days, scoring_day - timedelta(days=HORIZON_DAYS * periods))
-            for periods in range(1, TRAINING_PERIODS + 1)
+            for periods in range(1, training_periods + 1)
         )
         .groupBy("habits", F.col("bought_again").cast("double").alias("label"))
         .count()

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import clean_lower, clean_upper
@@ -20,9 +20,6 @@ FORECAST_DAYS = 14
 # Each trait's level is drawn towards another, as if this many more orders had shown that one.
 _PRIOR_ORDERS = 10
 _LEANS_ON = {"weekday": "usual", "state": "usual", "kind": "usual", "item": "kind"}
-# Whole weeks, so that every weekday counts alike.
-_LEVEL_DAYS = 28
-_PROFILE_DAYS = 84
 
 
 def estimate_delivery_hours(orders: DataFrame, today: date) -> DataFrame:
@@ -76,10 +73,17 @@ def _totals_by_trait(known: DataFrame, traits: list[str]) -> dict[str, DataFrame
     return {trait: materialize(cells.select(trait, "total", "orders").dropna()) for trait in traits}
 
 
-def forecast_deliveries(daily: DataFrame, first_day: date, days: int) -> DataFrame:
+def forecast_deliveries(
+    daily: DataFrame,
+    first_day: date,
+    days: int,
+    level_half_life: timedelta = timedelta(days=10),
+    profile_half_life: timedelta = timedelta(weeks=6),
+) -> DataFrame:
     """Forecast each state's deliveries from its recent level and the shop's weekday profile.
 
-    The profile is shared by all states, since a small state's own is mostly noise.
+    The profile is shared by all states, since a small state's own is mostly noise. All history
+    counts, with a weight that halves every half-life.
 
     Args:
         daily: ``num_orders`` per ``state_id`` and ``deliver_date``. Rows from ``first_day`` on are
@@ -89,18 +93,23 @@ def forecast_deliveries(daily: DataFrame, first_day: date, days: int) -> DataFra
     history = daily.where(age > 0)
     weekday = F.weekday("deliver_date")
 
+    def weighted_orders(half_life: timedelta) -> Column:
+        # Weights fall week by week, so that every weekday counts alike.
+        return F.col("num_orders") * F.pow(_weekly_decay(half_life), F.floor((age - 1) / 7))
+
     # One order is added to each weekday, so that a short history rules out none of them.
     weekday_orders = [
-        1 + F.zeroifnull(F.sum(F.when(weekday == day, F.col("num_orders")))) for day in range(7)
+        1 + F.zeroifnull(F.sum(F.when(weekday == day, weighted_orders(profile_half_life))))
+        for day in range(7)
     ]
-    profile = history.where(age <= _PROFILE_DAYS).agg(
-        F.array(*(7 * orders / sum(weekday_orders) for orders in weekday_orders))
-    )
-    level = F.sum(F.when(age <= _LEVEL_DAYS, F.col("num_orders")).otherwise(0)) / _LEVEL_DAYS
+    profile = history.agg(F.array(*(7 * orders / sum(weekday_orders) for orders in weekday_orders)))
+    decay = _weekly_decay(level_half_life)
+    weighted_days = history.agg(7 * (1 - F.pow(decay, F.max(age) / 7)) / (1 - decay))
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     forecast = (
         history.groupBy("state_id")
-        .agg(level.alias("level"))
+        .agg(F.sum(weighted_orders(level_half_life)).alias("orders"))
+        .withColumn("level", F.col("orders") / weighted_days.scalar())
         .withColumn("deliver_date", F.explode(horizon))
         .withColumn("forecast_orders", F.col("level") * F.get(profile.scalar(), weekday))
     )
@@ -114,6 +123,10 @@ def forecast_deliveries(daily: DataFrame, first_day: date, days: int) -> DataFra
     )
 
 
+def _weekly_decay(half_life: timedelta) -> float:
+    return 0.5 ** (timedelta(weeks=1) / half_life)
+
+
 def delivery_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual hours to delivery for the orders placed since 1 May 2024."""
     extract = Extract(spark, data_dir)

@@ -25,6 +25,7 @@ OFFERS = 5
 _PURCHASE = ["customer_id", "item_id"]
 # The part of every taste that is plain popularity, so that no product is ruled out.
 _COMMON_SHARE = 0.2
+_PLACES_PER_BLOCK = 4096
 
 
 def recommend(
@@ -110,9 +111,18 @@ def _charts(log_chances: DataFrame, names: list[str]) -> DataFrame:
 def _first_unbought(
     favourites: DataFrame, charts: DataFrame, purchases: DataFrame, offers: int
 ) -> DataFrame:
-    """Whoever bought n products finds enough others among a chart's first n + ``offers``."""
-    places = F.explode(F.sequence(F.lit(1), favourites.bought + offers)).alias("place")
-    wanted = materialize(favourites.select("customer_id", "taste", places))
+    """Whoever bought n products finds enough others among a chart's first n + ``offers``.
+
+    The places are dealt out in blocks, since a shared account may have bought nearly everything.
+    """
+    last = F.col("bought") + offers
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK)))
+    block = F.sequence("first", F.least(F.col("first") + (_PLACES_PER_BLOCK - 1), last))
+    wanted = materialize(
+        favourites.withColumn("first", firsts)
+        .repartition("customer_id", "first")
+        .select("customer_id", "taste", F.explode(block).alias("place"))
+    )
     unbought = lookup(wanted, charts, ["taste", "place"], "inner").join(
         purchases, _PURCHASE, "left_anti"
     )

@@ -45,21 +45,22 @@ def pair_lift(entries: DataFrame, items_per_tile: int = 64) -> DataFrame:
 
 
 def _shared_baskets(presence: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each item falls in one stripe of its page, and each tile matches one stripe with another."""
+    """Each item falls in one stripe of its page, which meets itself and each later one once."""
     stripes = F.coalesce("stripes", F.lit(1))
-    own_stripe = F.pmod(F.xxhash64("item"), stripes)
-    every_stripe = F.explode(F.sequence(F.lit(0), stripes - 1))
+    own = F.pmod(F.xxhash64("item"), stripes)
+    later, earlier = F.explode(F.sequence(own, stripes - 1)), F.explode(F.sequence(F.lit(0), own))
     striped = lookup(presence, pages.where("stripes > 1"), _PAGE)
-    left = striped.select(*_PAGE, own_stripe, every_stripe, "item", "slots").toDF(
-        *_PAGE, "stripe_a", "stripe_b", "item_a", "slots_a"
+    left = striped.select(*_PAGE, own, later, "item", "slots").toDF(
+        *_PAGE, "stripe_a", "stripe_b", "one", "slots_a"
     )
-    right = striped.select(*_PAGE, every_stripe, own_stripe, "item", "slots").toDF(
-        *_PAGE, "stripe_a", "stripe_b", "item_b", "slots_b"
+    right = striped.select(*_PAGE, earlier, own, "item", "slots").toDF(
+        *_PAGE, "stripe_a", "stripe_b", "other", "slots_b"
     )
     shared = F.bit_count(F.col("slots_a").bitwiseAND(F.col("slots_b")))
+    pair = F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
     return (
         left.join(right.hint("merge"), [*_PAGE, "stripe_a", "stripe_b"])
-        .where((shared > 0) & (F.col("item_a") < F.col("item_b")))
-        .groupBy("item_a", "item_b")
+        .where((shared > 0) & F.expr("stripe_a < stripe_b OR one < other"))
+        .groupBy(*pair)
         .agg(F.sum(shared).alias("num_baskets"))
     )

@@ -12,6 +12,8 @@ from smeltery.storage.scratch import materialize
 BASELINE_WEEKS = 4
 # In standard deviations.
 USUAL_DEVIATION = 3
+# The data starts with the first day that has this share of a usual day's deliveries.
+_COVERED_SHARE = 0.25
 
 
 def daily_deliveries(extract: Extract) -> DataFrame:
@@ -40,35 +42,47 @@ def sales_mart_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_mart_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a state's deliveries are far from those of its four weeks before.
+    """The days on which a state's deliveries are far from those of its four weeks before."""
+    return unusual_days(materialize(daily_deliveries(Extract(spark, data_dir))))
 
-    The mean of the same weekday is expected. A lost or doubled export shows here although it passes
-    every gate. Days without any delivery count too, up to the last day on which there was one.
+
+def unusual_days(daily: DataFrame) -> DataFrame:
+    """The days whose ``num_orders`` is far from the mean of the same weekday in the weeks before.
+
+    A lost or doubled export shows here although it passes every gate. Days without any delivery
+    count too, up to the last day on which there was one. Only weeks that the data covers make a
+    baseline, and stray early dates do not count as its start. A day without one is never flagged.
     """
-    daily = materialize(daily_deliveries(Extract(spark, data_dir)))
+    totals = daily.groupBy("deliver_date").agg(F.sum("num_orders").cast("double").alias("orders"))
+    usual = totals.agg(F.sum(totals.orders * totals.orders) / F.sum("orders")).scalar()
+    first_busy_day = F.min(F.when(F.col("is_busy"), F.col("deliver_date")))
+    start, end = (
+        totals.withColumn("is_busy", F.col("orders") >= _COVERED_SHARE * usual)
+        .agg(F.unix_date(first_busy_day), F.unix_date(F.max("deliver_date")))
+        .first()
+    )
+    day = F.unix_date("deliver_date")
     weeks_on = F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))).alias("weeks_on")
     is_baseline = F.col("weeks_on") > 0
 
     def orders(counts: Column) -> Column:
-        return F.sum(F.when(counts, daily.num_orders).otherwise(0))
+        return F.sum(F.when(counts, F.col("num_orders")).otherwise(0))
 
+    weeks = F.least(F.floor((day - start) / 7), F.lit(BASELINE_WEEKS))
+    expected = F.try_divide("earlier_orders", weeks)
+    # Counts vary by about their square root, and so does their mean. The 1 calms quiet states.
+    variance = (expected + 1) * F.try_divide(weeks + 1, weeks)
+    deviation = (F.col("num_orders") - expected) / F.sqrt(variance)
     # Each day is also sent to the later days that it is a baseline for.
     later_day = F.date_add("deliver_date", 7 * F.col("weeks_on"))
-    compared = (
-        daily.select("*", weeks_on)
+    return (
+        daily.where(day >= start)
+        .select("*", weeks_on)
         .groupBy("state_id", later_day.alias("deliver_date"))
-        .agg(
-            orders(~is_baseline).alias("num_orders"),
-            (orders(is_baseline) / BASELINE_WEEKS).alias("expected_orders"),
-        )
-    )
-    # Counts vary by about their square root. The 1 keeps quiet states from raising alarms.
-    deviation = (compared.num_orders - compared.expected_orders) / F.sqrt(
-        compared.expected_orders + 1
-    )
-    is_past = F.col("deliver_date") <= daily.agg(F.max("deliver_date")).scalar()
-    return compared.withColumn("deviation", deviation).where(
-        is_past & (F.abs("deviation") > USUAL_DEVIATION)
+        .agg(orders(~is_baseline).alias("num_orders"), orders(is_baseline).alias("earlier_orders"))
+        .withColumns({"expected_orders": expected, "deviation": deviation})
+        .where((day <= end) & (F.abs("deviation") > USUAL_DEVIATION))
+        .drop("earlier_orders")
     )
 
 
