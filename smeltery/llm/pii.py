@@ -86,7 +86,7 @@ def _cut_at_mentions(texts: DataFrame) -> DataFrame:
 
 
 def _mentions(affected: DataFrame) -> DataFrame:
-    """Per mention its ``place`` in its ``row``, the length of the ``gap`` before, and its entity."""
+    """Per mention its ``place`` in its ``row``, the size of the ``gap`` before, and its entity."""
     mention = F.col("mention")
     kind = F.coalesce(
         *(F.when(mention.rlike(rf"\A(?:{kind.pattern})\z"), kind.name) for kind in KINDS),

@@ -81,7 +81,7 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used: by its site ``rule``, or else by its low-value ``category``."""
+    """Whether each page may be used: by its site ``rule``, or else by its ``category``."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES + LOW_VALUE_RULES)
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
     return judged.select(

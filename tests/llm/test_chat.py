@@ -45,7 +45,7 @@ def test_hostile_texts_come_back_exactly_and_forge_no_turn(spark, template):
         assert chat.loss_text == "".join(text for role, text in turns if role == "assistant")
         blocks = len(list(groupby(role for role, _ in turns)))
         counts = [chat.text.count(control) for control in template.controls]
-        assert counts == [blocks, blocks, len(turns) - blocks, blocks] + [0] * len(template.reserved)
+        assert counts[:4] == [blocks, blocks, len(turns) - blocks, blocks] and not any(counts[4:])
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
@@ -69,7 +69,9 @@ def test_an_endless_conversation_goes_on_in_parts_and_a_long_turn_stays_whole(sp
     assert [turn for part in parts for turn in part.turns] == [row[2:] for row in rows]
 
 
-@pytest.mark.parametrize("change", [{"escape": "<"}, {"after_block": "##"}, {"reserved": ("role",)}])
+@pytest.mark.parametrize(
+    "change", [{"escape": "<"}, {"after_block": "##"}, {"reserved": ("role",)}]
+)
 def test_a_template_that_could_be_forged_is_refused(change):
     with pytest.raises(ValueError):
         ChatTemplate(**change)

@@ -28,7 +28,8 @@ def test_every_shared_window_is_found_even_in_texts_full_of_ties(spark, gram_wor
     chance = random.Random(gram_words)
     texts = [" ".join(chance.choices("abc", k=size)) for size in range(0, 180, 3)]
     items = [" ".join(chance.choices("abc", k=size)) for size in (4, 5, 6, 7, 8, 30, 60)]
-    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items), 7, gram_words))
+    docs = documents(spark, texts)
+    found = by_id(find_contamination(docs, benchmark(spark, items), 7, gram_words))
     for doc_id, text in enumerate(texts):
         row = found[doc_id]
         covered = [at for start, end in row.spans for at in range(start, end)]
@@ -59,7 +60,8 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
         (4, 0, 0): 1,
         (5, 0, 0): 1,
     }
-    assert bag(drop_contaminated(docs, items)) == bag(docs.where("coalesce(doc_id, 0) NOT IN (1, 3)"))
+    others = docs.where("doc_id IS NULL OR doc_id NOT IN (1, 3)")
+    assert bag(drop_contaminated(docs, items)) == bag(others)
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

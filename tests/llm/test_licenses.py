@@ -67,7 +67,8 @@ def test_odd_rows_repeats_and_the_end_of_a_very_long_text(spark):
     found = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()
     assert len(found) == len(rows)
     assert all(row.matches or (row.licenses, row.category) == ([], None) for row in found)
-    assert bag([(r.doc_id, len(r.matches), r.category, *r.licenses) for r in found if r.matches]) == {
+    licensed = [(r.doc_id, len(r.matches), r.category, *r.licenses) for r in found if r.matches]
+    assert bag(licensed) == {
         (None, 6, "proprietary", "All-Rights-Reserved", "CC-BY-SA-4.0"): 1,
         (90, 1, "proprietary", "All-Rights-Reserved"): 2,
     }

@@ -45,7 +45,7 @@ def test_batches_become_sorted_runs_that_are_compacted_by_level(spark, tmp_path)
     def reopened() -> LineIndex:
         return LineIndex(spark, str(tmp_path), min_documents=2, fanout=2, buckets=2)
 
-    batches = [["header\nfirst"] * 2, ["header\nslow"], ["header\nb"], ["c\nd\ne"], ["slow\nheader"]]
+    batches = [["header\na"] * 2, ["header\nslow"], ["header\nb"], ["c\nd\ne"], ["slow\nheader"]]
     shapes = []
     for number, texts in enumerate(batches):
         reopened().add(documents(spark, texts), number)

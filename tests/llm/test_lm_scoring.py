@@ -71,9 +71,11 @@ def test_without_a_target_every_score_is_zero(spark):
 
 
 def test_held_out_junk_and_toxic_documents_score_worse_than_good_ones(spark, test_data):
-    docs, labels = (read_table(spark, f"{test_data}/sf0.1", name) for name in ("documents", "labels"))
+    corpus = str(test_data / "sf0.1")
+    docs, labels = (read_table(spark, corpus, name) for name in ("documents", "labels"))
     target = labels.where("doc_id % 4 != 0 AND quality = 1 AND toxic = 0")
-    held_out = score_documents(docs, target).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    scored = score_documents(docs, target).join(labels, "doc_id")
+    held_out = scored.where("doc_id % 4 = 0").collect()
 
     def scores(quality: int, toxic: int) -> np.ndarray:
         return np.array([r.score for r in held_out if (r.quality, r.toxic) == (quality, toxic)])

@@ -43,7 +43,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 def test_no_link_in_a_bucket_is_lost_however_few_pivots_a_round_has(spark):
     chance = np.random.default_rng(0)
     sets = [set(chance.choice(14, 10, replace=False).tolist()) for _ in range(30)]
-    stored = spark.createDataFrame(list(enumerate(map(list, sets))), "node long, elements array<long>")
+    rows = list(enumerate(map(list, sets)))
+    stored = spark.createDataFrame(rows, "node long, elements array<long>")
     one_bucket = stored.selectExpr("0L AS bucket", "node", "10L AS size", "0L AS merit")
     with patch.object(bucket_links, "_CROWD", 4):
         found = dict(SimilarSets(stored, Fraction(4, 5)).least_linked(one_bucket).collect())

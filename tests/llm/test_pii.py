@@ -12,7 +12,7 @@ from tests.support import bag, plan_of
 
 # Per case: the text, the kinds found in it, and the shape of the text that replaces it.
 CASES = {
-    "email": ("to jo.7@mail.example.org.", ["email"], r"to [a-z][aeiou]\.\d@[a-z]{4}\.example\.com\."),
+    "email": ("jo.7@mail.example.org.", ["email"], r"[a-z][aeiou]\.\d@[a-z]{4}\.example\.com\."),
     "shouted": ("JO.7@MAIL.EXAMPLE.ORG!!", ["email"], r"[A-Z]{2}\.\d@[A-Z]{4}\.EXAMPLE\.COM!!"),
     "ip": ("at 192.0.2.17:80", ["ip_address"], r"at [12]\d\d\.\d\.\d\.\d\d:80"),
     "card": ("4000 1234 5678 9010", ["card_number"], r"4\d{3}( \d{4}){3}"),
@@ -102,7 +102,7 @@ def test_odd_rows_and_the_end_of_a_very_long_text_under_another_secret(spark, re
 
 
 def test_no_original_is_left_in_the_usual_documents_and_the_others_are_untouched(spark, test_data):
-    personal = re.compile(r"[\w.]+@[\w.]+\w|\d+(?:\.\d+){3}|\d{16}|\d{3}\) \d{3}-\d{4}|[0-9a-f]{40}")
+    personal = re.compile(r"[\w.]+@[\w.]+\w|\d+(?:\.\d+){3}|\d{16}|\d+\) \d+-\d{4}|[0-9a-f]{40}")
     docs = read_table(spark, f"{test_data}/sf0.01", "documents")
     after, found = by_id(replace_pii(docs, "first")), 0
     for before in docs.collect():

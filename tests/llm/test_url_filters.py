@@ -56,4 +56,5 @@ def test_priority_then_length_then_blocking_decides(spark):
 
 def test_null_malformed_and_repeated_rows_get_the_default(spark):
     rows = [(None, None), (1, ""), (2, "no scheme"), (2, "no scheme")]
-    assert bag(judge_urls(pages(spark, rows), [])) == bag([(n, "", "", None, ALLOW) for n, _ in rows])
+    expected = [(page_id, "", "", None, ALLOW) for page_id, _ in rows]
+    assert bag(judge_urls(pages(spark, rows), [])) == bag(expected)
