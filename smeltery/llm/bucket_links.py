@@ -1,7 +1,7 @@
 """From buckets of candidates to components of similar sets, without pairing up whole buckets.
 
 Each member is first compared with one pivot, its bucket's most central member. That settles
-groups of copies of any size with one comparison per copy. Later rounds visit only the buckets that
+groups of copies of any size with one comparison per copy. Later passes visit only the buckets that
 still span several components. They draw pivots from outside the bucket's main component and
 compare them only across components, until every bucket is used up. No link is lost that could
 join two components.
@@ -25,7 +25,7 @@ from smeltery.operators.ranking import top_per_key
 # ``reach`` is the size of the largest set that the member could be linked with in this bucket.
 _MEMBER = ["bucket", "node", "size", "reach", "merit"]
 _CROWD = 24
-_MAX_PIVOTS_PER_ROUND = 1000
+_MAX_PIVOTS_PER_PASS = 1000
 
 
 class SimilarSets:
@@ -68,7 +68,7 @@ class SimilarSets:
             contested = contested.where(F.col("outsiders") > quota)
             if not contested.isEmpty():
                 contested = _contested(_less(contested, pivots), components)
-            quota = min(8 * quota, _MAX_PIVOTS_PER_ROUND)
+            quota = min(8 * quota, _MAX_PIVOTS_PER_PASS)
         return connected_components(known_links) if components is None else components
 
     def _compare_with_pivots(self, members: DataFrame, quota: int) -> tuple[DataFrame, DataFrame]:

@@ -74,7 +74,8 @@ def format_chats(
     """Make training texts of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns go in order of number, then role, then text, with a null number first. Repeated rows all
-    stay. A null role or text is empty, and the rows without an id form one conversation.
+    stay. A null role or text is empty, and the rows without an id form one conversation. No text
+    is ever cut. Other columns are ignored, and no rows give no rows.
 
     Args:
         turns_per_part: a conversation continues in a new part after this many turn numbers, so

@@ -1,8 +1,9 @@
 """The tables of a corpus: a folder with one Parquet file or folder ``<name>.parquet`` for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.llm.steps import written
 from smeltery.operators.skew import spread
 
 TABLES = {
@@ -25,7 +26,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Rows without an id stay."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
+def without(docs: DataFrame, unwanted: DataFrame, doc_id: Column) -> DataFrame:
+    """The rows of ``docs`` for which ``doc_id`` is null or is no ``doc_id`` of ``unwanted``."""
+    rows = docs.select(doc_id.alias("doc_id"), F.struct("*").alias("row"))
+    return rows.join(written(unwanted.select("doc_id")), "doc_id", "left_anti").select("row.*")

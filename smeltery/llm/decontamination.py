@@ -49,6 +49,7 @@ def find_contamination(
         Per row: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` (the runs of hit words, counted from
         0 with the end excluded) and the sorted, distinct ``item_ids``. A null or empty text has no
         words. Repeated rows and null ids are passed on, and texts are searched in full.
+        Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= gram_words <= window_words:
         raise ValueError("gram_words must be from 1 to window_words")
@@ -87,8 +88,11 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the ids in which :func:`find_contamination` hits a word."""
-    return without(docs, find_contamination(docs, benchmark, **options).where("n_hit > 0"))
+    """``docs`` without the documents in which :func:`find_contamination` hits a word."""
+    # A row without an id is known by its text, so that its leak does not slip through.
+    doc_id = F.coalesce("doc_id", F.xxhash64("text"))
+    found = find_contamination(docs.select(doc_id.alias("doc_id"), "text"), benchmark, **options)
+    return without(docs, found.where("n_hit > 0"), doc_id)
 
 
 def winnow(grams: np.ndarray, starts: np.ndarray, choices: int) -> np.ndarray:

@@ -57,7 +57,7 @@ def scan_licenses(
         and its ``start`` and ``end`` in code points; the sorted, distinct ``licenses``; and the
         strictest ``category``. A text without a match, null and empty ones included, has empty
         lists and a null category. Texts are searched in full. Repeated rows and null ids are passed
-        on.
+        on. Other columns are ignored, and no rows give no rows.
     """
     if not (templates and 0 < min_coverage <= 1):
         raise ValueError("templates are needed, and a min_coverage above 0 and at most 1")

@@ -57,7 +57,8 @@ def score_documents(
         Per row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``, the
         first loss less the second. The lower it is, the more the text is like the target. A null or
         empty text is its end token. Repeated rows count apart, a row without an id is not in the
-        target, and without any target every score is 0.
+        target, and without any target every score is 0. Texts count in full.
+        Other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs)
     vocabulary, tokens = _vocabulary(texts, min_word_share)

@@ -71,6 +71,7 @@ def near_duplicates(
         ``kept`` (whether it has that id). A null or wordless text is linked with nothing, and so is
         a row without an id, which is kept. Repeated rows are one document and share its result.
         Texts count in full, and an id must not stand for two different ones.
+        Other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not (0 < similarity <= 1 and 0 < miss_rate < 1):
         raise ValueError("shingle_words must be positive, and similarity and miss_rate fractions")
@@ -101,7 +102,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with only the first document of each group of :func:`near_duplicates`."""
-    return without(docs, written(near_duplicates(docs, **options).where("NOT kept")))
+    return without(docs, near_duplicates(docs, **options).where("NOT kept"), F.col("doc_id"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

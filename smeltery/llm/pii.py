@@ -54,6 +54,7 @@ def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
         and ``length``, in code points, of each surrogate in it. A text without personal data, null
         and empty ones included, comes back as it was. Texts are searched in full. Repeated rows
         are rewritten alike, and a null id is passed on.
+        Other columns are ignored, and no rows give no rows.
     """
     key = hmac.digest(secret.encode(), b"surrogates", "sha256")
     texts = spread(docs.select("doc_id", "text"))
@@ -108,7 +109,7 @@ def _assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Draw a ``surrogate`` for each entity, and again for those whose draw collides.
 
     Of rivals for one draw the least value wins. Where a format has no room left, the surrogate
-    grows by a character every few draws, so the rounds always end.
+    grows by a character every few draws, so drawing always ends.
     """
     taken, assigned = [entities.toDF("kind", "surrogate")], []
     for attempt in count():

@@ -85,6 +85,7 @@ def judge_quality(
 
     Each row is judged on its own and in full, so repeated rows get repeated verdicts and a null id
     is passed on. A null or empty text has 0 for every signal. A value on a threshold passes.
+    Other columns are ignored, and no rows give no rows.
     """
     verdict = _verdict(F.col("text"), thresholds, stop_words)
     return spread(docs.select("doc_id", "text")).select("doc_id", F.inline(F.array(verdict)))

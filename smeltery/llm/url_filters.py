@@ -82,6 +82,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     case; the path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
     Where no rule fits, ``rule`` is null and the verdict is ``default``. URLs are read in full and
     each row on its own, so repeated rows and null ids are passed on. Nothing is shuffled.
+    Other columns are ignored, and no rows give no rows.
     """
     ranked = sorted(rules, key=lambda rule: rule.precedence, reverse=True)
     names = pa.array([*(rule.name for rule in ranked), None], pa.string())

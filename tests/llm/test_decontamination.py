@@ -60,7 +60,7 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
         (4, 0, 0): 1,
         (5, 0, 0): 1,
     }
-    others = docs.where("doc_id IS NULL OR doc_id NOT IN (1, 3)")
+    others = docs.where("text = 'clean' OR doc_id NOT IN (1, 3)")
     assert bag(drop_contaminated(docs, items)) == bag(others)
 
 

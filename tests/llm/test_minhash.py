@@ -40,7 +40,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert found[12].component_id == 0, "the ends of a chain are linked only through its middle"
 
 
-def test_no_link_in_a_bucket_is_lost_however_few_pivots_a_round_has(spark):
+def test_no_link_in_a_bucket_is_lost_however_few_pivots_a_pass_has(spark):
     chance = np.random.default_rng(0)
     sets = [set(chance.choice(14, 10, replace=False).tolist()) for _ in range(30)]
     rows = list(enumerate(map(list, sets)))

@@ -46,10 +46,10 @@ def test_priority_then_length_then_blocking_decides(spark):
         "https://example.org/bag/x": ("tied", ALLOW),
         "https://cdn1.example.org/bag/x.js?v=2": ("urgent", BLOCK),
         "https://cdn1.example.net/" + "long/" * 20_000 + "x.js": ("urgent", BLOCK),
-        "https://badexample.org/": (None, "review"),
-        "https://example.net/.example.org/": (None, "review"),
+        "https://badexample.org/": (None, "undecided"),
+        "https://example.net/.example.org/": (None, "undecided"),
     }
-    judged = judge_urls(pages(spark, list(expected)), rules, default="review")
+    judged = judge_urls(pages(spark, list(expected)), rules, default="undecided")
     assert [row[3:] for row in sorted(judged.collect())] == list(expected.values())
     assert "Exchange" not in plan_of(judged)
 
