@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, what the stage before it kept, and the corpus folder. All but the last
-return the columns of ``documents``.
+return the columns that they were given, whatever those are called. Every stage reads whole texts,
+passes nulls in other columns on, and makes no rows of no rows. Repeated rows share their fate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,37 @@ from smeltery.llm.tokens import token_pieces, tokenizer_file
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and empty texts do. Ties pass."""
     return keep_good_quality(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten documents share, and drop the documents that had no others."""
+    """Cut the lines that ten documents share, and drop the documents that had no others.
+
+    Null and blank texts stay as they are, each row counts as one, and ``n_chars`` is renewed.
+    """
     cleaned = drop_repeated_lines(docs, min_documents=10)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is 80% alike in five-word shingles."""
+    """Keep the first document of each group that is 80% or more alike in five-word shingles.
+
+    Null and empty texts, and rows without an id, are in no group and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item."""
+    """Drop the documents that share ten words in a row with a benchmark item; empty ones stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and return every piece with its ids and its place in a training sequence."""
+    """Tokenise, and return every piece with its ids and its place in a training sequence.
+
+    A null or empty text is one end token, and pieces of equal length are placed by their ids.
+    """
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
