@@ -70,24 +70,24 @@ def repair_facts(table: Table, dimension: DataFrame, customer_feed: DataFrame) -
     """
     columns = ["run_tag", "customer_id", *SURROGATE]
     # Unlike plain keys, structs match each other even if they hold nulls.
-    reference = F.struct(*columns).alias("_reference")
+    usage = F.struct(*columns).alias("_usage")
     stored = table.read_versions(table.versions())
-    references = materialize(stored.select(*columns).distinct()).select("*", reference)
+    usages = materialize(stored.select(*columns).distinct()).select("*", usage)
     faults = materialize(
-        rekey(references, dimension, customer_feed)
+        rekey(usages, dimension, customer_feed)
         .where("status != 'kept'")
-        .selectExpr("_reference", "customer_surrogate_id AS _key", "status", "is_changed")
+        .selectExpr("_usage", "customer_surrogate_id AS _key", "status", "is_changed")
     )
 
     def repaired(facts: DataFrame) -> DataFrame:
         key = F.expr("if(status IS NULL, customer_surrogate_id, _key)")
         return (
-            lookup(facts.select("*", reference), faults, ["_reference"])
+            lookup(facts.select("*", usage), faults, ["_usage"])
             .withColumn("customer_surrogate_id", key)
             .select(*facts.columns, F.coalesce("status", F.lit("kept")).alias("status"))
         )
 
-    changed = faults.where("is_changed").select("_reference.run_tag").distinct().collect()
+    changed = faults.where("is_changed").select("_usage.run_tag").distinct().collect()
     table.update(repaired, [row.run_tag for row in changed])
     return repaired(stored)
 

@@ -23,11 +23,11 @@ _VALUES_PER_WORD = 4
 _BITS_PER_VALUE = 6
 
 
-def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """The filter of a column's non-null values, sized for their number."""
+def build_filter(rows: DataFrame, column: str, max_words: float = math.inf) -> DataFrame:
+    """The filter of a column's non-null values, sized for their number up to ``max_words``."""
     values = rows.select(column).where(F.col(column).isNotNull())
     (count,) = values.agg(F.approx_count_distinct(column)).first()
-    num_words = max(1, math.ceil(count / _VALUES_PER_WORD))
+    num_words = min(max(1, math.ceil(count / _VALUES_PER_WORD)), max_words)
     return (
         values.groupBy(_word(column, num_words).alias("word"))
         .agg(F.bit_or(_bits(column)).alias("bits"))
@@ -39,7 +39,7 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 def screen(rows: DataFrame, column: str, bloom: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: false if the value is certainly not in the filter, true if it may be.
 
-    Give it distinct values. They spread evenly over the words, so the join has no hot key.
+    Give it distinct values, which spread evenly over the words, or a filter to be broadcast.
     """
     any_word = bloom.first()
     words = bloom.selectExpr("word AS _word", "bits AS _bits")
