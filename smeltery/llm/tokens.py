@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,9 @@ ID_TYPE = "<u4"
 
 _SLICE_BYTES = 6 << 20
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
-_DIVIDER = " \x7f "
+_WORDS_PER_CALL = 512
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_CLOSING_PUNCTUATION = '.,;:!?")#$%&*'
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +46,7 @@ def token_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
     definition = Path(tokenizer_path).read_text("utf-8")
-    encoder_type = _WordEncoder if _ignores_spacing(definition) else _TextEncoder
+    encoder_type = _WordEncoder if _encodes_words_alone(definition) else _TextEncoder
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,13 +73,13 @@ def token_pieces(
     return texts_of(docs).mapInArrow(cut, columns)
 
 
-def _ignores_spacing(definition: str) -> bool:
-    """Whether the tokenizer marks word ends and drops white space, so words encode on their own."""
+def _encodes_words_alone(definition: str) -> bool:
+    """Whether the tokenizer marks word ends, and ignores case, spacing and closing punctuation."""
     if not json.loads(definition)["model"].get("end_of_word_suffix"):
         return False
-    probe = pa.array([" It's  one\ttext,\r\nwith 12\x0bkinds\x0cof - spacing. \n"])
-    whole, by_word = (kind(definition).encode(probe)[0] for kind in (_TextEncoder, _WordEncoder))
-    return np.array_equal(whole, by_word)
+    probe = pa.array([" It's  One\ttext,\r\nwith 12\x0bkinds\x0cof - Café... ENDINGS?! \n"])
+    encoder = _WordEncoder(definition)
+    return np.array_equal(encoder.encode(probe)[0], _TextEncoder.encode(encoder, probe)[0])
 
 
 class _TextEncoder:
@@ -103,34 +105,65 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.large_string())
+        model = json.loads(definition)["model"]
+        suffix = model["end_of_word_suffix"]
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[n for token, n in model["vocab"].items() if token.endswith(suffix)]] = True
+        self._parts = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.binary())
-        self._divider = self._ids_of(_DIVIDER)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        seen_at = pc.index_in(self._words, value_set=words.distinct).fill_null(-1).to_numpy()
-        places = np.full(len(words.distinct), -1)
-        places[seen_at[seen_at >= 0]] = np.flatnonzero(seen_at >= 0)
-        new = words.distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        known_ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        # Common words turn up early, so the first ones are those worth remembering.
-        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
-        self._ids = known_ids[:_REMEMBERED_WORDS]
-
-        ids, word_bounds = unpack(known_ids.take(places[words.codes]), ID_TYPE)
+        parts = _stems_and_tails(words.distinct).dictionary_encode()
+        part_ids, part_bounds = unpack(self._recall(parts.dictionary).take(parts.indices), ID_TYPE)
+        ids, word_bounds = unpack(pack(part_ids, part_bounds[::2]).take(words.codes), ID_TYPE)
         return ids, word_bounds[words.bounds]
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """All in one call with a divider after each, unless a word has the divider's id itself."""
-        ids = self._ids_of(_DIVIDER.join(_strings(words)) + _DIVIDER)
-        ends = np.flatnonzero(np.isin(ids, self._divider))
-        if len(ends) != len(words):
-            return pack(*super().encode(words))
-        return pack(np.delete(ids, ends), bounds_of(np.diff(ends, prepend=-1) - 1))
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The packed ids of each of these distinct parts."""
+        seen_at = pc.index_in(self._parts, value_set=parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[seen_at[seen_at >= 0]] = np.flatnonzero(seen_at >= 0)
+        is_plain = _is_plain(parts)
+        plain, other = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
+        new = np.concatenate([plain, other])
+        places[new] = len(self._parts) + np.arange(len(new))
+
+        encoded = [self._ids]
+        for chosen, encode in ((plain, self._encode_together), (other, self._encode_apart)):
+            for at in range(0, len(chosen), _WORDS_PER_CALL):
+                encoded.append(encode(parts.take(chosen[at : at + _WORDS_PER_CALL])))
+        ids = pa.concat_arrays(encoded)
+        # Common words turn up early, so the first ones are those worth remembering.
+        self._parts = pa.concat_arrays([self._parts, parts.take(new)])[:_REMEMBERED_WORDS]
+        self._ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """As one text that is cut at the word ends, provided that each word has just one."""
+        ids = self._ids_of(" ".join(words.to_numpy(zero_copy_only=False)))
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return pack(ids, bounds) if len(bounds) == len(words) + 1 else self._encode_apart(words)
+
+    def _encode_apart(self, parts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(_strings(parts), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return pack(np.fromiter(chain(*ids), ID_TYPE), bounds_of([*map(len, ids)]))
+
+
+def _is_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two parts per word: a plain word in lower case and its punctuation, or all and nothing."""
+    data, bounds = unpack(words, np.uint8)
+    stems = pc.ascii_rtrim(words, _CLOSING_PUNCTUATION)
+    is_plain = _is_plain(stems)
+    offsets = np.repeat(bounds, 2)[1:]
+    offsets[1::2] = np.where(is_plain, bounds[:-1] + pc.binary_length(stems).to_numpy(), bounds[1:])
+    parts = pack(data, offsets).view(pa.string()).cast(pa.large_string())
+    return pc.if_else(np.repeat(is_plain, 2), pc.ascii_lower(parts), parts)
 
 
 def _strings(column: pa.Array) -> list[str]:
