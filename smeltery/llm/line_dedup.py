@@ -143,8 +143,17 @@ class LineIndex:
         )
 
     def _totals(self, runs: list[Run]) -> DataFrame:
-        counts = reduce(DataFrame.union, map(self._read, runs))
-        return counts.groupBy(*_HASH).agg(F.sum("documents").alias("documents"))
+        """The counts of several runs, added up by merge joins.
+
+        An aggregate over their union would be wrong: Spark 4.1 plans it without a shuffle because
+        of the buckets, and then reads the files without regard to them.
+        """
+
+        def merged(older: DataFrame, newer: DataFrame) -> DataFrame:
+            both = older.join(newer.toDF(*_HASH, "more").hint("merge"), _HASH, "full")
+            return both.selectExpr(*_HASH, "zeroifnull(documents) + zeroifnull(more) AS documents")
+
+        return reduce(merged, map(self._read, runs))
 
     def _stored(self) -> list[Run]:
         pattern = re.compile(r"level(\d+)-batches(\d+)-(\d+)-buckets(\d+)")
