@@ -6,11 +6,13 @@ logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
 analysis", ICDE 2020).
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.storage.scratch import materialize
+from smeltery.storage.scratch import materialize, materialized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,24 +24,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns:
         A component is labelled with one of its nodes.
     """
-    edges = _simple_edges(links.toDF("a", "b"))
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = _simple_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders, like=edges))
 
-    if not passes:
-        return edges.toDF("node", "component")
-    components = passes.pop()
-    while passes:
-        components = materialize(_relabel(passes.pop(), "component", components))
-    return components
+    def fixed(rows: DataFrame) -> DataFrame:
+        return scratch.enter_context(materialized(links.sparkSession, rows))
+
+    with ExitStack() as scratch:
+        edges = fixed(_simple_edges(links.toDF("a", "b")))
+        passes: list[DataFrame] = []
+        while not edges.isEmpty():
+            leaders = fixed(_choose_leaders(edges, seed=len(passes)))
+            passes.append(leaders)
+            contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders, like=edges)
+            edges = fixed(_simple_edges(contracted))
+
+        components = passes.pop() if passes else edges.toDF("node", "component")
+        while passes:
+            components = _relabel(passes.pop(), "component", components)
+            if passes:
+                components = fixed(components)
+        return materialize(components)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a != b").distinct())
+    return ordered.where("a != b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

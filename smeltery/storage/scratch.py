@@ -1,5 +1,6 @@
 """Intermediate data, kept in the cluster's shared checkpoint folder so it outlives any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,7 +18,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
+    made = tempfile.TemporaryDirectory(prefix="smeltery-", ignore_cleanup_errors=True)
+    atexit.register(made.cleanup)
+    context.setCheckpointDir(made.name)
     return context.getCheckpointDir()
 
 
