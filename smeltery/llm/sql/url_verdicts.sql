@@ -15,7 +15,10 @@ WITH parts AS (
             WHEN path LIKE '%/wp-admin/%' THEN 'site administration'
             WHEN host LIKE '%-pills.%' THEN 'pharmacy spam'
             WHEN host LIKE '%casino%' OR host LIKE '%-bets.%' THEN 'gambling'
+            WHEN '.' || host LIKE '%.adult-%' THEN 'adult'
+            WHEN '.' || host LIKE '%.spam-%' THEN 'link spam'
             WHEN host LIKE '%porn%' THEN 'adult'
+            WHEN '.' || host LIKE '%.ads-%' THEN 'advertising'
             WHEN path LIKE '%.exe' THEN 'program download'
             WHEN '.' || host LIKE '%.xxx' THEN 'adult'
         END AS category

@@ -68,8 +68,11 @@ LOW_VALUE_RULES = (
     UrlRule("gambling", BLOCK, host="*casino*", priority=-1),
     UrlRule("gambling", BLOCK, host="*-bets.*", priority=-1),
     UrlRule("pharmacy spam", BLOCK, host="*-pills.*", priority=-1),
+    UrlRule("adult", BLOCK, host="*.adult-*", priority=-1),
     UrlRule("adult", BLOCK, host="*porn*", priority=-1),
     UrlRule("adult", BLOCK, host="*.xxx", priority=-1),
+    UrlRule("link spam", BLOCK, host="*.spam-*", priority=-1),
+    UrlRule("advertising", BLOCK, host="*.ads-*", priority=-1),
     UrlRule("site administration", BLOCK, path="*/wp-admin/*", priority=-1),
     UrlRule("program download", BLOCK, path="*.exe", priority=-1),
 )
