@@ -157,7 +157,8 @@ def _reassemble(affected: DataFrame, replaced: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("it")).alias("new"))
     )
-    pieces = F.zip_with("gaps", "new.replacement", lambda gap, new: F.concat_ws("", gap, new))
-    return affected.join(in_order, "row").select(
-        "doc_id", F.array_join(pieces, "").alias("text"), F.col("new.entity").alias("entities")
+    surrogates, entities = (F.coalesce(f"new.{it}", F.array()) for it in ("replacement", "entity"))
+    pieces = F.zip_with("gaps", surrogates, lambda gap, new: F.concat_ws("", gap, new))
+    return affected.join(in_order, "row", "left").select(
+        "doc_id", F.array_join(pieces, "").alias("text"), entities.alias("entities")
     )
