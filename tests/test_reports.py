@@ -7,8 +7,9 @@ import pytest
 
 from smeltery.audits.corrections import dim_change_feed
 from smeltery.audits.gates import dq_gate
+from smeltery.learning import recommendations
 from smeltery.learning.forecasts import forecast_deliveries
-from smeltery.plans.upkeep import table_compaction
+from smeltery.plans.upkeep import CUSTOMER_VERSIONS, merge_each_run, table_compaction
 from smeltery.reports.sales import unusual_days
 from smeltery.sketches.membership import build_filter
 from smeltery.sources.schemas import SALES
@@ -40,6 +41,25 @@ def test_a_forecast_weighs_all_history(spark):
     assert levels == pytest.approx({"NY": 50, "CA": 50 / (2**20 - 1)})
 
 
+def test_a_buyer_of_nearly_everything_is_served_from_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PLACES_PER_BLOCK", 4)
+    purchases = [(buyer, f"item {n:02}") for buyer in (1, 2) for n in range(30)] + [(2, "rare")]
+    history = frame(spark, {"customer_id": "bigint", "item_id": "string"}, purchases)
+    assert recommendations.recommend(history, tastes=1, refinements=0).collect() == [(1, 1, "rare")]
+
+
+def test_a_run_is_merged_only_into_the_months_that_it_has_rows_for(spark, warehouse):
+    rows = [
+        customer(1, day(1), month="January"),
+        customer(2, day(31) + timedelta(1), month="February"),
+        customer(1, day(1), "CA", "r2", month="January"),
+    ]
+    table = warehouse.table(CUSTOMER_VERSIONS)
+    merge_each_run(table, frame(spark, CUSTOMER_VERSIONS.columns, rows), ["state_id"])
+    assert table.versions() == {"January": 2, "February": 1}
+    assert bag(table.read(), "id", "state_id") == bag([(1, "CA"), (2, "NY")])
+
+
 def test_a_version_that_is_only_sent_again_is_no_change(spark, tmp_path):
     tables = {
         "dim_customer_prior": [version(1, day(1)), version(2, day(1))],

@@ -147,6 +147,14 @@ def test_a_late_row_joins_two_visits_across_a_month_end(spark, warehouse, tmp_pa
     assert bag(warehouse.table(visits.VISITS).read().drop("month")) == bag([(1, first, last, 3)])
 
 
+def test_an_old_row_rewrites_no_later_month_of_visits(spark, warehouse, tmp_path):
+    for part, placed in enumerate([day(1) + timedelta(60), day(1)]):
+        rows = [order("a", 1, datetime_order_placed=placed)]
+        folder = write_extract(tmp_path, {"order_feed": rows}, part)
+        STREAMS["visits"](warehouse, Extract(spark, folder)).catch_up()
+    assert warehouse.table(visits.VISITS).versions() == {"2024-01-01": 1, "2024-03-01": 1}
+
+
 def test_named_jobs_have_checkpoints_of_their_own(spark, warehouse, messy_extract):
     jobs = [wire(warehouse, Extract(spark, messy_extract)) for wire in STREAMS.values()]
     assert len({job.name for job in jobs}) == len(STREAM_QUERIES)
