@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.steps import written
+from smeltery.llm.steps import Scratch
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import top_per_key
@@ -29,10 +29,14 @@ _MAX_PIVOTS_PER_PASS = 1000
 
 
 class SimilarSets:
-    """Sets, as ``node`` and distinct ``elements``, that are linked from a Jaccard ``threshold``."""
+    """Sets, as ``node`` and distinct ``elements``, that are linked from a Jaccard ``threshold``.
 
-    def __init__(self, sets: DataFrame, threshold: Fraction):
+    Results can be read for as long as ``scratch`` is open.
+    """
+
+    def __init__(self, sets: DataFrame, threshold: Fraction, scratch: Scratch):
         self._sets = sets
+        self._keep = scratch.written
         self._part, self._whole = threshold.as_integer_ratio()
 
     def least_linked(self, buckets: DataFrame) -> DataFrame:
@@ -44,17 +48,18 @@ class SimilarSets:
         members = buckets.withColumn("reach", self._reach("size"))
         strangers = members.withColumns({"label": F.col("node"), "is_outsider": F.lit(True)})
         links, pivots = self._compare_with_pivots(strangers, quota=1)
-        leaders = links.groupBy("node").agg(F.max(F.struct("merit", "pivot"))["pivot"])
-        contested = _contested(_less(members, pivots), written(leaders.toDF("node", "component")))
+        best_pivot = F.max(F.struct("merit", "pivot"))["pivot"]
+        stars = self._keep(links.groupBy("node").agg(best_pivot.alias("component")))
+        contested = self._contested(_less(members, pivots), stars)
 
         crowds = contested.where(F.col("members") > _CROWD)
         if not crowds.isEmpty():
-            labels = written(crowds.selectExpr("node", "label AS component").distinct())
-            regrouped = _contested(written(self._by_rare_elements(labels)), labels)
+            labels = self._keep(crowds.selectExpr("node", "label AS component").distinct())
+            regrouped = self._contested(self._keep(self._by_rare_elements(labels)), labels)
             contested = contested.where(F.col("members") <= _CROWD).unionByName(regrouped)
 
         components = self._settle(contested, links.select("node", "pivot"))
-        least = written(components.groupBy("component").agg(F.min("node").alias("least")))
+        least = self._keep(components.groupBy("component").agg(F.min("node").alias("least")))
         return lookup(components, least, ["component"]).select("node", "least")
 
     def _settle(self, contested: DataFrame, known_links: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ class SimilarSets:
                 known_links = components
             contested = contested.where(F.col("outsiders") > quota)
             if not contested.isEmpty():
-                contested = _contested(_less(contested, pivots), components)
+                contested = self._contested(_less(contested, pivots), components)
             quota = min(8 * quota, _MAX_PIVOTS_PER_PASS)
         return connected_components(known_links) if components is None else components
 
@@ -75,8 +80,8 @@ class SimilarSets:
         """The confirmed links of each bucket's best ``quota`` outsiders, and those pivots."""
         order = [F.desc("merit"), F.desc("node")]
         best = top_per_key(members.where("is_outsider"), ["bucket"], order, quota, "rank")
-        pivots = written(best.select("bucket", F.struct(*_MEMBER[1:], "label").alias("pivot")))
-        pairs = written(
+        pivots = self._keep(best.select("bucket", F.struct(*_MEMBER[1:], "label").alias("pivot")))
+        pairs = self._keep(
             lookup(members, pivots, ["bucket"], "inner")
             .where("label != pivot.label AND size <= pivot.reach AND pivot.size <= reach")
             # Of two pivots, only the better one compares itself with the other.
@@ -84,28 +89,55 @@ class SimilarSets:
             .groupBy("node", F.col("pivot.node").alias("pivot"))
             .agg(F.max("pivot.merit").alias("merit"))
         )
+        # Renamed alike, the two uses of the sets share one shuffle.
         with_sets = lookup(
-            pairs.join(self._sets, "node"),
+            pairs.join(self._sets.toDF("own", "own_elements"), F.col("node") == F.col("own")),
             self._sets.toDF("pivot", "pivot_elements"),
             ["pivot"],
             "inner",
             skewed_like=pairs,
         )
-        common = F.size(F.array_intersect("elements", "pivot_elements")).cast("long")
-        sizes = F.size("elements").cast("long") + F.size("pivot_elements")
+        common = F.size(F.array_intersect("own_elements", "pivot_elements")).cast("long")
+        sizes = F.size("own_elements").cast("long") + F.size("pivot_elements")
         linked = with_sets.where(common * (self._whole + self._part) >= sizes * self._part)
-        return written(linked.select(*pairs.columns)), pivots
+        return self._keep(linked.select(*pairs.columns)), pivots
+
+    def _contested(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """The members of the buckets that span several components, each with its ``label``."""
+        labelled = self._keep(
+            members.join(components, "node", "left").select(
+                *_MEMBER, F.coalesce("component", "node").alias("label")
+            )
+        )
+        buckets = self._keep(
+            labelled.groupBy("bucket", "label")
+            .agg(F.count("*").alias("count"), F.min("size").alias("size"))
+            .groupBy("bucket")
+            .agg(
+                F.sum("count").alias("members"),
+                (F.sum("count") - F.max("count")).alias("outsiders"),
+                F.max(F.struct("count", "label"))["label"].alias("main_label"),
+                F.min("size").alias("least_size"),
+            )
+            .where("outsiders > 0")
+        )
+        return self._keep(
+            lookup(labelled, buckets, ["bucket"], "inner")
+            .where("reach >= least_size")
+            .withColumn("is_outsider", F.col("label") != F.col("main_label"))
+            .drop("main_label", "least_size")
+        )
 
     def _by_rare_elements(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` as members of one bucket for each element that could be a link's rarest."""
-        elements = written(
+        elements = self._keep(
             self._sets.join(nodes, "node", "left_semi").select(
                 "node",
                 F.size("elements").cast("long").alias("size"),
                 F.explode("elements").alias("bucket"),
             )
         )
-        shared = written(elements.groupBy("bucket").count().where("count > 1"))
+        shared = self._keep(elements.groupBy("bucket").count().where("count > 1"))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         return (
             lookup(elements, shared, ["bucket"], "inner")
@@ -123,29 +155,3 @@ class SimilarSets:
 
 def _less(members: DataFrame, pivots: DataFrame) -> DataFrame:
     return members.join(pivots.select("bucket", "pivot.node"), ["bucket", "node"], "left_anti")
-
-
-def _contested(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, each with its ``label``."""
-    labelled = written(
-        members.join(components, "node", "left").select(
-            *_MEMBER, F.coalesce("component", "node").alias("label")
-        )
-    )
-    buckets = written(
-        labelled.groupBy("bucket", "label")
-        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
-        .groupBy("bucket")
-        .agg(
-            F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.max(F.struct("count", "label"))["label"].alias("main_label"),
-            F.min("size").alias("least_size"),
-        )
-        .where("outsiders > 0")
-    )
-    return written(
-        lookup(labelled, buckets, ["bucket"], "inner")
-        .where("reach >= least_size")
-        .selectExpr(*labelled.columns, "members", "outsiders", "label != main_label AS is_outsider")
-    )

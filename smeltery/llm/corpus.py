@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.steps import written
-from smeltery.operators.skew import spread
+from smeltery.operators.skew import fits_broadcast, spread
+from smeltery.sketches.membership import build_filter, screen
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -14,6 +15,8 @@ TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_MAX_FILTER_WORDS = 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns."""
@@ -26,7 +29,26 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")))
 
 
+def among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``doc_id`` is in the written table ``wanted``."""
+    possible, _ = _sift(texts, wanted)
+    return possible.join(wanted, "doc_id", "left_semi")
+
+
 def without(docs: DataFrame, unwanted: DataFrame, doc_id: Column) -> DataFrame:
     """The rows of ``docs`` for which ``doc_id`` is null or is no ``doc_id`` of ``unwanted``."""
-    rows = docs.select(doc_id.alias("doc_id"), F.struct("*").alias("row"))
-    return rows.join(written(unwanted.select("doc_id")), "doc_id", "left_anti").select("row.*")
+    ids = written(unwanted.select("doc_id"))
+    possible, others = _sift(docs.select(doc_id.alias("doc_id"), F.struct("*").alias("row")), ids)
+    return possible.join(ids, "doc_id", "left_anti").union(others).select("row.*")
+
+
+def _sift(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``ids``, and those that certainly do not.
+
+    Where a join would shuffle them, a Bloom filter of bounded size spares most texts the trip.
+    """
+    if fits_broadcast(ids):
+        return rows, rows.limit(0)
+    bloom = written(build_filter(ids, "doc_id", _MAX_FILTER_WORDS))
+    sifted = screen(rows, "doc_id", F.broadcast(bloom), "may_match")
+    return sifted.where("may_match").drop("may_match"), sifted.where("!may_match").drop("may_match")

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.batches import LOWER_CASE, Words, bounds_of, ranges, slices
 from smeltery.llm.bucket_links import SimilarSets
-from smeltery.llm.corpus import texts_of, without
-from smeltery.llm.steps import written
+from smeltery.llm.corpus import among, texts_of, without
+from smeltery.llm.steps import Scratch, written
 from smeltery.operators.joins import lookup
 
 
@@ -75,29 +75,26 @@ def near_duplicates(
     """
     if shingle_words < 1 or not (0 < similarity <= 1 and 0 < miss_rate < 1):
         raise ValueError("shingle_words must be positive, and similarity and miss_rate fractions")
-    texts = texts_of(docs)
-    sketches = written(_sketch(texts, shingle_words, MinMaxBands(similarity, miss_rate)))
-    originals = written(
-        sketches.where("set_key IS NOT NULL")
-        .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("size", "bands")))
-    )
-    members = written(_shared_buckets(originals))
-    candidates = texts.join(members.selectExpr("node AS doc_id"), "doc_id", "left_semi").distinct()
-    sets = SimilarSets(written(_full_sets(candidates, shingle_words)), Fraction(str(similarity)))
-
-    groups = written(
-        originals.join(sets.least_linked(members), "node", "left").select(
-            "set_key", F.coalesce("least", "node").alias("least")
+    texts, threshold = texts_of(docs), Fraction(similarity).limit_denominator()
+    with Scratch() as scratch:
+        banding = MinMaxBands(similarity, miss_rate)
+        sketches = scratch.written(_sketch(texts, shingle_words, banding))
+        originals = scratch.written(_one_per_set(sketches))
+        members = scratch.written(_shared_buckets(originals))
+        candidates = among(texts, members.selectExpr("node AS doc_id")).distinct()
+        sets = scratch.written(_full_sets(candidates, shingle_words))
+        linked = SimilarSets(sets, threshold, scratch).least_linked(members)
+
+        groups = originals.join(linked, "node", "left").select("set_key", "node", "least")
+        component = F.coalesce("least", "node", "doc_id")
+        return written(
+            lookup(sketches.drop("bands"), scratch.written(groups), ["set_key"]).select(
+                "doc_id",
+                F.col("size").alias("n_shingles"),
+                component.alias("component_id"),
+                component.eqNullSafe(F.col("doc_id")).alias("kept"),
+            )
         )
-    )
-    component = F.coalesce("least", "doc_id")
-    return lookup(sketches.drop("bands"), groups, ["set_key"]).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -140,6 +137,15 @@ def _sketch(texts: DataFrame, width: int, banding: MinMaxBands) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, size long, set_key binary, bands array<long>")
 
 
+def _one_per_set(sketches: DataFrame) -> DataFrame:
+    """Documents with equal sets go on as one ``node``, under the least of their ids."""
+    return (
+        sketches.where("set_key IS NOT NULL")
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("size", "bands")))
+    )
+
+
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of buckets with two or more. Their ``merit`` is how much company they have."""
     banded = originals.select("node", "size", F.explode("bands").alias("bucket"))

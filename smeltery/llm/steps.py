@@ -1,21 +1,35 @@
 """Writing out the steps of a long job, so that a lost executor costs only its running tasks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from smeltery.storage.scratch import materialize
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.storage.scratch import materialize, materialized
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """``rows`` as read back from the shared folder, with the shuffle files behind them released.
+    """``rows`` as read back from the shared folder, where they stay until the application ends."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
+class Scratch(ExitStack):
+    """Steps that are removed from the shared folder again when the block ends."""
 
-    Spark would otherwise keep the shuffles of all steps on disk until a garbage collection.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+    def written(self, rows: DataFrame) -> DataFrame:
+        with _releasing_shuffles(rows.sparkSession):
+            return self.enter_context(materialized(rows.sparkSession, rows))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark would otherwise keep a written step's shuffle files until a garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -8,6 +8,7 @@ import pytest
 from smeltery.llm import bucket_links
 from smeltery.llm.bucket_links import SimilarSets
 from smeltery.llm.minhash import MinMaxBands, drop_near_duplicates, near_duplicates
+from smeltery.llm.steps import Scratch
 from tests.llm.support import by_id, documents, edited, prose, with_clashing_columns
 from tests.support import bag
 
@@ -46,8 +47,9 @@ def test_no_link_in_a_bucket_is_lost_however_few_pivots_a_pass_has(spark):
     rows = list(enumerate(map(list, sets)))
     stored = spark.createDataFrame(rows, "node long, elements array<long>")
     one_bucket = stored.selectExpr("0L AS bucket", "node", "10L AS size", "0L AS merit")
-    with patch.object(bucket_links, "_CROWD", 4):
-        found = dict(SimilarSets(stored, Fraction(4, 5)).least_linked(one_bucket).collect())
+    with patch.object(bucket_links, "_CROWD", 4), Scratch() as scratch:
+        linked = SimilarSets(stored, Fraction(4, 5), scratch).least_linked(one_bucket)
+        found = dict(linked.collect())
     expected = least_linked(sets, Fraction(4, 5))
     assert [found.get(n, n) for n in range(30)] == expected
     assert 3 < len(set(expected)) < 27
@@ -79,7 +81,7 @@ def test_a_tie_with_the_threshold_links_and_odd_rows_have_their_results(spark):
     }
 
 
-def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
+def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark, at_scale):
     docs = with_clashing_columns(documents(spark, ["copy", "other", "COPY", (None, "copy")]))
     assert bag(drop_near_duplicates(docs)) == bag(docs.where("NOT doc_id <=> 2"))
 
