@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from smeltery.llm.batches import ALPHANUMERIC, Words, ranges, slices
 from smeltery.llm.corpus import texts_of, without
 from smeltery.llm.expressions import let
+from smeltery.llm.steps import written
 from smeltery.operators.joins import lookup
-from smeltery.storage.scratch import materialize
 
 # A fingerprint stands for windows of ``window`` words. ``before`` and ``onward`` are the words
 # ahead of its ``position`` and from there on, as far as such a window can reach.
@@ -53,8 +53,8 @@ def find_contamination(
     """
     if not 1 <= gram_words <= window_words:
         raise ValueError("gram_words must be from 1 to window_words")
-    tests = materialize(_item_fingerprints(benchmark, window_words, gram_words))
-    scanned = materialize(
+    tests = written(_item_fingerprints(benchmark, window_words, gram_words))
+    scanned = written(
         _document_fingerprints(docs, tests, gram_words).withColumn(
             "row", F.monotonically_increasing_id()
         )

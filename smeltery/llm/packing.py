@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.storage.scratch import materialize
+from smeltery.llm.steps import written
 
 _STRIPES_PER_PARTITION = 8
 
@@ -74,7 +74,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     Raises:
         ValueError: if a length is null, not positive or beyond ``max_tokens``.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = written(pieces.drop("sequence_id", "offset"))
     length = F.when(F.col("length").between(1, max_tokens), F.col("length").cast("bigint"))
     histogram = dict(stored.groupBy(length).count().collect())
     if None in histogram:

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.storage.scratch import materialize, materialized
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark would otherwise keep a written step's shuffle files until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held twice, both times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def written(rows: DataFrame) -> DataFrame:
     """``rows`` as read back from the shared folder, where they stay until the application ends."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -20,16 +25,17 @@ class Scratch(ExitStack):
     """Steps that are removed from the shared folder again when the block ends."""
 
     def written(self, rows: DataFrame) -> DataFrame:
-        with _releasing_shuffles(rows.sparkSession):
+        with _step_settings(rows.sparkSession):
             return self.enter_context(materialized(rows.sparkSession, rows))
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark would otherwise keep a written step's shuffle files until a garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -17,7 +18,6 @@ from smeltery.llm.corpus import texts_of
 
 ID_TYPE = "<u4"
 
-_SLICE_BYTES = 6 << 20
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 512
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -46,13 +46,13 @@ def token_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
     definition = Path(tokenizer_path).read_text("utf-8")
-    encoder_type = _WordEncoder if _encodes_words_alone(definition) else _TextEncoder
+    new_encoder = _fastest_encoder(definition)
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, _SLICE_BYTES):
-            encoder = encoder or encoder_type(shipped.value)
+        for batch in slices(batches):
+            encoder = encoder or new_encoder(shipped.value)
             ids, bounds = encoder.encode(batch["text"])
             sizes = np.diff(bounds) + 1
             pieces = -(-sizes // max_tokens)
@@ -73,13 +73,26 @@ def token_pieces(
     return texts_of(docs).mapInArrow(cut, columns)
 
 
-def _encodes_words_alone(definition: str) -> bool:
-    """Whether the tokenizer marks word ends, and ignores case, spacing and closing punctuation."""
-    if not json.loads(definition)["model"].get("end_of_word_suffix"):
-        return False
+def _fastest_encoder(definition: str) -> Callable[[str], "_TextEncoder"]:
+    """By words if the tokenizer marks their ends, and ignores case, spacing and what follows."""
+    ends_word = _word_ends(definition)
+    if not ends_word.any():
+        return _TextEncoder
+    by_word = partial(_WordEncoder, ends_word=ends_word)
     probe = pa.array([" It's  One\ttext,\r\nwith 12\x0bkinds\x0cof - Café... ENDINGS?! \n"])
-    encoder = _WordEncoder(definition)
-    return np.array_equal(encoder.encode(probe)[0], _TextEncoder.encode(encoder, probe)[0])
+    encoder = by_word(definition)
+    agrees = np.array_equal(encoder.encode(probe)[0], _TextEncoder.encode(encoder, probe)[0])
+    return by_word if agrees else _TextEncoder
+
+
+def _word_ends(definition: str) -> np.ndarray:
+    """For each id, whether its token bears the mark of a word's end."""
+    parsed = json.loads(definition)
+    vocabulary = parsed["model"]["vocab"]
+    ends_word = np.zeros(len(vocabulary) + len(parsed["added_tokens"]), bool)
+    if suffix := parsed["model"].get("end_of_word_suffix"):
+        ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word
 
 
 class _TextEncoder:
@@ -103,12 +116,9 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Encodes a word only the first time that a task meets it, which is several times faster."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ends_word: np.ndarray):
         super().__init__(definition)
-        model = json.loads(definition)["model"]
-        suffix = model["end_of_word_suffix"]
-        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._ends_word[[n for token, n in model["vocab"].items() if token.endswith(suffix)]] = True
+        self._ends_word = ends_word
         self._parts = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.binary())
 

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from smeltery.llm import queries, tokens
 from smeltery.llm.packing import assemble_sequences, pack_pieces, plan_slots
 from smeltery.llm.tokens import ID_TYPE, token_pieces, tokenizer_file
+from tests import support
 from tests.llm.support import ODD_TEXTS, connect, documents, prose, with_clashing_columns
-from tests.support import bag
 
 
 def pieces_one_by_one(rows, tokenizer_name: str, size: int) -> list[tuple]:
@@ -67,9 +67,10 @@ def test_pieces_hold_the_ids_of_encoding_each_text_whole(spark, name):
     texts = [*ODD_TEXTS, prose(1, 20_000), *(prose(n) for n in range(40))]
     rows = [*enumerate(texts), (None, "no id"), (4, "one")]
     docs = with_clashing_columns(documents(spark, rows))
-    with patch.multiple(tokens, _SLICE_BYTES=600, _REMEMBERED_WORDS=90):
+    small_batches = support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    with patch.object(tokens, "_REMEMBERED_WORDS", 90), small_batches:
         pieces = token_pieces(docs, tokenizer_file(name), max_tokens=7)
-    assert bag(pieces) == bag(pieces_one_by_one(rows, name, 7))
+        assert support.bag(pieces) == support.bag(pieces_one_by_one(rows, name, 7))
 
 
 def test_the_query_places_every_piece_as_tightly_as_best_fit(spark, test_data):
