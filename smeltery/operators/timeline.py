@@ -49,11 +49,15 @@ class Timeline:
     Args:
         like: the frame to probe for hot keys. Any frame with the key and order columns gives
             right results; one that is distributed like the folded rows gives even tasks.
+        ties: further columns for rows that agree in ``order``. No slice is cut between those rows,
+            so these values stay out of the plan and may be long.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+    ):
         self._keys = list(keys)
-        self._order = list(order)
+        self._order = [*order, *ties]
         self._hot = find_hot_keys(like, keys)
         self._slice = _slice_number(like, self._hot, [*keys, *order]) if self._hot else None
 
