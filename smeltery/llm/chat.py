@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.expressions import let
+from smeltery.operators.timeline import Timeline, total
+
+_SLICE_KEY_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -78,19 +81,21 @@ def format_chats(
     is ever cut. Other columns are ignored, and no rows give no rows.
 
     Args:
-        turns_per_part: a conversation continues in a new part after this many turn numbers, so
-            that no task has to hold an endless one whole.
+        turns_per_part: a conversation continues in a new part after this many turns, however they
+            are numbered, so that no task has to hold an endless one whole.
 
     Returns:
         Per part: ``conv_id``, ``part``, ``text``, and ``loss_spans``: the ``start`` (from 0) and
         ``length``, in code points, of each turn of ``trained_role``.
     """
-    role, text = (template.escaped(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
-    part = F.expr(f"coalesce(turn, 0) DIV {int(turns_per_part)}")
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    role, text = (template.escaped(F.col(name)).alias(name) for name in ("role", "text"))
+    part = F.expr(f"(place - 1) DIV {int(turns_per_part)}")
     blocks = _merge_adjacent(F.sort_array(F.collect_list("turn")))
     return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+        _placed(turns)
+        .select("conv_id", part.alias("part"), F.struct("place", role, text).alias("turn"))
         .groupBy("conv_id", "part")
         .agg(_segments(blocks, template, trained_role).alias("segments"))
         .select(
@@ -127,6 +132,16 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
     )
 
 
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each turn with its ``place``, from 1. A huge conversation is counted in many slices."""
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    # Short enough to serve as a cut point, and in the same order as role and text.
+    slice_key = F.substring(F.concat_ws("\0", "role", "text"), 1, _SLICE_KEY_LENGTH)
+    rows = turns.select("conv_id", "turn", role, text).withColumn("slice_key", slice_key)
+    timeline = Timeline(rows, ["conv_id"], ["turn", "slice_key"], ties=["role", "text"])
+    return timeline.through(rows, place=total(F.lit(1)))
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Sorted turns as blocks, each with a ``role`` and the ``texts`` that it says in a row."""
 

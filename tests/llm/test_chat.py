@@ -69,6 +69,22 @@ def test_an_endless_conversation_goes_on_in_parts_and_a_long_turn_stays_whole(sp
     assert [turn for part in parts for turn in part.turns] == [row[2:] for row in rows]
 
 
+def test_parts_are_full_and_bounded_whether_numbers_repeat_are_missing_or_leap(spark, at_any_scale):
+    numbering = {None: lambda n: n % 2, 1: lambda n: None, 2: lambda n: (n - 50) * 10**9}
+    texts = [f"{n % 7} {'and so on ' * (n % 6)}{n % 90}" for n in range(205)]
+    rows = [
+        (conv_id, number(n), "user", text)
+        for conv_id, number in numbering.items()
+        for n, text in enumerate(texts)
+    ]
+    chats = read_back(format_chats(conversations(spark, rows), turns_per_part=20)).collect()
+    for conv_id in numbering:
+        parts = sorted((chat.part, chat.turns) for chat in chats if chat.conv_id == conv_id)
+        assert [(part, len(turns)) for part, turns in parts] == list(enumerate([20] * 10 + [5]))
+        in_order = sorted((row[1] or 0, *row[2:]) for row in rows if row[0] == conv_id)
+        assert [turn for _, turns in parts for turn in turns] == [row[1:] for row in in_order]
+
+
 @pytest.mark.parametrize(
     "change", [{"escape": "<"}, {"after_block": "##"}, {"reserved": ("role",)}]
 )
