@@ -31,6 +31,7 @@ _FINGERPRINTS = (
 )
 _FILTER_SHIFTS = (0, 6, 12, 18)
 _MAX_FILTER_CELLS = 1 << 21
+_STOCK_PHRASE_ITEMS = 16
 
 
 def find_contamination(
@@ -63,7 +64,7 @@ def find_contamination(
     back = _common_prefix(F.reverse("before"), F.reverse("item_before"))
     forth = _common_prefix(F.col("onward"), F.col("item_onward"))
     found = (
-        lookup(seeds, tests, ["fingerprint", "window"], "inner")
+        _hits(seeds, tests)
         .withColumns({"start": F.col("position") - back, "end": F.col("position") + forth})
         .where(F.col("end") - F.col("start") >= F.col("window"))
         .groupBy("row")
@@ -107,6 +108,33 @@ def winnow(grams: np.ndarray, starts: np.ndarray, choices: int) -> np.ndarray:
     return chosen[np.diff(chosen, prepend=-1) != 0]
 
 
+def _hits(seeds: DataFrame, tests: DataFrame) -> DataFrame:
+    """The documents' fingerprints joined with those of the items.
+
+    A stock phrase ("which of the following is true") would pair every document that uses it with
+    every item that does. Its fingerprint is therefore split into one lane for each window around
+    it. Hits that can grow to a whole window share a lane, so none of them is lost.
+    """
+    key = ["fingerprint", "window"]
+    stock = tests.groupBy(*key).count().where(F.col("count") > _STOCK_PHRASE_ITEMS)
+    if stock.isEmpty():
+        return lookup(seeds, tests, key, "inner")
+    stock = written(stock.select(*key, F.lit(True).alias("is_stock")))
+
+    def in_lanes(rows: DataFrame, before: str, onward: str) -> DataFrame:
+        words = F.concat(before, onward)
+
+        def lane(start: Column) -> Column:
+            return F.xxhash64(F.size(before) - start, F.slice(words, start, F.col("window")))
+
+        starts = F.sequence(F.lit(1), F.size(words) - F.col("window") + 1)
+        lanes = F.when(F.col("is_stock"), F.transform(starts, lane)).otherwise(F.array(F.lit(0)))
+        return lookup(rows, stock, key).select(*rows.columns, F.explode(lanes).alias("lane"))
+
+    items = written(in_lanes(tests, "item_before", "item_onward"))
+    return lookup(in_lanes(seeds, "before", "onward"), items, [*key, "lane"], "inner")
+
+
 def _item_fingerprints(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from smeltery.llm import decontamination
 from smeltery.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
 from tests.support import bag
@@ -37,6 +38,27 @@ def test_every_shared_window_is_found_even_in_texts_full_of_ties(spark, gram_wor
         assert (row.n_words, row.n_hit) == (len(text.split()), len(covered))
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(
+    spark, at_any_scale, monkeypatch
+):
+    phrase = "which of the following statements is true about the"
+    items = [f"ask{n} {phrase} topic{n} today" for n in range(300)]
+    texts = [f"so say{n} {phrase} thing{n} then" for n in range(300)]
+    texts += [f"x {items[5]} y", f"ask6 {phrase} topic7", f"{phrase} topic8", phrase]
+    joined, join = [], decontamination._hits
+
+    def watched(seeds, tests):
+        joined.append(join(seeds, tests))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_hits", watched)
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    for doc_id, text in enumerate(texts):
+        covered = [at for start, end in found[doc_id].spans for at in range(start, end)]
+        assert (covered, found[doc_id].item_ids) == hits_by_brute_force(text, items, 10)
+    assert 4 <= joined[0].count() < 30
+
+
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
     leak = "one two three four five six seven eight nine ten"
     rows = [
