@@ -52,6 +52,9 @@ _HEXADECIMAL = (digits, "abcdef", "ABCDEF")
 
 _LABEL = f"[{WORD_CHARACTERS}-]{{1,63}}"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+_HEXTET = r"\p{XDigit}{1,4}"
+_BYTE = r"\p{XDigit}{2}"
+_STREET_TYPE = "(?:Street|Avenue|Road|Lane|Drive|Boulevard)"
 _COUNTRY_CODE = r"^(?:\+1|1(?=[ .(-])|\+[0-9]{1,3}(?=[ .(-])|\+[0-9]{2})"
 _KEY_PREFIX = "(?:AKIA|gh[pos]_|sk-|xox[bp]-)"
 _ASSIGNED = """(?<=[:="']|[:=] )(?<=(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?)"""
@@ -107,6 +110,23 @@ def _draw_ip_address(address: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _draw_ipv6_address(address: Column, seed: Column) -> Column:
+    """With the same first group, which tells a global address from a local one."""
+    rest = _scramble(F.substr(address, F.lit(5)), seed, _HEXADECIMAL)
+    return F.concat(F.substring(address, 1, 4), rest)
+
+
+def _draw_mac_address(address: Column, seed: Column) -> Column:
+    return _scramble(address, seed, _HEXADECIMAL)
+
+
+def _draw_street_address(address: Column, seed: Column) -> Column:
+    """In the same type of street, and with a house number that does not begin with 0."""
+    first_digit = (1 + _pick(seed, F.lit(-1), 9)).cast("string")
+    rest, street_type = (F.regexp_extract(address, r"^.(.*)( \w+)$", group) for group in (1, 2))
+    return F.concat(first_digit, _scramble(rest, seed), street_type)
+
+
 def _draw_card(number: Column, seed: Column) -> Column:
     """Of the same industry, and with a valid Luhn check digit."""
 
@@ -176,6 +196,14 @@ def _cased_like(surrogate: Column, mention: Column) -> Column:
     return F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
 
 
+def _mac_digits(mention: Column) -> Column:
+    return _unpunctuated(F.upper(mention))
+
+
+def _grouped_like(surrogate: Column, mention: Column) -> Column:
+    return _cased_like(F.lower(_punctuated(surrogate, F.upper(mention))), mention)
+
+
 # The first kind that fits a mention is its kind. Check digits are not demanded of a mention,
 # because a mistyped number gives nearly as much away as a right one.
 KINDS = (
@@ -192,6 +220,27 @@ KINDS = (
         rf"(?=[0-9])(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
         _draw_ip_address,
     ),
+    Kind(
+        "ipv6_address",
+        r"(?:[23]\p{XDigit}{3}|(?i:f[cd]\p{XDigit}{2}|fe80))"
+        rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
+        _draw_ipv6_address,
+        F.lower,
+        _cased_like,
+    ),
+    # Six numbers joined by dashes are more often a time, so that form has to have a letter.
+    Kind(
+        "mac_address",
+        rf"{_BYTE}(?::{_BYTE}){{5}}|(?=..-)(?![0-9-]{{17}}){_BYTE}(?:-{_BYTE}){{5}}",
+        _draw_mac_address,
+        _mac_digits,
+        _grouped_like,
+    ),
+    Kind(
+        "street_address",
+        rf"[1-9][0-9]{{0,4}}[A-Za-z]? (?:{NAME} ){{1,3}}{_STREET_TYPE}",
+        _draw_street_address,
+    ),
     Kind(
         "card_number",
         "[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}",

@@ -15,6 +15,11 @@ CASES = {
     "email": ("jo.7@mail.example.org.", ["email"], r"[a-z][aeiou]\.\d@[a-z]{4}\.example\.com\."),
     "shouted": ("JO.7@MAIL.EXAMPLE.ORG!!", ["email"], r"[A-Z]{2}\.\d@[A-Z]{4}\.EXAMPLE\.COM!!"),
     "ip": ("at 192.0.2.17:80", ["ip_address"], r"at [12]\d\d\.\d\.\d\.\d\d:80"),
+    "ipv6": ("[2001:db8::7a]:80", ["ipv6_address"], r"\[2001:[a-f]{2}\d::\d[a-f]\]:80"),
+    "full ipv6": ("2001:DB8:0:1:2:3:4:5", ["ipv6_address"], r"2001:[A-F]{2}\d(:\d){6}"),
+    "mac": ("00:00:5e:00:53:af", ["mac_address"], r"(\d\d:){2}\d[a-f](:\d\d){2}:[a-f]{2}"),
+    "dashed mac": ("00-00-5E-00-53-AF", ["mac_address"], r"(\d\d-){2}\d[A-F](-\d\d){2}-[A-F]{2}"),
+    "street": ("at 12b Old Vantor Road,", ["street_address"], r"at [1-9]\d[a-z] \w{3} \w{6} Road,"),
     "card": ("4000 1234 5678 9010", ["card_number"], r"4\d{3}( \d{4}){3}"),
     "bare card": ("4000123456789010$$$", ["card_number"], r"4\d{15}\$\$\$"),
     "phone": ("+1 (202) 555-0143", ["phone_number"], r"\+1 \(\d{3}\) \d{3}-\d{4}"),
@@ -39,6 +44,7 @@ HARMLESS = [
     *ODD_TEXTS,
     "Version 1.2.3.4.5 of 2024-01-16 costs 1,234.50, see a@b or 999.1.1.1.",
     "The password: forgotten. Maryland has a Dream. Order 12345678901234567890.",
+    "Run 24-01-16-02-13-00 at 12:30:45 calls face::add on 2024:12 Road trips.",
 ]
 
 
@@ -68,6 +74,7 @@ def test_one_entity_keeps_one_surrogate_across_documents_and_spellings(rewritten
     assert surrogates(rewritten["email"])[0].upper() == surrogates(rewritten["shouted"])[0]
     assert digits(rewritten["card"].text) == digits(rewritten["bare card"].text)
     assert digits(rewritten["phone"].text) == "1" + digits(rewritten["local phone"].text)
+    assert rewritten["mac"].text.upper().replace(":", "-") == rewritten["dashed mac"].text
 
 
 def test_genders_and_check_digits_hold(rewritten):
