@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.plans.dimension import warehouse_with_dimension
+from smeltery.plans.loads import REPORTING
 from smeltery.plans.publishing import Dataset, publish
+from smeltery.plans.suppression import NAMES, suppress, without_names
 from smeltery.plans.upkeep import CUSTOMER_VERSIONS
 from smeltery.sources.extract import Extract
-from smeltery.sources.schemas import CUSTOMER_VERSION, SURROGATE
+from smeltery.sources.schemas import CUSTOMER_FEED, CUSTOMER_VERSION, SURROGATE
 from smeltery.storage.scratch import materialized
 from smeltery.storage.tables import Table, TableSpec, retry_on_conflict
 from smeltery.storage.warehouse import BRONZE_CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, Warehouse
 from smeltery.streaming.accounts import CUSTOMERS_WITHOUT_KEY
 
-NAMES = ("first_name", "last_name")
 TABLES_WITH_NAMES = (
     BRONZE_CUSTOMER,
     BRONZE_CUSTOMER.quarantine,
@@ -38,7 +39,8 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> None:
     """Set the names of every ``customer_id`` in ``requests`` to null, wherever they are stored.
 
     Only partitions that still hold such a name are rewritten, so erasing again changes nothing.
-    The tables' replaced versions expire at once, whoever may be reading them.
+    The tables' replaced versions expire at once, whoever may be reading them. The ids are listed
+    first, so that no load or micro-batch that starts from then on brings a name back.
 
     Raises:
         IncompleteErasureError: naming the replaced versions that other processes wrote. This one
@@ -47,6 +49,7 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> None:
     stored = warehouse.folder.names()
     tables = [warehouse.table(spec) for spec in TABLES_WITH_NAMES if spec.name in stored]
     with materialized(warehouse.spark, first_requests(requests)) as erased:
+        suppress(warehouse, erased)
         for table in tables:
             _erase_names(table, erased)
             table.expire(timedelta(0))
@@ -65,7 +68,6 @@ def first_requests(requests: DataFrame) -> DataFrame:
 
 def _erase_names(table: Table, erased: DataFrame) -> None:
     partition = F.col(table.spec.partition_by) if table.spec.partition_by else F.lit(None)
-    nameless = {name: F.when(F.col("is_erased").isNull(), F.col(name)) for name in NAMES}
 
     def rows_per_run(rows: DataFrame) -> dict[str, int]:
         return dict(rows.groupBy("run_tag").count().collect())
@@ -77,7 +79,7 @@ def _erase_names(table: Table, erased: DataFrame) -> None:
             return
         with table.draft() as draft:
             before = draft.stored([value for (value,) in holding])
-            after = draft.write(lookup(before, erased, ["id"]).withColumns(nameless))
+            after = draft.write(without_names(before, erased))
             if rows_per_run(after) != rows_per_run(before):
                 raise RuntimeError(f"erasing would change the row counts of {table.name}")
             draft.publish()
@@ -108,3 +110,13 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(flagged(BRONZE_CUSTOMER), allowMissingColumns=True)
         .select("table_name", *CUSTOMER_VERSION, "is_erased", "requested_at", "fact_rows")
     )
+
+
+def erasure_on_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze customers as a later process lands them after an erasure: no erased name returns."""
+    extract = Extract(spark, data_dir)
+    warehouse = warehouse_with_dimension(extract)
+    erase_customers(warehouse, extract.read("erasure_requests"))
+    later = warehouse.reopened()
+    REPORTING.up_to(BRONZE_CUSTOMER.name).catch_up(later, extract.feeds())
+    return later.table(BRONZE_CUSTOMER).read().select(*CUSTOMER_FEED)

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.plans.suppression import without_suppressed_names
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import Warehouse
 
@@ -51,12 +52,15 @@ class Dataset:
 def publish(warehouse: Warehouse, dataset: Dataset) -> Dataset:
     """Stamp a dataset and merge it if its table has keys, or else replace its runs' partitions.
 
+    The names of erased customers are left out.
+
     Returns:
         The dataset marked as published, with the rows as they are now stored.
     """
     if dataset.published:
         return dataset
-    table, rows = warehouse.table(dataset.table), stamp(dataset.rows, dataset.run_tag)
+    table = warehouse.table(dataset.table)
+    rows = stamp(without_suppressed_names(warehouse, dataset.rows), dataset.run_tag)
     if dataset.table.keys:
         stored = table.merge(rows)
     else:
@@ -86,15 +90,22 @@ class Release(ExitStack):
 
     def write(self, table: TableSpec, rows: DataFrame, run_tag: str | None = None) -> DataFrame:
         """Stamp rows, write them aside and read them back."""
-        return self._drafts[table.name].write(stamp(rows, run_tag))
+        return self._drafts[table.name].write(self._prepared(table, rows, run_tag))
 
     def write_screened(self, table: TableSpec, rows: DataFrame, run_tag: str | None) -> DataFrame:
         """Like :meth:`write`, but rows that have a ``reason`` go to the table's quarantine."""
         draft, quarantine = self._drafts[table.name], self._drafts[table.quarantine.name]
-        return draft.write_divided(stamp(rows, run_tag), F.col("reason").isNull(), quarantine)
+        prepared = self._prepared(table, rows, run_tag)
+        return draft.write_divided(prepared, F.col("reason").isNull(), quarantine)
 
     def publish(self, run_tags: Sequence[str]) -> dict[str, DataFrame]:
         """Publish these runs table by table, in the given order; return the rows by table name."""
         for draft in self._drafts.values():
             draft.record_runs(run_tags)
         return {name: draft.publish(run_tags) for name, draft in self._drafts.items()}
+
+    def _prepared(self, table: TableSpec, rows: DataFrame, run_tag: str | None) -> DataFrame:
+        # Names arrive in a run's partition. A table that all runs share is built from those.
+        if table.partition_by:
+            rows = without_suppressed_names(self._warehouse, rows)
+        return stamp(rows, run_tag)

@@ -12,6 +12,7 @@ from smeltery.operators.joins import lookup
 from smeltery.plans.bronze import screen_customers
 from smeltery.plans.dimension import HISTORY_COLUMNS
 from smeltery.plans.entities import CUSTOMERS
+from smeltery.plans.suppression import without_suppressed_names
 from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import CUSTOMER_FEED, Columns
 from smeltery.storage.scratch import materialized
@@ -56,7 +57,7 @@ def keep_customer_history(warehouse: Warehouse, customers: DataFrame) -> StreamJ
             return None if changes.isEmpty() else CUSTOMERS.apply(stored, changes)
 
         with ExitStack() as scratch:
-            arrived = fixed(batch)
+            arrived = fixed(without_suppressed_names(warehouse, batch))
             unusable = screen_customers(arrived).where("reason IS NOT NULL")
             append_batch(warehouse, CUSTOMERS_WITHOUT_KEY, unusable, number)
             warehouse.table(DIM_CUSTOMER).update(fitted)

@@ -9,10 +9,12 @@ import pytest
 from smeltery.plans import loads
 from smeltery.plans.erasure import TABLES_WITH_NAMES, IncompleteErasureError, erase_customers
 from smeltery.queries import all_queries
+from smeltery.sources.extract import Extract
 from smeltery.sources.schemas import CUSTOMER_FEED, CUSTOMER_VERSION, ERASURE_REQUEST, ORDER_FEED
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import BRONZE_CUSTOMER, DIM_CUSTOMER
-from tests.support import bag, customer, day, frame, version
+from smeltery.streaming.accounts import keep_customer_history
+from tests.support import bag, customer, day, frame, version, write_extract
 
 
 @pytest.fixture
@@ -46,6 +48,27 @@ def test_no_file_keeps_an_erased_name_and_erasing_again_changes_nothing(spark, w
     assert bag(warehouse.table(DIM_CUSTOMER).read().drop("last_name")) == before
 
 
+@pytest.mark.parametrize("way", ["strict", "quarantining", "stream"])
+def test_later_rows_bring_no_erased_name_back(spark, warehouse, requests, tmp_path, way):
+    erase_customers(warehouse, requests)
+    erase_customers(warehouse, frame(spark, ERASURE_REQUEST, [(4, 3, None)]))
+    customers = [
+        customer(1, day(2), last_name="Erased"),
+        customer(1, None, last_name="Quarantined"),
+        customer(2, day(2), last_name="Other"),
+        customer(3, day(2), last_name="Erased next"),
+    ]
+    extract = Extract(spark, write_extract(tmp_path, {"customer_feed": customers}))
+    later = warehouse.reopened()
+    if way == "stream":
+        keep_customer_history(later, extract.stream("customer_feed")).catch_up()
+    else:
+        getattr(loads, way.upper()).catch_up(later, extract.feeds())
+    assert names_in_storage(later) == {"Other"}
+    stored = bag(later.table(DIM_CUSTOMER).read(), "id", "last_name")
+    assert stored == bag([(1, None), (2, "Other"), (3, None)])
+
+
 def test_files_of_another_process_are_reported_as_left_to_delete(spark, warehouse, requests):
     foreign = warehouse.folder / DIM_CUSTOMER.name / "v000001"
     stored = frame(spark, CUSTOMER_VERSION, [version(1, day(1), last_name="Erased")])
