@@ -6,6 +6,7 @@ searching", 1992), and a wildcard is a bit that may also stay. There is no backt
 cost is the URL's length times the number of words, whatever the patterns are.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _BOUNDARY = "#"
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _STATE_WORDS_AT_ONCE = 1 << 18
+_PORT = re.compile(r":[0-9]*\Z")
+# The escapes of letters, digits and "-._~", which mean the same as the characters (RFC 3986).
+_NEEDLESS_ESCAPE = re.compile("(?i)%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)")
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,9 @@ LOW_VALUE_RULES = (
 )
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, normalize: bool = False
+) -> DataFrame:
     """Per row of ``page_id`` and ``url``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower
@@ -86,6 +92,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     Where no rule fits, ``rule`` is null and the verdict is ``default``. URLs are read in full and
     each row on its own, so repeated rows and null ids are passed on. Nothing is shuffled.
     Other columns are ignored, and no rows give no rows.
+
+    Args:
+        normalize: match the rules against each URL's :func:`normal_form`, so that none escapes
+            them by its spelling. ``host`` and ``path`` are still returned as they were written.
     """
     ranked = sorted(rules, key=lambda rule: rule.precedence, reverse=True)
     names = pa.array([*(rule.name for rule in ranked), None], pa.string())
@@ -94,7 +104,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            winners = automaton.first_match(batch["canonical"])
+            urls = _normalized(batch["canonical"]) if normalize else batch["canonical"]
+            winners = automaton.first_match(urls)
             judged = batch.drop_columns("canonical").append_column("rule", names.take(winners))
             yield judged.append_column("verdict", verdicts.take(winners))
 
@@ -109,6 +120,30 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     )
 
 
+def normal_form(host: str, path: str) -> tuple[str, str]:
+    """Host and path as a server would take them.
+
+    The host loses its user, port and final dot. In the path, needless escapes are decoded, empty
+    segments are dropped, and ``.`` and ``..`` are resolved.
+    """
+    written = _NEEDLESS_ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), path).split("/")
+    segments: list[str] = []
+    for segment in written:
+        if segment == "..":
+            del segments[-1:]
+        elif segment not in ("", "."):
+            segments.append(segment)
+    if written[-1] in ("", ".", ".."):
+        segments.append("")
+    return _PORT.sub("", host.rpartition("@")[2]).rstrip("."), "/" + "/".join(segments)
+
+
+def _normalized(canonical: pa.Array) -> pa.Array:
+    urls = (url.as_buffer().to_pybytes().decode(errors="replace") for url in canonical)
+    forms = (normal_form(*url[1:].split(_BOUNDARY)) for url in urls)
+    return pa.array((f".{host}{_BOUNDARY}{path}" for host, path in forms), canonical.type)
+
+
 class GlobAutomaton:
     """Patterns side by side in one bit vector: for each a start bit and a bit per byte to read."""
 

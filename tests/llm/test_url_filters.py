@@ -58,3 +58,27 @@ def test_null_malformed_and_repeated_rows_get_the_default(spark):
     rows = [(None, None), (1, ""), (2, "no scheme"), (2, "no scheme")]
     expected = [(page_id, "", "", None, ALLOW) for page_id, _ in rows]
     assert bag(judge_urls(pages(spark, rows), [])) == bag(expected)
+
+
+def test_no_spelling_of_a_blocked_url_gets_through_once_it_is_normalized(spark):
+    blocked = [
+        "http://guest:x@Example.org.:8080/private/a",
+        "http://example.org/%70riv%41te/../%70rivate/",
+        "http://example.org//private/./a/..",
+        "http://example.org/" + "a/" * 20_000 + "%2E%2e/" * 20_001 + "private/é",
+    ]
+    allowed = [
+        None,
+        "",
+        "http://example.org:80@example.net/private/",
+        "http://example.org/private%2Fa",
+        "http://example.org:80/private/../public",
+    ]
+    urls = pages(spark, blocked + allowed)
+
+    def verdicts(normalize: bool) -> list[str]:
+        judged = judge_urls(urls, [site_rule(BLOCK, "example.org/private/")], normalize=normalize)
+        return [row.verdict for row in sorted(judged.collect())]
+
+    assert set(verdicts(normalize=False)) == {ALLOW}
+    assert verdicts(normalize=True) == [BLOCK] * len(blocked) + [ALLOW] * len(allowed)
