@@ -1,6 +1,8 @@
 """The wordings by which common licences are recognised: notices, standard headers and terms."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 # From the fewest conditions on reuse to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
@@ -20,6 +22,22 @@ class LicenseTemplate:
             raise ValueError(f"the category of {self.license} must be one of {CATEGORIES}")
 
 
+# The Creative Commons licences: the category and the full name of each, and their versions.
+_CC_TERMS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+}
+_CC_VERSIONS = ("2.0", "3.0", "4.0")
+_CC_SPELLINGS = {
+    "NonCommercial": ("Non Commercial",),
+    "ShareAlike": ("Share Alike",),
+    "NoDerivatives": ("No Derivatives", "NoDerivs", "No Derivative Works"),
+}
+
 # By SPDX identifier: the category, and how a notice names the licence.
 _LICENSES = {
     "CC0-1.0": ("public_domain", "CC0 1.0"),
@@ -29,17 +47,19 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0"),
+    "BSL-1.0": ("permissive", "the Boost Software License, Version 1.0"),
+    "Zlib": ("permissive", "the zlib License"),
+    "EPL-2.0": ("copyleft", "the Eclipse Public License, version 2.0"),
+    "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, version 1.3"),
+    "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
+} | {
+    f"CC-{terms}-{version}": (category, f"CC {terms} {version}")
+    for (terms, (category, _)), version in product(_CC_TERMS.items(), _CC_VERSIONS)
 }
 _FILLER_WORDS = ("the", "license", "version")
 
@@ -95,6 +115,7 @@ _LONG_WORDINGS = (
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT, "endorse"),
     ("Apache-2.0", _APACHE_HEADER, "Apache"),
     ("MPL-2.0", _MOZILLA_HEADER, "Mozilla"),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser", "2.1"), "Lesser 2.1"),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser", 3), "Lesser 3"),
     ("GPL-2.0", _GNU_HEADER.format("", 2), "2"),
     ("GPL-3.0", _GNU_HEADER.format("", 3), "3"),
@@ -111,8 +132,17 @@ def _notices(identifier: str, category: str, name: str) -> list[LicenseTemplate]
     ]
 
 
+def _spelled_out_notices() -> Iterator[LicenseTemplate]:
+    """The Creative Commons licences by their full names, as web pages usually give them."""
+    for (terms, (category, name)), version in product(_CC_TERMS.items(), _CC_VERSIONS):
+        for words in product(*((word, *_CC_SPELLINGS.get(word, ())) for word in name.split("-"))):
+            wording = f"Creative Commons {'-'.join(words)} {version}"
+            yield LicenseTemplate(f"CC-{terms}-{version}", category, wording, wording)
+
+
 TEMPLATES = (
     *(notice for key, details in _LICENSES.items() for notice in _notices(key, *details)),
     *(LicenseTemplate(key, _LICENSES[key][0], *wording) for key, *wording in _LONG_WORDINGS),
+    *_spelled_out_notices(),
     LicenseTemplate("All-Rights-Reserved", "proprietary", "All rights reserved"),
 )

@@ -46,6 +46,18 @@ def test_every_template_is_found_whole_and_told_from_its_relatives(spark):
         assert texts[number][match.start : match.end] == wordings[number].rstrip(".")
 
 
+def test_footers_of_web_pages_are_not_taken_for_a_freer_licence(spark):
+    footers = {
+        "licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "under the Creative Commons Attribution-ShareAlike License 3.0; see": "CC-BY-SA-3.0",
+        "a Creative Commons Attribution-Noncommercial-No Derivative Works 3.0": "CC-BY-NC-ND-3.0",
+        "Photo: Creative Commons Attribution Non-Commercial 2.0 Generic": "CC-BY-NC-2.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    }
+    found = by_id(scan_licenses(documents(spark, list(footers))))
+    assert [found[n].licenses for n in sorted(found)] == [[name] for name in footers.values()]
+
+
 def test_edits_lower_the_coverage_until_nothing_is_found(spark):
     texts = [
         " ".join(word for n, word in enumerate(MIT_TERMS) if n % 10 != 5),
