@@ -4,7 +4,9 @@ One n-gram model is counted on the target documents and one on the whole corpus.
 vocabulary, an order and a smoothing, and the corpus counts are scaled to the target's mass, so a
 difference in loss comes from the text and not from the models.
 
-No n-gram is pruned, so the models grow with the corpus and are never gathered in one place.
+The vocabulary has every word that occurs more than once, and no n-gram is pruned. Both grow with
+the corpus, so they are keyed by 64-bit hashes and never gathered in one place.
+
 Documents are dealt into blocks, and n-grams into shards, both of bounded size. A block sends each
 shard its counts of its distinct n-grams, and the shard answers with the corpus totals in the same
 order. An n-gram thus travels once per block, however common it is.
@@ -12,6 +14,7 @@ order. An n-gram thus travels once per block, however common it is.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,10 @@ from smeltery.llm.steps import written
 _FOLDING = folding('.,;:"()')
 _SLICE_BYTES = 6 << 20
 # No token has the id 0, so n-grams of different lengths get different keys.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_SHARD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BOUNDARY, _UNKNOWN = _SPECIAL_IDS = 1, 2
+_KEY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Counts come in pairs: the target's, then the background's.
-_BLOCK_COUNT, _CORPUS_COUNT = np.uint32, np.float32
+_BLOCK_COUNT, _CORPUS_COUNT = np.uint32, np.int64
 
 
 def score_documents(
@@ -37,20 +40,18 @@ def score_documents(
     target: DataFrame,
     order: int = 2,
     prior_weight: float = 1000.0,
-    min_word_share: float = 1e-6,
     block_tokens: int = 750_000,
 ) -> DataFrame:
     """Each document's loss under both models, in bits per token, and the difference.
 
     Tokens are words, with A to Z in lower case and plain punctuation left out, plus one for the
     end of the text. A document's own counts are taken out of the models before it is scored, so
-    those in the target gain nothing from being there.
+    those in the target gain nothing from being there. Words that occur only once in the corpus
+    count as one unknown word, from which the models learn how likely a new word is.
 
     Args:
         target: the ``doc_id`` of the documents that others should resemble.
         prior_weight: how many observations of a context weigh as much as the next lower order.
-        min_word_share: rarer words, and those seen only once, count as one unknown word. The
-            vocabulary, which every task holds, has at most ``1 / min_word_share`` words.
         block_tokens: about how many tokens a task holds at once. It does not change the result.
 
     Returns:
@@ -60,19 +61,20 @@ def score_documents(
         target, and without any target every score is 0. Texts count in full.
         Other columns are ignored, and no rows give no rows.
     """
-    texts = texts_of(docs)
-    vocabulary, tokens = _vocabulary(texts, min_word_share)
+    texts = texts_of(docs).withColumn("home", F.hash(F.coalesce("doc_id", F.xxhash64("text"))))
+    lone_words, vocabulary_size, tokens = _count_words(texts)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(partitions, -(-tokens // block_tokens))
     shards = blocks * max(order - 1, 1)
-    models = _Models(len(vocabulary) + _FIRST_WORD - 1, order, prior_weight, shards)
+    models = _Models(vocabulary_size + len(_SPECIAL_IDS), order, prior_weight, shards)
 
-    # A target id travels to its document's block as a row without tokens, which saves a join.
+    # Target ids and lone words reach their documents' blocks as rows without text, saving joins.
     marks = target.select(F.col("doc_id").cast("bigint")).dropna().distinct()
     dealt = (
-        _encode(texts, vocabulary)
-        .unionByName(marks, allowMissingColumns=True)
-        .withColumn("block", F.pmod(F.hash(F.coalesce("doc_id", F.xxhash64("ids"))), F.lit(blocks)))
+        texts.unionByName(marks.withColumn("home", F.hash("doc_id")), allowMissingColumns=True)
+        .unionByName(lone_words, allowMissingColumns=True)
+        .withColumn("block", F.pmod("home", F.lit(blocks)))
+        .drop("home")
         .repartition(partitions, "block")
         .groupBy("block")
     )
@@ -90,47 +92,52 @@ def score_documents(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> tuple[np.ndarray, int]:
-    """The sorted hashes of the words that are common enough, and the corpus's number of tokens."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _SLICE_BYTES):
-            words = Words(batch["text"], _FOLDING)
-            hashes = words.distinct_hashes().view(np.int64)
-            yield pa.record_batch({"word": hashes, "count": np.bincount(words.codes)})
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(batch)]})
-
-    partial = texts.mapInArrow(count, "word bigint, count bigint")
-    counts = written(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens = counts.agg(F.sum("count")).first()[0] or 0
-    common = counts.dropna().where(F.col("count") >= max(2, min_share * tokens)).select("word")
-    return np.sort(common.toArrow()["word"].to_numpy()), tokens
-
+def _count_words(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The words that occur once, the number of other words, and the corpus's number of tokens.
 
-def _encode(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    Each ``lone_word`` comes with the ``home`` of its text, which decides the text's block.
+    """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
             words = Words(batch["text"], _FOLDING)
-            places = pc.index_in(words.distinct_hashes().view(np.int64), pa.array(shipped.value))
-            known = pc.add(places, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy().astype(np.uint32)
-            ids = np.insert(known[words.codes], words.bounds[1:], _BOUNDARY)
-            packed = pack(ids, bounds_of(words.counts + 1))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
-
-    return texts.mapInArrow(encode, "doc_id bigint, ids binary")
+            hashes = np.append(words.distinct_hashes().view(np.int64), _BOUNDARY)
+            counts = np.append(np.bincount(words.codes), len(batch))
+            homes = np.zeros(len(hashes), np.int32)
+            homes[words.codes] = np.repeat(batch["home"].to_numpy(), words.counts)
+            lone_homes = pa.array(homes, mask=counts > 1)
+            yield pa.record_batch({"word": hashes, "count": counts, "home": lone_homes})
+
+    partial = texts.mapInArrow(count, "word bigint, count bigint, home int")
+    totals = partial.groupBy("word").agg(F.sum("count").alias("count"), F.min("home").alias("home"))
+    is_word = F.col("word") != _BOUNDARY
+    is_lone = is_word & (F.col("count") == 1)
+    counts = written(
+        totals.select(
+            F.when(is_lone, F.col("word")).alias("lone_word"),
+            F.when(is_lone, F.col("home")).alias("home"),
+            (is_word & ~is_lone).alias("known"),
+            "count",
+        )
+    )
+    vocabulary_size, tokens = counts.agg(F.count_if("known"), F.sum("count")).first()
+    return counts.select("lone_word", "home").dropna(), vocabulary_size, tokens or 0
 
 
 class _Block:
-    """The tokens of a block's documents, end to end."""
+    """The tokens of a block's documents, end to end. A known word's id is its hash."""
 
     def __init__(self, rows: pa.Table):
-        docs, marks = rows.filter(rows["ids"].is_valid()), rows.filter(rows["ids"].is_null())
+        docs, marks = rows.filter(rows["text"].is_valid()), rows.filter(rows["text"].is_null())
         self.doc_ids = docs["doc_id"]
-        self.ids, self.bounds = unpack(docs["ids"], np.uint32)
+        words = Words(docs["text"].combine_chunks(), _FOLDING)
+        ids = words.distinct_hashes()
+        is_lone = pc.is_in(ids.view(np.int64), marks["lone_word"].drop_null().combine_chunks())
+        ids[is_lone.to_numpy(zero_copy_only=False)] = _UNKNOWN
+        self.ids = np.insert(ids[words.codes], words.bounds[1:], _BOUNDARY)
+        self.bounds = bounds_of(words.counts + 1)
         self.owners = np.repeat(np.arange(len(docs)), np.diff(self.bounds))
-        is_marked = pc.is_in(self.doc_ids, marks["doc_id"].combine_chunks())
+        is_marked = pc.is_in(self.doc_ids, marks["doc_id"].drop_null().combine_chunks())
         self.in_target = is_marked.to_numpy()[self.owners]
 
 
@@ -142,8 +149,8 @@ class _Models:
     shards: int
 
     def __post_init__(self):
-        if not 0 < self.order * self.token_types.bit_length() <= 64:
-            raise ValueError(f"{self.token_types} words do not allow an order of {self.order}")
+        if self.order < 1:
+            raise ValueError("order must be at least 1")
 
     def count(self, rows: pa.Table) -> pa.Table:
         """A block's distinct n-grams with their counts, in one row per shard."""
@@ -161,8 +168,8 @@ class _Models:
             {
                 "block": pa.repeat(rows["block"][0], len(shards)),
                 "shard": shards.astype(np.int32),
-                "grams": pack(grams[by_shard], bounds_of(sizes)),
-                "counts": pack(counts[by_shard].ravel(), bounds_of(2 * sizes)),
+                "grams": _pack_planes(grams[by_shard, None], bounds_of(sizes)),
+                "counts": _pack_planes(counts[by_shard], bounds_of(sizes)),
             }
         )
 
@@ -191,10 +198,10 @@ class _Models:
 
     def _grams(self, block: _Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 0: the distinct n-grams, and which of them ends at each token."""
-        keys, earlier = np.zeros(len(block.ids), np.uint64), block.ids.astype(np.uint64)
+        keys, earlier = np.zeros(len(block.ids), np.uint64), block.ids
         yield keys[:1].copy(), np.zeros(len(keys), np.int32)
-        for back in range(self.order):
-            keys |= earlier << back * self.token_types.bit_length()
+        for _ in range(self.order):
+            keys = keys * _KEY_MULTIPLIER + earlier
             distinct, codes = np.unique(keys, return_inverse=True)
             yield distinct, codes.astype(np.int32)
             earlier = np.roll(earlier, 1)
@@ -205,8 +212,8 @@ class _Models:
         grams = list(self._grams(block))
         shard_of = self._shard_of(np.concatenate([distinct for distinct, _ in grams]))
         totals = np.empty((len(shard_of), 2), _CORPUS_COUNT)
-        answered, _ = unpack(answers.sort_by("shard")["totals"], _CORPUS_COUNT)
-        totals[np.argsort(shard_of, kind="stable")] = answered.reshape(-1, 2)
+        answered, _ = _unpack_planes(answers.sort_by("shard")["totals"], _CORPUS_COUNT, width=2)
+        totals[np.argsort(shard_of, kind="stable")] = answered
         for distinct, codes in grams:
             in_document = block.owners * len(distinct) + codes
             _, kinds, repeats = np.unique(in_document, return_inverse=True, return_counts=True)
@@ -216,15 +223,39 @@ class _Models:
             yield seen
 
     def _shard_of(self, grams: np.ndarray) -> np.ndarray:
-        shards = ((grams * _SHARD_MULTIPLIER) >> 32) % self.shards
+        """A shard is a range of keys, so the sorted keys sent to it share their first bytes."""
+        shards = ((grams >> 32) * self.shards) >> 32
         return shards.astype(np.min_scalar_type(self.shards))
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
     """Answer each block with the corpus totals of the n-grams that it sent to this shard."""
-    grams, bounds = unpack(requests["grams"], np.uint64)
-    counts = unpack(requests["counts"], _BLOCK_COUNT)[0].reshape(-1, 2)
-    _, codes = np.unique(grams, return_inverse=True)
+    grams, bounds = _unpack_planes(requests["grams"], np.uint64, width=1)
+    counts, _ = _unpack_planes(requests["counts"], _BLOCK_COUNT, width=2)
+    _, codes = np.unique(grams.ravel(), return_inverse=True)
     totals = np.column_stack([np.bincount(codes, weights) for weights in counts.T])
-    answers = pack(totals.astype(_CORPUS_COUNT)[codes].ravel(), 2 * bounds)
+    answers = _pack_planes(totals.astype(_CORPUS_COUNT)[codes], bounds)
     return requests.select(["block", "shard"]).append_column("totals", answers)
+
+
+def _pack_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose row ``i`` holds the lines ``bounds[i]:bounds[i + 1]`` of a matrix.
+
+    The lines' first bytes come first, then their second bytes, and so on. High bytes thus form
+    long runs, which the compression of a shuffle all but removes.
+    """
+    cells = np.ascontiguousarray(values).view(np.uint8)
+    planes, size = np.empty(cells.size, np.uint8), cells.shape[1]
+    for first, end in pairwise(bounds.tolist()):
+        planes[first * size : end * size].reshape(size, -1)[:] = cells[first:end].T
+    return pack(planes, bounds * size)
+
+
+def _unpack_planes(column: pa.ChunkedArray, dtype, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix, ``width`` values wide, and the bounds that :func:`_pack_planes` was given."""
+    planes, offsets = unpack(column, np.uint8)
+    size = width * np.dtype(dtype).itemsize
+    cells, bounds = np.empty((len(planes) // size, size), np.uint8), offsets // size
+    for first, end in pairwise(bounds.tolist()):
+        cells[first:end] = planes[first * size : end * size].reshape(size, -1).T
+    return cells.view(dtype), bounds

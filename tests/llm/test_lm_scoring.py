@@ -7,7 +7,7 @@ import pytest
 
 from smeltery.llm.corpus import read_table
 from smeltery.llm.lm_scoring import score_documents
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import by_id, documents, with_clashing_columns
 from tests.support import plan_of
 
 END, UNKNOWN = "<end>", "<unknown>"
@@ -64,6 +64,30 @@ def test_losses_equal_those_of_models_counted_directly(spark, order, block_token
     assert all(row.score == row.target_loss - row.background_loss for row in scored)
 
 
+def test_a_word_seen_twice_stays_known_among_millions_of_tokens(spark):
+    docs = documents(spark, ["rare", "rare", "lone", *["a " * 100_000] * 21])
+    scored = by_id(score_documents(docs, documents(spark, [(0, "")]), prior_weight=3))
+    assert sum(row.n_tokens for row in scored.values()) > 2_000_000
+    # Of the four token types, the target holds "rare" and the end, once each.
+    seen, unseen = (1 + 3 / 4) / (2 + 3), (3 / 4) / (2 + 3)
+    assert scored[1].target_loss == pytest.approx(-math.log2((1 + 3 * seen) / (1 + 3)))
+    assert scored[2].target_loss == pytest.approx(-math.log2(3 * unseen / (1 + 3) * seen) / 2)
+
+
+@pytest.mark.parametrize("order", [2, 9])
+def test_only_words_seen_once_in_all_blocks_together_are_unknown(spark, order):
+    chance = random.Random(order)
+    words = [f"w{number}" for number in range(600)]
+    doc_ids = [*range(1, 21), 2, 2, *[None] * 8]
+    rows = [(doc_id, " ".join(chance.choices(words, k=20 + n))) for n, doc_id in enumerate(doc_ids)]
+    target = documents(spark, [(doc_id, "") for doc_id in (2, 4, 6)])
+    scored = score_documents(
+        documents(spark, rows), target, order=order, prior_weight=3, block_tokens=50
+    ).collect()
+    expected = losses_by_brute_force(rows, {2, 4, 6}, order, prior=3)
+    assert np.allclose(sorted((row.doc_id or 0, *row[1:4]) for row in scored), expected, atol=1e-5)
+
+
 def test_without_a_target_every_score_is_zero(spark):
     scored = score_documents(documents(spark, ["a b a", "B, b.", None]), documents(spark, []))
     assert [row.score for row in scored.collect()] == [0, 0, 0]
