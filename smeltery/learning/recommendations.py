@@ -7,13 +7,14 @@ scored against the catalogue, and products are never paired.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present
 from smeltery.functions.times import day_of
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, sized
 from smeltery.operators.ranking import top_per_key
 from smeltery.operators.timeline import Timeline, total
 from smeltery.sources.extract import Extract
@@ -28,6 +29,18 @@ _COMMON_SHARE = 0.2
 _PLACES_PER_BLOCK = 4096
 
 
+class _Counts(NamedTuple):
+    """Roughly how large a history is.
+
+    Joins go by these numbers. Their sides repeat ids and weights so often that a few megabytes of
+    files unpack to more than a broadcast should hold.
+    """
+
+    purchases: int
+    customers: int
+    items: int
+
+
 def recommend(
     history: DataFrame, offers: int = OFFERS, tastes: int = 16, refinements: int = 1
 ) -> DataFrame:
@@ -44,6 +57,7 @@ def recommend(
     if not seeds:
         return purchases.select("customer_id", F.lit(1).alias("item_rank"), "item_id")
 
+    counts = _Counts(*purchases.agg(F.count("*"), *map(F.approx_count_distinct, _PURCHASE)).first())
     names = list(seeds)
     is_seed = {name: purchases.item_id == item for name, item in seeds.items()}
     members = (
@@ -51,21 +65,25 @@ def recommend(
         .groupBy("customer_id")
         .agg(*(F.avg(matches.cast("int")).alias(name) for name, matches in is_seed.items()))
     )
-    log_chances = _fit_tastes(purchases, members, names)
+    log_chances = _fit_tastes(purchases, members, names, counts)
     for _ in range(refinements):
-        log_chances = _fit_tastes(purchases, _memberships(purchases, log_chances, names), names)
+        members = _memberships(purchases, log_chances, names, counts)
+        log_chances = _fit_tastes(purchases, members, names, counts)
 
     shares = F.array(*names)
-    favourites = _memberships(purchases, log_chances, names).select(
+    favourites = _memberships(purchases, log_chances, names, counts).select(
         "customer_id", "bought", (F.array_position(shares, F.array_max(shares)) - 1).alias("taste")
     )
-    return _first_unbought(favourites, _charts(log_chances, names), purchases, offers)
+    charts = _charts(log_chances, names)
+    return _first_unbought(favourites, charts, purchases, offers, len(names), counts)
 
 
-def _fit_tastes(purchases: DataFrame, members: DataFrame, names: list[str]) -> DataFrame:
+def _fit_tastes(
+    purchases: DataFrame, members: DataFrame, names: list[str], counts: _Counts
+) -> DataFrame:
     """Per product, the logarithm of its chance under each taste."""
     weights = materialize(
-        lookup(purchases, members, ["customer_id"])
+        lookup(purchases, members, ["customer_id"], table_rows=counts.customers)
         .groupBy("item_id")
         .agg(F.count("*").alias("buyers"), *_for_each(names, "zeroifnull(sum({}))"))
     )
@@ -79,10 +97,12 @@ def _fit_tastes(purchases: DataFrame, members: DataFrame, names: list[str]) -> D
     return weights.selectExpr("item_id", *chances)
 
 
-def _memberships(purchases: DataFrame, log_chances: DataFrame, names: list[str]) -> DataFrame:
+def _memberships(
+    purchases: DataFrame, log_chances: DataFrame, names: list[str], counts: _Counts
+) -> DataFrame:
     """Per customer, the chance of each taste given the products ``bought``."""
     return (
-        lookup(purchases, log_chances, ["item_id"])
+        lookup(purchases, log_chances, ["item_id"], table_rows=counts.items)
         .groupBy("customer_id")
         .agg(F.count("*").alias("bought"), *_for_each(names, "sum({})"))
         .withColumn("best", F.array_max(F.array(*names)))
@@ -109,7 +129,12 @@ def _charts(log_chances: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _first_unbought(
-    favourites: DataFrame, charts: DataFrame, purchases: DataFrame, offers: int
+    favourites: DataFrame,
+    charts: DataFrame,
+    purchases: DataFrame,
+    offers: int,
+    tastes: int,
+    counts: _Counts,
 ) -> DataFrame:
     """Whoever bought n products finds enough others among a chart's first n + ``offers``.
 
@@ -123,9 +148,8 @@ def _first_unbought(
         .repartition("customer_id", "first")
         .select("customer_id", "taste", F.explode(block).alias("place"))
     )
-    unbought = lookup(wanted, charts, ["taste", "place"], "inner").join(
-        purchases, _PURCHASE, "left_anti"
-    )
+    charted = lookup(wanted, charts, ["taste", "place"], "inner", table_rows=tastes * counts.items)
+    unbought = charted.join(sized(purchases, counts.purchases), _PURCHASE, "left_anti")
     best = top_per_key(unbought, ["customer_id"], ["place"], offers, "item_rank")
     return best.select("customer_id", "item_rank", "item_id")
 

@@ -17,6 +17,7 @@ def lookup(
     on: Sequence[str],
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     skewed_like: DataFrame | None = None,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)``, with no key of ``rows`` confined to one task.
 
@@ -26,9 +27,13 @@ def lookup(
     Args:
         skewed_like: a frame with the same hot keys as ``rows``. Give it when ``rows`` is costly
             to compute or is a stream.
+        table_rows: about how many rows ``table`` has. Give it when either side is exploded or
+            compresses well, so that neither is broadcast for the size of its files.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, table_rows):
         return rows.join(F.broadcast(table), list(on), how)
+    if table_rows is not None:
+        table = table.hint("merge")
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, on)
     if hot is None:
         return rows.join(table, list(on), how)
@@ -39,6 +44,11 @@ def lookup(
     )
 
 
+def sized(table: DataFrame, count: int) -> DataFrame:
+    """A join side of about ``count`` rows: broadcast if so many fit, and else both are shuffled."""
+    return F.broadcast(table) if fits_broadcast(table, count) else table.hint("merge")
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Ahead of a shuffle, leave out the ``rows`` whose key is not ``wanted``, if that is cheap.
 

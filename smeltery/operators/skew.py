@@ -21,11 +21,21 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # A key at the threshold shows this often in the probe, which fixes its size to about 10%.
 _SIGHTINGS = 100
 _PIECES_PER_FAIR_SHARE = 8
+# What a broadcast hash table keeps for each row besides its values.
+_ROW_OVERHEAD_BYTES = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within its broadcast threshold."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within its broadcast threshold.
+
+    Args:
+        count: about how many rows there are. They then have to fit unpacked too. The estimate
+            alone starts from compressed files and does not grow when rows are exploded.
+    """
+    size = _estimated_bytes(rows)
+    if count is not None:
+        size = max(size, count * (rows._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models are well formed on any input, and on enough data beat simple rules on held-out days."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
@@ -10,9 +11,9 @@ import pytest
 
 from smeltery.learning.buyers import customer_segments, repeat_purchase_scores
 from smeltery.learning.forecasts import delivery_time_estimates, sales_mart_forecast
-from smeltery.learning.recommendations import item_recommendations
+from smeltery.learning.recommendations import item_recommendations, recommend
 from tests.messy_shop import messy_tables
-from tests.support import bag, day, exact, order, write_extract
+from tests.support import bag, day, exact, order, plan_of, settings, write_extract, written_plans
 
 ORDER_DAYS = """(SELECT DISTINCT customer_id, datetime_order_placed::DATE AS day FROM order_feed
                  WHERE customer_id IS NOT NULL AND day IS NOT NULL)"""
@@ -113,6 +114,19 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, any_extract):
         assert hits >= 1.2 * best_seller_hits
 
 
+def test_recommending_broadcasts_nothing_that_is_small_only_in_its_files(spark):
+    history = spark.range(12_000).selectExpr(
+        "id DIV 40 AS customer_id", "concat('item ', id % 3000) AS item_id"
+    )
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": 300_000}
+    with settings(spark, threshold), written_plans(spark) as plans:
+        offers = recommend(history)
+        steps, offered = "".join([*plans, plan_of(offers)]), bag(offers)
+    assert not re.search(r"BroadcastHashJoin \[[^]]*(item_id|taste)#", steps)
+    assert offered.total() == 300 * 5
+    assert not bag(offers, "customer_id", "item_id") & bag(history)
+
+
 @pytest.mark.parametrize(
     ("query", "learned"),
     [

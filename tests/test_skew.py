@@ -49,6 +49,15 @@ def test_lookup_spreads_a_hot_key_and_broadcasts_nothing_beyond_the_threshold(sp
     assert largest_share_of_hot_key(joined) < 0.4
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(10, True), (10_000, False)])
+def test_lookup_judges_an_exploded_table_by_its_rows(spark, count, is_broadcast):
+    table = spark.range(1).selectExpr(f"explode(sequence(id, id + {count - 1})) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
+        joined = lookup(spark.range(5).toDF("key"), table, ["key"], "inner", table_rows=count)
+        assert bag(joined) == bag([(key,) for key in range(5)])
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize("from_one_file", [True, False])
 def test_lookup_spreads_identical_rows(spark, lopsided, from_one_file):
     table = spark.range(100).selectExpr("id AS key", "-id AS name")
