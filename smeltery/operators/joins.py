@@ -6,10 +6,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.bloom import bits_of, may_hold, word_of, words_for
 from smeltery.functions.keys import all_present
-from smeltery.operators.skew import find_hot_keys, fits_broadcast
+from smeltery.operators.skew import broadcast_threshold, find_hot_keys, fits_broadcast
 from smeltery.operators.timeline import Timeline, highest
 
+# A word of a Bloom filter, as a row of a broadcast hash table.
+_BYTES_PER_WORD = 32
+# A filter that is fuller lets over an eighth of the unwanted rows through.
+_MOST_KEYS_PER_WORD = 12
+
 
 def lookup(
     rows: DataFrame,
@@ -61,6 +67,40 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(keys.distinct()), list(on), "left_semi").select(*rows.columns)
 
 
+def sifted(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame] | None:
+    """``rows`` in two parts: those whose key may be ``wanted``, and those whose key surely is not.
+
+    Neither is shuffled. Only a Bloom filter of the keys is broadcast, which reaches millions of
+    keys of any length. None if not even that fits, or if the key types differ and so hash apart.
+    """
+    most_words = broadcast_threshold(rows.sparkSession) // _BYTES_PER_WORD
+    if most_words < 1 or rows.select(*on).dtypes != wanted.select(*on).dtypes:
+        return None
+    key = F.xxhash64(*on)
+    (count,) = wanted.agg(F.approx_count_distinct(key)).first()
+    if count > most_words * _MOST_KEYS_PER_WORD:
+        return None
+    word = word_of(key, min(words_for(count), most_words)).alias("_word")
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits_of(key)).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    may_be_wanted = may_hold("_bits", key)
+    return (
+        probed.where(may_be_wanted).select(*rows.columns),
+        probed.where(~may_be_wanted).select(*rows.columns),
+    )
+
+
+def needed_by(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large ``table`` less nearly all that ``rows`` cannot match, ahead of a :func:`lookup`.
+
+    A batch then shuffles in proportion to its own size, not the table's. ``rows`` is read twice.
+    """
+    parts = None if fits_broadcast(table) else sifted(table, rows, on)
+    return parts[0] if parts else table
+
+
 def as_of(events: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """Add to each event the struct ``version``: its key's last version to start at or before it.
 

@@ -12,7 +12,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.smeltery.hotKeyRows"
@@ -35,7 +35,12 @@ def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
     size = _estimated_bytes(rows)
     if count is not None:
         size = max(size, count * (rows._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= broadcast_threshold(rows.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts for a join; negative if it broadcasts nothing."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:

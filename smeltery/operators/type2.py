@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import all_present, version_key
-from smeltery.operators.joins import narrowed
+from smeltery.operators.joins import narrowed, sifted
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.operators.skew import fits_broadcast
 from smeltery.operators.timeline import Timeline, lowest
@@ -84,8 +84,9 @@ class Type2:
         """The whole dimension after a change set is upserted on the surrogate key.
 
         Give it changes that are already written out. Their size is then known, and while their
-        keys fit a broadcast the dimension is copied without a shuffle. Beyond that the current rows
-        are shuffled, and of the closed ones, which are most, only the keys.
+        keys fit a broadcast the dimension is copied without a shuffle. While a Bloom filter of them
+        fits, little more than the changed rows is shuffled. Beyond that the current rows are
+        shuffled, and of the closed ones, which are most, only the keys.
         """
         key = self.surrogate_key
         # Should an arrival carry the key of a row that is being closed, the arrival wins.
@@ -97,6 +98,10 @@ class Type2:
         keys = changes.select(key)
         if fits_broadcast(keys):
             return upserted(offered).unionByName(stored.join(F.broadcast(keys), key, "left_anti"))
+        if parts := sifted(stored, keys, [key]):
+            candidates, untouched = parts
+            spared = candidates.join(keys, key, "left_anti")
+            return upserted(offered).unionByName(spared).unionByName(untouched)
         reopened = stored.where("NOT is_current").join(keys, key, "left_semi").select(key)
         listed = [row[key] for row in reopened.take(_MOST_KEYS_LISTED + 1)]
         is_touched = F.lit(True)

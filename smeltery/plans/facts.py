@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import as_of, lookup
+from smeltery.operators.joins import as_of, lookup, needed_by
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.plans.entities import CUSTOMERS, ORDER_RANKING, one_per_customer
 from smeltery.plans.publishing import new_run_tag, tagged
@@ -29,7 +29,8 @@ def key_orders(orders: DataFrame, dimension: DataFrame) -> DataFrame:
     for the uniqueness rule on the facts to catch.
     """
     keys = dimension.where("is_current").selectExpr("id AS customer_id", "customer_surrogate_id")
-    return lookup(orders.select(*ORDER_FEED), keys, ["customer_id"]).select(*FACT_COLUMNS)
+    buyers = needed_by(keys, orders, ["customer_id"])
+    return lookup(orders.select(*ORDER_FEED), buyers, ["customer_id"]).select(*FACT_COLUMNS)
 
 
 def rekey(facts: DataFrame, dimension: DataFrame, customer_feed: DataFrame) -> DataFrame:

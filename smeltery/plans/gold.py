@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, needed_by
 from smeltery.plans.entities import stored_states
 from smeltery.plans.layered import Layer, Step
 from smeltery.plans.publishing import Dataset, publish
@@ -17,7 +17,7 @@ from smeltery.storage.warehouse import SALES_MART, Warehouse
 def count_sales(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Facts per run, delivery date and state. Only a version that is still current has a state."""
     states = dimension.where("is_current").select("customer_surrogate_id", "state_id")
-    return _count_by_state(facts, states)
+    return _count_by_state(facts, needed_by(states, facts, ["customer_surrogate_id"]))
 
 
 def count_sales_as_of_run(facts: DataFrame, run_buyers: DataFrame) -> DataFrame:

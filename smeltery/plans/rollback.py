@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.joins import sized
 from smeltery.plans.dimension import warehouse_with_dimension
 from smeltery.plans.layered import LayeredLoad
 from smeltery.plans.loads import REPORTING
@@ -100,10 +101,11 @@ def etl_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
         withdraw_run(warehouse, REPORTING, run_tag)
 
     facts = warehouse.table(FCT_ORDERS).read().groupBy(*SURROGATE).count()
+    flags = sized(before.selectExpr(*SURROGATE, "is_current AS was_current"), before.count())
     return (
         dimension.read()
         .select(*SURROGATE, "id", "state_id", *VALIDITY)
-        .join(before.selectExpr(*SURROGATE, "is_current AS was_current"), *SURROGATE, "left")
+        .join(flags, *SURROGATE, "left")
         .join(facts.withColumnRenamed("count", "fact_rows"), *SURROGATE, "left")
         .fillna({"fact_rows": 0})
     )

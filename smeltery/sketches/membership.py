@@ -5,11 +5,11 @@ the word's number, and the filter never has to fit on one machine.
 """
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.bloom import bits_of, may_hold, word_of, words_for
 from smeltery.sources.extract import Extract
 from smeltery.storage.tables import TableSpec
 from smeltery.storage.warehouse import Warehouse
@@ -18,19 +18,15 @@ LOADED_ORDER_IDS = TableSpec(
     "loaded_order_ids", {"word": "bigint", "bits": "bigint", "num_words": "bigint"}
 )
 
-# Two bytes per value and six bits each give about 0.4% false positives.
-_VALUES_PER_WORD = 4
-_BITS_PER_VALUE = 6
-
 
 def build_filter(rows: DataFrame, column: str, max_words: float = math.inf) -> DataFrame:
     """The filter of a column's non-null values, sized for their number up to ``max_words``."""
     values = rows.select(column).where(F.col(column).isNotNull())
     (count,) = values.agg(F.approx_count_distinct(column)).first()
-    num_words = min(max(1, math.ceil(count / _VALUES_PER_WORD)), max_words)
+    num_words = min(words_for(count), max_words)
     return (
-        values.groupBy(_word(column, num_words).alias("word"))
-        .agg(F.bit_or(_bits(column)).alias("bits"))
+        values.groupBy(word_of(column, num_words).alias("word"))
+        .agg(F.bit_or(bits_of(column)).alias("bits"))
         .withColumn("num_words", F.lit(num_words))
         .sortWithinPartitions("word")
     )
@@ -43,22 +39,9 @@ def screen(rows: DataFrame, column: str, bloom: DataFrame, flag: str) -> DataFra
     """
     any_word = bloom.first()
     words = bloom.selectExpr("word AS _word", "bits AS _bits")
-    located = rows.withColumn("_word", _word(column, any_word.num_words if any_word else 1))
-    unset = _bits(column).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits")))
-    return located.join(words, "_word", "left").select(*rows.columns, (unset == 0).alias(flag))
-
-
-def _word(column: str, num_words: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(num_words))
-
-
-def _bits(column: str) -> Column:
-    """A second hash, read as several six-bit positions within the word."""
-    digest = F.xxhash64(F.lit("bits"), column)
-    positions = (F.shiftright(digest, 6 * at).bitwiseAND(63) for at in range(_BITS_PER_VALUE))
-    one = F.lit(1).cast("bigint")
-    masks = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
-    return reduce(lambda bits, mask: bits.bitwiseOR(mask), masks)
+    located = rows.withColumn("_word", word_of(column, any_word.num_words if any_word else 1))
+    is_candidate = may_hold("_bits", column).alias(flag)
+    return located.join(words, "_word", "left").select(*rows.columns, is_candidate)
 
 
 def approx_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:

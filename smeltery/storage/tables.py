@@ -50,12 +50,16 @@ _MAX_ATTEMPTS = 20
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds: ``partition_by`` names a string column, ``keys`` those it merges on."""
+    """What a table holds: ``partition_by`` names a string column, ``keys`` those it merges on.
+
+    ``compression`` is the Parquet codec of new files; by default the session's.
+    """
 
     name: str
     columns: Columns
     partition_by: str | None = None
     keys: tuple[str, ...] = ()
+    compression: str | None = None
 
     def named(self, name: str) -> TableSpec:
         """Another table of the same shape."""
@@ -383,7 +387,9 @@ class Draft:
     def write(self, rows: DataFrame) -> DataFrame:
         """Write the table's columns of ``rows``, in one job, and read them back."""
         spec = self._table.spec
-        conform(rows, spec.columns).write.parquet(self._files.uri, partitionBy=spec.partition_by)
+        conform(rows, spec.columns).write.parquet(
+            self._files.uri, partitionBy=spec.partition_by, compression=spec.compression
+        )
         return self._hold(self._files)
 
     def write_divided(self, rows: DataFrame, stays: Column, rest: Draft) -> DataFrame:
@@ -394,7 +400,7 @@ class Draft:
         spec = self._table.spec
         columns = {**spec.columns, **rest._table.spec.columns, "stays": "boolean"}
         conform(rows.withColumn("stays", stays), columns).write.parquet(
-            self._files.uri, partitionBy=["stays", spec.partition_by]
+            self._files.uri, partitionBy=["stays", spec.partition_by], compression=spec.compression
         )
         rest._hold((self._files / "stays=false").make())
         return self._hold((self._files / "stays=true").make())

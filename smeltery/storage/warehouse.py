@@ -20,10 +20,17 @@ from smeltery.storage.tables import (
     sql_text,
 )
 
+# UUIDs and MD5 keys are most of the large tables. Zstandard halves hex digits; Snappy cannot.
+_HEX_CODEC = "zstd"
+
 BRONZE_CUSTOMER = TableSpec("customer", CUSTOMER | AUDIT, partition_by="run_tag")
-BRONZE_ORDERS = TableSpec("orders", ORDER | AUDIT, partition_by="run_tag")
-DIM_CUSTOMER = TableSpec("dim_customer", CUSTOMER_VERSION, keys=("customer_surrogate_id",))
-FCT_ORDERS = TableSpec("fct_orders", ORDER | SURROGATE | AUDIT, partition_by="run_tag")
+BRONZE_ORDERS = TableSpec("orders", ORDER | AUDIT, partition_by="run_tag", compression=_HEX_CODEC)
+DIM_CUSTOMER = TableSpec(
+    "dim_customer", CUSTOMER_VERSION, keys=("customer_surrogate_id",), compression=_HEX_CODEC
+)
+FCT_ORDERS = TableSpec(
+    "fct_orders", ORDER | SURROGATE | AUDIT, partition_by="run_tag", compression=_HEX_CODEC
+)
 SALES_MART = TableSpec("sales_mart", SALES | AUDIT, partition_by="run_tag")
 
 LAYERS = {
